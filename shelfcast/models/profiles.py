@@ -26,6 +26,9 @@ TRAITS = (
 )
 MIN_ORDINARY_DAYS_PER_MONTH = 10
 
+# Some catalogue labels are wrong. One such product must not get a leaf of its own.
+MIN_LEAF_PRODUCTS = 4
+
 
 def demand_traits(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """Per product, the ``TRAITS`` that tell the profiles apart, and the number of dates with demand.
@@ -97,7 +100,8 @@ def classify_profiles(
         if not training_rows:
             return held_out.withColumn("prediction", F.lit(0.0))
         training = in_canonical_order(labelled.where(F.col("fold") != fold), training_rows, F.col("signature"))
-        return RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed).fit(training).transform(held_out)
+        forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=MIN_LEAF_PRODUCTS, seed=seed)
+        return forest.fit(training).transform(held_out)
 
     predicted = F.get(profiles, F.col("prediction").cast("int"))
     return union_all(map_concurrently(traits.sparkSession, predict_fold, range(folds))).select(

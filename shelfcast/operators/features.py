@@ -9,7 +9,7 @@ from shelfcast.functions.calendar import day_number, series_timeline
 from shelfcast.functions.numeric import not_below_zero, ratio, snap_to_zero
 from shelfcast.operators.checks import check_rows
 from shelfcast.operators.frames import row_per_label
-from shelfcast.operators.panel import PANEL_COLUMNS, is_promotion, priced_days, with_attributes
+from shelfcast.operators.panel import CONTEXT_COLUMNS, is_promotion, priced_days, with_attributes
 from shelfcast.settings import GRAIN, SERIES
 
 LAGS = (1, 7, 14, 28)
@@ -103,7 +103,7 @@ def feature_table(inventory: DataFrame, sales: DataFrame, products: DataFrame, s
     # Attributes are joined after the windows, so that they are not shuffled and sorted with every row.
     panel = with_attributes(priced_days(inventory, sales).withColumns(history), products, stores)
     derived = {"is_promotion": is_promotion(), **calendar, **price}
-    return panel.withColumns(derived).select(*PANEL_COLUMNS, *calendar, *history, *price)
+    return panel.withColumns(derived).select(*inventory.columns, *CONTEXT_COLUMNS, *calendar, *history, *price)
 
 
 def check_features(features: DataFrame) -> DataFrame:

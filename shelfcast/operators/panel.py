@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import series_timeline, weekday_name
 from shelfcast.operators.keys import checked_join, collapse_verified_copies, join_days
 from shelfcast.settings import GRAIN, SERIES
-from shelfcast.sources.schemas import INVENTORY, PRODUCTS, STORES
+from shelfcast.sources.schemas import PRODUCTS, STORES
 from shelfcast.sources.scratch import materialize
 
 PRICE_COLUMNS = ["selling_price", "promotion_id", "discount_pct"]
-PANEL_COLUMNS = [*INVENTORY.columns, *PRICE_COLUMNS, *PRODUCTS.values, *STORES.values, "is_promotion"]
+CONTEXT_COLUMNS = [*PRICE_COLUMNS, *PRODUCTS.values, *STORES.values, "is_promotion"]
 
 
 def is_promotion() -> Column:
@@ -38,7 +38,7 @@ def with_attributes(days: DataFrame, products: DataFrame, stores: DataFrame) ->
 def build_panel(inventory: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """The four tables as one, with exactly one row per ledger day. Takes stored rows."""
     panel = with_attributes(priced_days(inventory, sales), products, stores)
-    return panel.withColumn("is_promotion", is_promotion()).select(PANEL_COLUMNS)
+    return panel.withColumn("is_promotion", is_promotion()).select(*inventory.columns, *CONTEXT_COLUMNS)
 
 
 def with_period_labels(panel: DataFrame) -> DataFrame:
