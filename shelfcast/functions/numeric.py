@@ -34,11 +34,6 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return rounded_ratio(part.cast("decimal(30,2)") * 100, whole)
 
 
-def rounded_mean(column: str) -> Column:
-    """Aggregate: the exact mean of the non-null values, to two places."""
-    return rounded_ratio(F.sum(column), F.count(column))
-
-
 def total_or_zero(value: Column | str) -> Column:
     """Aggregate: a sum that is 0, not null, without values."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -54,11 +49,6 @@ def snap_to_zero(value: Column, tolerance: float = 1e-9) -> Column:
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 
 
-def exact_product(left: Column, right: Column) -> Column:
-    """The product of two 32-bit integers, in a type whose sum over any table stays exact."""
-    return (left.cast("long") * right).cast("decimal(20,0)")
-
-
 def scaled_covariance(count: Column, left_total: Column, right_total: Column, product_total: Column) -> Column:
     """``count * (count - 1)`` times the sample covariance, from exact integer sums.
 

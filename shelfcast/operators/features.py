@@ -101,7 +101,7 @@ def feature_table(inventory: DataFrame, sales: DataFrame, products: DataFrame, s
     """The 50-column table that all forecasts start from. Takes stored rows, as ``build_panel`` does."""
     history, calendar, price = history_features(), calendar_features(first_date(inventory)), price_features()
     # Attributes are joined after the windows, so that they are not shuffled and sorted with every row.
-    panel = with_attributes(priced_days(inventory, sales).withColumns(history), products, stores)
+    panel = with_attributes(priced_days(inventory, sales).withColumns(history), products, stores, series=inventory)
     derived = {"is_promotion": is_promotion(), **calendar, **price}
     return panel.withColumns(derived).select(*inventory.columns, *CONTEXT_COLUMNS, *calendar, *history, *price)
 
@@ -109,33 +109,27 @@ def feature_table(inventory: DataFrame, sales: DataFrame, products: DataFrame, s
 def check_features(features: DataFrame) -> DataFrame:
     """Check a stored feature table: one row per day, and lags and means made of earlier rows only.
 
-    The expected values are differences of a running total that stops before the row, a second
+    The expected means are differences of a running total that stops before the row, a second
     derivation that holds whether or not the series has absent days.
     """
     timeline = series_timeline()
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     running = features.withColumns(
-        {
-            "_total": F.coalesce(F.sum("demand_units").over(earlier), F.lit(0)),
-            "_values": F.count("demand_units").over(earlier),
-        }
+        {"_total": F.sum("demand_units").over(earlier), "_values": F.count("demand_units").over(earlier)}
     )
+    row = F.struct("date", "demand_units", "_total", "_values")
+    compared = running.withColumns({f"_back_{rows}": F.lag(row, rows).over(timeline) for rows in {*LAGS, *WINDOWS}})
 
-    def mean_of(oldest: int, newest: int) -> Column:
-        total, values = (
-            F.lag(column, newest - 1, 0).over(timeline) - F.lag(column, oldest, 0).over(timeline)
-            for column in ("_total", "_values")
-        )
-        return ratio(total, values)
+    def since(rows: int, column: str) -> Column:
+        return F.col(column) - F.coalesce(f"_back_{rows}.{column}", F.lit(0))
 
     expected = {
-        **{f"demand_lag_{rows}": mean_of(rows, rows) for rows in LAGS},
-        **{f"demand_rolling_mean_{rows}": mean_of(rows, 1) for rows in WINDOWS},
+        **{f"demand_lag_{rows}": F.col(f"_back_{rows}.demand_units") for rows in LAGS},
+        **{f"demand_rolling_mean_{rows}": ratio(since(rows, "_total"), since(rows, "_values")) for rows in WINDOWS},
         "demand_expanding_mean": ratio(F.col("_total"), F.col("_values")),
     }
-    findings = {f"leaking_{name}": _differs(F.col(name), value) for name, value in expected.items()}
-    findings["repeated_key"] = F.lag("date").over(timeline) == F.col("date")
-    return check_rows(running.withColumns(findings), {name: F.col(name) for name in findings})
+    rules = {f"leaking_{name}": _differs(F.col(name), value) for name, value in expected.items()}
+    return check_rows(compared, rules | {"repeated_key": F.col("_back_1.date") == F.col("date")})
 
 
 def audit_leakage(features: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.settings import GRAIN
+from shelfcast.settings import GRAIN, SERIES
 
 
 def collapse_copies(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
@@ -16,7 +16,7 @@ def collapse_copies(rows: DataFrame, key: Sequence[str], *extra: Column) -> Data
     nothing extra. Unlike ``distinct``, columns that nobody uses are still pruned from the scan, and
     the result is partitioned by the key, ready to be joined on it.
     """
-    aggregates = [F.max(column).alias(column) for column in rows.columns if column not in key] + list(extra)
+    aggregates = [F.expr(f"max(`{name}`) AS `{name}`") for name in rows.columns if name not in key] + list(extra)
     return rows.groupBy(*key).agg(*aggregates) if aggregates else rows.distinct()
 
 
@@ -40,14 +40,13 @@ def checked_join(
     right: DataFrame,
     on: Sequence[str],
     cardinality: Literal["many_to_one", "one_to_one"] = "many_to_one",
-    name: str = "the right side",
 ) -> DataFrame:
     """A left join that fails rather than multiply rows."""
     if cardinality not in ("many_to_one", "one_to_one"):
         raise ValueError(f"unknown cardinality {cardinality!r}")
     if cardinality == "one_to_one":
         left = require_unique(left, on, "the left side")
-    return left.join(require_unique(right, on, name), list(on), "left")
+    return left.join(require_unique(right, on, "the right side"), list(on), "left")
 
 
 def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -59,6 +58,21 @@ def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFram
     return left.join(right.hint("merge"), GRAIN, how)
 
 
+def join_master(days: DataFrame, master: DataFrame, how: str = "left", series: DataFrame | None = None) -> DataFrame:
+    """Join daily rows to a table of products or of stores, whose first column is its id.
+
+    A small master table is broadcast. Shuffling the days by its id would send a flagship store or a
+    bestseller to one task, so a large one is first joined to the distinct series, and that result to
+    the days by series, which is also how their windows are partitioned. ``series`` may name a table
+    with the same series that is cheaper to scan than ``days``.
+    """
+    key = master.columns[0]
+    if _fits_broadcast(master):
+        return days.join(F.broadcast(master), key, how)
+    per_series = (days if series is None else series).select(*SERIES).distinct().join(master, key)
+    return days.join(per_series, SERIES, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]) -> DataFrame:
     """Left join on a key that is often null.
 
@@ -72,6 +86,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str
     return joined.select(*rows.columns, *[column for column in table.columns if column != key])
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate, which for stored tables is their size, is within the broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _fail_unless_sound(rows: DataFrame, key: Sequence[str], problem: str) -> DataFrame:
     message = F.concat(F.lit(problem), F.concat_ws("|", *key))
     return rows.where(F.assert_true("_sound", message).isNull()).drop("_sound")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline, weekday_name
-from shelfcast.operators.keys import checked_join, collapse_verified_copies, join_days
+from shelfcast.operators.keys import collapse_verified_copies, join_days, join_master, require_unique
 from shelfcast.settings import GRAIN, SERIES
 from shelfcast.sources.schemas import PRODUCTS, STORES
 from shelfcast.sources.scratch import materialize
@@ -29,15 +29,16 @@ def priced_days(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     return join_days(days, prices, "left")
 
 
-def with_attributes(days: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def with_attributes(days: DataFrame, products: DataFrame, stores: DataFrame, series: DataFrame) -> DataFrame:
     """Add the product's and the store's attributes, null if unlisted. An id listed twice fails the job."""
-    with_products = checked_join(days, products, PRODUCTS.key, name="products")
-    return checked_join(with_products, stores, STORES.key, name="stores")
+    for table, master in ((PRODUCTS, products), (STORES, stores)):
+        days = join_master(days, require_unique(master.select(table.columns), table.key, table.name), series=series)
+    return days
 
 
 def build_panel(inventory: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """The four tables as one, with exactly one row per ledger day. Takes stored rows."""
-    panel = with_attributes(priced_days(inventory, sales), products, stores)
+    panel = with_attributes(priced_days(inventory, sales), products, stores, series=inventory)
     return panel.withColumn("is_promotion", is_promotion()).select(*inventory.columns, *CONTEXT_COLUMNS)
 
 

@@ -1,33 +1,26 @@
-"""Descriptions of demand to read before choosing a model."""
+"""Descriptions of demand to read before choosing a model.
+
+``ledger`` is a frame of ``totals.ledger_terms``, per day or partly added up.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import WEEKDAYS
-from shelfcast.functions.numeric import exact_product, percent, ratio, scaled_covariance, std_from_sums, total_or_zero
+from shelfcast.functions.numeric import percent, ratio, scaled_covariance, std_from_sums, total_or_zero
 from shelfcast.operators.frames import named, row_per_label, side_by_side
+from shelfcast.operators.keys import join_master
 from shelfcast.operators.ranking import exact_quantiles
+from shelfcast.operators.totals import add_up
 from shelfcast.settings import SERIES
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 SERIES_MEASURES = ("mean_demand", "cv", "zero_demand_pct")
 
 
-def demand_sums() -> dict[str, Column]:
-    """Aggregates of daily demand that can be added up again over coarser groups."""
-    demand = F.col("demand_units")
-    return {
-        "days": F.count("*"),
-        "demand_days": F.count(demand),
-        "zero_days": F.count_if(demand == 0),
-        "total_demand": F.sum(demand),
-        "squared_demand": F.sum(exact_product(demand, demand)),
-    }
-
-
 def demand_measures() -> dict[str, Column]:
-    """Level, variability and intermittency, from the columns of ``demand_sums``."""
-    count, total = F.col("demand_days"), F.col("total_demand")
+    """Level, variability and intermittency, from added-up ledger terms."""
+    count, total = F.col("demand_days"), F.col("demand_units")
     mean, std = ratio(total, count), std_from_sums(count, total, F.col("squared_demand"))
     return {
         "mean_demand": mean,
@@ -38,55 +31,46 @@ def demand_measures() -> dict[str, Column]:
     }
 
 
-def series_statistics(inventory: DataFrame) -> DataFrame:
-    return inventory.groupBy(*SERIES).agg(*named(demand_sums())).select(*SERIES, *named(demand_measures()))
+def statistics_by(ledger: DataFrame, *keys: str) -> DataFrame:
+    return add_up(ledger, *keys).select(*keys, *named(demand_measures()))
 
 
-def profile_sums(inventory: DataFrame, products: DataFrame) -> DataFrame:
-    """``demand_sums`` and the number of listed products per demand profile."""
-    sums = demand_sums()
-    per_product = inventory.groupBy("product_id").agg(*named(sums)).join(products, "product_id")
-    return per_product.groupBy("demand_profile").agg(
-        F.count("*").alias("products"), *[F.sum(column).alias(column) for column in sums]
-    )
+def series_statistics(ledger: DataFrame) -> DataFrame:
+    return statistics_by(ledger, *SERIES)
+
+
+def per_profile(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """The terms of the listed products per demand profile, and the number of those ``products``."""
+    per_product = add_up(ledger, "product_id").join(products, "product_id")
+    return add_up(per_product, "demand_profile", count_as="products")
 
 
-def profile_statistics(inventory: DataFrame, products: DataFrame) -> DataFrame:
-    return profile_sums(inventory, products).select("demand_profile", "products", *named(demand_measures()))
+def profile_statistics(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    return per_profile(ledger, products).select("demand_profile", "products", *named(demand_measures()))
 
 
 def profile_counts(products: DataFrame) -> DataFrame:
     return products.dropna(subset=["demand_profile"]).groupBy("demand_profile").agg(F.count("*").alias("products"))
 
 
-def panel_summary(inventory: DataFrame) -> DataFrame:
+def panel_summary(ledger: DataFrame) -> DataFrame:
     """One row: size, span and totals of the history. The distinct counts run over series, not days."""
-    totals = {
-        "total_demand": "demand_units",
-        "total_sold": "units_sold",
-        "total_lost": "lost_sales",
-        "stockout_rows": "stockout_flag",
-    }
-    per_series = inventory.groupBy(*SERIES).agg(
-        F.count("*").alias("days"),
-        F.count("stockout_flag").alias("flagged_days"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        *[F.sum(column).alias(column) for column in totals.values()],
-    )
-    return per_series.agg(
+    return add_up(ledger, *SERIES).agg(
         total_or_zero("days").alias("row_count"),
         F.min("first_date").alias("start_date"),
         F.max("last_date").alias("end_date"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products"),
         F.count("*").alias("series_count"),
-        *[F.sum(column).alias(name) for name, column in totals.items()],
-        percent(F.sum("stockout_flag"), F.sum("flagged_days")).alias("stockout_rate_pct"),
+        F.sum("demand_units").alias("total_demand"),
+        F.sum("units_sold").alias("total_sold"),
+        F.sum("lost_units").alias("total_lost"),
+        F.sum("stockout_days").alias("stockout_rows"),
+        percent(F.sum("stockout_days"), F.sum("flagged_days")).alias("stockout_rate_pct"),
     )
 
 
-def stockout_censoring(stockouts: DataFrame, inventory: DataFrame) -> DataFrame:
+def stockout_censoring(stockouts: DataFrame, correlation_terms: DataFrame) -> DataFrame:
     """One row: how far sales fall short of demand on the ``stockouts`` days, and how both move on all days."""
     demand = F.col("demand_units").cast("long")
     shortfalls = stockouts.select(percent(demand - F.col("units_sold"), demand).alias("shortfall"))
@@ -97,27 +81,27 @@ def stockout_censoring(stockouts: DataFrame, inventory: DataFrame) -> DataFrame:
         F.avg("lost_sales").alias("mean_lost"),
     )
     median = exact_quantiles(shortfalls, "shortfall", {"median_understatement_pct": 0.5})
-    return side_by_side(means, median, demand_sales_correlation(inventory))
+    return side_by_side(means, median, demand_sales_correlation(correlation_terms))
 
 
-def demand_sales_correlation(inventory: DataFrame) -> DataFrame:
+def demand_sales_correlation(correlation_terms: DataFrame) -> DataFrame:
     """One row: the Pearson correlation from exact sums, so a constant column gives null rather than noise."""
-    demand, sold = F.col("demand_units"), F.col("units_sold")
 
-    def covariance(left: Column, right: Column) -> Column:
-        return scaled_covariance(F.count("*"), F.sum(left), F.sum(right), F.sum(exact_product(left, right)))
+    def covariance(left: str, right: str) -> Column:
+        sums = ("compared_days", f"compared_{left}", f"compared_{right}", f"{left}_by_{right}")
+        return scaled_covariance(*map(F.col, sums))
 
-    correlation = ratio(covariance(demand, sold), F.sqrt(covariance(demand, demand) * covariance(sold, sold)))
-    return inventory.where(demand.isNotNull() & sold.isNotNull()).agg(correlation.alias("demand_sales_correlation"))
+    spread = F.sqrt(covariance("demand", "demand") * covariance("sold", "sold"))
+    return add_up(correlation_terms).select(ratio(covariance("demand", "sold"), spread).alias("demand_sales_correlation"))
 
 
-def weekday_demand(inventory: DataFrame) -> DataFrame:
+def weekday_demand(ledger: DataFrame) -> DataFrame:
     """Mean demand from Monday to Sunday; always seven rows."""
+    mean = ratio(F.col("demand_units"), F.col("demand_days"))
     means = {
-        name: [F.avg(F.when(F.weekday("date") == index, F.col("demand_units"))).alias("mean_demand")]
-        for index, name in enumerate(WEEKDAYS)
+        name: [F.max(F.when(F.col("index") == index, mean)).alias("mean_demand")] for index, name in enumerate(WEEKDAYS)
     }
-    return row_per_label(inventory, "weekday", means)
+    return row_per_label(add_up(ledger, F.weekday("date").alias("index")), "weekday", means)
 
 
 def series_distribution(statistics: DataFrame) -> DataFrame:
@@ -140,16 +124,16 @@ def series_distribution(statistics: DataFrame) -> DataFrame:
     )
 
 
-def daily_demand_vs_sales(inventory: DataFrame) -> DataFrame:
-    return inventory.groupBy("date").agg(*[F.sum(column).alias(column) for column in ("demand_units", "units_sold")])
+def daily_demand_vs_sales(ledger: DataFrame) -> DataFrame:
+    return add_up(ledger, "date").select("date", "demand_units", "units_sold")
 
 
 def demand_quantiles(inventory: DataFrame, products: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of daily demand per category and month, from mergeable sketches of bounded size."""
     sketch = F.percentile_approx("demand_units", list(QUANTILES.values()), round(1 / rank_error))
     estimates = (
-        inventory.where(F.col("demand_units").isNotNull())
-        .join(products.select("product_id", "category"), "product_id", "left")
+        join_master(inventory, products.select("product_id", "category"))
+        .where(F.col("demand_units").isNotNull())
         .groupBy("category", F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("row_count"), sketch.alias("estimates"))
     )

@@ -58,7 +58,7 @@ def exact_quantiles(
     counts = rows.where(value.isNotNull()).groupBy(*group, column).agg(F.count("*").alias("_copies"))
     placed = running_total(counts, [column], F.col("_copies"), "_through", within)
     sizes = placed.groupBy(*group).agg(F.sum("_copies").alias("_size"))
-    sized = placed.join(sizes, group) if group else placed.withColumn("_size", sizes.scalar())
+    sized = placed.join(F.broadcast(sizes), group) if group else placed.withColumn("_size", sizes.scalar())
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_through") > position, value))

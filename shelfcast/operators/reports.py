@@ -1,64 +1,51 @@
-"""Revenue, lost-sales, promotion and demand reports.
+"""Revenue, lost-sales, promotion and demand reports, from the terms of ``totals``.
 
-Money stays decimal throughout. Daily rows are summed per store, product or series before the
-master tables are joined, so those joins see one row per key, however busy the key is.
+``ledger``, ``sales`` and ``paired`` are the frames of ``ledger_terms``, ``sales_terms`` and
+``paired_terms``, per day or partly added up. Money stays decimal throughout. Terms are added up
+before a master table is joined, so those joins see one row per key, however busy the key is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline, weekday_name
-from shelfcast.functions.numeric import MONEY, rounded_mean, rounded_percent, rounded_ratio
-from shelfcast.operators.keys import join_days
-from shelfcast.operators.profiling import demand_measures, profile_sums
+from shelfcast.functions.numeric import MONEY, rounded_percent, rounded_ratio
+from shelfcast.operators.profiling import demand_measures, per_profile
 from shelfcast.operators.ranking import top
+from shelfcast.operators.totals import add_up
 from shelfcast.settings import GRAIN, SERIES
 
 PRODUCT_LABELS = ["product_id", "category", "subcategory", "demand_profile"]
-LOSS_COLUMNS = ["lost_units", "lost_demand_pct", "estimated_lost_sales_value"]
-
-
-def pair_days(sales: DataFrame, inventory: DataFrame, how: str = "inner") -> DataFrame:
-    """Ledger and till rows side by side; the tills' ``units_sold`` becomes ``till_units``."""
-    return join_days(inventory, sales.withColumnRenamed("units_sold", "till_units"), how)
 
 
 def overall_performance(paired: DataFrame) -> DataFrame:
-    return _totals(paired).select(F.col("till_units").alias("units_sold"), "revenue", "demand_units", *LOSS_COLUMNS)
+    return add_up(paired).select(_till_units(), _revenue(), "demand_units", *_losses(), _lost_value())
 
 
 def store_performance(paired: DataFrame, stores: DataFrame) -> DataFrame:
     return (
-        _totals(paired, "store_id")
+        add_up(paired, "store_id")
         .join(stores, "store_id")
-        .select("store_id", "city", "store_type", F.col("till_units").alias("units_sold"), "revenue", *LOSS_COLUMNS)
+        .select("store_id", "city", "store_type", _till_units(), _revenue(), *_losses(), _lost_value())
         .orderBy(F.desc("revenue"), "store_id")
     )
 
 
 def top_products_by_revenue(sales: DataFrame, products: DataFrame, count: int = 15) -> DataFrame:
-    return top(_product_revenue(sales, products), [F.desc_nulls_last("revenue"), "product_id"], count)
+    earners = _per_product(sales, products).select(*PRODUCT_LABELS, _till_units(), _revenue())
+    return top(earners, [F.desc_nulls_last("revenue"), "product_id"], count)
 
 
 def top_products_by_lost_value(paired: DataFrame, products: DataFrame, count: int = 15) -> DataFrame:
-    losses = _totals(paired, "product_id").join(products, "product_id")
-    return top(
-        losses.select(*PRODUCT_LABELS, "demand_units", "units_sold", *LOSS_COLUMNS),
-        [F.desc_nulls_last("estimated_lost_sales_value"), "product_id"],
-        count,
-    )
+    measures = ["demand_units", "units_sold", *_losses(), _lost_value()]
+    losers = _per_product(paired, products).select(*PRODUCT_LABELS, *measures)
+    return top(losers, [F.desc_nulls_last("estimated_lost_sales_value"), "product_id"], count)
 
 
 def category_performance(paired: DataFrame, products: DataFrame) -> DataFrame:
     return (
-        _totals(paired, "product_id")
-        .join(products, "product_id")
-        .groupBy("category")
-        .agg(
-            *[F.sum(column).alias(column) for column in ("demand_units", "units_sold", "lost_units")],
-            rounded_percent(F.sum("lost_units"), F.sum("demand_units")).alias("lost_demand_pct"),
-            *[F.sum(column).alias(column) for column in ("revenue", "estimated_lost_sales_value")],
-        )
+        add_up(_per_product(paired, products), "category")
+        .select("category", "demand_units", "units_sold", *_losses(), _revenue(), _lost_value())
         .orderBy(F.desc("revenue"), "category")
     )
 
@@ -69,74 +56,68 @@ def category_leaders(sales: DataFrame, products: DataFrame, places: int = 3) ->
     Spark applies the rank filter before the shuffle as well, so a huge category is no bottleneck.
     """
     return (
-        _product_revenue(sales, products)
+        _per_product(sales, products)
         .where(F.col("revenue").isNotNull())
         .withColumn("category_rank", F.dense_rank().over(Window.partitionBy("category").orderBy(F.desc("revenue"))))
         .where(F.col("category_rank") <= places)
-        .select("category", "product_id", "subcategory", "revenue", "category_rank")
+        .select("category", "product_id", "subcategory", _revenue(), "category_rank")
     )
 
 
 def promotion_comparison(paired: DataFrame) -> DataFrame:
-    status = F.when(F.col("promotion_id").isNotNull(), "Promotion").otherwise("No Promotion")
-    return paired.groupBy(status.alias("promotion_status")).agg(
-        F.count("*").alias("store_sku_days"),
-        rounded_mean("demand_units").alias("avg_daily_demand"),
-        rounded_mean("till_units").alias("avg_units_sold"),
-        rounded_mean("selling_price").alias("avg_selling_price"),
+    return add_up(paired, "is_promotion").select(
+        F.when(F.col("is_promotion") == 1, "Promotion").otherwise("No Promotion").alias("promotion_status"),
+        F.col("days").alias("store_sku_days"),
+        _mean("demand_units", "demand_days").alias("avg_daily_demand"),
+        _mean("till_units", "till_days").alias("avg_units_sold"),
+        _mean("price_total", "priced_days").alias("avg_selling_price"),
         _lost_demand_pct(),
     )
 
 
-def promotion_lift(days: DataFrame, products: DataFrame) -> DataFrame:
+def promotion_lift(paired: DataFrame, products: DataFrame) -> DataFrame:
     """Mean demand with and without a promotion per demand profile. The lift is observed, not causal."""
-    promoted = F.when(F.col("promotion_id").isNotNull(), F.col("demand_units"))
-    ordinary = F.when(F.col("promotion_id").isNull(), F.col("demand_units"))
-    per_product = days.groupBy("product_id").agg(
-        F.sum(promoted).alias("promoted_units"),
-        F.count(promoted).alias("promoted_days"),
-        F.sum(ordinary).alias("ordinary_units"),
-        F.count(ordinary).alias("ordinary_days"),
-    )
-    # Both means over a common denominator, which keeps the lift exact until it is rounded.
-    with_offer = F.sum("promoted_units").cast("decimal(19,0)") * F.sum("ordinary_days")
-    without = F.sum("ordinary_units").cast("decimal(19,0)") * F.sum("promoted_days")
-    return (
-        per_product.join(products, "product_id")
+    by_status = (
+        _per_product(paired, products, "is_promotion")
+        .withColumn("status", F.when(F.col("is_promotion") == 1, "promoted").otherwise("ordinary"))
         .groupBy("demand_profile")
-        .agg(
-            rounded_ratio(F.sum("promoted_units"), F.sum("promoted_days")).alias("promotion_demand"),
-            rounded_ratio(F.sum("ordinary_units"), F.sum("ordinary_days")).alias("non_promotion_demand"),
-            rounded_percent(with_offer - without, without).alias("observed_demand_lift_pct"),
-        )
-        .orderBy(F.desc("observed_demand_lift_pct"), "demand_profile")
+        .pivot("status", ["promoted", "ordinary"])
+        .agg(F.sum("demand_units").alias("units"), F.sum("demand_days").alias("days"))
     )
+    # Both means over a common denominator, which keeps the lift exact until it is rounded.
+    with_offer = F.col("promoted_units").cast("decimal(19,0)") * F.col("ordinary_days")
+    without = F.col("ordinary_units").cast("decimal(19,0)") * F.col("promoted_days")
+    return by_status.select(
+        "demand_profile",
+        _mean("promoted_units", "promoted_days").alias("promotion_demand"),
+        _mean("ordinary_units", "ordinary_days").alias("non_promotion_demand"),
+        rounded_percent(with_offer - without, without).alias("observed_demand_lift_pct"),
+    ).orderBy(F.desc("observed_demand_lift_pct"), "demand_profile")
 
 
-def monthly_trend(inventory: DataFrame) -> DataFrame:
-    return inventory.groupBy(F.trunc("date", "month").alias("month")).agg(*_unit_totals()).orderBy("month")
+def monthly_trend(ledger: DataFrame) -> DataFrame:
+    months = add_up(ledger, F.trunc("date", "month").alias("month"))
+    return months.select("month", "demand_units", "units_sold", *_losses()).orderBy("month")
 
 
-def weekday_pattern(inventory: DataFrame) -> DataFrame:
-    means = inventory.groupBy(F.weekday("date").alias("index")).agg(
-        rounded_mean("demand_units").alias("avg_demand"), rounded_mean("units_sold").alias("avg_units_sold")
-    )
-    return means.select(
+def weekday_pattern(ledger: DataFrame) -> DataFrame:
+    weekdays = add_up(ledger, F.weekday("date").alias("index"))
+    return weekdays.select(
         (F.col("index") + 1).alias("weekday_number"),
         F.substring(weekday_name(F.col("index")), 1, 3).alias("weekday"),
-        "avg_demand",
-        "avg_units_sold",
+        _mean("demand_units", "demand_days").alias("avg_demand"),
+        _mean("units_sold", "sold_days").alias("avg_units_sold"),
     ).orderBy("weekday_number")
 
 
-def profile_behaviour(inventory: DataFrame, products: DataFrame) -> DataFrame:
+def profile_behaviour(ledger: DataFrame, products: DataFrame) -> DataFrame:
     measures = demand_measures()
     return (
-        profile_sums(inventory, products)
+        per_profile(ledger, products)
         .select(
             "demand_profile",
             "products",
-            rounded_ratio(F.col("total_demand"), F.col("demand_days")).alias("avg_daily_demand"),
+            _mean("demand_units", "demand_days").alias("avg_daily_demand"),
             measures["std_demand"].cast("decimal(20,2)").alias("demand_stddev"),
             measures["cv"].cast("decimal(20,3)").alias("coefficient_of_variation"),
             rounded_percent(F.col("zero_days"), F.col("days")).alias("zero_demand_pct"),
@@ -145,25 +126,38 @@ def profile_behaviour(inventory: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def stockout_hotspots(inventory: DataFrame, stores: DataFrame, products: DataFrame, count: int = 20) -> DataFrame:
-    per_series = inventory.groupBy(*SERIES).agg(
-        *_unit_totals(),
-        F.sum("stockout_flag").alias("stockout_days"),
-        rounded_percent(F.sum("stockout_flag"), F.count("*")).alias("stockout_day_pct"),
+def stockout_hotspots(ledger: DataFrame, stores: DataFrame, products: DataFrame, count: int = 20) -> DataFrame:
+    losing = add_up(ledger, *SERIES).where(F.col("lost_units") > 0)
+    hotspots = (
+        losing.join(stores, "store_id")
+        .join(products, "product_id")
+        .select(
+            *SERIES,
+            "city",
+            "category",
+            "subcategory",
+            "demand_units",
+            "lost_units",
+            "stockout_days",
+            rounded_percent(F.col("stockout_days"), F.col("days")).alias("stockout_day_pct"),
+            _lost_demand_pct(),
+        )
     )
-    labelled = per_series.where(F.col("lost_units") > 0).join(stores, "store_id").join(products, "product_id")
-    measures = ["demand_units", "lost_units", "stockout_days", "stockout_day_pct", "lost_demand_pct"]
-    hotspots = labelled.select(*SERIES, "city", "category", "subcategory", *measures)
     return top(hotspots, [F.desc("lost_units"), *SERIES], count)
 
 
-def worst_series(inventory: DataFrame) -> DataFrame:
-    """The one store and product that lost the most units. Repeated rows count once."""
-    # Days without a loss add nothing, so they collapse into one row per series before the shuffle.
+def loss_terms(stored_inventory: DataFrame) -> DataFrame:
+    """Just the ``lost_units`` term, from stored rows, at a fraction of the cost of removing all repeats.
+
+    Days without a loss add nothing, so they collapse into one row per series before the shuffle.
+    """
     loss_date = F.when(F.col("lost_sales") != 0, F.col("date")).alias("date")
-    losses = inventory.select(*SERIES, loss_date, "lost_sales").distinct()
-    totals = losses.groupBy(*SERIES).agg(F.sum("lost_sales").alias("lost_units"))
-    return totals.orderBy(F.desc_nulls_last("lost_units"), *SERIES).limit(1).select(*SERIES)
+    return stored_inventory.select(*SERIES, loss_date, F.col("lost_sales").alias("lost_units")).distinct()
+
+
+def worst_series(ledger: DataFrame) -> DataFrame:
+    """The one store and product that lost the most units."""
+    return add_up(ledger, *SERIES).orderBy(F.desc_nulls_last("lost_units"), *SERIES).limit(1).select(*SERIES)
 
 
 def series_trend(inventory: DataFrame, series: DataFrame, rows: int = 7) -> DataFrame:
@@ -174,34 +168,29 @@ def series_trend(inventory: DataFrame, series: DataFrame, rows: int = 7) -> Data
     return chosen.select(*GRAIN, "demand_units", smoothed.alias(f"demand_{rows}d_rolling_avg"))
 
 
-def _lost_demand_pct() -> Column:
-    return rounded_percent(F.sum("lost_sales"), F.sum("demand_units")).alias("lost_demand_pct")
+def _per_product(terms: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
+    return add_up(terms, "product_id", *labels).join(products, "product_id")
 
 
-def _unit_totals() -> list[Column]:
-    return [
-        F.sum("demand_units").alias("demand_units"),
-        F.sum("units_sold").alias("units_sold"),
-        F.sum("lost_sales").alias("lost_units"),
-        _lost_demand_pct(),
-    ]
+def _mean(total: str, count: str) -> Column:
+    return rounded_ratio(F.col(total), F.col(count))
 
 
-def _value_of(units: str) -> Column:
-    return F.sum(F.col(units) * F.col("selling_price")).cast(MONEY)
+def _till_units() -> Column:
+    return F.col("till_units").alias("units_sold")
 
 
-def _totals(paired: DataFrame, *keys: str) -> DataFrame:
-    return paired.groupBy(*keys).agg(
-        *_unit_totals(),
-        F.sum("till_units").alias("till_units"),
-        _value_of("till_units").alias("revenue"),
-        _value_of("lost_sales").alias("estimated_lost_sales_value"),
-    )
+def _revenue() -> Column:
+    return F.col("revenue").cast(MONEY).alias("revenue")
 
 
-def _product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
-    totals = sales.groupBy("product_id").agg(
-        F.sum("units_sold").alias("units_sold"), _value_of("units_sold").alias("revenue")
-    )
-    return totals.join(products, "product_id").select(*PRODUCT_LABELS, "units_sold", "revenue")
+def _lost_value() -> Column:
+    return F.col("lost_value").cast(MONEY).alias("estimated_lost_sales_value")
+
+
+def _lost_demand_pct() -> Column:
+    return rounded_percent(F.col("lost_units"), F.col("demand_units")).alias("lost_demand_pct")
+
+
+def _losses() -> list[Column]:
+    return [F.col("lost_units"), _lost_demand_pct()]

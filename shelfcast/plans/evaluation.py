@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import baselines, evaluation, splits, targets
 from shelfcast.operators.baselines import FOUR_WEEK_MEAN, NAIVE_RULES, SEASONAL_NAIVE
 from shelfcast.operators.checks import check_unique, enforce
-from shelfcast.operators.keys import join_days
+from shelfcast.operators.keys import join_days, join_master
 from shelfcast.settings import GRAIN, HOLDOUT_DAYS, PERIODS, Periods
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import INVENTORY
@@ -53,7 +53,7 @@ def intermittent_demand_forecast(spark: SparkSession, source: str, smoothing: fl
     """Forecast every day of the slow movers with Croston's method."""
     tables = RetailTables(spark, source)
     slow_movers = tables.products.where(F.col("demand_profile") == "intermittent").select("product_id")
-    days = tables.inventory.join(slow_movers, "product_id", "left_semi")
+    days = join_master(tables.inventory, slow_movers, "left_semi")
     return baselines.croston(days.select(*GRAIN, "demand_units"), smoothing)
 
 
@@ -106,4 +106,4 @@ def _plan_and_naive_forecasts(tables: RetailTables, periods: Periods) -> DataFra
 
 
 def _with_profile(rows: DataFrame, tables: RetailTables) -> DataFrame:
-    return rows.join(tables.products.select("product_id", "demand_profile"), "product_id", "left")
+    return join_master(rows, tables.products.select("product_id", "demand_profile"), series=tables.stored(INVENTORY))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import encoding, features, splits, targets
 from shelfcast.operators.checks import enforce
 from shelfcast.operators.frames import named
+from shelfcast.operators.keys import join_master
 from shelfcast.settings import GRAIN, PERIODS, REVIEW_DAYS, SERIES, Periods
 from shelfcast.sources.outputs import OutputFolder, read_stored
 from shelfcast.sources.schemas import INVENTORY, PANEL_TABLES
@@ -70,7 +71,7 @@ def protection_targets(
     """Label each ledger day with the demand that followed over the lead time plus the review period."""
     tables = RetailTables(spark, source)
     lead_times = tables.products.where(F.col("lead_time_days") > 0).select("product_id", "lead_time_days")
-    labelled = targets.with_protection_target(tables.inventory.join(lead_times, "product_id"), review_days)
+    labelled = targets.with_protection_target(join_master(tables.inventory, lead_times, "inner"), review_days)
     columns = [*GRAIN, "lead_time_days", "protection_period_days", "target_end_date", "protection_period_demand"]
     with OutputFolder(spark, output).release() as folder:
         stored = folder.write("protection_targets", labelled.select(columns))
@@ -82,7 +83,7 @@ def protection_targets(
 def split_report(spark: SparkSession, source: str, periods: Periods = PERIODS) -> DataFrame:
     """Describe the four chronological splits that the forecasts use, failing if training overlaps a later period."""
     tables = RetailTables(spark, source)
-    days = tables.inventory.join(tables.products.select("product_id", "lead_time_days"), "product_id", "left")
+    days = join_master(tables.inventory, tables.products.select("product_id", "lead_time_days"))
     rows = targets.with_protection_target(days.withColumns(features.history_features()))
     schemes = [
         splits.holdout(splits.holdout_start(tables.stored(INVENTORY))),

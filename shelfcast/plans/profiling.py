@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import profiling, promotions, reports
+from shelfcast.operators import profiling, promotions, reports, totals
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.ranking import number_rows
-from shelfcast.settings import GRAIN
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import INVENTORY
 from shelfcast.sources.scratch import materialize
@@ -14,22 +13,22 @@ from shelfcast.sources.tables import RetailTables
 
 
 def demand_profiling(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the level, variability and intermittency of every series, with seven overview reports."""
+    """Publish the level, variability and intermittency of every series, with overview reports."""
     tables = RetailTables(spark, source)
-    measured = ["demand_units", "units_sold", "lost_sales", "stockout_flag"]
-    labels = ["promotion_id", "demand_profile", "store_type"]
-    panel = materialize(build_panel(*tables.panel_inputs()).select(*GRAIN, *measured, *labels))
+    days = totals.with_terms(build_panel(*tables.panel_inputs()), totals.LEDGER_TERMS | totals.CORRELATION_TERMS)
+    per_series, per_date = totals.margins(days, ["is_promotion", "demand_profile", "store_type"])
     with OutputFolder(spark, output).release() as folder:
-        statistics = folder.write("series_statistics", profiling.series_statistics(panel))
+        statistics = folder.write("series_statistics", profiling.series_statistics(per_series))
         folder.write_all(
             {
-                "panel_summary": profiling.panel_summary(panel),
-                "stockout_censoring": profiling.stockout_censoring(panel.where(F.col("stockout_flag") == 1), panel),
-                "profile_statistics": profiling.profile_statistics(panel, tables.products),
-                "promotion_demand": reports.promotion_lift(panel, tables.products),
-                "weekday_demand": profiling.weekday_demand(panel),
+                "panel_summary": profiling.panel_summary(per_series),
+                "stockout_censoring": profiling.stockout_censoring(_stockouts(tables), per_date),
+                "profile_statistics": profiling.profile_statistics(per_series, tables.products),
+                "store_type_statistics": profiling.statistics_by(per_series, "store_type"),
+                "promotion_demand": reports.promotion_lift(per_series, tables.products),
+                "weekday_demand": profiling.weekday_demand(per_date),
                 "series_distribution": profiling.series_distribution(statistics),
-                "daily_demand_vs_sales": profiling.daily_demand_vs_sales(panel),
+                "daily_demand_vs_sales": profiling.daily_demand_vs_sales(per_date),
             }
         )
     return statistics
@@ -37,7 +36,18 @@ def demand_profiling(spark: SparkSession, source: str, output: str | None = None
 
 def panel_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise the demand history in one row: size, span, series, demand, sales and stockouts."""
-    return profiling.panel_summary(RetailTables(spark, source).inventory)
+    return profiling.panel_summary(_ledger(spark, source))
+
+
+def profile_statistics(spark: SparkSession, source: str) -> DataFrame:
+    """Unrounded level, variability and intermittency of demand per demand profile."""
+    tables = RetailTables(spark, source)
+    return profiling.profile_statistics(totals.ledger_terms(tables.inventory), tables.products)
+
+
+def weekday_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Mean demand for each of the seven weekdays, null for one without demand."""
+    return profiling.weekday_demand(_ledger(spark, source))
 
 
 def profile_distribution(spark: SparkSession, source: str) -> DataFrame:
@@ -50,18 +60,19 @@ def profile_distribution(spark: SparkSession, source: str) -> DataFrame:
 def stockout_censoring(spark: SparkSession, source: str) -> DataFrame:
     """Measure how far sales understate demand during stockouts, which is why forecasts learn demand."""
     tables = RetailTables(spark, source)
-    return profiling.stockout_censoring(tables.unique(INVENTORY, F.col("stockout_flag") == 1), tables.inventory)
+    terms = totals.with_terms(tables.inventory, totals.CORRELATION_TERMS)
+    return profiling.stockout_censoring(_stockouts(tables), terms)
 
 
 def series_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Describe, with exact percentiles, how level, variability and intermittency are spread over the series."""
-    statistics = profiling.series_statistics(RetailTables(spark, source).inventory)
+    statistics = profiling.series_statistics(_ledger(spark, source))
     return profiling.series_distribution(materialize(statistics))
 
 
 def daily_demand_vs_sales(spark: SparkSession, source: str) -> DataFrame:
     """Trace chain-wide demand against sales, day by day."""
-    return profiling.daily_demand_vs_sales(RetailTables(spark, source).inventory)
+    return profiling.daily_demand_vs_sales(_ledger(spark, source))
 
 
 def approx_demand_quantiles(spark: SparkSession, source: str, rank_error: float = 0.001) -> DataFrame:
@@ -79,3 +90,11 @@ def price_elasticity_fit(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each product's price response from history, beside the elasticity that the catalogue assumes."""
     tables = RetailTables(spark, source)
     return promotions.price_elasticity(tables.inventory, tables.daily_sales, tables.products)
+
+
+def _ledger(spark: SparkSession, source: str) -> DataFrame:
+    return totals.ledger_terms(RetailTables(spark, source).inventory)
+
+
+def _stockouts(tables: RetailTables) -> DataFrame:
+    return tables.unique(INVENTORY, F.col("stockout_flag") == 1)

@@ -3,27 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import reports
+from shelfcast.operators import reports, totals
 from shelfcast.operators.frames import union_all
-from shelfcast.settings import GRAIN
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import INVENTORY
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
 
 
 def business_report_pack(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish all thirteen reports together from one pass over the daily tables, and return their sizes."""
+    """Publish all thirteen reports together from one reduction of the daily tables, and return their sizes."""
     tables = RetailTables(spark, source)
     products, stores = tables.products, tables.stores
-    tills = tables.daily_sales.select(*GRAIN, "units_sold", "selling_price", "promotion_id", F.lit(True).alias("sold"))
-    ledger = tables.inventory.select(
-        *GRAIN, "demand_units", "units_sold", "lost_sales", "stockout_flag", F.lit(True).alias("stocked")
+    present = F.lit(True)
+    days = totals.paired_terms(
+        tables.daily_sales.withColumn("in_sales", present), tables.inventory.withColumn("in_ledger", present), "full"
     )
-    days = materialize(reports.pair_days(tills, ledger, "full"))
-    sales = days.where("sold").withColumn("units_sold", F.col("till_units"))
-    inventory = days.where("stocked")
-    paired = days.where(F.col("sold") & F.col("stocked"))
+    per_series, per_date = totals.margins(days, ["in_sales", "in_ledger", "is_promotion"])
+    sales, ledger = per_series.where("in_sales"), per_series.where("in_ledger")
+    paired = sales.where("in_ledger")
     pack = {
         "overall_performance": reports.overall_performance(paired),
         "store_performance": reports.store_performance(paired, stores),
@@ -32,12 +29,12 @@ def business_report_pack(spark: SparkSession, source: str, output: str | None =
         "category_performance": reports.category_performance(paired, products),
         "promotion_comparison": reports.promotion_comparison(paired),
         "promotion_lift_by_profile": reports.promotion_lift(paired, products),
-        "monthly_trend": reports.monthly_trend(inventory),
-        "weekday_pattern": reports.weekday_pattern(inventory),
-        "profile_behaviour": reports.profile_behaviour(inventory, products),
-        "stockout_hotspots": reports.stockout_hotspots(inventory, stores, products),
+        "monthly_trend": reports.monthly_trend(per_date.where("in_ledger")),
+        "weekday_pattern": reports.weekday_pattern(per_date.where("in_ledger")),
+        "profile_behaviour": reports.profile_behaviour(ledger, products),
+        "stockout_hotspots": reports.stockout_hotspots(ledger, stores, products),
         "category_leaders": reports.category_leaders(sales, products),
-        "worst_series_trend": reports.series_trend(inventory, reports.worst_series(inventory)),
+        "worst_series_trend": reports.series_trend(tables.inventory, reports.worst_series(ledger)),
     }
     with OutputFolder(spark, output).release() as folder:
         folder.write_all(pack)
@@ -58,7 +55,7 @@ def store_performance(spark: SparkSession, source: str) -> DataFrame:
 def top_products_by_revenue(spark: SparkSession, source: str, count: int = 15) -> DataFrame:
     """The products with the highest revenue."""
     tables = RetailTables(spark, source)
-    return reports.top_products_by_revenue(tables.daily_sales, tables.products, count)
+    return reports.top_products_by_revenue(totals.sales_terms(tables.daily_sales), tables.products, count)
 
 
 def top_products_by_lost_value(spark: SparkSession, source: str, count: int = 15) -> DataFrame:
@@ -76,7 +73,7 @@ def category_performance(spark: SparkSession, source: str) -> DataFrame:
 def category_leaders(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
     """The products holding the highest revenues in each category."""
     tables = RetailTables(spark, source)
-    return reports.category_leaders(tables.daily_sales, tables.products, places)
+    return reports.category_leaders(totals.sales_terms(tables.daily_sales), tables.products, places)
 
 
 def promotion_comparison(spark: SparkSession, source: str) -> DataFrame:
@@ -92,34 +89,34 @@ def promotion_lift_by_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     """Demand, sales and lost demand per calendar month."""
-    return reports.monthly_trend(RetailTables(spark, source).inventory)
+    return reports.monthly_trend(totals.ledger_terms(RetailTables(spark, source).inventory))
 
 
 def weekday_pattern(spark: SparkSession, source: str) -> DataFrame:
     """Mean demand and sales per day of the week."""
-    return reports.weekday_pattern(RetailTables(spark, source).inventory)
+    return reports.weekday_pattern(totals.ledger_terms(RetailTables(spark, source).inventory))
 
 
 def profile_behaviour(spark: SparkSession, source: str) -> DataFrame:
     """Demand level, variability and share of days without demand per demand profile."""
     tables = RetailTables(spark, source)
-    return reports.profile_behaviour(tables.inventory, tables.products)
+    return reports.profile_behaviour(totals.ledger_terms(tables.inventory), tables.products)
 
 
 def stockout_hotspots(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
     """The store and product pairs that lose the most units to stockouts."""
     tables = RetailTables(spark, source)
-    return reports.stockout_hotspots(tables.inventory, tables.stores, tables.products, count)
+    return reports.stockout_hotspots(totals.ledger_terms(tables.inventory), tables.stores, tables.products, count)
 
 
 def worst_series_trend(spark: SparkSession, source: str) -> DataFrame:
     """Daily and smoothed demand of the store and product that lost the most units."""
     tables = RetailTables(spark, source)
-    return reports.series_trend(tables.inventory, reports.worst_series(tables.stored(INVENTORY)))
+    return reports.series_trend(tables.inventory, reports.worst_series(reports.loss_terms(tables.stored(INVENTORY))))
 
 
 def _paired(tables: RetailTables) -> DataFrame:
-    return reports.pair_days(tables.daily_sales, tables.inventory)
+    return totals.paired_terms(tables.daily_sales, tables.inventory)
 
 
 def _size_of(name: str, report: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ class RetailTables:
         # The file source watches folders and patterns, so a lone file is named by a pattern.
         folder, _, name = export.path.rpartition("/")
         path = export.path if export.is_folder() else f"{folder}/{{{name}}}"
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(path).select(table.columns)
+        # By default a file that lands with a change time over a week old would be skipped.
+        options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(table.schema).options(**options).parquet(path).select(table.columns)
 
     def size(self, table: Table) -> int:
         return sum(Location(self.spark, path).size() for path in self._paths(table))

@@ -1,30 +1,40 @@
 """Recognising rows that a stream has delivered before, however long ago."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_of_month_bit
-from shelfcast.operators.keys import collapse_copies
 from shelfcast.settings import SERIES
-from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.outputs import BY_MONTH, OutputFolder
+from shelfcast.sources.scratch import temporary
 
 
-def first_arrivals(batch: DataFrame, folder: OutputFolder, name: str, keys: Sequence[str] = tuple(SERIES)) -> DataFrame:
-    """Each row of ``batch`` whose date and keys are new, once; table ``name`` remembers them from now on.
+class Arrivals(NamedTuple):
+    """The rows of a batch that no earlier batch had, copies included, and the months that the batch touches."""
+
+    rows: DataFrame
+    months: list[str]
+
+
+def record_arrivals(batch: DataFrame, folder: OutputFolder, name: str, keys: Sequence[str] = tuple(SERIES)) -> Arrivals:
+    """Pick the rows of ``batch`` whose date and keys are new; table ``name`` remembers them from now on.
 
     The table has one integer per series and month, with a bit for each day seen. A month of it is
     thus as large as one day of the feed, and late rows reopen only their own months.
     """
-    rows = batch.withColumn("month", F.trunc("date", "month"))
-    arrived = rows.select("month", *keys, day_of_month_bit().alias("days_seen"))
-    folder.declare(name, arrived.schema, partition_by="month")
-    months = folder.partitions_of(name, arrived)
-    seen = folder.read(name, months)
-    merged = seen.unionByName(arrived).groupBy("month", *keys).agg(F.bit_or("days_seen").alias("days_seen"))
-    folder.replace_partitions(name, merged, months)
-
-    is_new = F.coalesce("days_seen", F.lit(0)).bitwiseAND(day_of_month_bit()) == 0
-    distinct = collapse_copies(rows, ["date", *keys])
-    return distinct.join(seen, ["month", *keys], "left").where(is_new).select(batch.columns)
+    rows = batch.withColumns({"month": F.expr(BY_MONTH), "day_bit": day_of_month_bit()})
+
+    def days_seen(bits: DataFrame, column: str) -> DataFrame:
+        return bits.groupBy("month", *keys).agg(F.bit_or(column).alias("days_seen"))
+
+    with temporary(days_seen(rows, "day_bit")) as arrived:
+        folder.declare(name, arrived.schema, partition_by="month")
+        months = folder.partitions_of(name, arrived)
+        seen = folder.read(name, months)
+        folder.replace_partitions(name, days_seen(seen.unionByName(arrived), "days_seen"), months)
+
+    is_new = F.coalesce("days_seen", F.lit(0)).bitwiseAND(F.col("day_bit")) == 0
+    return Arrivals(rows.join(seen, ["month", *keys], "left").where(is_new).select(batch.columns), months)

@@ -1,6 +1,6 @@
 """Streams over the stock ledger feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import METRICS
@@ -8,12 +8,13 @@ from shelfcast.functions.numeric import not_below_zero, percent, ratio, rounded_
 from shelfcast.functions.stock import safety_stock, stockout_risk
 from shelfcast.operators.evaluation import plans_as_forecast, with_actuals
 from shelfcast.operators.features import history_features
+from shelfcast.operators.keys import collapse_copies, join_master
 from shelfcast.operators.replenishment import VARIABILITY, VARIABILITY_ROWS
 from shelfcast.settings import GRAIN, SERIES, SERVICE_FACTOR
 from shelfcast.sources.outputs import BY_MONTH, OutputFolder
 from shelfcast.sources.schemas import INVENTORY
 from shelfcast.sources.tables import RetailTables
-from shelfcast.streaming.arrivals import first_arrivals
+from shelfcast.streaming.arrivals import record_arrivals
 from shelfcast.streaming.runner import CATCH_UP, Pace, follow
 
 STORE_TOTALS = "store_daily_totals"
@@ -33,8 +34,10 @@ def stream_store_daily_totals(
     folder.declare(STORE_TOTALS, _store_totals(_store_terms(ledger)).schema, BY_MONTH)
 
     def apply(batch: DataFrame) -> None:
-        terms = _store_terms(first_arrivals(batch, folder, f"{STORE_TOTALS}_arrivals"))
-        folder.merge(STORE_TOTALS, batch, lambda stored: _store_totals(terms.unionByName(stored.select(terms.columns))))
+        arrived, months = record_arrivals(batch, folder, f"{STORE_TOTALS}_arrivals")
+        terms = _store_terms(collapse_copies(arrived, GRAIN))
+        so_far = folder.read(STORE_TOTALS, months).select(terms.columns)
+        folder.replace_partitions(STORE_TOTALS, _store_totals(so_far.unionByName(terms)), months)
 
     follow(ledger.drop("opening_stock", "received_units", "closing_stock"), folder, STORE_TOTALS, apply, pace)
     return folder.read(STORE_TOTALS)
@@ -47,19 +50,15 @@ def stream_forecast_monitor(
     tables, folder = RetailTables(spark, source), OutputFolder(spark, output)
     plans, categories = plans_as_forecast(tables.demand_plans), tables.products.select("product_id", "category")
     ledger = tables.stream(INVENTORY, pace.batch_bytes).select(*GRAIN, "demand_units")
-    schema = _weekly_accuracy(_error_terms(ledger, plans, categories)).schema
-    folder.declare(WEEKLY_ACCURACY, schema, "trunc(week_start, 'year')")
-    planned_from, planned_to = plans.agg(F.min("date"), F.max("date")).first()
+    folder.declare(WEEKLY_ACCURACY, _weekly_accuracy(_error_terms(tables.inventory, plans, categories)).schema)
+    is_planned = _within_dates_of(plans)
 
     def apply(batch: DataFrame) -> None:
-        batch = batch.where(F.col("date").between(planned_from, planned_to))
-        first, last = batch.agg(F.min("date"), F.max("date")).first()
-        arrived = first_arrivals(batch, folder, f"{WEEKLY_ACCURACY}_arrivals")
-        terms = _error_terms(arrived, plans.where(F.col("date").between(first, last)), categories)
-        weeks = batch.select(F.trunc("date", "week").alias("week_start"))
-        folder.merge(
-            WEEKLY_ACCURACY, weeks, lambda stored: _weekly_accuracy(terms.unionByName(stored.select(terms.columns)))
-        )
+        batch = batch.where(is_planned)
+        arrived = collapse_copies(record_arrivals(batch, folder, f"{WEEKLY_ACCURACY}_arrivals").rows, GRAIN)
+        terms = _error_terms(arrived, plans.where(_within_dates_of(batch)), categories)
+        so_far = folder.read(WEEKLY_ACCURACY).select(terms.columns)
+        folder.write(WEEKLY_ACCURACY, _weekly_accuracy(so_far.unionByName(terms)))
 
     follow(ledger, folder, WEEKLY_ACCURACY, apply, pace)
     return folder.read(WEEKLY_ACCURACY).select("week_start", "category", *METRICS)
@@ -95,6 +94,10 @@ def stream_stock_risk(
     return folder.read(STOCK_RISK)
 
 
+def _within_dates_of(rows: DataFrame) -> Column:
+    return F.col("date").between(*rows.agg(F.min("date"), F.max("date")).first())
+
+
 def _add_up(terms: DataFrame, keys: list[str]) -> DataFrame:
     return terms.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in terms.columns if column not in keys])
 
@@ -120,18 +123,14 @@ def _store_totals(terms: DataFrame) -> DataFrame:
 def _error_terms(ledger: DataFrame, plans: DataFrame, categories: DataFrame) -> DataFrame:
     """What each planned day adds to its week. The terms are decimal, so the order of adding cannot matter."""
     error = F.col("prediction") - F.col("demand_units")
-    return (
-        with_actuals(plans, ledger)
-        .join(categories, "product_id", "left")
-        .select(
-            F.trunc("date", "week").alias("week_start"),
-            "category",
-            F.lit(1).alias("rows_evaluated"),
-            error.alias("total_error"),
-            F.abs(error).alias("absolute_error"),
-            (error * error).alias("squared_error"),
-            F.abs(F.col("demand_units").cast("long")).alias("absolute_demand"),
-        )
+    return join_master(with_actuals(plans, ledger), categories, series=plans).select(
+        F.trunc("date", "week").alias("week_start"),
+        "category",
+        F.lit(1).alias("rows_evaluated"),
+        error.alias("total_error"),
+        F.abs(error).alias("absolute_error"),
+        (error * error).alias("squared_error"),
+        F.abs(F.col("demand_units").cast("long")).alias("absolute_demand"),
     )
 
 

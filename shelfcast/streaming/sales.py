@@ -9,7 +9,7 @@ from shelfcast.sources.outputs import BY_MONTH, OutputFolder, date_partitioning
 from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, SALES_UPLOADS
 from shelfcast.sources.scratch import temporary
 from shelfcast.sources.tables import RetailTables
-from shelfcast.streaming.arrivals import first_arrivals
+from shelfcast.streaming.arrivals import record_arrivals
 from shelfcast.streaming.runner import CATCH_UP, Pace, follow
 
 CURRENT_SALES = "current_sales"
@@ -31,7 +31,8 @@ def stream_sales_upsert(spark: SparkSession, source: str, output: str | None = N
 
     def apply(batch: DataFrame) -> None:
         with temporary(uploads.parse_sales_lines(batch)) as parsed:
-            accepted, rejected = uploads.accepted_sales(parsed), uploads.rejected_lines(parsed)
+            accepted = changes.newest_versions(uploads.accepted_sales(parsed), UPLOAD_VERSION)
+            rejected = uploads.rejected_lines(parsed)
             folder.merge(CURRENT_SALES, accepted, lambda stored: changes.upsert(stored, accepted, UPLOAD_VERSION))
             folder.merge(REJECTED_LINES, rejected, lambda stored: stored.unionByName(rejected).distinct())
 
@@ -56,8 +57,9 @@ def stream_sales_reconciliation(
     folder.declare(DISCREPANCIES, _discrepancies(entries).schema, BY_MONTH)
 
     def apply(batch: DataFrame) -> None:
-        arrived = first_arrivals(batch, folder, f"{DISCREPANCIES}_arrivals", [*SERIES, "is_sale"])
-        folder.merge(DISCREPANCIES, batch, lambda stored: _discrepancies(_entries_of(stored).unionByName(arrived)))
+        arrived, months = record_arrivals(batch, folder, f"{DISCREPANCIES}_arrivals", [*SERIES, "is_sale"])
+        waiting = _entries_of(folder.read(DISCREPANCIES, months))
+        folder.replace_partitions(DISCREPANCIES, _discrepancies(waiting.unionByName(arrived)), months)
 
     follow(entries, folder, DISCREPANCIES, apply, pace)
     return folder.read(DISCREPANCIES)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import baselines, profiling
+from shelfcast.operators import baselines, profiling, totals
 from shelfcast.plans import profiling as plans
 from shelfcast.plans import profiling_sql, reports, reports_sql
 from shelfcast.sources.outputs import OutputFolder
@@ -31,7 +31,7 @@ def test_profiling_publishes_its_overview_reports(spark, awkward, output):
 
 def test_a_constant_column_has_no_correlation(spark):
     ledger = frame(spark, INVENTORY, series(demand_units=[3, 7, 5] * 7, units_sold=[3] * 21)).repartition(5)
-    assert profiling.demand_sales_correlation(ledger).first()[0] is None
+    assert profiling.demand_sales_correlation(totals.with_terms(ledger, totals.CORRELATION_TERMS)).first()[0] is None
 
 
 def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
