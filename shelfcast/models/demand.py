@@ -16,9 +16,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.models.inputs import BASE_MODEL, MAX_LISTED_LABELS, LabelEncoder, ModelSpec, encoded_name
 from shelfcast.models.training import in_canonical_order
-from shelfcast.operators.features import HISTORY_FEATURES, cyclical_features, interaction_features
+from shelfcast.operators.features import HISTORY_FEATURES
 from shelfcast.settings import GRAIN
 
 LEVEL_INPUT = "demand_rolling_mean_28"
@@ -47,9 +48,9 @@ class Target:
     days_column: str | None = None
 
     @property
-    def scale(self) -> Column:
-        """What the target would be if the recent level simply went on."""
-        return _level() * F.col(self.days_column) if self.days_column else _level()
+    def scale(self) -> str:
+        """SQL for what the target would be if the recent level simply went on."""
+        return f"(_level * {self.days_column or 1})"
 
     @property
     def is_learnable(self) -> Column:
@@ -83,17 +84,25 @@ class DemandModel:
         """Learn from all feature rows with a target of 0 or more. They are read several times, so store them."""
         started = time.perf_counter()
         training = features.where(target.is_learnable)
-        relative_target = F.col(target.column) / target.scale
-        untrained = cls(spec, target, LabelEncoder.fit(training, spec.labels, relative_target - 1), training.count())
-        if not untrained.training_rows:
+        relative_target = F.expr(f"{target.column} / {target.scale}")
+        encoder, row_count = run_concurrently(
+            features.sparkSession,
+            lambda: LabelEncoder.fit(_with_level(training), spec.labels, relative_target - 1),
+            training.count,
+        )
+        untrained = cls(spec, target, encoder, row_count)
+        if not row_count:
             return untrained
 
         # Weighting by level makes a leaf's value its total demand over its total level, so that busy
         # series count for as much as they do in the error measures.
-        examples = untrained.prepare(training).select(
-            *GRAIN, relative_target.alias("_label"), _level().alias("_weight"), *untrained._tree_inputs
+        examples = (
+            _with_level(untrained.prepare(training))
+            .withColumn("_label", relative_target)
+            .selectExpr(*GRAIN, "_label", "_level AS _weight", *untrained._tree_inputs)
+            .withColumns(untrained._label_inputs)
         )
-        examples = in_canonical_order(examples, untrained.training_rows, F.xxhash64(*GRAIN))
+        examples = in_canonical_order(examples, row_count, F.xxhash64(*GRAIN))
         assembly = Pipeline(stages=untrained._assembly_stages()).fit(examples)
         learner = GBTRegressor(
             featuresCol="_features",
@@ -120,40 +129,34 @@ class DemandModel:
 
     def prepare(self, features: DataFrame) -> DataFrame:
         """The first half of ``predict``: add the derived inputs and the encoded labels."""
-        return self.encoder.encode(features.withColumns(self.derived_inputs))
+        return self.encoder.encode(features.withColumns(self.spec.derived_inputs()))
 
     def score(self, prepared: DataFrame, name: str = "prediction") -> DataFrame:
         """The second half of ``predict``, which works row by row and never shuffles."""
         if self.trees is None:
-            scored = prepared.withColumn("_factor", F.lit(1.0))
+            scored = _with_level(prepared).withColumn("_factor", F.lit(1.0))
         else:
-            scored = self.trees.transform(prepared.select("*", *self._tree_inputs))
-        internal = set(scored.columns) - set(prepared.columns)
-        return scored.withColumn(name, self._prediction).drop(*internal)
-
-    @cached_property
-    def derived_inputs(self) -> dict[str, Column]:
-        """The model's inputs that the feature table does not store."""
-        derived = cyclical_features() | interaction_features()
-        return {name: column for name, column in derived.items() if name in self.spec.inputs}
+            inputs = _with_level(prepared).selectExpr("*", *self._tree_inputs).withColumns(self._label_inputs)
+            scored = self.trees.transform(inputs)
+        never_demanded = f"demand_expanding_mean = 0 AND {LEVEL_INPUT} = 0"
+        prediction = f"if({never_demanded}, 0, greatest(_factor * {self.target.scale}, 0)) AS {name}"
+        return scored.selectExpr(*prepared.columns, prediction)
 
-    @cached_property
-    def _prediction(self) -> Column:
-        never_demanded = (F.col("demand_expanding_mean") == 0) & (F.col(LEVEL_INPUT) == 0)
-        return F.when(never_demanded, 0.0).otherwise(F.greatest(F.col("_factor") * self.target.scale, F.lit(0.0)))
+    @property
+    def _tree_inputs(self) -> list[str]:
+        relative = {name: f"{name} / _level" for name in HISTORY_FEATURES if name != LEVEL_INPUT}
+        values = relative | {name: encoded_name(name) for name in self.spec.labels}
+        return [f"coalesce(double({values.get(name, name)}), {MISSING}) AS _in_{name}" for name in self.spec.inputs]
 
     @cached_property
-    def _tree_inputs(self) -> list[Column]:
-        level, inputs = _level(), []
-        for name in self.spec.numbers:
-            value = F.col(name) / level if name in HISTORY_FEATURES and name != LEVEL_INPUT else F.col(name)
-            inputs.append(F.coalesce(value.cast("double"), F.lit(MISSING)).alias(f"_in_{name}"))
-        for name in self.spec.labels:
-            metadata = {}
-            if name in self.encoder.listed:
-                metadata["ml_attr"] = {"type": "nominal", "num_vals": max(len(self.encoder.listed[name]) + 1, 2)}
-            inputs.append(F.col(encoded_name(name)).cast("double").alias(f"_in_{name}", metadata=metadata))
-        return inputs
+    def _label_inputs(self) -> dict[str, Column]:
+        """The label codes, marked as categorical for MLlib."""
+        return {
+            f"_in_{name}": F.col(f"_in_{name}").alias(
+                name, metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels) + 1, 2)}}
+            )
+            for name, labels in self.encoder.listed.items()
+        }
 
     def _assembly_stages(self) -> list:
         expanded = list(self.encoder.listed) if self.spec.one_hot else []
@@ -165,7 +168,7 @@ class DemandModel:
         return stages
 
 
-def _level() -> Column:
-    """Recent daily demand, or the best stand-in for it, kept away from zero."""
-    standing = F.col("base_daily_demand").cast("double")
-    return F.greatest(F.coalesce(LEVEL_INPUT, "demand_expanding_mean", standing), F.lit(0.0)) + LEVEL_OFFSET
+def _with_level(features: DataFrame) -> DataFrame:
+    """Add recent daily demand, or the best stand-in for it, kept away from zero."""
+    recent = f"coalesce({LEVEL_INPUT}, demand_expanding_mean, base_daily_demand)"
+    return features.withColumn("_level", F.expr(f"greatest({recent}, 0) + {LEVEL_OFFSET}"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.encoding import ATTRIBUTE_LABELS, IDENTITY_LABELS, distinct_labels
-from shelfcast.operators.features import HISTORY_FEATURES
+from shelfcast.operators.features import HISTORY_FEATURES, cyclical_features, interaction_features
 from shelfcast.operators.keys import lookup
 from shelfcast.settings import SERIES
 from shelfcast.sources.scratch import materialize
@@ -69,9 +69,10 @@ class ModelSpec:
     def labels(self) -> list[str]:
         return [name for name in self.inputs if name in (*ATTRIBUTE_LABELS, *IDENTITY_LABELS)]
 
-    @property
-    def numbers(self) -> list[str]:
-        return [name for name in self.inputs if name not in self.labels]
+    def derived_inputs(self) -> dict[str, Column]:
+        """The inputs that the feature table does not store."""
+        derived = cyclical_features() | interaction_features()
+        return {name: column for name, column in derived.items() if name in self.inputs}
 
 
 BASE_MODEL = ModelSpec("V1 One-Hot", BASE_INPUTS, one_hot=True)

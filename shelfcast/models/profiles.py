@@ -100,7 +100,10 @@ def classify_profiles(
         if not training_rows:
             return held_out.withColumn("prediction", F.lit(0.0))
         training = in_canonical_order(labelled.where(F.col("fold") != fold), training_rows, F.col("signature"))
-        forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=MIN_LEAF_PRODUCTS, seed=seed)
+        # Most profiles show in a single trait, so a split that saw only some traits would often fit noise.
+        forest = RandomForestClassifier(
+            numTrees=60, maxDepth=6, minInstancesPerNode=MIN_LEAF_PRODUCTS, featureSubsetStrategy="all", seed=seed
+        )
         return forest.fit(training).transform(held_out)
 
     predicted = F.get(profiles, F.col("prediction").cast("int"))

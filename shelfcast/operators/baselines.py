@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline
 from shelfcast.functions.numeric import percent, ratio
-from shelfcast.operators.features import LOOKBACK_ROWS, history_features
+from shelfcast.operators.features import LOOKBACK_ROWS, with_history
 from shelfcast.operators.panel import with_lookback
 from shelfcast.settings import GRAIN, SERIES, Periods
 
@@ -34,10 +34,9 @@ TIE_TOLERANCE = 1e-6
 
 def naive_forecasts(inventory: DataFrame, start: date) -> DataFrame:
     """Demand and the four one-day-ahead forecasts for every row from ``start`` on."""
-    history = history_features()
     rows = with_lookback(inventory.select(*GRAIN, "demand_units"), start, LOOKBACK_ROWS)
-    forecasts = {column: history[feature] for column, feature in _RULE_FEATURES.items()}
-    return rows.withColumns(forecasts).where(F.col("date") >= start)
+    forecasts = [F.col(feature).alias(column) for column, feature in _RULE_FEATURES.items()]
+    return with_history(rows).where(F.col("date") >= start).select(*rows.columns, *forecasts)
 
 
 def best_rule_per_series(forecasts: DataFrame, periods: Periods) -> DataFrame:
@@ -109,7 +108,7 @@ def croston(inventory: DataFrame, smoothing: float = 0.1) -> DataFrame:
         {"_size": weight * demand, "_gap": weight * gap, "_block": F.floor(events / block_size)}
     )
 
-    this_block = Window.partitionBy(*SERIES).orderBy("_block", "date").rowsBetween(Window.unboundedPreceding, -1)
+    this_block = Window.partitionBy(*SERIES, "_block").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     last_block = Window.partitionBy(*SERIES).orderBy("_block").rangeBetween(-1, -1)
 
     def smoothed(column: str) -> Column:

@@ -1,12 +1,12 @@
-"""Stock over time: rolling a ledger forward and finding its stockout episodes."""
+"""Stock over time: rolling a ledger forward, and its stockouts, write-offs and turnover."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import day_number, series_timeline
-from shelfcast.functions.numeric import MONEY
+from shelfcast.functions.calendar import day_number, day_of_month_bit, series_timeline
+from shelfcast.functions.numeric import MONEY, not_below_zero, rounded_ratio
 from shelfcast.settings import GRAIN, SERIES
 from shelfcast.sources.schemas import INVENTORY
 
@@ -70,3 +70,59 @@ def stockout_episodes(inventory: DataFrame, sales: DataFrame) -> DataFrame:
         )
         .drop("episode")
     )
+
+
+def overnight_stock_changes(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Per series, the stock that vanished or appeared between one day's close and the next day's opening.
+
+    The identities within a ledger row cannot see these. Only consecutive calendar days with both
+    figures are compared. Losses are valued at today's unit cost.
+    """
+    yesterday = F.lag(F.struct("date", "closing_stock")).over(series_timeline())
+    loss = F.col("yesterday.closing_stock").cast("long") - F.col("opening_stock")
+    return (
+        inventory.withColumn("yesterday", yesterday)
+        .where((F.datediff("date", "yesterday.date") == 1) & loss.isNotNull())
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("nights_compared"),
+            F.count_if(loss > 0).alias("write_off_nights"),
+            F.sum(not_below_zero(loss)).alias("written_off_units"),
+            F.sum(not_below_zero(-loss)).alias("found_units"),
+        )
+        .join(products.select("product_id", "unit_cost"), "product_id", "left")
+        .select(
+            *SERIES,
+            "nights_compared",
+            "write_off_nights",
+            "written_off_units",
+            "found_units",
+            (F.col("written_off_units") * F.col("unit_cost")).cast(MONEY).alias("written_off_cost"),
+        )
+    )
+
+
+def stock_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and month: the capital tied up in stock, and how many days of sales it amounts to.
+
+    Stock and sales are valued at today's unit cost, over the days that have both figures.
+    """
+    per_product = (
+        inventory.dropna(subset=["closing_stock", "units_sold"])
+        .groupBy("product_id", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.sum("closing_stock").alias("stock_days"),
+            F.sum("units_sold").alias("sold"),
+            F.bit_or(day_of_month_bit()).alias("dates"),
+        )
+    )
+    stock_value, cost_of_sales = (F.sum(F.col(units) * F.col("unit_cost")) for units in ("stock_days", "sold"))
+    return (
+        per_product.join(products.dropna(subset=["unit_cost"]), "product_id")
+        .groupBy("category", "month")
+        .agg(
+            rounded_ratio(stock_value, F.bit_count(F.bit_or("dates"))).alias("average_stock_value"),
+            cost_of_sales.cast(MONEY).alias("cost_of_sales"),
+            rounded_ratio(stock_value, cost_of_sales).alias("days_of_supply"),
+        )
+    )

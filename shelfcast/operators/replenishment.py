@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import not_below_zero, ratio
 from shelfcast.functions.stock import safety_stock, stockout_risk
 from shelfcast.operators.checks import check_rows, check_unique
-from shelfcast.operators.features import history_features
+from shelfcast.operators.features import with_history
 from shelfcast.operators.panel import with_lookback
 from shelfcast.settings import GRAIN, REVIEW_DAYS, SERIES, SERVICE_FACTOR
 
@@ -20,7 +20,7 @@ def stock_positions(inventory: DataFrame, day: date) -> DataFrame:
     """That day's closing stock per series, with the variability of the demand before it."""
     history = inventory.where(F.col("date") <= day).select(*GRAIN, "demand_units", "closing_stock")
     recent = with_lookback(history, day, VARIABILITY_ROWS)
-    return recent.withColumn(VARIABILITY, history_features()[VARIABILITY]).where(F.col("date") == day)
+    return with_history(recent, lags=(), windows=[VARIABILITY_ROWS]).where(F.col("date") == day)
 
 
 def decision_snapshot(forecasts: DataFrame, stock: DataFrame, products: DataFrame, day: date) -> DataFrame:

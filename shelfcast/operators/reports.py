@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline, weekday_name
-from shelfcast.functions.numeric import MONEY, rounded_percent, rounded_ratio
+from shelfcast.functions.numeric import MONEY, percent, ratio, rounded_percent, rounded_ratio
 from shelfcast.operators.profiling import demand_measures, per_profile
-from shelfcast.operators.ranking import top
+from shelfcast.operators.ranking import running_total, top
 from shelfcast.operators.totals import add_up
 from shelfcast.settings import GRAIN, SERIES
 
@@ -64,6 +64,42 @@ def category_leaders(sales: DataFrame, products: DataFrame, places: int = 3) ->
     )
 
 
+def product_segments(
+    paired: DataFrame,
+    products: DataFrame,
+    revenue_shares_pct: tuple[int, int] = (80, 95),
+    variability_limits: tuple[float, float] = (0.5, 1.0),
+) -> DataFrame:
+    """ABC and XYZ classes of the products with revenue: how much each matters, and how hard it is to forecast.
+
+    Going down from the highest revenue, products are class A until they cover the first share of all
+    revenue and class B until the second. Variability is the coefficient of variation of daily demand
+    within a store, averaged over stores by their demand, so that differences in store size do not count.
+    """
+    measures = demand_measures()
+    std, mean = measures["std_demand"], measures["mean_demand"]
+    per_product = (
+        add_up(paired, *SERIES)
+        .groupBy("product_id")
+        .agg(F.sum("revenue").alias("revenue"), ratio(F.sum(std), F.sum(F.when(std.isNotNull(), mean))).alias("cv"))
+    )
+    earners = per_product.where(F.col("revenue") > 0).join(products.select("product_id", "category"), "product_id")
+    ranked = running_total(earners, [F.desc("revenue"), "product_id"], F.col("revenue"), "revenue_so_far")
+    total, so_far, cv = ranked.agg(F.sum("revenue")).scalar(), F.col("revenue_so_far"), F.col("cv")
+    a_share, b_share = (total * share for share in revenue_shares_pct)
+    ahead = (so_far - F.col("revenue")) * 100
+    x_limit, y_limit = variability_limits
+    return ranked.select(
+        "product_id",
+        "category",
+        _revenue(),
+        percent(so_far, total).alias("cumulative_revenue_pct"),
+        F.when(ahead < a_share, "A").when(ahead < b_share, "B").otherwise("C").alias("revenue_class"),
+        cv.alias("demand_cv"),
+        F.when(cv <= x_limit, "X").when(cv <= y_limit, "Y").when(cv.isNotNull(), "Z").alias("variability_class"),
+    )
+
+
 def promotion_comparison(paired: DataFrame) -> DataFrame:
     return add_up(paired, "is_promotion").select(
         F.when(F.col("is_promotion") == 1, "Promotion").otherwise("No Promotion").alias("promotion_status"),

@@ -98,6 +98,11 @@ FROM ({POLICY_SUMMARY}) UNPIVOT INCLUDE NULLS (value FOR metric IN (
 GROUP BY metric
 """
 
+POLICY_TRADEOFF = f"""
+SELECT policy, metric, value FROM ({POLICY_SUMMARY})
+UNPIVOT INCLUDE NULLS (value FOR metric IN (fill_rate_pct, stockout_store_sku_day_pct, average_closing_inventory))
+"""
+
 DAILY_POLICY_TREND = f"""{_STANDARD_REPLAY}
 SELECT date, policy, sum(lost_sales)::BIGINT AS lost_sales, avg(closing_inventory) AS closing_inventory
 FROM ledger GROUP BY date, policy

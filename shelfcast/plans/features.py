@@ -84,7 +84,7 @@ def split_report(spark: SparkSession, source: str, periods: Periods = PERIODS) -
     """Describe the four chronological splits that the forecasts use, failing if training overlaps a later period."""
     tables = RetailTables(spark, source)
     days = join_master(tables.inventory, tables.products.select("product_id", "lead_time_days"))
-    rows = targets.with_protection_target(days.withColumns(features.history_features()))
+    rows = targets.with_protection_target(features.with_history(days, windows=()))
     schemes = [
         splits.holdout(splits.holdout_start(tables.stored(INVENTORY))),
         splits.two_way(periods.test_start),
@@ -114,4 +114,4 @@ def category_encoding(spark: SparkSession, source: str, periods: Periods = PERIO
 
 
 def _history(tables: RetailTables) -> DataFrame:
-    return tables.inventory.withColumns(features.history_features())
+    return features.with_history(tables.inventory)

@@ -1,11 +1,12 @@
 """Training, comparing and explaining the demand models."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.functions.accuracy import METRICS, accuracy, wape_pct
 from shelfcast.models import censoring, importance, profiles, recursive
 from shelfcast.models.demand import BOOSTING, PROTECTION_DEMAND, Boosting, DemandModel
@@ -43,8 +44,11 @@ def daily_demand_forecast(
 
 def write_daily_forecast(features: DataFrame, folder: OutputFolder, cutoff: date, boosting: Boosting) -> DataFrame:
     split = splits.two_way(cutoff)
-    _write_split(folder, "daily_forecast_split", features, split)
-    model = DemandModel.fit(features.where(split["train"]), boosting=boosting)
+    _, model = run_concurrently(
+        folder.spark,
+        partial(_write_split, folder, "daily_forecast_split", features, split),
+        partial(DemandModel.fit, features.where(split["train"]), boosting=boosting),
+    )
     predicted = model.predict(features.where(split["test"]))
     stored = folder.write(DAILY_PREDICTIONS, predicted.select(*PREDICTION_COLUMNS, BENCHMARK_COLUMN))
     models = {BENCHMARK: BENCHMARK_COLUMN, model.spec.name: "prediction"}
@@ -70,10 +74,12 @@ def model_experiments(
     """
     with OutputFolder(spark, output).release() as folder:
         features, split = model_rows(RetailTables(spark, source), folder), splits.two_way(cutoff)
-        _write_split(folder, "experiment_split", features, split)
-        training = features.where(split["train"])
-        specs = (BASE_MODEL, *EXPERIMENTS)
-        models = map_concurrently(spark, lambda spec: DemandModel.fit(training, spec, boosting=boosting), specs)
+        fit = partial(DemandModel.fit, features.where(split["train"]), boosting=boosting)
+        _, *models = run_concurrently(
+            spark,
+            partial(_write_split, folder, "experiment_split", features, split),
+            *[partial(fit, spec) for spec in (BASE_MODEL, *EXPERIMENTS)],
+        )
 
         scored, columns = features.where(split["test"]), {BENCHMARK: BENCHMARK_COLUMN}
         for index, model in enumerate(models):
@@ -116,11 +122,11 @@ def calibrated_policy_forecasts(
     """
     with OutputFolder(spark, output).release() as folder:
         features, split = model_rows(RetailTables(spark, source), folder), splits.three_way(periods)
-        _write_split(folder, "policy_forecast_split", features, split)
-        first, refitted = map_concurrently(
+        _, first, refitted = run_concurrently(
             spark,
-            lambda rows: DemandModel.fit(features.where(rows), boosting=boosting),
-            [split["train"], split["train"] | split["validation"]],
+            partial(_write_split, folder, "policy_forecast_split", features, split),
+            partial(DemandModel.fit, features.where(split["train"]), boosting=boosting),
+            partial(DemandModel.fit, features.where(split["train"] | split["validation"]), boosting=boosting),
         )
         errors = write_validation_errors(first, features, folder, periods)
         test = features.where(split["test"])
@@ -164,10 +170,12 @@ def write_protection_forecast(
 ) -> DataFrame:
     labelled = targets.with_protection_target(features.where(F.col("lead_time_days") > 0), review_days)
     labelled, split = materialize(labelled.where(splits.is_warmed_up())), splits.purged(periods)
-    enforce("protection targets", targets.check_targets(labelled, review_days))
-    _write_split(folder, "protection_forecast_split", labelled, split)
-
-    model = DemandModel.fit(labelled.where(split["train"]), target=PROTECTION_DEMAND, boosting=boosting)
+    *_, model = run_concurrently(
+        folder.spark,
+        partial(enforce, "protection targets", targets.check_targets(labelled, review_days)),
+        partial(_write_split, folder, "protection_forecast_split", labelled, split),
+        partial(DemandModel.fit, labelled.where(split["train"]), target=PROTECTION_DEMAND, boosting=boosting),
+    )
     prediction = "predicted_protection_demand"
     columns = [*GRAIN, "lead_time_days", "protection_period_days", "protection_period_demand", prediction]
     stored = folder.write(PROTECTION_PREDICTIONS, model.predict(labelled.where(split["test"]), prediction).select(columns))

@@ -42,3 +42,15 @@ def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
     """List each unbroken run of stockout days with the units and money lost."""
     tables = RetailTables(spark, source)
     return ledger.stockout_episodes(tables.unique(INVENTORY, F.col("stockout_flag") == 1), tables.daily_sales)
+
+
+def stock_write_offs(spark: SparkSession, source: str) -> DataFrame:
+    """Total the stock that each series lost or gained overnight, and what the losses cost."""
+    tables = RetailTables(spark, source)
+    return ledger.overnight_stock_changes(tables.inventory, tables.products)
+
+
+def stock_turnover(spark: SparkSession, source: str) -> DataFrame:
+    """Show per category and month how much capital stock ties up, the other side of avoiding stockouts."""
+    tables = RetailTables(spark, source)
+    return ledger.stock_turnover(tables.inventory, tables.products)

@@ -1,6 +1,6 @@
 """The daily analysis tables in DuckDB SQL."""
 
-from shelfcast.plans.common_sql import GRAIN, LEDGER, OFFERS, SALES, TIMELINE
+from shelfcast.plans.common_sql import GRAIN, LEDGER, OFFERS, SALES, TIMELINE, rounded
 
 PANEL = f"""(
     SELECT ledger.*, selling_price, promotion_id, discount_pct, products.* EXCLUDE (product_id),
@@ -65,3 +65,25 @@ SELECT store_id, product_id, min(date) AS start_date, max(date) AS end_date, cou
 FROM (SELECT *, sum(begins::INT) OVER ({TIMELINE}) AS episode FROM days)
 GROUP BY store_id, product_id, episode
 """
+
+STOCK_WRITE_OFFS = f"""
+SELECT store_id, product_id, count(*) AS nights_compared, count(*) FILTER (closing > opening_stock) AS write_off_nights,
+    sum(greatest(closing - opening_stock, 0))::BIGINT AS written_off_units,
+    sum(greatest(opening_stock - closing, 0))::BIGINT AS found_units,
+    (written_off_units * unit_cost)::DECIMAL(38, 2) AS written_off_cost
+FROM {LEDGER}
+JOIN (SELECT date + 1 AS date, store_id, product_id, closing_stock::BIGINT AS closing FROM {LEDGER}) USING ({GRAIN})
+LEFT JOIN products USING (product_id)
+WHERE closing - opening_stock IS NOT NULL GROUP BY store_id, product_id, unit_cost
+"""
+
+STOCK_TURNOVER = f"""
+SELECT category, month, {rounded("stock_value", "days")} AS average_stock_value, cost_of_sales,
+    {rounded("stock_value", "cost_of_sales")} AS days_of_supply
+FROM (
+    SELECT category, date_trunc('month', date)::DATE AS month, count(DISTINCT date) AS days,
+        sum(closing_stock * unit_cost::DECIMAL(28, 2)) AS stock_value,
+        sum(units_sold * unit_cost::DECIMAL(28, 2)) AS cost_of_sales
+    FROM {LEDGER} JOIN products USING (product_id)
+    WHERE closing_stock IS NOT NULL AND units_sold IS NOT NULL AND unit_cost IS NOT NULL GROUP BY ALL)
+"""

@@ -86,6 +86,12 @@ def approx_assortment_coverage(spark: SparkSession, source: str) -> DataFrame:
     return profiling.assortment_coverage(RetailTables(spark, source).stored(INVENTORY))
 
 
+def abc_xyz_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Class products by their share of revenue and by demand variability, to decide where planning effort pays."""
+    tables = RetailTables(spark, source)
+    return reports.product_segments(totals.paired_terms(tables.daily_sales, tables.inventory), tables.products)
+
+
 def price_elasticity_fit(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each product's price response from history, beside the elasticity that the catalogue assumes."""
     tables = RetailTables(spark, source)

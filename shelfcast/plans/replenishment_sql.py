@@ -7,6 +7,7 @@ _POSITIONS = f"""
     (FROM {PLANS} WHERE {_TODAY}) FULL JOIN (FROM {HISTORY} WHERE {_TODAY}) USING ({GRAIN})
     LEFT JOIN products USING (product_id)"""
 _RISK_ORDER = "list_position(['HIGH', 'MEDIUM', 'LOW'], stockout_risk)"
+_URGENCY = f"{_RISK_ORDER}, recommended_replenishment DESC, store_id, product_id"
 
 REPLENISHMENT_RECOMMENDATIONS = f"""
 SELECT {GRAIN}, category, subcategory, greatest(planned_demand, 0)::DOUBLE AS expected_daily_demand, lead_time_days,
@@ -68,12 +69,17 @@ PLANNER_FILTER_TOTALS = _totals(
 )
 
 PRIORITY_QUEUE = f"""{_DECISIONS}
-SELECT row_number() OVER (ORDER BY {_RISK_ORDER}, recommended_replenishment DESC, store_id, product_id) AS queue_position,
+SELECT row_number() OVER (ORDER BY {_URGENCY}) AS queue_position,
     store_id, city, store_type, product_id, category, subcategory, demand_profile, stockout_risk, current_inventory,
     expected_daily_demand, safety_stock, reorder_point, recommended_replenishment, estimated_replenishment_cost
 FROM decisions
 """
 
+MOST_URGENT_ORDERS = f"""
+SELECT *, row_number() OVER (ORDER BY {_URGENCY})::INT AS list_rank FROM ({REPLENISHMENT_RECOMMENDATIONS})
+WHERE recommended_replenishment > 0 QUALIFY list_rank <= 10
+"""
+
 LARGEST_ORDERS = f"""{_DECISIONS}
 SELECT row_number() OVER (ORDER BY recommended_replenishment DESC, {_RISK_ORDER}, store_id, product_id)::INT AS list_rank,
     store_id, product_id, store_id || ' · ' || product_id AS store_sku, stockout_risk, recommended_replenishment

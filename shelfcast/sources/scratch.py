@@ -51,5 +51,7 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
 def _store(rows: DataFrame) -> tuple[Location, DataFrame]:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    # Computed doubles seldom repeat, and trying a dictionary on them nearly doubles the time to write.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).parquet(path)
     return Location(spark, path), spark.read.schema(rows.schema).parquet(path)

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import METRICS
+from shelfcast.functions.calendar import series_timeline
 from shelfcast.functions.numeric import not_below_zero, percent, ratio, rounded_percent
 from shelfcast.functions.stock import safety_stock, stockout_risk
 from shelfcast.operators.evaluation import plans_as_forecast, with_actuals
-from shelfcast.operators.features import history_features
+from shelfcast.operators.features import with_history
 from shelfcast.operators.keys import collapse_copies, join_master
 from shelfcast.operators.replenishment import VARIABILITY, VARIABILITY_ROWS
 from shelfcast.settings import GRAIN, SERIES, SERVICE_FACTOR
@@ -147,14 +148,12 @@ def _weekly_accuracy(terms: DataFrame) -> DataFrame:
 
 
 def _stock_risk(recent: DataFrame, lead_times: DataFrame, service_factor: float) -> DataFrame:
-    history = history_features()
-    newest = recent.withColumns(
-        {
-            "expected_daily_demand": not_below_zero(history[f"demand_rolling_mean_{VARIABILITY_ROWS}"]),
-            VARIABILITY: history[VARIABILITY],
-            "is_newest": F.col("date") == F.max("date").over(Window.partitionBy(*SERIES)),
-        }
-    ).where("is_newest")
+    newest = (
+        with_history(recent, lags=(), windows=[VARIABILITY_ROWS])
+        .withColumn("next_date", F.lead("date").over(series_timeline()))
+        .where(F.col("next_date").isNull())
+        .withColumn("expected_daily_demand", not_below_zero(F.col(f"demand_rolling_mean_{VARIABILITY_ROWS}")))
+    )
     lead_days, stock = F.col("lead_time_days"), F.col("closing_stock")
     lead_demand = F.col("expected_daily_demand") * lead_days
     reorder_point = lead_demand + safety_stock(F.col(VARIABILITY), lead_days, service_factor)

@@ -1,3 +1,5 @@
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,24 +24,33 @@ def including_today():
 
 def test_history_uses_earlier_rows_only(spark):
     ledger = frame(spark, INVENTORY, series(demand_units=DEMAND))
-    found = ledger.withColumns(features.history_features(lags=(1,), windows=(3,))).orderBy("date").toArrow().to_pydict()
+    found = features.with_history(ledger, lags=[1], windows=[3]).orderBy("date").toArrow().to_pydict()
     assert found["demand_lag_1"] == [None, 4, 0, 8, 6, 2]
     assert found["demand_rolling_mean_3"] == pytest.approx([None, 4, 2, 4, 14 / 3, 16 / 3])
     assert found["demand_rolling_std_3"] == pytest.approx([None, None, 2.8284, 4, 4.1633, 3.0551], abs=1e-4)
     assert found["demand_expanding_mean"] == [None, 4, 2, 4, 4.5, 4]
 
 
+def test_rolling_deviations_stay_exact_beside_and_after_absurd_demands(spark):
+    demand = [LARGEST_INT] * 4 + [LARGEST_INT - 1, -LARGEST_INT - 1, 65_535, 65_536, 1, 2, 3, 3, 3, 3]
+    history = features.with_history(frame(spark, INVENTORY, series(demand_units=demand)), windows=[3])
+    expected = [statistics.stdev(demand[max(row - 3, 0) : row]) for row in range(2, len(demand))]
+    assert column(history, "demand_rolling_std_3")[2:] == pytest.approx(expected, rel=1e-14, abs=0)
+
+
 def test_a_stored_table_that_includes_the_own_day_fails_the_audit(spark, tmp_path):
     ledger = frame(spark, INVENTORY, series("honest", demand_units=DEMAND) + series("leaky", demand_units=DEMAND))
     mean = F.when(F.col("store_id") == "leaky", including_today()).otherwise(F.col("demand_rolling_mean_7"))
     path = str(tmp_path / "features")
-    ledger.withColumns(features.history_features()).withColumn("demand_rolling_mean_7", mean).write.parquet(path)
+    features.with_history(ledger).withColumn("demand_rolling_mean_7", mean).write.parquet(path)
     assert column(plans.feature_leakage_audit(spark, "unused", path), "passed", "store_id") == [True, False]
 
 
 def test_a_leaking_feature_table_is_not_published(spark, tmp_path, output, monkeypatch):
-    leaky = features.history_features() | {"demand_rolling_mean_7": including_today()}
-    monkeypatch.setattr(features, "history_features", lambda: leaky)
+    honest = features.with_history
+    monkeypatch.setattr(
+        features, "with_history", lambda days: honest(days).withColumn("demand_rolling_mean_7", including_today())
+    )
     source = write_tables(tmp_path / "source", {INVENTORY: series(demand_units=DEMAND)})
     with pytest.raises(CheckFailed, match="leaking_demand_rolling_mean_7"):
         plans.feature_table(spark, source, output)

@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import series_timeline
 from shelfcast.models import inputs, profiles
 from shelfcast.models.demand import Boosting, DemandModel
 from shelfcast.models.importance import ALL_PROFILES, WHOLE_GROUP, input_importance
 from shelfcast.models.recursive import forecast_ahead
-from shelfcast.operators.features import feature_table, history_features
+from shelfcast.operators.features import LAGS, WINDOWS, feature_table
 from shelfcast.operators.splits import two_way
 from shelfcast.plans import forecasting
 from shelfcast.settings import DEMAND_PROFILES, GRAIN, PERIODS
@@ -30,6 +31,16 @@ def split(features, name):
     return features.where(two_way(PERIODS.test_start)[name])
 
 
+def sliding_history():
+    """The history features by their definition, which also works on fractional demand."""
+    timeline = series_timeline()
+    history = {f"demand_lag_{rows}": F.lag("demand_units", rows).over(timeline) for rows in LAGS}
+    for rows in WINDOWS:
+        history[f"demand_rolling_mean_{rows}"] = F.avg("demand_units").over(timeline.rowsBetween(-rows, -1))
+        history[f"demand_rolling_std_{rows}"] = F.std("demand_units").over(timeline.rowsBetween(-rows, -1))
+    return history | {"demand_expanding_mean": F.avg("demand_units").over(timeline.rowsBetween(-999, -1))}
+
+
 def total_error(rows, prediction):
     return rows.agg(F.sum(F.abs(F.col(prediction) - F.col("demand_units")))).first()[0]
 
@@ -89,7 +100,7 @@ def test_a_recursive_forecast_equals_the_one_day_model_run_on_its_own_output(spa
     fed_back = (
         features.join(ahead, GRAIN, "left")
         .withColumn("demand_units", F.coalesce("prediction", "demand_units"))
-        .withColumns(history_features())
+        .withColumns(sliding_history())
         .where(F.col("horizon_day").isNotNull())
         .drop("prediction")
     )

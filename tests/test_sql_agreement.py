@@ -8,6 +8,7 @@ import pytest
 from shelfcast.catalog import all_queries
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import write_tables
+from tests.settings import LARGE_TABLE_PLANS, spark_settings
 
 QUERIES = all_queries()
 
@@ -35,6 +36,14 @@ def test_on_sample_tables(spark, data_dir, name):
     assert_agrees(spark, name, str(data_dir / "sf0.001"))
 
 
+@pytest.mark.parametrize(
+    "name", ["cyclical_interaction_features", "promotion_prices", "protection_targets", "intermittent_demand_forecast"]
+)
+def test_when_master_tables_are_too_large_to_broadcast(spark, awkward, name):
+    with spark_settings(spark, LARGE_TABLE_PLANS):
+        assert_agrees(spark, name, awkward)
+
+
 @pytest.mark.parametrize(
     "name",
     [
