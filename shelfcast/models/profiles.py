@@ -1,6 +1,6 @@
 """Inferring a product's demand profile from how its demand behaves."""
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.calendar import day_of_month_bit
 from shelfcast.functions.numeric import ratio
-from shelfcast.models.training import in_canonical_order
 from shelfcast.operators.frames import union_all
 from shelfcast.operators.keys import join_days
 from shelfcast.settings import DEMAND_PROFILES, GRAIN, SERIES
@@ -26,8 +25,8 @@ TRAITS = (
 )
 MIN_ORDINARY_DAYS_PER_MONTH = 10
 
-# Some catalogue labels are wrong. One such product must not get a leaf of its own.
-MIN_LEAF_PRODUCTS = 4
+# Some catalogue labels are wrong, and the penalty keeps a few of them from bending the boundaries.
+L2_PENALTY = 0.01
 
 
 def demand_traits(inventory: DataFrame, sales: DataFrame) -> DataFrame:
@@ -65,46 +64,38 @@ def demand_traits(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     return _product_traits(_series_traits(months)).join(dates, "product_id")
 
 
-def classify_profiles(
-    traits: DataFrame, products: DataFrame, min_dates: int = 180, folds: int = 4, seed: int = 42
-) -> DataFrame:
+def classify_profiles(traits: DataFrame, products: DataFrame, min_dates: int = 180, folds: int = 4) -> DataFrame:
     """Predict a profile for each listed product with enough history, and flag those that need a look.
 
     The products are dealt into folds by their demand totals, not their ids, and each fold is
-    predicted by a forest trained on the valid labels of the others. So no product is judged by its
-    own label. With nothing to learn from, the prediction is the first profile, ``stable``.
+    predicted by a logistic regression on the valid labels of the others. So no product is judged by
+    its own label. A trait that cannot be measured counts as average. With nothing to learn from,
+    the prediction is the first profile, ``stable``.
     """
     profiles = F.lit(list(DEMAND_PROFILES))
     catalog = F.when(F.col("demand_profile").isin(*DEMAND_PROFILES), F.col("demand_profile"))
-    signature = F.xxhash64("days", "units", "zero_days")
-    candidates = materialize(
+    measured = materialize(
         traits.where(F.col("demand_dates") >= min_dates)
         .join(products, "product_id")
         .select(
             "product_id",
+            *TRAITS,
             catalog.alias("catalog_profile"),
             (F.array_position(profiles, catalog) - 1).alias("label"),
-            F.array(*[F.coalesce(F.round(trait, 6), F.lit(-1.0)) for trait in TRAITS]).alias("traits"),
-            signature.alias("signature"),
-            F.pmod(signature, F.lit(folds)).alias("fold"),
+            F.pmod(F.xxhash64("days", "units", "zero_days"), F.lit(folds)).alias("fold"),
         )
-    ).withColumn("features", array_to_vector(F.col("traits")))
-    labelled = candidates.where(F.col("label").isNotNull()).withMetadata(
-        "label", {"ml_attr": {"type": "nominal", "num_vals": len(DEMAND_PROFILES)}}
     )
-    fold_sizes = dict(labelled.groupBy("fold").count().collect())
+    averages = measured.agg(*[F.coalesce(F.avg(trait), F.lit(0.0)).alias(trait) for trait in TRAITS]).first()
+    candidates = measured.fillna(averages.asDict()).withColumn("features", array_to_vector(F.array(*TRAITS)))
+    labelled = candidates.where(F.col("label").isNotNull())
+    labelled_folds = {fold for (fold,) in labelled.select("fold").distinct().collect()}
 
     def predict_fold(fold: int) -> DataFrame:
         held_out = candidates.where(F.col("fold") == fold)
-        training_rows = sum(fold_sizes.values()) - fold_sizes.get(fold, 0)
-        if not training_rows:
+        if not labelled_folds - {fold}:
             return held_out.withColumn("prediction", F.lit(0.0))
-        training = in_canonical_order(labelled.where(F.col("fold") != fold), training_rows, F.col("signature"))
-        # Most profiles show in a single trait, so a split that saw only some traits would often fit noise.
-        forest = RandomForestClassifier(
-            numTrees=60, maxDepth=6, minInstancesPerNode=MIN_LEAF_PRODUCTS, featureSubsetStrategy="all", seed=seed
-        )
-        return forest.fit(training).transform(held_out)
+        learner = LogisticRegression(family="multinomial", regParam=L2_PENALTY, maxIter=30, tol=1e-4)
+        return learner.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
 
     predicted = F.get(profiles, F.col("prediction").cast("int"))
     return union_all(map_concurrently(traits.sparkSession, predict_fold, range(folds))).select(
