@@ -13,9 +13,9 @@ from shelfcast.operators.keys import join_days
 from shelfcast.settings import DEMAND_PROFILES, GRAIN, SERIES
 from shelfcast.sources.scratch import materialize
 
+# A profile is a shape, so the level of demand is deliberately not among the traits.
 TRAITS = (
     "zero_share",
-    "mean_demand",
     "promotion_lift",
     "trend",
     "monthly_variance",
@@ -136,13 +136,12 @@ def _product_traits(series: DataFrame) -> DataFrame:
         weight = F.when(F.col(trait).isNotNull(), F.col("units"))
         return F.abs(ratio(F.sum(F.col(trait) * weight), F.sum(weight))).alias(trait)
 
-    averaged = [trait for trait in TRAITS if trait not in ("mean_demand", "promotion_lift")]
+    averaged = [trait for trait in TRAITS if trait != "promotion_lift"]
     return (
         series.withColumn("zero_share", F.col("zero_days") / F.col("days"))
         .groupBy("product_id")
         .agg(
             *[F.sum(column).alias(column) for column in ("days", "zero_days", "units")],
-            ratio(F.sum("units"), F.sum("days")).alias("mean_demand"),
             ratio(F.sum("promoted_units"), F.sum("units_without_promotion")).alias("promotion_lift"),
             *[weighted(trait) for trait in averaged],
         )
