@@ -8,6 +8,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,13 +77,14 @@ def _add_settings(command: argparse.ArgumentParser, query: Callable) -> None:
             for field in dataclasses.fields(default):
                 add(field.name, field.type, getattr(default, field.name))
             return
-        origin = typing.get_origin(kind)
-        element = typing.get_args(kind)[0] if origin else kind
-        if element in _CONVERTERS and not isinstance(default, dict):
+        if isinstance(kind, UnionType):
+            kind = typing.get_args(kind)[0]
+        is_list = typing.get_origin(kind) is Sequence
+        if converter := _CONVERTERS.get(typing.get_args(kind)[0] if is_list else kind):
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=_CONVERTERS[element],
-                nargs="+" if origin is Sequence else None,
+                type=converter,
+                nargs="+" if is_list else None,
                 default=default,
                 help=f"default: {default}",
             )

@@ -104,11 +104,10 @@ class LabelEncoder:
             found[row.column].append(row.label)
         listed = {column: labels for column, labels in found.items() if len(labels) <= MAX_LISTED_LABELS}
         shrunk_mean = F.round(F.sum(target) / (F.count(target) + PRIOR_ROWS), 6)
-        mean_targets = {
-            column: materialize(training.dropna(subset=[column]).groupBy(column).agg(shrunk_mean.alias(_mean_of(column))))
-            for column in columns
-            if column not in listed
-        }
+        mean_targets = {}
+        for column in (column for column in columns if column not in listed):
+            means = training.dropna(subset=[column]).groupBy(column).agg(shrunk_mean.alias(_mean_of(column)))
+            mean_targets[column] = materialize(means)
         return cls(listed, mean_targets)
 
     def encode(self, rows: DataFrame) -> DataFrame:

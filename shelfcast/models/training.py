@@ -17,4 +17,5 @@ def in_canonical_order(rows: DataFrame, row_count: int, key: Column) -> DataFram
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, row_count // MIN_PARTITION_ROWS), 1)
-    return rows.withColumn("_order", key).repartition(partitions, "_order").sortWithinPartitions("_order").drop("_order")
+    dealt = rows.withColumn("_order", key).repartition(partitions, "_order")
+    return dealt.sortWithinPartitions("_order").drop("_order")

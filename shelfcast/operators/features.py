@@ -145,9 +145,8 @@ def check_features(features: DataFrame) -> DataFrame:
         **{f"demand_rolling_mean_{rows}": mean_from(-rows) for rows in WINDOWS},
         "demand_expanding_mean": mean_from(Window.unboundedPreceding),
     }
-    compared = features.withColumns(
-        {f"expected_{name}": value for name, value in expected.items()} | {"previous_date": F.lag("date").over(timeline)}
-    )
+    columns = {f"expected_{name}": value for name, value in expected.items()}
+    compared = features.withColumns(columns | {"previous_date": F.lag("date").over(timeline)})
     rules = {f"leaking_{name}": _differs(name, f"expected_{name}") for name in expected}
     return check_rows(compared, rules | {"repeated_key": F.col("previous_date") == F.col("date")})
 

@@ -92,7 +92,8 @@ def demand_sales_correlation(correlation_terms: DataFrame) -> DataFrame:
         return scaled_covariance(*map(F.col, sums))
 
     spread = F.sqrt(covariance("demand", "demand") * covariance("sold", "sold"))
-    return add_up(correlation_terms).select(ratio(covariance("demand", "sold"), spread).alias("demand_sales_correlation"))
+    correlation = ratio(covariance("demand", "sold"), spread)
+    return add_up(correlation_terms).select(correlation.alias("demand_sales_correlation"))
 
 
 def weekday_demand(ledger: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ SELECT policy, safety_setting, {_MEASURES} FROM ledger GROUP BY policy, safety_s
 SERVICE_FACTOR_SEARCH = f"""{_replay(_levels([("forecast", step / 4) for step in range(33)]))}
 SELECT store_id, product_id, safety_setting AS service_factor, 100 * fulfilled_units >= 95 * demand_units AS goal_met,
     fill_rate_pct, average_closing_inventory, replenishment_units
-FROM (SELECT store_id, product_id, safety_setting, {_MEASURES} FROM ledger GROUP BY store_id, product_id, safety_setting)
+FROM (SELECT store_id, product_id, safety_setting, {_MEASURES} FROM ledger GROUP BY ALL)
 WHERE goal_met OR safety_setting = 8
 QUALIFY safety_setting = min(safety_setting) OVER (PARTITION BY store_id, product_id)
 """

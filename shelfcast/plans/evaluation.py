@@ -79,6 +79,7 @@ def series_forecast_error(spark: SparkSession, source: str, periods: Periods = P
 
 
 def plan_errors(tables: RetailTables, periods: Periods) -> DataFrame:
+    """The plan's error per series, from validation days only."""
     return evaluation.series_errors(_scored_plans(tables).where(periods.in_validation))
 
 

@@ -25,6 +25,8 @@ def feature_table(spark: SparkSession, source: str, output: str | None = None) -
 
 
 def publish_features(tables: RetailTables, folder: OutputFolder, rebuild: bool = False) -> DataFrame:
+    """The feature table as a restartable stage: published unless the folder has it for these source files."""
+
     def build() -> None:
         stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()))
         folder.write_all(
@@ -36,12 +38,13 @@ def publish_features(tables: RetailTables, folder: OutputFolder, rebuild: bool =
     return folder.read(FEATURES)
 
 
-def model_rows(tables: RetailTables, folder: OutputFolder | None = None) -> DataFrame:
-    """The feature table in stored form: the folder's if it is current, otherwise one built for this run."""
-    if folder and FEATURES in folder and folder.made_from(FEATURES) == tables.fingerprint(PANEL_TABLES):
+def model_rows(tables: RetailTables, folder: OutputFolder | None = None, read_once: bool = False) -> DataFrame:
+    """The folder's feature table if it is current. Otherwise a fresh one, stored for this run unless ``read_once``."""
+    if folder is not None and FEATURES in folder and folder.made_from(FEATURES) == tables.fingerprint(PANEL_TABLES):
         return folder.read(FEATURES)
     unused = [column for column in INVENTORY.values if column != "demand_units"]
-    return materialize(features.feature_table(*tables.panel_inputs()).drop(*unused, "promotion_id", "year"))
+    fresh = features.feature_table(*tables.panel_inputs()).drop(*unused, "promotion_id", "year")
+    return fresh if read_once else materialize(fresh)
 
 
 def cyclical_interaction_features(spark: SparkSession, source: str) -> DataFrame:

@@ -45,7 +45,8 @@ def _mismatches(feature: str, expected: str) -> str:
 
 
 def _calendar_mean(days: int) -> str:
-    return f"avg(demand_units) OVER ({TIMELINE} RANGE BETWEEN INTERVAL {days} DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"
+    frame = f"RANGE BETWEEN INTERVAL {days} DAY PRECEDING AND INTERVAL 1 DAY PRECEDING"
+    return f"avg(demand_units) OVER ({TIMELINE} {frame})"
 
 
 FEATURE_LEAKAGE_AUDIT = f"""

@@ -43,6 +43,7 @@ def daily_demand_forecast(
 
 
 def write_daily_forecast(features: DataFrame, folder: OutputFolder, cutoff: date, boosting: Boosting) -> DataFrame:
+    """Train on stored features and write the verified split, the predictions and their accuracy."""
     split = splits.two_way(cutoff)
     _, model = run_concurrently(
         folder.spark,
@@ -94,8 +95,9 @@ def model_experiments(
             [(model.spec.name, len(model.spec.inputs), model.training_seconds) for model in models],
             "model string, features int, training_seconds double",
         )
+        is_best = (F.col("model") == best).alias("is_best")
         comparison = scores.join(fits, "model", "left").select(
-            "model", "features", "training_seconds", *METRICS, "improvement_pct", (F.col("model") == best).alias("is_best")
+            "model", "features", "training_seconds", *METRICS, "improvement_pct", is_best
         )
         predictions = scored.withColumnRenamed(columns[best], "prediction").select(PREDICTION_COLUMNS)
         folder.write_all(
@@ -135,7 +137,8 @@ def calibrated_policy_forecasts(
             "policy_forecasts",
             forecasts.select(*GRAIN, "demand_units", "prediction", "forecast_error_std", "forecast_error_rmse"),
         )
-        missing = {f"null:{name}": F.col(name).isNull() | F.isnan(name) for name in ("prediction", "forecast_error_rmse")}
+        required = ("prediction", "forecast_error_rmse")
+        missing = {f"null:{name}": F.isnull(name) | F.isnan(name) for name in required}
         enforce("policy forecasts", check_rows(stored, missing))
         folder.write_all(
             {
@@ -146,7 +149,10 @@ def calibrated_policy_forecasts(
     return stored
 
 
-def write_validation_errors(model: DemandModel, features: DataFrame, folder: OutputFolder, periods: Periods) -> DataFrame:
+def write_validation_errors(
+    model: DemandModel, features: DataFrame, folder: OutputFolder, periods: Periods
+) -> DataFrame:
+    """Write each series' error on the validation period, which ``model`` must not have been trained on."""
     validation = features.where(splits.three_way(periods)["validation"])
     return folder.write(VALIDATION_ERRORS, evaluation.series_errors(model.predict(validation)))
 
@@ -161,13 +167,14 @@ def protection_period_forecast(
 ) -> DataFrame:
     """Forecast total demand over lead time plus review period, learning only from targets that end before the test."""
     with OutputFolder(spark, output).release() as folder:
-        features = model_rows(RetailTables(spark, source), folder)
+        features = model_rows(RetailTables(spark, source), folder, read_once=True)
         return write_protection_forecast(features, folder, periods, review_days, boosting)
 
 
 def write_protection_forecast(
     features: DataFrame, folder: OutputFolder, periods: Periods, review_days: int, boosting: Boosting
 ) -> DataFrame:
+    """Label stored features, train, and write the verified split, the predictions and their accuracy."""
     labelled = targets.with_protection_target(features.where(F.col("lead_time_days") > 0), review_days)
     labelled, split = materialize(labelled.where(splits.is_warmed_up())), splits.purged(periods)
     *_, model = run_concurrently(
@@ -178,7 +185,8 @@ def write_protection_forecast(
     )
     prediction = "predicted_protection_demand"
     columns = [*GRAIN, "lead_time_days", "protection_period_days", "protection_period_demand", prediction]
-    stored = folder.write(PROTECTION_PREDICTIONS, model.predict(labelled.where(split["test"]), prediction).select(columns))
+    predicted = model.predict(labelled.where(split["test"]), prediction)
+    stored = folder.write(PROTECTION_PREDICTIONS, predicted.select(columns))
     folder.write("protection_forecast_accuracy", evaluation.protection_accuracy(stored, prediction))
     return stored
 

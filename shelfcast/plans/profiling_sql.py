@@ -2,12 +2,11 @@
 
 from shelfcast.plans.common_sql import GRAIN, LEDGER, SALES
 
-DEMAND_PROFILING = f"""
-SELECT store_id, product_id, avg(demand_units) AS mean_demand, stddev_samp(demand_units) AS std_demand,
+_MEASURES = """avg(demand_units) AS mean_demand, stddev_samp(demand_units) AS std_demand,
     100 * count(*) FILTER (demand_units = 0) / count(*) AS zero_demand_pct,
-    sum(demand_units)::BIGINT AS total_demand, std_demand / nullif(mean_demand, 0) AS cv
-FROM {LEDGER} GROUP BY store_id, product_id
-"""
+    sum(demand_units)::BIGINT AS total_demand, std_demand / nullif(mean_demand, 0) AS cv"""
+
+DEMAND_PROFILING = f"SELECT store_id, product_id, {_MEASURES} FROM {LEDGER} GROUP BY store_id, product_id"
 
 PANEL_SUMMARY = f"""
 SELECT count(*) AS row_count, min(date) AS start_date, max(date) AS end_date, count(DISTINCT store_id) AS stores,
@@ -19,7 +18,8 @@ FROM {LEDGER}
 """
 
 PROFILE_DISTRIBUTION = """
-SELECT demand_profile, count(*) AS products, row_number() OVER (ORDER BY count(*) DESC, demand_profile)::INT AS list_rank
+SELECT demand_profile, count(*) AS products,
+    row_number() OVER (ORDER BY count(*) DESC, demand_profile)::INT AS list_rank
 FROM products WHERE demand_profile IS NOT NULL GROUP BY demand_profile
 """
 
@@ -75,3 +75,14 @@ FROM (
     SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS so_far, sum(revenue) OVER () AS total
     FROM earners)
 """
+
+PROFILE_STATISTICS = f"""
+SELECT demand_profile, count(DISTINCT product_id) AS products, {_MEASURES}
+FROM {LEDGER} JOIN products USING (product_id) GROUP BY demand_profile
+"""
+
+WEEKDAY_DEMAND = f"""
+SELECT weekday, avg(demand_units) AS mean_demand
+FROM (SELECT dayname(DATE '2024-01-01' + unnest(range(7))::INT) AS weekday)
+LEFT JOIN {LEDGER} ON dayname(date) = weekday GROUP BY weekday
+"""

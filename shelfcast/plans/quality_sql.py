@@ -17,7 +17,7 @@ CHECKED_PRODUCTS = _broken(
     "lead_time_days base_daily_demand price_elasticity",
     {"product_id": 10, "category": 50, "subcategory": 50, "demand_profile": 30, "supplier_id": 10},
     {
-        **{f"range:{name}": f"{name} <= 0" for name in ("unit_cost", "base_price", "shelf_life_days", "lead_time_days")},
+        **{f"range:{name}": f"{name} <= 0" for name in "unit_cost base_price shelf_life_days lead_time_days".split()},
         **{f"range:{name}": f"{name} < 0" for name in ("base_daily_demand", "price_elasticity")},
         "value:demand_profile": (
             "demand_profile NOT IN ('stable', 'seasonal', 'trending', 'intermittent', 'promotion_sensitive')"
@@ -109,7 +109,7 @@ _OFFENDING_ROWS = {
     "duplicate_groups": f"(SELECT 1 FROM daily_sales GROUP BY {GRAIN} HAVING count(*) > 1)",
     "sales_without_inventory": f"{SALES} ANTI JOIN inventory USING ({GRAIN})",
     "inventory_without_sales": f"{LEDGER} ANTI JOIN daily_sales USING ({GRAIN})",
-    "units_sold_mismatches": f"{SALES} till JOIN {LEDGER} book USING ({GRAIN}) WHERE till.units_sold <> book.units_sold",
+    "units_sold_mismatches": f"{SALES} s JOIN {LEDGER} l USING ({GRAIN}) WHERE s.units_sold <> l.units_sold",
     "inventory_equation_violations": f"{CHECKED_LEDGER} WHERE list_contains(rules, 'closing_stock_identity')",
     "lost_sales_violations": f"{CHECKED_LEDGER} WHERE list_contains(rules, 'lost_sales_identity')",
     "stockout_flag_violations": f"{LEDGER} WHERE stockout_flag <> coalesce(lost_sales > 0, false)::INT",

@@ -81,7 +81,8 @@ WHERE recommended_replenishment > 0 QUALIFY list_rank <= 10
 """
 
 LARGEST_ORDERS = f"""{_DECISIONS}
-SELECT row_number() OVER (ORDER BY recommended_replenishment DESC, {_RISK_ORDER}, store_id, product_id)::INT AS list_rank,
+SELECT row_number() OVER (ORDER BY recommended_replenishment DESC, {_RISK_ORDER}, store_id, product_id)::INT
+        AS list_rank,
     store_id, product_id, store_id || ' · ' || product_id AS store_sku, stockout_risk, recommended_replenishment
 FROM decisions WHERE recommended_replenishment > 0 QUALIFY list_rank <= 15
 """

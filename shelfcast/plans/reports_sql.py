@@ -20,7 +20,8 @@ def _mean(column: str) -> str:
 
 
 def _top(rows: str, order: str, count: int) -> str:
-    return f"SELECT *, row_number() OVER (ORDER BY {order})::INT AS list_rank FROM ({rows}) QUALIFY list_rank <= {count}"
+    rank = f"row_number() OVER (ORDER BY {order})::INT"
+    return f"SELECT *, {rank} AS list_rank FROM ({rows}) QUALIFY list_rank <= {count}"
 
 
 OVERALL_PERFORMANCE = f"""

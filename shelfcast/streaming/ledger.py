@@ -80,7 +80,7 @@ def stream_stock_risk(
     ledger = tables.stream(INVENTORY, pace.batch_bytes).select(*GRAIN, "demand_units", "closing_stock")
     lead_times = tables.products.where(F.col("lead_time_days") > 0).select("product_id", "lead_time_days")
     folder.declare(RECENT_DAYS, ledger.schema, BY_STORE_BUCKET)
-    folder.declare(STOCK_RISK, _stock_risk(folder.read(RECENT_DAYS), lead_times, service_factor).schema, BY_STORE_BUCKET)
+    folder.declare(STOCK_RISK, _stock_risk(tables.inventory, lead_times, service_factor).schema, BY_STORE_BUCKET)
     age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("date")))
 
     def apply(batch: DataFrame) -> None:

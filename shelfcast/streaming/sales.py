@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import changes, uploads
+from shelfcast.operators.frames import union_all
 from shelfcast.settings import GRAIN, SERIES
 from shelfcast.sources.outputs import BY_MONTH, OutputFolder, date_partitioning
 from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, SALES_UPLOADS
@@ -19,8 +20,13 @@ DISCREPANCIES = "sales_discrepancies"
 UPLOAD_VERSION = ("landed_at", "line_id")
 
 
-def stream_sales_upsert(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep a stored sales table current as uploads land; the latest line of a day wins and bad lines are quarantined."""
+def stream_sales_upsert(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a stored sales table current as uploads land, quarantining bad lines.
+
+    The table starts as the source's sales. Per day, store and product, the line that landed last wins.
+    """
     tables, folder = RetailTables(spark, source), OutputFolder(spark, output)
     if CURRENT_SALES not in folder:
         unversioned = {column: F.lit(None).cast(SALES_UPLOADS.types[column]) for column in UPLOAD_VERSION}
@@ -49,11 +55,9 @@ def stream_sales_reconciliation(
     than their bit in the record of arrivals.
     """
     tables, folder = RetailTables(spark, source), OutputFolder(spark, output)
-    sales, ledger = (
-        tables.stream(table, pace.batch_bytes).select(*GRAIN, F.lit(table is DAILY_SALES).alias("is_sale"), "units_sold")
-        for table in (DAILY_SALES, INVENTORY)
-    )
-    entries = sales.unionByName(ledger)
+    sales = tables.stream(DAILY_SALES, pace.batch_bytes).withColumn("is_sale", F.lit(True))
+    ledger = tables.stream(INVENTORY, pace.batch_bytes).withColumn("is_sale", F.lit(False))
+    entries = union_all([sales, ledger]).select(*GRAIN, "is_sale", "units_sold")
     folder.declare(DISCREPANCIES, _discrepancies(entries).schema, BY_MONTH)
 
     def apply(batch: DataFrame) -> None:

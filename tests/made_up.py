@@ -58,8 +58,9 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
 
 def series(store_id: str = "S1", product_id: str = "P1", first: date = FIRST_DAY, **columns: list) -> Rows:
     """Consecutive days of one store and product, from one list per column."""
+    ids = {"store_id": store_id, "product_id": product_id}
     return [
-        {"date": first + timedelta(days=n), "store_id": store_id, "product_id": product_id, **dict(zip(columns, values))}
+        {"date": first + timedelta(days=n), **ids, **dict(zip(columns, values))}
         for n, values in enumerate(zip(*columns.values()))
     ]
 

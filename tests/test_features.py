@@ -59,7 +59,8 @@ def test_a_leaking_feature_table_is_not_published(spark, tmp_path, output, monke
 
 def test_a_target_needs_every_day_of_its_horizon(spark):
     gapped = series("gapped", demand_units=[1] * 9)
-    rows = series("plain", demand_units=DEMAND) + gapped[:4] + gapped[5:] + series("bad", demand_units=[-1, 1, 1, 1, -1])
+    rows = series("plain", demand_units=DEMAND) + gapped[:4] + gapped[5:]
+    rows += series("bad", demand_units=[-1, 1, 1, 1, -1])
     days = frame(spark, INVENTORY, rows).withColumn("lead_time_days", F.lit(1))
     labelled = targets.with_protection_target(days, review_days=2)
     assert column(labelled, "protection_period_demand", "store_id", "date") == [

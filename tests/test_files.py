@@ -15,7 +15,8 @@ SALES_HEADER = ",".join(DAILY_SALES.columns)
 
 
 def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
-    cities = [None, "", " ", " padded ", "a,b", '"', '""', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#x", "限定"]
+    cities = [None, "", " ", " padded ", "a,b", '"', '""', 'say "hi"']
+    cities += ["a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#x", "限定"]
     rows = frame(spark, STORES, [store(f"{city or ''}{n}", city=city) for n, city in enumerate(cities)]).coalesce(1)
     write_csv(rows, str(tmp_path / "stores.csv"))
     assert_same_rows(read_csv_table(spark, str(tmp_path / "stores.csv"), STORES), rows)

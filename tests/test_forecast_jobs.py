@@ -54,18 +54,20 @@ def test_a_stopped_run_resumes_from_its_stored_forecast(spark, tidy, output, mon
 
 def test_experiments_publish_the_better_variant(spark, tidy, output):
     scores = {row.model: row for row in forecasting.model_experiments(spark, tidy, output, boosting=QUICK).collect()}
-    assert {row.features: row.improvement_pct > 0 for row in scores.values()} == {None: False, 41: True, 43: True, 48: True}
+    improves = {row.features: row.improvement_pct > 0 for row in scores.values()}
+    assert improves == {None: False, 41: True, 43: True, 48: True}
     best = min(scores["V2 Identity"], scores["V3 Identity + Interactions"], key=lambda row: row.wape_pct)
     assert [row for row in scores.values() if row.is_best] == [best]
     published = OutputFolder(spark, output).read("best_experiment_predictions")
-    assert published.agg(F.avg(F.abs(F.col("prediction") - F.col("demand_units")))).first()[0] == pytest.approx(best.mae)
+    assert published.selectExpr("avg(abs(prediction - demand_units))").first()[0] == pytest.approx(best.mae)
 
 
 def test_calibration_uses_validation_errors_only_and_sets_new_series_aside(
     spark, tidy_rows, tmp_path, output, training_sets
 ):
     # Test-period demand is made absurd, so any use of it would show in the errors.
-    ledger = [row | {"demand_units": 10**6} if row["date"] >= PERIODS.test_start else row for row in tidy_rows[INVENTORY]]
+    absurd = {"demand_units": 10**6}
+    ledger = [row | absurd if row["date"] >= PERIODS.test_start else row for row in tidy_rows[INVENTORY]]
     ledger += series("new", first=day(260), demand_units=[5] * 100)
     source = write_tables(tmp_path / "source", tidy_rows | {INVENTORY: ledger})
     forecasts = forecasting.calibrated_policy_forecasts(spark, source, output, boosting=QUICK)

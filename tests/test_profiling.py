@@ -24,9 +24,10 @@ def test_every_report_of_the_pack_equals_its_own_definition(spark, awkward, outp
 def test_profiling_publishes_its_overview_reports(spark, awkward, output):
     plans.demand_profiling(spark, awkward, output)
     folder = OutputFolder(spark, output)
-    for name in ("panel_summary", "stockout_censoring", "series_distribution", "daily_demand_vs_sales"):
+    defined = {"panel_summary", "stockout_censoring", "series_distribution", "daily_demand_vs_sales"}
+    for name in defined | {"weekday_demand", "profile_statistics"}:
         assert_same_rows(folder.read(name), run_sql(awkward, getattr(profiling_sql, name.upper())))
-    assert [folder.read(name).count() for name in ("weekday_demand", "profile_statistics", "promotion_demand")] == [7] * 3
+    assert folder.read("promotion_demand").count() == 7
 
 
 def test_a_constant_column_has_no_correlation(spark):

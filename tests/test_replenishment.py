@@ -29,7 +29,8 @@ def test_orders_and_risks_at_the_boundaries(spark):
         [(day(0), name, "P1", *inputs) for name, (inputs, _) in cases.items()],
     )
     snapshot = replenishment.decision_snapshot(rows, rows, frame(spark, PRODUCTS, [product("P1")]), day(0))
-    columns = ["reorder_point", "target_inventory", "recommended_replenishment", "stockout_risk", "inventory_coverage_days"]
+    columns = ["reorder_point", "target_inventory", "recommended_replenishment"]
+    columns += ["stockout_risk", "inventory_coverage_days"]
     found = {row[0]: row[1:] for row in replenishment.recommend(snapshot).select("store_id", *columns).collect()}
     assert found == {name: expected for name, (_, expected) in cases.items()}
 
@@ -48,3 +49,8 @@ def test_a_supplied_forecast_and_settings_drive_the_orders(spark, tidy, tmp_path
     with pytest.raises(CheckFailed, match="negative_safety_stock"):
         plans.replenishment_recommendations(spark, tidy, output, path, service_factor=-1)
     assert OutputFolder(spark, output).read(plans.RECOMMENDATIONS).collect() == [order]
+
+
+def test_a_narrowed_queue_is_numbered_from_one(spark, tidy):
+    queue = plans.priority_queue(spark, tidy, cities=["Varnwick"], categories=["Drinks", "Toys"]).collect()
+    assert [(row.queue_position, row.product_id) for row in queue] == [(1, "P2"), (2, "P2"), (3, "P2")]

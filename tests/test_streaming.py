@@ -38,7 +38,9 @@ def stop_after_publishing_a_batch(monkeypatch):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_overlapping_batches_with_a_stop(spark, awkward_rows, tmp_path, output, monkeypatch, stream, sql, feeds):
+def test_shuffled_overlapping_batches_with_a_stop(
+    spark, awkward_rows, tmp_path, output, monkeypatch, stream, sql, feeds
+):
     source, later = tmp_path / "source", {}
     for table, rows in awkward_rows.items():
         if table in feeds:
