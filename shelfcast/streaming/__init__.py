@@ -4,4 +4,5 @@ Rows may arrive months late and none may be dropped, so there is no watermark, a
 Spark's state store would hold every key forever. These jobs keep their state in partitioned
 tables instead. A batch rewrites only the partitions that it touches, publishes state and results
 in one release, and changes nothing when it is delivered again, which makes restarts exact.
+Products and plans are read as they stand when a stream starts.
 """
