@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Joins on store, product or promotion ids rely on adaptive execution to split hot keys, also
-# where splitting costs an extra shuffle.
+# where splitting costs an extra shuffle. The JVM never compiles a method of over 8,000 bytes, which
+# wide rows can reach, so Spark is told to generate such stages piecewise.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
