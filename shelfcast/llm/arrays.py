@@ -161,13 +161,15 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The position of each key among ``sorted_keys``, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1)
-    distinct, codes = factorize(keys)
-    places = np.searchsorted(sorted_keys, distinct) % len(sorted_keys)
-    return np.where(sorted_keys[places] == distinct, places, -1)[codes]
+def find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The position of each 64-bit hash among ``sorted_hashes``, or -1. Its top bits rule out most absent ones."""
+    possible = np.zeros(1 << 20, bool)
+    possible[sorted_hashes >> 44] = True
+    asked = np.flatnonzero(possible[(hashes >> 44).view(np.int64)])
+    nearest = np.searchsorted(sorted_hashes, hashes[asked]).clip(max=len(sorted_hashes) - 1)
+    places = np.full(len(hashes), -1)
+    places[asked] = np.where(sorted_hashes[nearest] == hashes[asked], nearest, -1)
+    return places
 
 
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

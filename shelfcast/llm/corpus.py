@@ -49,7 +49,7 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key``, without sending a hot key's rows to one task.
+    """Left-join ``table``, which has few rows per ``key``, without sending a hot key's rows to one task.
 
     The rows are salted by their ``spread_by`` column, and a table row is copied only to the salts in use.
     """
