@@ -7,7 +7,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, language, quality
+from shelfcast.llm import bpe, decontamination, jaccard, language, quality
 from shelfcast.llm.corpus import in_fold, read_table
 from shelfcast.sources.scratch import materialize
 
@@ -27,6 +27,17 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return language.identify_language(docs, dictionaries).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
+    """List each benchmark item that a document holds, verbatim or edited, and where."""
+    docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document the smallest id that it reaches through near copies."""
+    return jaccard.JaccardJoin(read_table(spark, source, "documents")).components()
+
+
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its rule statistics and the verdict whether to keep it."""
     counted = quality.rule_statistics(read_table(spark, source, "documents"))
