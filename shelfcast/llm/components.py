@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import salted_lookup
-from shelfcast.sources.scratch import materialize
+from shelfcast.llm.corpus import salted_lookup, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass gathers the neighbours of a node.
     """
     while True:
-        edges = materialize(edges.select("high", "low").distinct())
+        edges = store(edges.select("high", "low").distinct())
         if _are_stars(edges):
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
         edges = _small_star(_large_star(edges))

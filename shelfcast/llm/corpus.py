@@ -8,11 +8,24 @@ from shelfcast.sources.scratch import materialize
 
 MAX_BROADCAST_IDS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that made them right away."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; true for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
@@ -41,7 +54,7 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     Up to ``MAX_BROADCAST_IDS`` ids are broadcast, which leaves the texts in place; more are joined by a shuffle.
     """
-    ids = materialize(unwanted.select(F.col("doc_id").cast("long")))
+    ids = store(unwanted.select(F.col("doc_id").cast("long")))
     total, named = ids.agg(F.count("*"), F.count("doc_id")).first()
     if named < total:
         docs = docs.where(F.col("doc_id").isNotNull())

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Texts, Words, between, is_letter, lists, ranges, runs
-from shelfcast.llm.corpus import salted_lookup, without_ids
+from shelfcast.llm.corpus import salted_lookup, store, without_ids
 from shelfcast.llm.tasks import Columns, add_columns, map_chunks, valid_text
 from shelfcast.operators.frames import spread
-from shelfcast.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -47,14 +46,14 @@ def find_contamination(
     ignored, and an empty table on either side gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    items = materialize(_items(benchmark, seed_words))
+    items = store(_items(benchmark, seed_words))
     seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
-    rare = materialize(_rare_seeds(texts, seeds, seed_words))
+    rare = store(_rare_seeds(texts, seeds, seed_words))
 
     longest = items.agg(F.max(F.size("words"))).first()[0] or 1
     # An alignment that spans more words than this has lost too much to gaps.
     reach = math.ceil(longest * (1 + (1 - min_similarity) * MATCH / -GAP))
-    passages = materialize(_passages(texts, _seed_filter(rare), seed_words, reach))
+    passages = store(_passages(texts, _seed_filter(rare), seed_words, reach))
 
     hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
     seeded = salted_lookup(hits, rare, "seed", spread_by="passage").select("passage", "item").dropna().distinct()

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.corpus import identified_texts, one_row_per_id, salted_lookup, with_first_copy, without_ids
+from shelfcast.llm.corpus import identified_texts, one_row_per_id, salted_lookup, store, with_first_copy, without_ids
 from shelfcast.llm.incidence import describe_sets, shared_entries
 from shelfcast.llm.overlaps import Block, overlaps, smallest_reachable
 from shelfcast.llm.tasks import Columns, map_groups
-from shelfcast.sources.scratch import materialize
 
 _ROW = ("doc_id", "n_shingles", "columns", "weights")
 
@@ -53,7 +52,7 @@ class JaccardJoin:
     @cached_property
     def members(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``first_copy``, the smallest id with the same set, which stands for it."""
-        return materialize(with_first_copy(materialize(describe_sets(self._texts, self._shingle_words))))
+        return store(with_first_copy(store(describe_sets(self._texts, self._shingle_words))))
 
     def links(self) -> DataFrame:
         """Every link between first copies: ``doc_id``, a smaller ``other_id``, ``overlap`` and ``similarity``.
@@ -82,7 +81,7 @@ class JaccardJoin:
         anchors = blocked.select("block").distinct().join(self._rows, F.col("block.anchor") == F.col("doc_id"))
         with_anchors = blocked.where("doc_id != anchor").unionByName(anchors)
         diagonal = with_anchors.select(F.col("block").alias("tile"), F.lit(True).alias("on_left"), *_ROW)
-        near = materialize(self._spanning_edges(diagonal))
+        near = store(self._spanning_edges(diagonal))
 
         anchor_roots = near.where("high = tile.anchor").select("tile", "low")
         reached = near.join(anchor_roots, ["tile", "low"]).select(F.col("high").alias("doc_id"), "tile.anchor")
@@ -125,7 +124,7 @@ class JaccardJoin:
             F.min(F.struct(-F.col("affinity"), "first_doc"))["first_doc"].alias("anchor"),
         )
         spelled = {"columns": F.col("entries.column"), "weights": F.col("entries.weight"), "settled": F.lit(False)}
-        return materialize(rows.where("reach > 0").withColumns(spelled).drop("entries"))
+        return store(rows.where("reach > 0").withColumns(spelled).drop("entries"))
 
     def _blocked(self, rows: DataFrame) -> DataFrame:
         """Add ``block``: the settled and the other rows of each anchor, dealt over as many slices as they need."""
@@ -134,7 +133,7 @@ class JaccardJoin:
         large = grouped.groupBy("group").agg(F.ceil(load).alias("slices")).where("slices > 1")
         part = F.coalesce(F.pmod(F.xxhash64("doc_id", "anchor"), "slices"), F.lit(0)).alias("slice")
         dealt = salted_lookup(grouped, large, "group", spread_by="doc_id")
-        return materialize(dealt.select(*rows.columns, F.struct("anchor", "settled", part).alias("block")))
+        return store(dealt.select(*rows.columns, F.struct("anchor", "settled", part).alias("block")))
 
     def _spanning_edges(self, tiles: DataFrame) -> DataFrame:
         """Per ``tile``, each document (``high``) with the smallest (``low``) that the tile's links lead to."""
