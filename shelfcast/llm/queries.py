@@ -7,9 +7,9 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, decontamination, jaccard, language, quality
-from shelfcast.llm.corpus import in_fold, read_table
-from shelfcast.sources.scratch import materialize
+from shelfcast.llm import bpe, credentials, decontamination, jaccard, language, quality, repeats, scoring, toxicity
+from shelfcast.llm.corpus import in_fold, read_table, store
+from shelfcast.llm.starter_findings import starter_findings
 
 
 def token_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
@@ -41,7 +41,40 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its rule statistics and the verdict whether to keep it."""
     counted = quality.rule_statistics(read_table(spark, source, "documents"))
-    statistics = materialize(counted.select("doc_id", *quality.STATISTICS, "base_failed"))
+    statistics = store(counted.select("doc_id", *quality.STATISTICS, "base_failed"))
     model = quality.fit_quality_model(statistics, read_table(spark, source, "labels"))
     reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality.judge_quality(statistics, model).select("doc_id", *reported, "base_failed", "kept", "anomaly")
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with a model that never saw the labels of the held-out third."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(1, 3)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, source, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a language model learned from all but the held-out tenth."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(0, 10)
+    model = scoring.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    counts = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens
+    return scoring.score_documents(docs, model).select(*counts, "base_score", "score", "bits_per_byte")
+
+
+def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
+    """Cut the passages that occurred before out of every document, and report what went and what is left."""
+    return repeats.remove_repeats(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """List the secrets in the documents, as judged by a forest trained on the starter findings."""
+    forest = credentials.train_secret_forest(starter_findings(spark))
+    return credentials.find_secrets(read_table(spark, source, "documents"), forest)
