@@ -52,7 +52,7 @@ def encode_labels(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]
         entries = vocabulary.where(F.col("column") == column).select(
             F.col("label").alias(column), F.struct("code", "position").alias(f"{column}_entry")
         )
-        encoded = lookup(encoded, entries, column, SERIES)
+        encoded = lookup(encoded, entries, column, SERIES, keys_from=rows)
     codes = [F.coalesce(f"{column}_entry.code", F.lit(UNKNOWN_CODE)).alias(f"{column}_code") for column in columns]
     positions = F.concat_ws(",", *[f"{column}_entry.position" for column in one_hot])
     return encoded.select(*rows.columns, *codes, positions.alias("one_hot_positions"))

@@ -1,4 +1,4 @@
-"""Keys: removing repeated rows, and joins that cannot multiply rows or pile up on nulls."""
+"""Keys: removing repeated rows, and joins that cannot multiply rows or pile up on hot keys."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -6,8 +6,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.frames import shuffle_partitions
 from shelfcast.settings import GRAIN, SERIES
 
+_MIN_FILTER_WORDS = 1 << 10
+_MAX_FILTER_WORDS = 1 << 22
+
 
 def collapse_copies(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """One row per key, given that rows sharing a key are copies; ``extra`` adds aggregates over the copies.
@@ -73,17 +77,46 @@ def join_master(days: DataFrame, master: DataFrame, how: str = "left", series: D
     return days.join(per_series, SERIES, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]) -> DataFrame:
-    """Left join on a key that is often null.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Left join on a key that may be hot or often null: by broadcast if ``table`` is small, else by ``salted_lookup``."""
+    if _fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), key, "left")
+    else:
+        joined = salted_lookup(rows, table, key, scatter_by, keys_from)
+    return joined.select(*rows.columns, *[column for column in table.columns if column != key])
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``table``, which has few rows per ``key``, without sending a hot key's rows to one task.
 
-    Null keys match nothing, yet a shuffle would send them all to one task. They are salted with the
-    ``scatter_by`` columns instead.
+    The rows are salted by their ``scatter_by`` columns, and a table row is copied only to the salts in use.
+    ``keys_from`` may name a table with the same keys and those columns that is cheaper to scan than ``rows``.
     """
-    salt = F.when(F.col(key).isNull(), F.hash(*scatter_by)).otherwise(0)
-    # Not a literal: Spark would fold that into a filter and leave the salt out of the shuffle key.
-    no_salt = F.col(key).isNull().cast("int")
-    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", no_salt), [key, "_salt"], "left")
-    return joined.select(*rows.columns, *[column for column in table.columns if column != key])
+    salt = F.pmod(F.xxhash64(*scatter_by), F.lit(shuffle_partitions(rows.sparkSession))).alias("_salt")
+    copies = (rows if keys_from is None else keys_from).select(key, salt).distinct().join(table, key)
+    return rows.select("*", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def might_be_among(keys: DataFrame) -> Column:
+    """A filter that passes every row whose key is in the stored table ``keys``, and few others.
+
+    It tests a bit set of bounded size, so it can run in a scan, ahead of any shuffle. An exact join must follow.
+    """
+    count = keys.count()
+    if not count:
+        return F.lit(False)
+    words = min(max(count, _MIN_FILTER_WORDS), _MAX_FILTER_WORDS)
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * words))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marked = keys.select(word.alias("id"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    cells = marked.union(keys.sparkSession.range(words).withColumn("bits", F.lit(0)))
+    table = cells.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bit_set = table.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return F.bit_get(bit_set[word], bit) == 1
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
