@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import salted_lookup, store
+from shelfcast.llm.corpus import store
+from shelfcast.operators.keys import salted_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
     parents = edges.groupBy(F.col("high").alias("low")).agg(F.min(edges.low).alias("parent"))
-    hung = salted_lookup(edges, parents, "low", spread_by="high")
+    hung = salted_lookup(edges, parents, "low", ["high"])
     return hung.select("high", F.coalesce("parent", "low").alias("low"))
 
 
@@ -37,4 +38,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return salted_lookup(edges, parents, "high", spread_by="low").select(moved, "parent").toDF("high", "low")
+    return salted_lookup(edges, parents, "high", ["low"]).select(moved, "parent").toDF("high", "low")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tasks import shuffle_partitions
+from shelfcast.operators.keys import salted_lookup
 from shelfcast.sources.scratch import materialize
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -61,20 +61,10 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if total <= MAX_BROADCAST_IDS else ids, docs.doc_id == ids.doc_id, "left_anti")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``table``, which has few rows per ``key``, without sending a hot key's rows to one task.
-
-    The rows are salted by their ``spread_by`` column, and a table row is copied only to the salts in use.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
-
-
 def with_first_copy(digests: DataFrame) -> DataFrame:
     """Replace ``digest`` by ``first_copy``, the smallest ``doc_id`` that has the same; a null equals nothing."""
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.count("digest").alias("copies"))
     named = digests.where(F.col("digest").isNotNull())
-    found = salted_lookup(named, firsts.where("copies > 1").drop("copies"), "digest", spread_by="doc_id")
+    found = salted_lookup(named, firsts.where("copies > 1").drop("copies"), "digest", ["doc_id"])
     both = found.unionByName(digests.where(F.col("digest").isNull()), allowMissingColumns=True)
     return both.withColumn("first_copy", F.coalesce("first_copy", "doc_id")).drop("digest")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Texts, Words, between, is_letter, lists, ranges, runs
-from shelfcast.llm.corpus import salted_lookup, store, without_ids
+from shelfcast.llm.corpus import store, without_ids
 from shelfcast.llm.tasks import Columns, add_columns, map_chunks, valid_text
 from shelfcast.operators.frames import spread
+from shelfcast.operators.keys import salted_lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -56,9 +57,9 @@ def find_contamination(
     passages = store(_passages(texts, _seed_filter(rare), seed_words, reach))
 
     hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-    seeded = salted_lookup(hits, rare, "seed", spread_by="passage").select("passage", "item").dropna().distinct()
+    seeded = salted_lookup(hits, rare, "seed", ["passage"]).select("passage", "item").dropna().distinct()
     described = items.select("item", "item_id", F.col("words").alias("item_words"))
-    candidates = salted_lookup(seeded, described, "item", spread_by="passage").join(passages.drop("seeds"), "passage")
+    candidates = salted_lookup(seeded, described, "item", ["passage"]).join(passages.drop("seeds"), "passage")
 
     size = F.size("item_words")
     needed = MATCH * F.greatest(min_similarity * size, F.least(size, F.lit(_CHANCE_WORDS)))
@@ -138,7 +139,7 @@ def _rare_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFram
         yield np.unique(_hits(_words(chunk["text"]), seed_filter.value, seed_words)[1], return_counts=True)
 
     counts = map_chunks(texts, count, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
-    counted = salted_lookup(seeds, counts, "seed", spread_by="item").fillna({"uses": 0})
+    counted = salted_lookup(seeds, counts, "seed", ["item"]).fillna({"uses": 0})
     quartile = F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY uses)").over(Window.partitionBy("item"))
     return counted.withColumn("most", 2 * quartile + _ALWAYS_RARE).where("uses <= most").select("seed", "item")
 

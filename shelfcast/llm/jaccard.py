@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.corpus import identified_texts, one_row_per_id, salted_lookup, store, with_first_copy, without_ids
+from shelfcast.llm.corpus import identified_texts, one_row_per_id, store, with_first_copy, without_ids
 from shelfcast.llm.incidence import describe_sets, shared_entries
 from shelfcast.llm.overlaps import Block, overlaps, smallest_reachable
 from shelfcast.llm.tasks import Columns, map_groups
+from shelfcast.operators.keys import salted_lookup
 
 _ROW = ("doc_id", "n_shingles", "columns", "weights")
 
@@ -92,7 +93,7 @@ class JaccardJoin:
 
         edges = near.select("high", "low").union(far.select("high", "low")).where("high != low")
         roots = connected_components(edges).withColumnRenamed("node", "first_copy")
-        rooted = salted_lookup(self.members, roots, "first_copy", spread_by="doc_id")
+        rooted = salted_lookup(self.members, roots, "first_copy", ["doc_id"])
         return rooted.select("doc_id", "n_shingles", F.coalesce("root", "first_copy").alias("component_id"))
 
     @cached_property
@@ -132,7 +133,7 @@ class JaccardJoin:
         grouped = rows.withColumn("group", F.struct("anchor", "settled"))
         large = grouped.groupBy("group").agg(F.ceil(load).alias("slices")).where("slices > 1")
         part = F.coalesce(F.pmod(F.xxhash64("doc_id", "anchor"), "slices"), F.lit(0)).alias("slice")
-        dealt = salted_lookup(grouped, large, "group", spread_by="doc_id")
+        dealt = salted_lookup(grouped, large, "group", ["doc_id"])
         return store(dealt.select(*rows.columns, F.struct("anchor", "settled", part).alias("block")))
 
     def _spanning_edges(self, tiles: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import runs, slices
+from shelfcast.operators.frames import shuffle_partitions, spread
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -66,12 +67,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_batch(compute(group), layout)])
 
-    # Work per byte is high, so adaptive execution must not merge the partitions.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(run, fields)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spread(rows, *keys).groupBy(*keys).applyInArrow(run, fields)
 
 
 def bucket_count(spark: SparkSession, entries: int, per_bucket: int) -> int:
