@@ -13,6 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.corpus import store
+from shelfcast.sources.scratch import temporary
+
 MASK = "[SECRET]"
 
 # Words of which identifiers and placeholders are made, and random keys are not.
@@ -58,12 +61,13 @@ def train_secret_forest(findings: DataFrame, max_examples: int = 100_000, trees:
     """
     columns = [F.col(name).cast("string") for name in ("value", "before", "after", "path")]
     labelled = findings.select(*columns, F.col("is_secret").cast("double").alias("label"))
-    usable = labelled.dropna(subset=["value", "label"]).fillna("").distinct()
+    usable = store(labelled).dropna(subset=["value", "label"]).fillna("").distinct()
     sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_examples)
-    if sample.isEmpty():
-        return SecretForest("1D")
-    examples = sample.select(array_to_vector(_features(*columns)).alias("features"), "label")
-    model = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=0).fit(examples)
+    with temporary(sample.select(_features(*columns).alias("features"), "label")) as examples:
+        if examples.isEmpty():
+            return SecretForest("1D")
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=0)
+        model = learner.fit(examples.coalesce(1).withColumn("features", array_to_vector("features")))
     nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString))
     return SecretForest(f"({' + '.join(_tree_sql(nodes) for _ in range(trees))}) / {trees}")
 
