@@ -25,8 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 
-_NO_PAIR = 1 << 62
-_CACHED_PIECES = 400_000
+_NO_RANK = 1 << 24
+_CACHED_PIECES = 1_000_000
 _LONGEST_CACHED_PIECE = 64
 
 
@@ -43,12 +43,13 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     A null or empty text has no tokens. Of equally ranked pairs the leftmost merges first. Repeated rows
     stay repeated, other columns may hold anything, and columns of the added names are replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must rank all 256 single bytes")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
+        raise ValueError(f"a byte-level vocabulary must hold all 256 single bytes, and ranks below {_NO_RANK}")
     splitter, pieces = regex.compile(pattern), _PieceCache(ranks)
 
     def encode_chunk(texts: pa.Array) -> Columns:
-        packed = [b"".join(map(pieces.__getitem__, splitter.findall(text))) for text in texts.to_pylist()]
+        split = (splitter.findall(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(pieces.__getitem__, own)) for own in split]
         return packed, [len(ids) // ID_BYTES for ids in packed]
 
     return add_columns(docs, valid_text(), encode_chunk, "token_ids binary, n_tokens long")
@@ -79,35 +80,33 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
-    width = len(piece)
+    width, rank_of = len(piece), ranks.get
+    never = _NO_RANK * width
     following, preceding = list(range(1, width + 2)), list(range(-1, width))
-    tree = [_NO_PAIR] * (2 * width)
-
-    def leaf(start: int, end: int) -> int:
-        rank = ranks.get(piece[start:end]) if end <= width else None
-        return _NO_PAIR if rank is None else rank * width + start
+    tree = [never] * (2 * width)
+    tree[width:-1] = [rank_of(piece[start : start + 2], _NO_RANK) * width + start for start in range(width - 1)]
+    for node in range(width - 1, 0, -1):
+        first, second = tree[2 * node], tree[2 * node + 1]
+        tree[node] = first if first < second else second
 
     def update(position: int, value: int) -> None:
         node = width + position
         while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
+            tree[node], sibling = value, tree[node ^ 1]
+            if sibling < value:
+                value = sibling
             node >>= 1
 
-    tree[width:] = [leaf(start, start + 2) for start in range(width)]
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while width and tree[1] != _NO_PAIR:
+    while width and tree[1] < never:
         left = tree[1] % width
-        right = following[left]
+        before, right = preceding[left], following[left]
         end = following[left] = following[right]
         preceding[end] = left
-        update(right, _NO_PAIR)
-        update(left, leaf(left, following[end]))
+        update(right, never)
         if left:
-            update(preceding[left], leaf(preceding[left], end))
+            update(before, rank_of(piece[before:end], _NO_RANK) * width + before)
+        # Last, because the updates above stop climbing where they meet this leaf's old minimum.
+        update(left, rank_of(piece[left : following[end]], _NO_RANK) * width + left if end < width else never)
 
     ids, start = [], 0
     while start < width:
