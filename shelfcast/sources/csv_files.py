@@ -1,26 +1,22 @@
-"""Strict CSV: UTF-8, a header, RFC 4180 quoting, ISO dates, and an unquoted empty field for null."""
+"""Strict CSV: UTF-8, a header, RFC 4180 quoting, ISO dates, and an unquoted empty field for null.
 
+Files are read as lines, so they split between tasks at any size, and one grammar parses every record. A
+record ends at a line feed outside quotes, with or without a carriage return; empty lines are skipped.
+"""
+
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType
 
-from shelfcast.sources.filesystem import Location
+from shelfcast.operators.ranking import running_total
 from shelfcast.sources.schemas import Table
+from shelfcast.sources.scratch import materialize
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Spark reads any field equal to ``nullValue`` as null, and by default that includes a quoted empty
-# text. A marker made of Unicode non-characters leaves only unquoted empty fields null.
-_READING = {**_DIALECT, "nullValue": "\uffff\ufffe", "mode": "FAILFAST", "enforceSchema": False}
-
-SPLIT_ABOVE_BYTES = 32 * 1024**2
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+_BYTE_ORDER_MARK = "﻿"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -28,36 +24,51 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def typed(column: str, kind: DataType) -> Column:
-    """A text column as ``kind``. Empty numbers and dates are null, as is NaN; anything unreadable fails the job."""
+def typed(column: str, kind: DataType, rounding: bool = False) -> Column:
+    """A text column as ``kind``. Empty numbers and dates are null, as is NaN; anything unreadable fails the job.
+
+    A number with more decimals than ``kind`` holds is unreadable unless ``rounding`` is allowed.
+    """
     text = F.col(column)
     if kind == StringType():
         return text
     value = parse_iso_date(text) if kind == DateType() else text.try_cast(kind)
+    if isinstance(kind, DecimalType) and not rounding:
+        value = F.when(text.rlike(rf"\A\s*[+-]?\d*(\.\d{{0,{kind.scale}}}0*)?\s*\z"), value)
     problem = F.concat(F.lit(f"unreadable {kind.simpleString()} in column {column}: "), text)
     checked = F.when(text != "", F.coalesce(value, F.raise_error(problem)))
     return F.nanvl(checked, F.lit(None)) if kind == DoubleType() else checked
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names on the first line of a file, or of a folder's first file."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+    """The column names on the first line of a file, or of a folder's first file; none if there is no line."""
+    first = _lines(spark, [path]).where(F.col("block") == 0).first()
+    return next(csv.reader([first.text.removeprefix(_BYTE_ORDER_MARK)])) if first else []
 
 
-def read_fields(
-    spark: SparkSession, paths: Sequence[str], header: Sequence[str], split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """All fields as text. A file with another header fails the job.
+def read_fields(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """All fields as text. A file fails the job unless it has the header first and nowhere else.
 
-    A file can be split between tasks only if no quoted value spans lines. Large inputs are
-    searched for such a value first, in parallel, and are split if they have none.
+    Lines are shuffled only if some quoted value spans several; the result is the same either way.
     """
-    whole_files = sum(Location(spark, path).size() for path in paths) <= split_above_bytes
-    if not whole_files:
-        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-        whole_files = not spark.read.text(list(paths)).where(quotes % 2 == 1).isEmpty()
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**_READING, multiLine=whole_files).schema(schema).csv(list(paths))
+    names = ",".join(rf'(\Q{name}\E|"\Q{name}\E")' for name in header)
+    is_header = F.col("text").rlike(rf"\A{_BYTE_ORDER_MARK}?{names}\r?\z")
+    records = _lines(spark, paths)
+    found = _inspect(records, is_header)
+    if found.open_quotes:
+        records = materialize(_join_quoted_lines(records))
+        found = _inspect(records, is_header)
+    if not found.files or found.misheaded:
+        raise ValueError(f"unreadable header in {found.misheaded or paths[0]}: expected {','.join(header)}, once")
+
+    record = F.regexp_replace("text", r"\r\z", "")
+    split = records.where(~is_header & ~F.col("text").isin("", "\r")).select(
+        "file", record.alias("text"), F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD)).alias("fields")
+    )
+    well_formed = (F.size("fields") == len(header)) & (F.array_join("fields", ",") == F.col("text"))
+    problem = F.format_string("unreadable record in %s: %.200s", "file", "text")
+    checked = split.select(F.when(well_formed, F.col("fields")).otherwise(F.raise_error(problem)).alias("fields"))
+    return checked.select([_unquoted(F.col("fields")[index]).alias(name) for index, name in enumerate(header)])
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -68,4 +79,51 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV parts from which every value reads back unchanged."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line's ``text``; ``file``, ``block`` and ``line`` sort the lines into their order."""
+    return spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.validate_utf8("value").alias("text"),
+    )
+
+
+def _unpaired_quotes() -> Column:
+    """1 for a line that opens or closes a quoted line break, else 0."""
+    return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
+
+
+def _inspect(lines: DataFrame, is_header: Column) -> Row:
+    """The number of ``files``, one that is ``misheaded`` if any, and whether any line has ``open_quotes``."""
+    place = F.struct("block", "line")
+    headed = (F.count_if(is_header) == 1) & (F.min(F.when(is_header, place)) == F.min(place))
+    per_file = lines.groupBy("file").agg(headed.alias("headed"), F.max(_unpaired_quotes()).alias("open_quotes"))
+    return per_file.agg(
+        F.count("*").alias("files"),
+        F.min(F.when(~F.col("headed"), F.col("file"))).alias("misheaded"),
+        F.max("open_quotes").alias("open_quotes"),
+    ).first()
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Whole records. A line continues one if an odd number of quotes precede it, which a parallel count tells."""
+    own = _unpaired_quotes()
+    counted = running_total(lines, ["file", "block", "line"], own, "quotes")
+    before = F.col("quotes") - own
+    is_whole = (before % 2 == 0) & (own == 0)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file", F.floor(before / 2))
+        .agg(parts[0].block.alias("block"), parts[0].line.alias("line"), F.array_join(parts.text, "\n").alias("text"))
+    )
+    return counted.where(is_whole).select(lines.columns).union(joined.select(lines.columns))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)

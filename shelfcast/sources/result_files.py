@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
+from pyspark.sql.types import DataType, DoubleType, LongType
 
 from shelfcast.operators.frames import union_all
 from shelfcast.sources.csv_files import read_fields, read_header, typed
@@ -31,20 +31,17 @@ class Field:
         return found
 
 
-_KEYS = (Field("date", DAY), Field("store_id", TEXT), Field("product_id", TEXT))
+_SERIES = (Field("store_id", TEXT), Field("product_id", TEXT))
 
 # The header names accepted in forecast files and in recommendation files.
-FORECAST_FIELDS = (
-    *_KEYS,
-    Field("actual", INT, ("demand_units", "actual_demand", "actual", "y_true")),
-    Field("prediction", AMOUNT, ("predicted_demand", "prediction", "forecast", "y_pred")),
-)
+_ACTUAL_NAMES = ("demand_units", "actual_demand", "actual", "y_true")
+_PREDICTION_NAMES = ("predicted_demand", "prediction", "forecast", "y_pred")
 RECOMMENDATION_FIELDS = (
-    *_KEYS,
+    *_SERIES,
     Field("stockout_risk", TEXT, ("stockout_risk", "risk_level", "risk")),
     Field(
         "recommended_replenishment",
-        INT,
+        LongType(),
         (
             "recommended_replenishment",
             "recommended_replenishment_units",
@@ -52,13 +49,14 @@ RECOMMENDATION_FIELDS = (
             "recommended_order_quantity",
         ),
     ),
-    Field("current_inventory", DoubleType(), ("current_inventory", "closing_stock", "current_stock"), required=False),
+    Field("current_inventory", INT, ("current_inventory", "closing_stock", "current_stock"), required=False),
     Field(
         "expected_daily_demand",
         DoubleType(),
-        ("forecast_next_14_days", "forecast_demand", "expected_demand", "predicted_demand", "expected_daily_demand"),
+        ("forecast_demand", "expected_demand", "predicted_demand", "expected_daily_demand"),
         required=False,
     ),
+    Field("forecast_next_14_days", DoubleType(), required=False),
     Field("safety_stock", DoubleType(), required=False),
     Field("reorder_point", DoubleType(), required=False),
     Field(
@@ -86,16 +84,28 @@ def read_results(spark: SparkSession, folder: str, fields: Sequence[Field]) -> D
     return union_all(_read_layout(spark, paths, header, fields) for header, paths in by_header.items())
 
 
-def read_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast files as ``date, store_id, product_id, actual, prediction`` and the two headers chosen."""
-    return read_results(spark, folder, FORECAST_FIELDS)
+def read_forecasts(spark: SparkSession, folder: str, precision: DataType = AMOUNT) -> DataFrame:
+    """Forecast files as ``date, store_id, product_id, actual, prediction`` and the two headers chosen.
+
+    Predictions are rounded to the type ``precision``.
+    """
+    values = Field("actual", INT, _ACTUAL_NAMES), Field("prediction", precision, _PREDICTION_NAMES)
+    return read_results(spark, folder, (Field("date", DAY), *_SERIES, *values))
+
+
+def read_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendation files as the planner needs them, with risks in upper case and the quantity's header."""
+    rows = read_results(spark, folder, RECOMMENDATION_FIELDS).withColumn("stockout_risk", F.upper("stockout_risk"))
+    quantity_column = F.col("recommended_replenishment_column").alias("quantity_column")
+    return rows.select(*[field.name for field in RECOMMENDATION_FIELDS], quantity_column)
 
 
 def _read_layout(spark: SparkSession, paths: list[str], header: Sequence[str], fields: Sequence[Field]) -> DataFrame:
     values, origins = [], []
     for field in fields:
         found = field.header_in(header, paths[0])
-        values.append((typed(found, field.kind) if found else F.lit(None).cast(field.kind)).alias(field.name))
+        value = typed(found, field.kind, rounding=True) if found else F.lit(None).cast(field.kind)
+        values.append(value.alias(field.name))
         if field.accepted:
             origins.append(F.lit(found).cast("string").alias(f"{field.name}_column"))
     return read_fields(spark, paths, header).select(*values, *origins)

@@ -22,6 +22,7 @@ INT = IntegerType()
 AMOUNT = DecimalType(10, 2)
 RATE = DecimalType(10, 3)
 FRACTION = DecimalType(5, 2)
+PRECISE = DecimalType(36, 18)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,15 +1,16 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.planner import risk_summary
 from shelfcast.sources.csv_files import read_csv_table, read_fields, write_csv
-from shelfcast.sources.result_files import RECOMMENDATION_FIELDS, read_forecasts, read_results
+from shelfcast.sources.result_files import read_forecasts, read_recommendations
 from shelfcast.sources.schemas import DAILY_SALES, STORES
 from shelfcast.sources.tables import RetailTables
 from tests.comparison import assert_same_rows
 from tests.made_up import column, day, frame, store
-from tests.settings import spark_settings
+from tests.settings import LARGE_TABLE_PLANS, spark_settings
 
 SALES_HEADER = ",".join(DAILY_SALES.columns)
 
@@ -23,7 +24,7 @@ def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_a_windows_file_under_its_other_name_is_read(spark, tmp_path):
-    (tmp_path / "sales.csv").write_bytes(f"\ufeff{SALES_HEADER}\r\n2025-01-01,S1,P1,3,2.5,,0.0\r\n".encode())
+    (tmp_path / "sales.csv").write_bytes(f"\ufeff{SALES_HEADER}\r\n2025-01-01,S1,P1,3,2.5000,,0.0\r\n".encode())
     (row,) = RetailTables(spark, str(tmp_path)).daily_sales.collect()
     assert tuple(row) == (day(0), "S1", "P1", 3, Decimal("2.50"), None, Decimal(0))
 
@@ -36,6 +37,12 @@ def test_a_windows_file_under_its_other_name_is_read(spark, tmp_path):
         f"{SALES_HEADER}\n2025,S1,P1,3,2.5,,0",
         f"{SALES_HEADER}\n2025-01-01,S1,P1,3.5,2.5,,0",
         f'{SALES_HEADER}\n2025-01-01,S1,P1,3,"2,5",,0',
+        f"{SALES_HEADER}\n2025-01-01,S1,P1,3,2.555,,0",
+        f"{SALES_HEADER}\n2025-01-01,S1,P1,3,-0.004,,0",
+        f"{SALES_HEADER}\n2025-01-01,S1,P1,3,2.5,,1004e-3",
+        f'{SALES_HEADER}\n2025-01-01,S1,P"1",3,2.5,,0',
+        f"{SALES_HEADER}\n{SALES_HEADER}",
+        "",
         f"{SALES_HEADER}\n2025-01-01,S1,P1,3",
         f"{SALES_HEADER}\n2025-01-01,S1,P1,3,2.5,,0,extra",
         "date,product_id,store_id,units_sold,selling_price,promotion_id,discount_pct\n2025-01-01,P1,S1,3,2.5,,0",
@@ -43,17 +50,32 @@ def test_a_windows_file_under_its_other_name_is_read(spark, tmp_path):
 )
 def test_unreadable_files_fail(spark, tmp_path, text):
     (tmp_path / "sales.csv").write_text(text)
-    with pytest.raises(Exception, match="unreadable|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="unreadable"):
         read_csv_table(spark, str(tmp_path / "sales.csv"), DAILY_SALES).collect()
 
 
-@pytest.mark.parametrize(("value", "is_split"), [('"a,b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, value, is_split):
-    (tmp_path / "big.csv").write_text("id,text\n" + "".join(f"{n},{value}\n" for n in range(2000)))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        rows = read_fields(spark, [str(tmp_path / "big.csv")], ["id", "text"], split_above_bytes=100)
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert [tuple(row) for row in rows.groupBy("text").count().collect()] == [(value.strip('"'), 2000)]
+@pytest.mark.parametrize("value", ["a,b", 'a\r\n\nid,text\n"b"'])
+def test_a_file_is_read_by_several_tasks_even_if_values_span_lines(spark, tmp_path, value):
+    quoted = value.replace('"', '""')
+    (tmp_path / "big.csv").write_bytes(("id,text\n" + "".join(f'{n},"{quoted}"\n' for n in range(2000))).encode())
+    with spark_settings(spark, LARGE_TABLE_PLANS | {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_fields(spark, [str(tmp_path / "big.csv")], ["id", "text"])
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(rows.collect()) == sorted((str(n), value) for n in range(2000))
+
+
+@pytest.mark.parametrize("split_bytes", ["5", "128m"])
+def test_line_ends_and_blank_lines_mean_the_same_at_any_split_size(spark, tmp_path, split_bytes):
+    def read(name, content):
+        (tmp_path / name).write_bytes(content)
+        return sorted(read_fields(spark, [str(tmp_path / name)], ["id", "text"]).collect())
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert read("mixed", b"id,text\n1,a\r\n2,b\n") == [("1", "a"), ("2", "b")]
+        assert read("header", b"id,text\r\n1,a\n\n2,b") == [("1", "a"), ("2", "b")]
+        for name, content in {"blank": b"id,text\n1,a\n  \n2,b\n", "unclosed": b'id,text\n1,"a\n2,b\n'}.items():
+            with pytest.raises(Exception, match="unreadable record"):
+                read(name, content)
 
 
 def test_forecast_columns_are_resolved_from_each_header(spark, tmp_path):
@@ -72,6 +94,14 @@ def test_a_missing_required_column_names_its_candidates(spark, tmp_path):
 
 
 def test_recommendation_files_feed_the_planner_without_their_optional_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("date,store_id,product_id,risk,replenishment_units\n2025-01-01,S1,P1,HIGH,12\n")
-    summary = risk_summary(read_results(spark, str(tmp_path), RECOMMENDATION_FIELDS))
+    (tmp_path / "a.csv").write_text("date,store_id,product_id,risk,replenishment_units\n2025-01-01,S1,P1,high,12\n")
+    summary = risk_summary(read_recommendations(spark, str(tmp_path)))
     assert column(summary, "recommended_units", "stockout_risk") == [12, 12, 0, 0]
+
+
+def test_a_two_week_total_is_never_taken_for_daily_demand(spark, tmp_path):
+    header = "store_id,product_id,risk,replenishment_units,forecast_next_14_days"
+    (tmp_path / "a.csv").write_text(f"{header},expected_daily_demand\nS1,P1,LOW,0,140,10\n")
+    (tmp_path / "b.csv").write_text(f"{header}\nS2,P1,LOW,0,140\n")
+    rows = read_recommendations(spark, str(tmp_path)).orderBy("store_id")
+    assert rows.select("expected_daily_demand", "forecast_next_14_days").collect() == [(10, 140), (None, 140)]
