@@ -8,7 +8,7 @@ from shelfcast.operators.checks import enforce
 from shelfcast.operators.frames import named
 from shelfcast.operators.keys import join_master
 from shelfcast.settings import GRAIN, PERIODS, REVIEW_DAYS, SERIES, Periods
-from shelfcast.sources.outputs import OutputFolder, read_stored
+from shelfcast.sources.outputs import BY_MONTH, OutputFolder, read_stored
 from shelfcast.sources.schemas import INVENTORY, PANEL_TABLES
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
@@ -28,7 +28,7 @@ def publish_features(tables: RetailTables, folder: OutputFolder, rebuild: bool =
     """The feature table as a restartable stage: published unless the folder has it for these source files."""
 
     def build() -> None:
-        stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()))
+        stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()), BY_MONTH, rebalance=False)
         folder.write_all(
             {"feature_checks": features.check_features(stored), "feature_missingness": features.missingness(stored)}
         )
@@ -38,13 +38,22 @@ def publish_features(tables: RetailTables, folder: OutputFolder, rebuild: bool =
     return folder.read(FEATURES)
 
 
+def has_current_features(tables: RetailTables, folder: OutputFolder | None) -> bool:
+    return folder is not None and FEATURES in folder and folder.made_from(FEATURES) == tables.fingerprint(PANEL_TABLES)
+
+
 def model_rows(tables: RetailTables, folder: OutputFolder | None = None, read_once: bool = False) -> DataFrame:
-    """The folder's feature table if it is current. Otherwise a fresh one, stored for this run unless ``read_once``."""
-    if folder is not None and FEATURES in folder and folder.made_from(FEATURES) == tables.fingerprint(PANEL_TABLES):
+    """The folder's feature table if it is current, or else a fresh one.
+
+    Unless ``read_once``, a fresh one is stored: until the folder's release ends, or without a folder for this run.
+    """
+    if has_current_features(tables, folder):
         return folder.read(FEATURES)
     unused = [column for column in INVENTORY.values if column != "demand_units"]
     fresh = features.feature_table(*tables.panel_inputs()).drop(*unused, "promotion_id", "year")
-    return fresh if read_once else materialize(fresh)
+    if read_once:
+        return fresh
+    return materialize(fresh) if folder is None else folder.scratch(fresh)
 
 
 def cyclical_interaction_features(spark: SparkSession, source: str) -> DataFrame:

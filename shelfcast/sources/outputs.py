@@ -10,8 +10,9 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.sources.filesystem import Location
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.scratch import new_folder, temporary
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +62,7 @@ class OutputFolder:
         self._published = {name: _Entry(**entry) for name, entry in recorded.items()}
         self._tables = dict(self._published)
         self._unpublished: list[Location] = []
+        self._scratch = ExitStack()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -83,13 +85,31 @@ class OutputFolder:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self.spark.range(1).select(nulls).limit(0)
 
+    def read_days(self, name: str, first: date, last: date) -> DataFrame:
+        """The rows with a ``date`` from ``first`` to ``last``, opening only the partitions that can hold any."""
+        partitions = None
+        if self._entry(name).partition_by in (BY_MONTH, BY_WEEK, BY_DAY):
+            starts = self.partitions(name)
+            earliest = max((start for start in starts if start <= first.isoformat()), default="")
+            partitions = [start for start in starts if earliest <= start <= last.isoformat()]
+        return self.read(name, partitions).where(F.col("date").between(first, last))
+
+    def scratch(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into an intermediate table that lasts until the current release ends."""
+        return self._scratch.enter_context(temporary(rows))
+
     def declare(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start an empty table unless it exists. ``partition_by`` is SQL giving a non-null date or integer."""
         self._tables.setdefault(name, _Entry(schema.jsonValue(), partition_by))
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a whole table and return it as stored."""
-        self._tables[name] = _Entry(rows.schema.jsonValue(), partition_by, self._store(name, rows, partition_by))
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:
+        """Replace a whole table and return it as stored.
+
+        Rebalancing gathers small partitions into few files and splits large ones over many tasks. A table
+        with few partitions can do without that shuffle.
+        """
+        folders = self._store(name, rows, partition_by, rebalance)
+        self._tables[name] = _Entry(rows.schema.jsonValue(), partition_by, folders)
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -126,6 +146,8 @@ class OutputFolder:
         except BaseException:
             self.discard()
             raise
+        finally:
+            self._scratch.close()
         if self._tables != self._published:
             self._publish()
 
@@ -170,16 +192,15 @@ class OutputFolder:
             raise FileNotFoundError(f"{self.path} has no table {name!r}; it has {self.names}")
         return self._tables[name]
 
-    def _store(self, name: str, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _store(self, name: str, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> dict[str, str]:
         version = f"{name}/{self._release_number + 1:08d}-{uuid.uuid4().hex[:12]}"
         target = self._root / version
         self._unpublished.append(target)
         if partition_by is None:
             rows.write.parquet(target.path)
             return {_WHOLE_TABLE: version}
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        labelled = rows.withColumn("part", _partition_label(partition_by)).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(target.path)
+        labelled = rows.withColumn("part", _partition_label(partition_by))
+        (labelled.hint("rebalance", "part") if rebalance else labelled).write.partitionBy("part").parquet(target.path)
         return self._partition_folders(version)
 
     def _partition_folders(self, version: str) -> dict[str, str]:

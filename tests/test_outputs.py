@@ -64,6 +64,21 @@ def test_only_the_named_partitions_are_rewritten_or_emptied(spark, output):
         folder.replace_partitions("a", days(spark, 1), [FEBRUARY])
 
 
+def test_a_range_of_days_opens_only_the_partitions_that_hold_it(spark, output):
+    folder = OutputFolder(spark, output)
+    folder.write("a", days(spark, 0, 31, 40, 59), BY_MONTH, rebalance=False)
+    one_day = folder.read_days("a", day(40), day(40))
+    assert column(one_day, "n") == [40] and all(FEBRUARY in path for path in one_day.inputFiles())
+    assert column(folder.read_days("a", day(-5), day(31)), "n") == [0, 31]
+
+
+def test_a_jobs_intermediate_tables_go_when_its_release_ends(spark, output):
+    with OutputFolder(spark, output).release() as folder:
+        file = Path(folder.scratch(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_stage_runs_again_only_for_other_inputs(spark, output):
     runs = []
 
