@@ -33,10 +33,10 @@ TIE_TOLERANCE = 1e-6
 
 
 def naive_forecasts(inventory: DataFrame, start: date) -> DataFrame:
-    """Demand and the four one-day-ahead forecasts for every row from ``start`` on."""
+    """Demand and the four one-day-ahead forecasts for every row from ``start`` on. Takes stored rows."""
     rows = with_lookback(inventory.select(*GRAIN, "demand_units"), start, LOOKBACK_ROWS)
     forecasts = [F.col(feature).alias(column) for column, feature in _RULE_FEATURES.items()]
-    return with_history(rows).where(F.col("date") >= start).select(*rows.columns, *forecasts)
+    return with_history(rows).where(F.col("date") >= start).select(*GRAIN, "demand_units", *forecasts)
 
 
 def best_rule_per_series(forecasts: DataFrame, periods: Periods) -> DataFrame:

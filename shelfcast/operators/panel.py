@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline, weekday_name
-from shelfcast.operators.keys import collapse_verified_copies, join_days, join_master, require_unique
+from shelfcast.operators.keys import (
+    collapse_copies,
+    collapse_verified_copies,
+    join_days,
+    join_master,
+    might_be_among,
+    require_unique,
+)
 from shelfcast.settings import GRAIN, SERIES
 from shelfcast.sources.schemas import PRODUCTS, STORES
 from shelfcast.sources.scratch import materialize
@@ -87,20 +94,20 @@ def latest_date(rows: DataFrame) -> date:
     return rows.agg(F.max("date")).first()[0] or date.max
 
 
-def with_lookback(rows: DataFrame, start: date, lookback_rows: int) -> DataFrame:
+def with_lookback(stored: DataFrame, start: date, lookback_rows: int) -> DataFrame:
     """The rows from ``start`` on, plus at least the ``lookback_rows`` rows before them in each of their series.
 
-    A window of that many rows gives the same values here as on the whole table, but years of history
-    stay out of the shuffle: the last few weeks serve nearly every series, and only series with gaps
-    there get all of their older rows.
+    Takes stored rows and returns each once. A window of that many rows gives the same values here as on
+    the whole table, but years of history stay out of the shuffle: the last few weeks serve nearly every
+    series, and the scan of older days lets through little but the series with gaps there.
     """
-    near_start = start - timedelta(days=2 * lookback_rows)
-    near = rows.where(F.col("date") >= near_start)
-    sparse = (
+    day, near_start = F.col("date"), start - timedelta(days=2 * lookback_rows)
+    near = stored.where(day >= near_start)
+    sparse = materialize(
         near.groupBy(*SERIES)
-        .agg(F.count_if(F.col("date") < start).alias("rows_before"), F.max("date").alias("last_date"))
+        .agg(F.size(F.collect_set(F.when(day < start, day))).alias("rows_before"), F.max(day).alias("last_date"))
         .where((F.col("rows_before") < lookback_rows) & (F.col("last_date") >= start))
         .select(*SERIES)
     )
-    older = rows.where(F.col("date") < near_start).join(materialize(sparse), SERIES, "left_semi")
-    return near.unionByName(older)
+    older = collapse_copies(stored.where((day < near_start) & might_be_among(sparse)), GRAIN)
+    return collapse_copies(near, GRAIN).unionByName(older.join(sparse, SERIES, "left_semi"))

@@ -17,7 +17,7 @@ VARIABILITY = f"demand_rolling_std_{VARIABILITY_ROWS}"
 
 
 def stock_positions(inventory: DataFrame, day: date) -> DataFrame:
-    """That day's closing stock per series, with the variability of the demand before it."""
+    """That day's closing stock per series, with the variability of the demand before it. Takes stored rows."""
     history = inventory.where(F.col("date") <= day).select(*GRAIN, "demand_units", "closing_stock")
     recent = with_lookback(history, day, VARIABILITY_ROWS)
     return with_history(recent, lags=(), windows=[VARIABILITY_ROWS]).where(F.col("date") == day)

@@ -39,13 +39,14 @@ def baseline_evaluation(
 def baseline_predictions(spark: SparkSession, source: str, days: int = HOLDOUT_DAYS) -> DataFrame:
     """The four naive forecasts for every row of the last days of the ledger."""
     tables = RetailTables(spark, source)
-    forecasts = baselines.naive_forecasts(tables.inventory, splits.holdout_start(tables.stored(INVENTORY), days))
+    ledger = tables.stored(INVENTORY)
+    forecasts = baselines.naive_forecasts(ledger, splits.holdout_start(ledger, days))
     return _with_profile(forecasts, tables).select(*GRAIN, "demand_profile", "demand_units", *NAIVE_RULES.values())
 
 
 def best_rule_per_series(spark: SparkSession, source: str, periods: Periods = PERIODS) -> DataFrame:
     """Choose each series' best naive rule on the validation period and score the choice on the test period."""
-    forecasts = baselines.naive_forecasts(RetailTables(spark, source).inventory, periods.validation_start)
+    forecasts = baselines.naive_forecasts(RetailTables(spark, source).stored(INVENTORY), periods.validation_start)
     return baselines.best_rule_per_series(forecasts, periods)
 
 
@@ -102,7 +103,8 @@ def _scored_plans(tables: RetailTables) -> DataFrame:
 
 
 def _plan_and_naive_forecasts(tables: RetailTables, periods: Periods) -> DataFrame:
-    naive = baselines.naive_forecasts(tables.inventory.where(F.col("date") <= periods.test_end), periods.test_start)
+    ledger = tables.stored(INVENTORY).where(F.col("date") <= periods.test_end)
+    naive = baselines.naive_forecasts(ledger, periods.test_start)
     return join_days(naive, evaluation.plans_as_forecast(tables.demand_plans).where(periods.in_test), "left")
 
 
