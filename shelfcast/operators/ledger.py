@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_number, day_of_month_bit, series_timeline
-from shelfcast.functions.numeric import MONEY, not_below_zero, rounded_ratio
+from shelfcast.functions.numeric import MONEY, not_below_zero, rounded_ratio, total_or_zero
 from shelfcast.settings import GRAIN, SERIES
 from shelfcast.sources.schemas import INVENTORY
 
@@ -105,24 +105,29 @@ def overnight_stock_changes(inventory: DataFrame, products: DataFrame) -> DataFr
 def stock_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and month: the capital tied up in stock, and how many days of sales it amounts to.
 
-    Stock and sales are valued at today's unit cost, over the days that have both figures.
+    Stock and sales are valued at today's unit cost, each over the ledger days that record it. The counts say
+    how many days could not be valued, and why. Unlisted products fall under the null category.
     """
-    per_product = (
-        inventory.dropna(subset=["closing_stock", "units_sold"])
-        .groupBy("product_id", F.trunc("date", "month").alias("month"))
-        .agg(
-            F.sum("closing_stock").alias("stock_days"),
-            F.sum("units_sold").alias("sold"),
-            F.bit_or(day_of_month_bit()).alias("dates"),
-        )
+    per_product = inventory.groupBy("product_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("closing_stock").alias("stock_days"),
+        F.sum("units_sold").alias("sold"),
+        F.bit_or(F.when(F.col("closing_stock").isNotNull(), day_of_month_bit())).alias("dates"),
+        F.count("*").alias("days"),
+        F.count_if(F.isnull("closing_stock")).alias("without_stock"),
+        F.count_if(F.isnull("units_sold")).alias("without_sales"),
     )
     stock_value, cost_of_sales = (F.sum(F.col(units) * F.col("unit_cost")) for units in ("stock_days", "sold"))
+    valued_dates = F.bit_count(F.bit_or(F.when(F.col("unit_cost").isNotNull(), F.col("dates"))))
     return (
-        per_product.join(products.dropna(subset=["unit_cost"]), "product_id")
+        per_product.join(products, "product_id", "left")
         .groupBy("category", "month")
         .agg(
-            rounded_ratio(stock_value, F.bit_count(F.bit_or("dates"))).alias("average_stock_value"),
+            rounded_ratio(stock_value, valued_dates).alias("average_stock_value"),
             cost_of_sales.cast(MONEY).alias("cost_of_sales"),
             rounded_ratio(stock_value, cost_of_sales).alias("days_of_supply"),
+            F.sum("days").alias("ledger_days"),
+            total_or_zero(F.when(F.isnull("unit_cost"), F.col("days"))).alias("days_without_cost"),
+            F.sum("without_stock").alias("days_without_stock"),
+            F.sum("without_sales").alias("days_without_sales"),
         )
     )

@@ -65,29 +65,33 @@ def category_leaders(sales: DataFrame, products: DataFrame, places: int = 3) ->
 
 
 def product_segments(
-    paired: DataFrame,
+    sales: DataFrame,
+    ledger: DataFrame,
     products: DataFrame,
     revenue_shares_pct: tuple[int, int] = (80, 95),
     variability_limits: tuple[float, float] = (0.5, 1.0),
 ) -> DataFrame:
-    """ABC and XYZ classes of the products with revenue: how much each matters, and how hard it is to forecast.
+    """ABC and XYZ classes of every product sold or stocked: how much it matters, and how hard it is to forecast.
 
     Going down from the highest revenue, products are class A until they cover the first share of all
-    revenue and class B until the second. Variability is the coefficient of variation of daily demand
-    within a store, averaged over stores by their demand, so that differences in store size do not count.
+    positive revenue and class B until the second; those without any are C. Variability is the coefficient of
+    variation of daily demand within a store, averaged over stores by their demand, so that differences in
+    store size do not count.
     """
     measures = demand_measures()
     std, mean = measures["std_demand"], measures["mean_demand"]
+    within_stores = ratio(F.sum(std), F.sum(F.when(std.isNotNull(), mean))).alias("cv")
     per_product = (
-        add_up(paired, *SERIES)
-        .groupBy("product_id")
-        .agg(F.sum("revenue").alias("revenue"), ratio(F.sum(std), F.sum(F.when(std.isNotNull(), mean))).alias("cv"))
+        add_up(sales, "product_id")
+        .select("product_id", "revenue")
+        .join(add_up(ledger, *SERIES).groupBy("product_id").agg(within_stores), "product_id", "full")
+        .join(products.select("product_id", "category"), "product_id", "left")
     )
-    earners = per_product.where(F.col("revenue") > 0).join(products.select("product_id", "category"), "product_id")
-    ranked = running_total(earners, [F.desc("revenue"), "product_id"], F.col("revenue"), "revenue_so_far")
-    total, so_far, cv = ranked.agg(F.sum("revenue")).scalar(), F.col("revenue_so_far"), F.col("cv")
+    earned = F.greatest("revenue", F.lit(0))
+    ranked = running_total(per_product, [F.desc("revenue"), "product_id"], earned, "revenue_so_far")
+    total, so_far, cv = ranked.agg(F.sum(earned)).scalar(), F.col("revenue_so_far"), F.col("cv")
     a_share, b_share = (total * share for share in revenue_shares_pct)
-    ahead = (so_far - F.col("revenue")) * 100
+    ahead = (so_far - earned) * 100
     x_limit, y_limit = variability_limits
     return ranked.select(
         "product_id",

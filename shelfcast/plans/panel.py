@@ -33,6 +33,12 @@ def promotion_prices(spark: SparkSession, source: str) -> DataFrame:
     return promotions.due_prices(tables.daily_sales, tables.unique(PROMOTIONS), tables.products)
 
 
+def promotion_scorecard(spark: SparkSession, source: str, baseline_days: int = 28) -> DataFrame:
+    """Review every booked promotion: what it sold and lost, and its observed lift over the days before."""
+    tables = RetailTables(spark, source)
+    return promotions.promotion_results(tables.unique(PROMOTIONS), tables.inventory, tables.daily_sales, baseline_days)
+
+
 def stock_ledger_rollforward(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild a ledger that adds up from each series' first stock, receipts and demand."""
     return ledger.rebuild_ledger(RetailTables(spark, source).inventory)

@@ -38,6 +38,24 @@ QUALIFY row_number() OVER (
     PARTITION BY date, sale.store_id, sale.product_id ORDER BY offer.discount_pct DESC, offer.promotion_id) = 1
 """
 
+PROMOTION_SCORECARD = f"""
+WITH days AS MATERIALIZED (
+    SELECT {GRAIN}, demand_units, lost_sales, active.promotion_id AS in_force,
+        till.units_sold * selling_price::DECIMAL(28, 2) AS takings
+    FROM {LEDGER} LEFT JOIN ({ACTIVE_PROMOTIONS}) active USING ({GRAIN}) LEFT JOIN {SALES} till USING ({GRAIN})
+    WHERE demand_units IS NOT NULL)
+SELECT promotion_id, store_id, product_id, promotion_type, discount_pct, count(*) FILTER (own) AS observed_days,
+    (sum(demand_units) FILTER (own))::BIGINT AS demand_units, (sum(lost_sales) FILTER (own))::BIGINT AS lost_units,
+    sum(takings) FILTER (own) AS revenue, count(*) FILTER (earlier) AS baseline_days,
+    avg(demand_units) FILTER (earlier) AS baseline_daily_demand,
+    100 * (avg(demand_units) FILTER (own) / nullif(baseline_daily_demand, 0) - 1) AS observed_demand_lift_pct
+FROM (
+    SELECT *, in_force = promotion_id AS own, in_force IS NULL AND start_date - date BETWEEN 1 AND 28 AS earlier
+    FROM {OFFERS} LEFT JOIN days USING (store_id, product_id)
+    WHERE store_id || product_id IS NOT NULL AND end_date - start_date IS NOT NULL AND discount_pct BETWEEN 0 AND 1)
+GROUP BY promotion_id, store_id, product_id, promotion_type, discount_pct
+"""
+
 STOCK_LEDGER_ROLLFORWARD = f"""
 WITH RECURSIVE moves AS MATERIALIZED (
     SELECT {GRAIN}, greatest(opening_stock, 0)::BIGINT AS first_stock,
@@ -79,11 +97,13 @@ WHERE closing - opening_stock IS NOT NULL GROUP BY store_id, product_id, unit_co
 
 STOCK_TURNOVER = f"""
 SELECT category, month, {rounded("stock_value", "days")} AS average_stock_value, cost_of_sales,
-    {rounded("stock_value", "cost_of_sales")} AS days_of_supply
+    {rounded("stock_value", "cost_of_sales")} AS days_of_supply, ledger_days, COLUMNS('days_without_.*')
 FROM (
-    SELECT category, date_trunc('month', date)::DATE AS month, count(DISTINCT date) AS days,
+    SELECT category, date_trunc('month', date)::DATE AS month,
+        count(DISTINCT date) FILTER (closing_stock IS NOT NULL AND unit_cost IS NOT NULL) AS days,
         sum(closing_stock * unit_cost::DECIMAL(28, 2)) AS stock_value,
-        sum(units_sold * unit_cost::DECIMAL(28, 2)) AS cost_of_sales
-    FROM {LEDGER} JOIN products USING (product_id)
-    WHERE closing_stock IS NOT NULL AND units_sold IS NOT NULL AND unit_cost IS NOT NULL GROUP BY ALL)
+        sum(units_sold * unit_cost::DECIMAL(28, 2)) AS cost_of_sales,
+        count(*) AS ledger_days, count(*) - count(unit_cost) AS days_without_cost,
+        count(*) - count(closing_stock) AS days_without_stock, count(*) - count(units_sold) AS days_without_sales
+    FROM {LEDGER} LEFT JOIN products USING (product_id) GROUP BY ALL)
 """

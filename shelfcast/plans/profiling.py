@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profiling, promotions, reports, totals
-from shelfcast.operators.panel import build_panel
+from shelfcast.operators.panel import is_promotion, priced_days, with_attributes
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import INVENTORY
@@ -15,17 +15,20 @@ from shelfcast.sources.tables import RetailTables
 def demand_profiling(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the level, variability and intermittency of every series, with overview reports."""
     tables = RetailTables(spark, source)
-    days = totals.with_terms(build_panel(*tables.panel_inputs()), totals.LEDGER_TERMS | totals.CORRELATION_TERMS)
-    per_series, per_date = totals.margins(days, ["is_promotion", "demand_profile", "store_type"])
+    inventory, sales, products, stores = tables.panel_inputs()
+    days = priced_days(inventory, sales).withColumn("is_promotion", is_promotion())
+    terms = totals.with_terms(days, totals.LEDGER_TERMS | totals.CORRELATION_TERMS)
+    series_totals, per_date = totals.margins(terms, ["is_promotion"])
+    per_series = with_attributes(series_totals, products, stores, series=series_totals)
     with OutputFolder(spark, output).release() as folder:
         statistics = folder.write("series_statistics", profiling.series_statistics(per_series))
         folder.write_all(
             {
                 "panel_summary": profiling.panel_summary(per_series),
                 "stockout_censoring": profiling.stockout_censoring(_stockouts(tables), per_date),
-                "profile_statistics": profiling.profile_statistics(per_series, tables.products),
+                "profile_statistics": profiling.profile_statistics(per_series, products),
                 "store_type_statistics": profiling.statistics_by(per_series, "store_type"),
-                "promotion_demand": reports.promotion_lift(per_series, tables.products),
+                "promotion_demand": reports.promotion_lift(per_series, products),
                 "weekday_demand": profiling.weekday_demand(per_date),
                 "series_distribution": profiling.series_distribution(statistics),
                 "daily_demand_vs_sales": profiling.daily_demand_vs_sales(per_date),
@@ -89,7 +92,8 @@ def approx_assortment_coverage(spark: SparkSession, source: str) -> DataFrame:
 def abc_xyz_segments(spark: SparkSession, source: str) -> DataFrame:
     """Class products by their share of revenue and by demand variability, to decide where planning effort pays."""
     tables = RetailTables(spark, source)
-    return reports.product_segments(totals.paired_terms(tables.daily_sales, tables.inventory), tables.products)
+    sales, ledger = totals.sales_terms(tables.daily_sales), totals.ledger_terms(tables.inventory)
+    return reports.product_segments(sales, ledger, tables.products)
 
 
 def price_elasticity_fit(spark: SparkSession, source: str) -> DataFrame:

@@ -60,20 +60,20 @@ FROM centred JOIN products USING (product_id) GROUP BY product_id, price_elastic
 """
 
 ABC_XYZ_SEGMENTS = f"""
-WITH series AS (
-    SELECT product_id, sum(till.units_sold * selling_price::DECIMAL(28, 2)) AS takings,
-        stddev_samp(demand_units) AS std, avg(demand_units) AS mean
-    FROM {LEDGER} JOIN {SALES} till USING ({GRAIN}) GROUP BY store_id, product_id),
-earners AS (
-    SELECT product_id, category, sum(takings) AS revenue, sum(std) / nullif(sum(mean) FILTER (std NOT NULL), 0) AS cv
-    FROM series JOIN products USING (product_id) GROUP BY ALL HAVING revenue > 0)
-SELECT product_id, category, revenue, 100 * so_far::DOUBLE / total AS cumulative_revenue_pct,
-    CASE WHEN so_far - revenue < 0.8 * total THEN 'A' WHEN so_far - revenue < 0.95 * total THEN 'B' ELSE 'C' END
+WITH takings AS (
+    SELECT product_id, sum(units_sold * selling_price::DECIMAL(28, 2)) AS revenue FROM {SALES} GROUP BY product_id),
+series AS (
+    SELECT product_id, stddev_samp(demand_units) AS std, avg(demand_units) AS mean
+    FROM {LEDGER} GROUP BY store_id, product_id),
+spreads AS (SELECT product_id, sum(std) / nullif(sum(mean) FILTER (std NOT NULL), 0) AS cv FROM series GROUP BY ALL)
+SELECT product_id, category, revenue, 100 * so_far::DOUBLE / nullif(total, 0) AS cumulative_revenue_pct,
+    CASE WHEN so_far - earned < 0.8 * total THEN 'A' WHEN so_far - earned < 0.95 * total THEN 'B' ELSE 'C' END
         AS revenue_class,
     cv AS demand_cv, CASE WHEN cv <= 0.5 THEN 'X' WHEN cv <= 1 THEN 'Y' WHEN cv > 1 THEN 'Z' END AS variability_class
 FROM (
-    SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS so_far, sum(revenue) OVER () AS total
-    FROM earners)
+    SELECT *, greatest(revenue, 0) AS earned, sum(earned) OVER (ORDER BY revenue DESC, product_id) AS so_far,
+        sum(earned) OVER () AS total
+    FROM takings FULL JOIN spreads USING (product_id) LEFT JOIN products USING (product_id))
 """
 
 PROFILE_STATISTICS = f"""

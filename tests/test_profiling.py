@@ -76,6 +76,11 @@ def test_assortment_estimates_count_distinct_values_at_every_level(spark):
         assert counts == pytest.approx(truth[store_id, month], rel=0.05)
 
 
+def test_the_assortment_of_a_small_chain_is_counted_exactly(spark, tidy):
+    overall = plans.approx_assortment_coverage(spark, tidy).where("store_id IS NULL AND month IS NULL").first()
+    assert overall[3:5] == (4, 12)
+
+
 @pytest.mark.parametrize("smoothing", [0.1, 0.9])
 def test_croston_equals_the_recursion_on_a_history_long_enough_to_overflow_its_weights(spark, smoothing):
     dice = random.Random(5)
