@@ -8,21 +8,21 @@ the levels. That matters on a cluster, where every level of every tree is a pass
 
 import time
 from dataclasses import dataclass, replace
-from functools import cached_property
+from datetime import timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_concurrently
-from shelfcast.models.inputs import BASE_MODEL, MAX_LISTED_LABELS, LabelEncoder, ModelSpec, encoded_name
+from shelfcast.models.inputs import BASE_MODEL, LabelEncoder, ModelSpec, encoded_name, training_totals
 from shelfcast.models.training import in_canonical_order
 from shelfcast.operators.features import HISTORY_FEATURES
 from shelfcast.settings import GRAIN
+from shelfcast.sources.scratch import temporary
 
 LEVEL_INPUT = "demand_rolling_mean_28"
+LEVEL_SOURCES = (LEVEL_INPUT, "demand_expanding_mean", "base_daily_demand")
 LEVEL_OFFSET = 0.5
 
 # MLlib's trees take no nulls. A value below any real one lets a split set the missing ones apart.
@@ -31,14 +31,36 @@ MISSING = -1e12
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the tree ensemble. Depth 5 allows 32 leaves; ``learning_rate`` is MLlib's step size."""
+    """Settings of the tree ensemble. Depth 5 allows 32 leaves.
 
-    trees: int = 10
+    Up to ``trees`` are grown, until one lowers the error on the last ``stopping_days`` of training by less
+    than the share ``min_gain``. Those days, at most a tenth of all, are not fitted; with 0 all trees are grown.
+    """
+
+    trees: int = 250
     depth: int = 5
     learning_rate: float = 0.08
     min_leaf_rows: int = 40
+    stopping_days: int = 56
+    min_gain: float = 1e-4
     seed: int = 42
 
+    def learner(self) -> GBTRegressor:
+        return GBTRegressor(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="_weight",
+            predictionCol="_factor",
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            # MLlib fits each tree to twice the residual.
+            stepSize=self.learning_rate / 2,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=64,
+            validationTol=self.min_gain,
+            seed=self.seed,
+        )
+
 
 @dataclass(frozen=True)
 class Target:
@@ -70,7 +92,7 @@ class DemandModel:
     target: Target
     encoder: LabelEncoder
     training_rows: int
-    trees: PipelineModel | None = None
+    trees: GBTRegressionModel | None = None
     training_seconds: float = 0.0
 
     @classmethod
@@ -81,44 +103,31 @@ class DemandModel:
         target: Target = DAILY_DEMAND,
         boosting: Boosting = BOOSTING,
     ) -> "DemandModel":
-        """Learn from all feature rows with a target of 0 or more. They are read several times, so store them."""
+        """Learn from all feature rows with a target of 0 or more. They are read twice, so store them."""
         started = time.perf_counter()
         training = features.where(target.is_learnable)
         relative_target = F.expr(f"{target.column} / {target.scale}")
-        encoder, row_count = run_concurrently(
-            features.sparkSession,
-            lambda: LabelEncoder.fit(_with_level(training), spec.labels, relative_target - 1),
-            training.count,
-        )
-        untrained = cls(spec, target, encoder, row_count)
+        with temporary(training_totals(_with_level(training), spec, relative_target - 1)) as totals:
+            row_count, first, last = totals.agg(F.sum("rows"), F.min("first_date"), F.max("last_date")).first()
+            untrained = cls(spec, target, LabelEncoder.fit(totals, spec), row_count or 0)
         if not row_count:
             return untrained
 
+        learner, stopping_days = boosting.learner(), min(boosting.stopping_days, (last - first).days // 10)
+        if stopping_days:
+            learner.setValidationIndicatorCol("_stopping")
         # Weighting by level makes a leaf's value its total demand over its total level, so that busy
         # series count for as much as they do in the error measures.
-        examples = (
-            _with_level(untrained.prepare(training))
-            .withColumn("_label", relative_target)
-            .selectExpr(*GRAIN, "_label", "_level AS _weight", *untrained._tree_inputs)
-            .withColumns(untrained._label_inputs)
+        examples = untrained._with_vector(_with_level(untrained.prepare(training, out_of_fold=True))).select(
+            "_features",
+            relative_target.alias("_label"),
+            F.col("_level").alias("_weight"),
+            (F.col("date") > last - timedelta(days=stopping_days)).alias("_stopping"),
+            F.xxhash64(*GRAIN).alias("_row"),
         )
-        examples = in_canonical_order(examples, row_count, F.xxhash64(*GRAIN))
-        assembly = Pipeline(stages=untrained._assembly_stages()).fit(examples)
-        learner = GBTRegressor(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            predictionCol="_factor",
-            maxIter=boosting.trees,
-            maxDepth=boosting.depth,
-            stepSize=boosting.learning_rate,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            maxBins=MAX_LISTED_LABELS + 1,
-            seed=boosting.seed,
-        )
-        vectors = assembly.transform(examples).select("_features", "_label", "_weight").persist()
+        vectors = in_canonical_order(examples, row_count, F.col("_row")).persist()
         try:
-            trees = PipelineModel([*assembly.stages, learner.fit(vectors)])
+            trees = learner.fit(vectors)
         finally:
             vectors.unpersist()
         return replace(untrained, trees=trees, training_seconds=time.perf_counter() - started)
@@ -127,48 +136,51 @@ class DemandModel:
         """Add a finite prediction of at least 0 to every feature row, whatever is null or unseen in it."""
         return self.score(self.prepare(features), name).select(*features.columns, name)
 
-    def prepare(self, features: DataFrame) -> DataFrame:
+    def prepare(self, features: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """The first half of ``predict``: add the derived inputs and the encoded labels."""
-        return self.encoder.encode(features.withColumns(self.spec.derived_inputs()))
+        return self.encoder.encode(features.withColumns(self.spec.derived_inputs()), out_of_fold)
 
     def score(self, prepared: DataFrame, name: str = "prediction") -> DataFrame:
         """The second half of ``predict``, which works row by row and never shuffles."""
         if self.trees is None:
             scored = _with_level(prepared).withColumn("_factor", F.lit(1.0))
         else:
-            inputs = _with_level(prepared).selectExpr("*", *self._tree_inputs).withColumns(self._label_inputs)
-            scored = self.trees.transform(inputs)
+            scored = self.trees.transform(self._with_vector(_with_level(prepared)))
         never_demanded = f"demand_expanding_mean = 0 AND {LEVEL_INPUT} = 0"
         prediction = f"if({never_demanded}, 0, greatest(_factor * {self.target.scale}, 0)) AS {name}"
         return scored.selectExpr(*prepared.columns, prediction)
 
-    @property
-    def _tree_inputs(self) -> list[str]:
-        relative = {name: f"{name} / _level" for name in HISTORY_FEATURES if name != LEVEL_INPUT}
-        values = relative | {name: encoded_name(name) for name in self.spec.labels}
-        return [f"coalesce(double({values.get(name, name)}), {MISSING}) AS _in_{name}" for name in self.spec.inputs]
-
-    @cached_property
-    def _label_inputs(self) -> dict[str, Column]:
-        """The label codes, marked as categorical for MLlib."""
-        return {
-            f"_in_{name}": F.col(f"_in_{name}").alias(
-                name, metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels) + 1, 2)}}
-            )
-            for name, labels in self.encoder.listed.items()
-        }
-
-    def _assembly_stages(self) -> list:
-        expanded = list(self.encoder.listed) if self.spec.one_hot else []
-        columns = [f"_hot_{name}" if name in expanded else f"_in_{name}" for name in self.spec.inputs]
-        stages = [VectorAssembler(inputCols=columns, outputCol="_features")]
-        if expanded:
-            codes, indicators = [f"_in_{name}" for name in expanded], [f"_hot_{name}" for name in expanded]
-            stages.insert(0, OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False))
-        return stages
+    def inputs_in_use(self) -> set[str]:
+        """The inputs that can change a prediction: those that set the level and those on which a tree splits."""
+        slots = [name for name in self.spec.inputs for _ in self.encoder.vocabularies.get(name, [name])]
+        split_on = self.trees.featureImportances.toArray().nonzero()[0] if self.trees else []
+        return {*LEVEL_SOURCES, *(slots[slot] for slot in split_on)}
+
+    def _with_vector(self, levelled: DataFrame) -> DataFrame:
+        """Add ``_features``: a slot per numeric input and per known label of an attribute, in the order of the spec."""
+        values = {name: f"{name} / _level" for name in HISTORY_FEATURES if name != LEVEL_INPUT}
+        values |= {name: encoded_name(name) for name in self.spec.mean_labels}
+        vocabularies = self.encoder.vocabularies
+        numbers = [name for name in self.spec.inputs if name not in vocabularies]
+        attributes = [name for name in vocabularies if vocabularies[name]]
+        rows = levelled.select(
+            "*",
+            *[F.expr(f"coalesce(double({values.get(name, name)}), {MISSING}) AS _in_{name}") for name in numbers],
+            *[_as_categories(encoded_name(name), f"_code_{name}", len(vocabularies[name]) + 1) for name in attributes],
+        )
+        if attributes:
+            # The encoder takes the sizes from the columns' metadata and drops the last code, that of unknown labels.
+            codes, indicators = ([f"{prefix}_{name}" for name in attributes] for prefix in ("_code", "_in"))
+            rows = OneHotEncoder(inputCols=codes, outputCols=indicators).fit(rows).transform(rows)
+        slots = [f"_in_{name}" for name in self.spec.inputs if name in numbers + attributes]
+        return VectorAssembler(inputCols=slots, outputCol="_features").transform(rows)
+
+
+def _as_categories(column: str, name: str, count: int) -> Column:
+    return F.col(column).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
 
 
 def _with_level(features: DataFrame) -> DataFrame:
     """Add recent daily demand, or the best stand-in for it, kept away from zero."""
-    recent = f"coalesce({LEVEL_INPUT}, demand_expanding_mean, base_daily_demand)"
+    recent = f"coalesce({', '.join(LEVEL_SOURCES)})"
     return features.withColumn("_level", F.expr(f"greatest({recent}, 0) + {LEVEL_OFFSET}"))

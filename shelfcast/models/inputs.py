@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import day_number
+from shelfcast.functions.numeric import total_or_zero
 from shelfcast.operators.encoding import ATTRIBUTE_LABELS, IDENTITY_LABELS, distinct_labels
 from shelfcast.operators.features import HISTORY_FEATURES, cyclical_features, interaction_features
-from shelfcast.operators.keys import lookup
+from shelfcast.operators.keys import join_master
 from shelfcast.settings import SERIES
 from shelfcast.sources.scratch import materialize
 
@@ -52,22 +56,32 @@ INTERACTIONS = (
     "trend_recent_ratio",
 )
 
-# A column with more labels than this is represented by each label's mean target instead.
-MAX_LISTED_LABELS = 63
+# MLlib keeps statistics per input in one process, so a wider one-hot encoding is refused.
+MAX_ONE_HOT_LABELS = 50_000
 PRIOR_ROWS = 40
+FOLDS = 5
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A named set of inputs. Labels are one-hot encoded, or left to the trees' own categorical splits."""
+    """A named set of inputs. A label column's encoding depends on what it is, never on how many labels it has."""
 
     name: str
     inputs: tuple[str, ...]
-    one_hot: bool
+
+    @property
+    def one_hot_labels(self) -> list[str]:
+        """Attributes, each label of which is an input of its own."""
+        return [name for name in self.inputs if name in ATTRIBUTE_LABELS]
+
+    @property
+    def mean_labels(self) -> list[str]:
+        """Ids, of which there may be any number; each stands for its mean target."""
+        return [name for name in self.inputs if name in IDENTITY_LABELS]
 
     @property
     def labels(self) -> list[str]:
-        return [name for name in self.inputs if name in (*ATTRIBUTE_LABELS, *IDENTITY_LABELS)]
+        return self.one_hot_labels + self.mean_labels
 
     def derived_inputs(self) -> dict[str, Column]:
         """The inputs that the feature table does not store."""
@@ -75,54 +89,83 @@ class ModelSpec:
         return {name: column for name, column in derived.items() if name in self.inputs}
 
 
-BASE_MODEL = ModelSpec("V1 One-Hot", BASE_INPUTS, one_hot=True)
+BASE_MODEL = ModelSpec("V1 One-Hot", BASE_INPUTS)
 EXPERIMENTS = (
-    ModelSpec("V2 Identity", (*BASE_INPUTS, *IDENTITY_LABELS), one_hot=False),
-    ModelSpec("V3 Identity + Interactions", (*BASE_INPUTS, *IDENTITY_LABELS, *INTERACTIONS), one_hot=False),
+    ModelSpec("V2 Identity", (*BASE_INPUTS, *IDENTITY_LABELS)),
+    ModelSpec("V3 Identity + Interactions", (*BASE_INPUTS, *IDENTITY_LABELS, *INTERACTIONS)),
 )
 
 
+def training_totals(training: DataFrame, spec: ModelSpec, target: Column) -> DataFrame:
+    """All that a fit must know ahead of training, from one pass: rows, target and dates per series and fold."""
+    return training.groupBy(*SERIES, *spec.one_hot_labels, _fold().alias("fold")).agg(
+        F.count("*").alias("rows"),
+        # A decimal sum does not depend on the order of its terms.
+        F.sum(target.cast("decimal(24,9)")).alias("target"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
 @dataclass(frozen=True)
 class LabelEncoder:
-    """Vocabularies learned from training rows only.
+    """The labels of each attribute, and a table of mean targets for each id column, from training rows only.
 
-    A short vocabulary is a list that travels with the plan. A long one, such as the product ids of a
-    large catalogue, stays a table of each label's mean target and is joined. Sorting labels by that
-    mean is also how a tree looks for its best categorical split, so no label has to be dropped.
+    A training row gets the mean of the other folds, so that it never holds the row's own target.
     """
 
-    listed: dict[str, list[str]]
+    vocabularies: dict[str, list[str]]
     mean_targets: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str], target: Column) -> "LabelEncoder":
-        """``target`` is centred on 0, towards which the means of rare labels are shrunk."""
-        place = F.row_number().over(Window.partitionBy("column").orderBy("label"))
-        heads = distinct_labels(training, columns).withColumn("place", place)
-        found: dict[str, list[str]] = {column: [] for column in columns}
-        for row in sorted(heads.where(F.col("place") <= MAX_LISTED_LABELS + 1).collect()):
-            found[row.column].append(row.label)
-        listed = {column: labels for column, labels in found.items() if len(labels) <= MAX_LISTED_LABELS}
-        shrunk_mean = F.round(F.sum(target) / (F.count(target) + PRIOR_ROWS), 6)
-        mean_targets = {}
-        for column in (column for column in columns if column not in listed):
-            means = training.dropna(subset=[column]).groupBy(column).agg(shrunk_mean.alias(_mean_of(column)))
-            mean_targets[column] = materialize(means)
-        return cls(listed, mean_targets)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``encoded_name(column)`` for each column; null and unseen labels become 0."""
+    def fit(cls, totals: DataFrame, spec: ModelSpec) -> "LabelEncoder":
+        """``totals`` are ``training_totals`` of a target centred on 0, towards which rare ids are shrunk."""
+        means = {column: materialize(_mean_targets(totals, column)) for column in spec.mean_labels}
+        return cls(_vocabularies(totals, spec.one_hot_labels), means)
+
+    def encode(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add ``encoded_name(column)`` for each column.
+
+        An attribute becomes its label's position, and a null or unseen one the position after the last.
+        An unseen id has the mean 0.
+        """
+        source, fold = rows, _fold() if out_of_fold else F.lit(FOLDS)
         for column, means in self.mean_targets.items():
-            rows = lookup(rows, means, column, SERIES)
-        encoded = {column: F.col(_mean_of(column)) for column in self.mean_targets}
-        for column, labels in self.listed.items():
-            encoded[column] = F.array_position(F.lit(labels).cast("array<string>"), F.col(column))
-        return rows.withColumns({encoded_name(column): F.coalesce(code, F.lit(0)) for column, code in encoded.items()})
+            name = encoded_name(column)
+            rows = join_master(rows, means, series=source).withColumn(name, F.zeroifnull(F.col(name)[fold]))
+        for indexer in self._indexers:
+            rows = indexer.transform(rows)
+        return rows
+
+    @cached_property
+    def _indexers(self) -> list[StringIndexerModel]:
+        return [
+            StringIndexerModel.from_labels(labels, column, encoded_name(column), handleInvalid="keep")
+            for column, labels in self.vocabularies.items()
+        ]
 
 
 def encoded_name(column: str) -> str:
     return f"{column}_encoded"
 
 
-def _mean_of(column: str) -> str:
-    return f"{column}_mean_target"
+def _fold() -> Column:
+    """Whole weeks take turns, so every fold has all weekdays and seasons."""
+    return F.pmod(F.floor(day_number() / 7), F.lit(FOLDS)).cast("int")
+
+
+def _vocabularies(totals: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    found = sorted(distinct_labels(totals, columns).limit(MAX_ONE_HOT_LABELS + 1).collect()) if columns else []
+    if len(found) > MAX_ONE_HOT_LABELS:
+        raise ValueError(f"{list(columns)} have over {MAX_ONE_HOT_LABELS} labels, too many to encode one-hot")
+    return {column: [row.label for row in found if row.column == column] for column in columns}
+
+
+def _mean_targets(totals: DataFrame, column: str) -> DataFrame:
+    """Per id, its mean without each fold, and last over all folds."""
+
+    def mean_without(fold: int) -> Column:
+        target, rows = (total_or_zero(F.when(F.col("fold") != fold, F.col(name))) for name in ("target", "rows"))
+        return target.cast("double") / (rows + PRIOR_ROWS)
+
+    return totals.groupBy(column).agg(F.array(*map(mean_without, range(FOLDS + 1))).alias(encoded_name(column)))

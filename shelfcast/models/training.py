@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 
 # Tree learning runs one Spark job per level, so very small partitions cost more than they save.
 MIN_PARTITION_ROWS = 20_000
-MAX_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_ROWS = 250_000
+PARTITIONS_WHEN_SMALL = 8
 
 
 def in_canonical_order(rows: DataFrame, row_count: int, key: Column) -> DataFrame:
     """Partition and sort training rows by a hash of each row, evenly and independently of how they were stored.
 
-    MLlib samples by position within partitions. With a canonical layout the same rows give the same
-    model on a rerun and after a lost executor, and rows outside the training set cannot sway it.
+    MLlib samples by position within partitions. The layout follows from the rows alone, so they give the
+    same model on a rerun, on a cluster of another size and after a lost executor.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, row_count // MIN_PARTITION_ROWS), 1)
+    when_small = min(row_count // MIN_PARTITION_ROWS, PARTITIONS_WHEN_SMALL)
+    partitions = max(math.ceil(row_count / MAX_PARTITION_ROWS), when_small, 1)
     dealt = rows.withColumn("_order", key).repartition(partitions, "_order")
     return dealt.sortWithinPartitions("_order").drop("_order")

@@ -11,20 +11,23 @@ from shelfcast.functions.accuracy import METRICS, accuracy, wape_pct
 from shelfcast.models import censoring, importance, profiles, recursive
 from shelfcast.models.demand import BOOSTING, PROTECTION_DEMAND, Boosting, DemandModel
 from shelfcast.models.inputs import BASE_MODEL, EXPERIMENTS
+from shelfcast.models.storage import MODEL, StoredModel
 from shelfcast.operators import evaluation, splits, targets
 from shelfcast.operators.checks import check_rows, enforce
 from shelfcast.operators.frames import literal_rows, union_all
 from shelfcast.operators.keys import join_days
+from shelfcast.operators.next_day import next_day_features
 from shelfcast.plans.features import model_rows
 from shelfcast.settings import GRAIN, HOLDOUT_DAYS, PERIODS, REVIEW_DAYS, SERIES, Periods
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.schemas import DAILY_SALES
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, PROMOTIONS
+from shelfcast.sources.scratch import temporary
 from shelfcast.sources.tables import RetailTables
 
 DAILY_PREDICTIONS = "daily_predictions"
 PROTECTION_PREDICTIONS = "protection_predictions"
 VALIDATION_ERRORS = "validation_errors"
+NEXT_DAY_FORECAST = "next_day_forecast"
 
 BENCHMARK, BENCHMARK_COLUMN = "28d Historical Mean", "demand_rolling_mean_28"
 PREDICTION_COLUMNS = [*GRAIN, "demand_profile", "demand_units", "prediction"]
@@ -43,13 +46,15 @@ def daily_demand_forecast(
 
 
 def write_daily_forecast(features: DataFrame, folder: OutputFolder, cutoff: date, boosting: Boosting) -> DataFrame:
-    """Train on stored features and write the verified split, the predictions and their accuracy."""
+    """Train on stored features and write the verified split, the model, the predictions and their accuracy."""
     split = splits.two_way(cutoff)
     _, model = run_concurrently(
         folder.spark,
         partial(_write_split, folder, "daily_forecast_split", features, split),
         partial(DemandModel.fit, features.where(split["train"]), boosting=boosting),
     )
+    any_row = features.select(F.date_sub("date", F.col("days_since_start")).alias("origin")).first()
+    StoredModel(model, any_row.origin if any_row else None, cutoff).write(folder)
     predicted = model.predict(features.where(split["test"]))
     stored = folder.write(DAILY_PREDICTIONS, predicted.select(*PREDICTION_COLUMNS, BENCHMARK_COLUMN))
     models = {BENCHMARK: BENCHMARK_COLUMN, model.spec.name: "prediction"}
@@ -62,6 +67,45 @@ def write_daily_forecast(features: DataFrame, folder: OutputFolder, cutoff: date
     return stored.select(PREDICTION_COLUMNS)
 
 
+def saved_model_scoring(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model_path: str | None = None,
+    cutoff: date = PERIODS.test_start,
+    boosting: Boosting = BOOSTING,
+) -> DataFrame:
+    """Forecast the day after the ledger ends with a stored model, at the prices that the promotion calendar sets.
+
+    ``model_path`` names the output folder of an earlier daily forecast, and then nothing is trained. Without
+    it the model in ``output`` is used, which a first run trains with ``cutoff`` and ``boosting``.
+    """
+    if model_path is None:
+        folder = OutputFolder(spark, output)
+        model_path = output = folder.path
+        if MODEL not in folder:
+            daily_demand_forecast(spark, source, model_path, cutoff, boosting)
+    return forecast_next_day(spark, model_path, source, output)
+
+
+def forecast_next_day(spark: SparkSession, model_path: str, source: str, output: str | None = None) -> DataFrame:
+    """Publish tomorrow's forecast by the model stored at ``model_path``, and the series that it cannot cover."""
+    stored, tables = StoredModel.read(OutputFolder(spark, model_path)), RetailTables(spark, source)
+    ledger, origin = tables.stored(INVENTORY), F.lit(stored.calendar_origin).cast("date")
+    features = next_day_features(ledger, tables.unique(PROMOTIONS), tables.products, tables.stores, origin)
+    columns = [*GRAIN, "promotion_id", "discount_pct", "selling_price", BENCHMARK_COLUMN, "prediction"]
+    reason = F.when(F.col("date").isNull(), "not_on_last_day").otherwise("short_history").alias("reason")
+    with OutputFolder(spark, output).release() as folder, temporary(features) as rows:
+        every_series = ledger.select(*SERIES).distinct().join(rows, SERIES, "left")
+        folder.write_all(
+            {
+                NEXT_DAY_FORECAST: stored.model.predict(rows.where(splits.is_warmed_up())).select(columns),
+                "unscored_series": every_series.where(~splits.is_warmed_up()).select(*SERIES, reason),
+            }
+        )
+    return folder.read(NEXT_DAY_FORECAST)
+
+
 def model_experiments(
     spark: SparkSession,
     source: str,
@@ -86,7 +130,7 @@ def model_experiments(
         for index, model in enumerate(models):
             columns[model.spec.name] = f"prediction_{index}"
             scored = model.predict(scored, columns[model.spec.name])
-        scored = materialize(scored.select(*GRAIN, "demand_profile", "demand_units", *columns.values()))
+        scored = folder.scratch(scored.select(*GRAIN, "demand_profile", "demand_units", *columns.values()))
         scores = evaluation.compare_models(scored, columns, BENCHMARK)
         best = evaluation.best_model(scores, [spec.name for spec in EXPERIMENTS])
 
@@ -176,7 +220,7 @@ def write_protection_forecast(
 ) -> DataFrame:
     """Label stored features, train, and write the verified split, the predictions and their accuracy."""
     labelled = targets.with_protection_target(features.where(F.col("lead_time_days") > 0), review_days)
-    labelled, split = materialize(labelled.where(splits.is_warmed_up())), splits.purged(periods)
+    labelled, split = folder.scratch(labelled.where(splits.is_warmed_up())), splits.purged(periods)
     *_, model = run_concurrently(
         folder.spark,
         partial(enforce, "protection targets", targets.check_targets(labelled, review_days)),

@@ -4,22 +4,27 @@ import math
 import random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline
-from shelfcast.models import inputs, profiles
+from shelfcast.models import inputs
 from shelfcast.models.demand import Boosting, DemandModel
-from shelfcast.models.importance import ALL_PROFILES, WHOLE_GROUP, input_importance
+from shelfcast.models.importance import ALL_PROFILES, WHOLE_GROUP
 from shelfcast.models.recursive import forecast_ahead
+from shelfcast.models.storage import StoredModel
+from shelfcast.models.training import in_canonical_order
 from shelfcast.operators.features import LAGS, WINDOWS, feature_table
 from shelfcast.operators.splits import two_way
 from shelfcast.plans import forecasting
 from shelfcast.settings import DEMAND_PROFILES, GRAIN, PERIODS
+from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, PRODUCTS
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
 from tests.comparison import assert_same_rows
-from tests.made_up import day, frame, product, series, write_tables
+from tests.made_up import day, product, series, write_tables
+from tests.settings import spark_settings
 
 pytestmark = pytest.mark.slow
 
@@ -84,16 +89,61 @@ def test_without_training_rows_the_model_follows_the_recent_level(features):
     assert scored.where(F.abs(F.col("prediction") - F.col("demand_rolling_mean_28")) > 1).isEmpty()
 
 
-def test_long_vocabularies_stay_tables_and_lose_no_rows(features, monkeypatch):
-    monkeypatch.setattr(inputs, "MAX_LISTED_LABELS", 3)
-    wide = DemandModel.fit(split(features, "train"), inputs.EXPERIMENTS[1], boosting=QUICK)
-    assert set(wide.encoder.mean_targets) == {"demand_profile", "product_id"}
+def test_any_number_of_suppliers_is_encoded_one_hot(features):
+    supplier = F.concat(F.lit("V"), F.pmod(F.xxhash64(*GRAIN), F.lit(100)))
+    demand = F.col("demand_units") * F.when(supplier == "V99", 5).otherwise(1)
+    rows = features.withColumns({"supplier_id": supplier, "demand_units": demand})
+    wide = DemandModel.fit(split(rows, "train"), boosting=Boosting(trees=1, min_leaf_rows=10))
+    labels = sum(map(len, wide.encoder.vocabularies.values()))
+    assert len(wide.encoder.vocabularies["supplier_id"]) == 100 and wide.trees.numFeatures == 35 + labels
+    favoured = wide.predict(split(rows, "test").where(F.col("supplier_id") == "V99"))
+    assert total_error(favoured, "prediction") < total_error(favoured, "demand_rolling_mean_28") / 2
+
+
+def test_ids_stand_for_means_that_leave_out_a_training_rows_own_target(features):
+    spec, rows = inputs.EXPERIMENTS[0], features.where(F.col("date").isin(day(1), day(8)))
+    target = F.when(F.col("date") == day(1), 43.0).otherwise(0.0)
+    encoder = inputs.LabelEncoder.fit(inputs.training_totals(rows, spec, target), spec)
+
+    def means(rows, out_of_fold):
+        return set(encoder.encode(rows, out_of_fold).select("date", "product_id_encoded").collect())
+
+    assert means(rows, out_of_fold=True) == {(day(1), 0), (day(8), 3 * 43 / (3 + inputs.PRIOR_ROWS))}
+    assert {mean for _, mean in means(rows, out_of_fold=False)} == {3 * 43 / (6 + inputs.PRIOR_ROWS)}
+
+
+def test_a_stored_model_predicts_the_same_also_for_unseen_ids(spark, features, output):
+    unlabelled = split(features, "train").withColumn("city", F.lit(None).cast("string"))
+    wide = DemandModel.fit(unlabelled, inputs.EXPERIMENTS[1], boosting=QUICK)
+    with OutputFolder(spark, output).release() as folder:
+        StoredModel(wide, day(0), PERIODS.test_start).write(folder)
+        with pytest.raises(FileNotFoundError):
+            StoredModel.read(OutputFolder(spark, output))
     test = split(features, "test").withColumn("product_id", F.concat("product_id", F.lit("-new")))
-    scored = wide.predict(test)
+    scored = StoredModel.read(OutputFolder(spark, output)).model.predict(test)
+    assert_same_rows(scored, wide.predict(test), tolerance=0)
     assert scored.where(F.col("prediction") >= 0).count() == test.count()
     assert total_error(scored, "prediction") < total_error(scored, "demand_rolling_mean_28")
 
 
+def test_boosting_stops_once_the_last_training_days_no_longer_gain(features):
+    def trees(**settings):
+        return DemandModel.fit(split(features, "train"), boosting=Boosting(depth=1, **settings)).trees.getNumTrees
+
+    assert Boosting().trees == 250
+    assert (trees(min_gain=0.5), trees(trees=3), trees(trees=3, min_gain=0.5, stopping_days=0)) == (1, 3, 3)
+
+
+def test_the_training_layout_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def layout(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            rows = in_canonical_order(spark.range(500, numPartitions=cores), 100_000, F.xxhash64("id"))
+            return rows.select("id", F.spark_partition_id()).collect()
+
+    assert layout(2) == layout(9) and {partition for _, partition in layout(2)} == set(range(5))
+
+
 def test_a_recursive_forecast_equals_the_one_day_model_run_on_its_own_output(spark, tidy, model, features):
     past = features.where(F.col("date") <= LAST_TRAINING_DAY)
     ahead = materialize(forecast_ahead(model, past, RetailTables(spark, tidy).daily_sales, LAST_TRAINING_DAY, days=8))
@@ -108,8 +158,8 @@ def test_a_recursive_forecast_equals_the_one_day_model_run_on_its_own_output(spa
     assert_same_rows(ahead, model.predict(fed_back).select(ahead.columns))
 
 
-def test_importance_finds_the_planted_effects(model, features):
-    report = input_importance(model, split(features, "test")).toPandas()
+def test_importance_finds_the_planted_effects(spark, tidy):
+    report = forecasting.forecast_input_importance(spark, tidy, boosting=QUICK).toPandas()
     overall = report[report.demand_profile == ALL_PROFILES]
     groups = overall[overall.input_name == WHOLE_GROUP].set_index("input_group").mae_increase_pct
     assert min(groups["history"], groups["calendar"], groups["price"]) > 25 > max(groups["product"], groups["store"])
@@ -128,7 +178,7 @@ def test_stockout_demand_is_recovered_without_the_recorded_demand(spark, tidy_ro
     assert error < 0.6 * sum(truth[row[:3]] - row.units_sold for row in estimates)
 
 
-def test_the_classifier_recovers_profiles_and_flags_wrong_or_missing_labels(spark):
+def test_the_classifier_recovers_profiles_and_flags_wrong_or_missing_labels(spark, tmp_path):
     dice = random.Random(2)
     shapes = {
         "stable": lambda n: 1,
@@ -145,8 +195,8 @@ def test_the_classifier_recovers_profiles_and_flags_wrong_or_missing_labels(spar
         ledger += series("S1", name, demand_units=demand)
         sales += series("S1", name, promotion_id=["PR" if n % 20 < 3 else None for n in range(500)])
     labels = truth | {"P0": "trending", "P1": None, "P2": "Trending", "short": "stable"}
-    catalog = frame(spark, PRODUCTS, [product(name, demand_profile=label) for name, label in labels.items()])
-    traits = profiles.demand_traits(frame(spark, INVENTORY, ledger), frame(spark, DAILY_SALES, sales))
-    verdicts = profiles.classify_profiles(traits, catalog).collect()
+    catalog = [product(name, demand_profile=label) for name, label in labels.items()]
+    source = write_tables(tmp_path, {PRODUCTS: catalog, INVENTORY: ledger, DAILY_SALES: sales})
+    verdicts = forecasting.demand_profile_classifier(spark, source).collect()
     assert {row.product_id: row.predicted_profile for row in verdicts} == truth
     assert {row.product_id for row in verdicts if row.needs_review} == {"P0", "P1", "P2"}
