@@ -29,6 +29,12 @@ def broken_rule_names(rules: Rules) -> Column:
     return F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
 
 
+def differs(found: Column, expected: Column) -> Column:
+    """Whether two totals are further apart than the order of adding can explain, or only one is null."""
+    apart = F.abs(found - expected) > 1e-9 * F.greatest(F.abs(expected), F.lit(1))
+    return F.coalesce(apart, found.isNull() != expected.isNull())
+
+
 def check_report(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
     """One row per named aggregate, each of which counts violations, from a single pass over ``rows``."""
     measures = {

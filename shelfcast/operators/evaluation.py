@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.accuracy import accuracy, improvement_pct
+from shelfcast.functions.accuracy import METRICS, accuracy, improvement_pct
 from shelfcast.functions.numeric import MONEY, snap_to_zero
-from shelfcast.operators.frames import row_per_label
-from shelfcast.operators.keys import join_days
+from shelfcast.operators.frames import row_per_label, union_all
+from shelfcast.operators.keys import join_days, join_master
 from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.settings import GRAIN, SERIES
+from shelfcast.sources.schemas import PRECISE
+from shelfcast.sources.scratch import materialize
 
 
 def plans_as_forecast(plans: DataFrame) -> DataFrame:
@@ -85,3 +87,30 @@ def daily_actual_vs_forecast(scored: DataFrame) -> DataFrame:
         F.sum("demand_units").cast(MONEY).alias("Actual"), F.sum("prediction").cast(MONEY).alias("Forecast")
     )
     return totals.unpivot("date", ["Actual", "Forecast"], "series", "units")
+
+
+def scorecard(forecasts: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals and accuracy of rows with ``actual`` and ``prediction``, by ``scope``: overall, per day and per profile.
+
+    All three come from one pass. The overall row is there even without input.
+    """
+    actual, prediction = F.col("actual"), F.col("prediction").cast(PRECISE)
+    profiles = products.select("product_id", "demand_profile")
+    rows = join_master(forecasts.select(*GRAIN, "actual", "prediction"), profiles)
+    evaluated = actual.isNotNull() & prediction.isNotNull()
+    rows_evaluated, *errors = accuracy(actual, prediction)
+    measures = [
+        F.count("*").alias("rows_read"),
+        rows_evaluated,
+        F.sum(F.when(evaluated, actual)).alias("actual_units"),
+        F.sum(F.when(evaluated, prediction)).cast(MONEY).alias("forecast_units"),
+        *errors,
+    ]
+    scope = F.when(F.grouping("date") == 0, "day").when(F.grouping("demand_profile") == 0, "profile")
+    groups = rows.groupingSets([[], ["date"], ["demand_profile"]], "date", "demand_profile")
+    card = materialize(groups.agg(scope.otherwise("overall").alias("scope"), *measures))
+    if card.isEmpty():
+        card = union_all([card, rows.agg(F.lit("overall").alias("scope"), *measures)])
+    totals = ["rows_read", "rows_evaluated", "actual_units", "forecast_units"]
+    cleaned = [snap_to_zero(F.col(name)).alias(name) for name in METRICS if name not in totals]
+    return card.select("scope", "date", "demand_profile", *totals, *cleaned)

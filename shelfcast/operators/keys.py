@@ -80,7 +80,7 @@ def join_master(days: DataFrame, master: DataFrame, how: str = "left", series: D
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str], keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left join on a key that may be hot or often null: by broadcast if ``table`` is small, else by ``salted_lookup``."""
+    """Left join on a key that may be hot or often null: by broadcast if ``table`` is small, else salted."""
     if _fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, "left")
     else:

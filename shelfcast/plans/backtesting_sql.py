@@ -1,7 +1,8 @@
 """The policy backtest in DuckDB SQL, stepping through every single day."""
 
 from shelfcast.plans.common_sql import GRAIN, IN_TEST, LEDGER, PLANS
-from shelfcast.plans.evaluation_sql import SERIES_FORECAST_ERROR
+from shelfcast.plans.evaluation_sql import PROTECTION_ACCURACY, SERIES_FORECAST_ERROR
+from shelfcast.plans.replenishment_sql import REPLENISHMENT_SUMMARY
 
 _STANDARD = [("baseline", 3), ("forecast", 1.65)]
 _LEVEL_COLUMNS = "expected_lead_demand, expected_protection_demand, safety_stock, reorder_point, target_inventory"
@@ -108,6 +109,21 @@ SELECT date, policy, sum(lost_sales)::BIGINT AS lost_sales, avg(closing_inventor
 FROM ledger GROUP BY date, policy
 """
 
+EXECUTIVE_OVERVIEW = f"""
+WITH summary AS MATERIALIZED ({POLICY_SUMMARY})
+SELECT (SELECT wape_pct FROM ({PROTECTION_ACCURACY})) AS protection_wape_pct,
+    new.fill_rate_pct, old.fill_rate_pct AS baseline_fill_rate_pct,
+    new.fill_rate_pct - old.fill_rate_pct AS fill_rate_change_points,
+    new.average_closing_inventory, old.average_closing_inventory AS baseline_average_closing_inventory,
+    100 * (new.average_closing_inventory / nullif(old.average_closing_inventory, 0) - 1) AS inventory_change_pct,
+    new.replenishment_cost, old.replenishment_cost AS baseline_replenishment_cost,
+    100 * (new.replenishment_cost / nullif(old.replenishment_cost, 0) - 1) AS cost_change_pct,
+    (SELECT max(date) FROM demand_plans) AS decision_date, orders.* EXCLUDE (stockout_risk)
+FROM ({REPLENISHMENT_SUMMARY}) orders
+LEFT JOIN summary new ON new.policy = 'forecast' LEFT JOIN summary old ON old.policy = 'baseline'
+WHERE stockout_risk = 'ALL'
+"""
+
 _SWEEP = [("baseline", days) for days in (0, 3, 5, 7)] + [("forecast", z) for z in (0, 0.84, 1.28, 1.65, 2.05, 2.33)]
 POLICY_PARAMETER_SWEEP = f"""{_replay(_levels(_SWEEP))}
 SELECT policy, safety_setting, {_MEASURES} FROM ledger GROUP BY policy, safety_setting

@@ -1,17 +1,23 @@
 """The jobs that train models: what they publish, what they must not see, and how they resume."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.demand import Boosting, DemandModel
-from shelfcast.plans import backtesting, backtesting_sql, forecasting, replenishment
+from shelfcast.models.storage import StoredModel
+from shelfcast.operators.features import feature_table
+from shelfcast.plans import backtesting, backtesting_sql, forecasting, published, replenishment
 from shelfcast.settings import GRAIN, PERIODS, SERIES
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.schemas import INVENTORY
+from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, PROMOTIONS
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import RetailTables
 from tests.comparison import assert_same_rows, connect
-from tests.made_up import column, day, series, write_tables
+from tests.made_up import column, day, promotion, series, write_tables
+from tests.settings import LARGE_TABLE_PLANS, spark_settings
 
 pytestmark = pytest.mark.slow
 
@@ -22,7 +28,12 @@ QUICK = Boosting(trees=1)
 def training_sets(monkeypatch):
     """The rows given to each model that is fitted during the test."""
     seen, fit = [], DemandModel.fit
-    monkeypatch.setattr(DemandModel, "fit", lambda rows, *args, **more: seen.append(rows) or fit(rows, *args, **more))
+
+    def recording_fit(rows, *arguments, **settings):
+        seen.append(materialize(rows))
+        return fit(rows, *arguments, **settings)
+
+    monkeypatch.setattr(DemandModel, "fit", recording_fit)
     return seen
 
 
@@ -48,8 +59,53 @@ def test_a_stopped_run_resumes_from_its_stored_forecast(spark, tidy, output, mon
     )
     assert orders.count() == 12 and latest(folder.read("daily_forecast_accuracy"), "improvement_pct") > 30
 
-    unbroken = forecasting.daily_demand_forecast(spark, tidy, boosting=QUICK)
-    assert_same_rows(unbroken.select(forecast.columns), forecast, tolerance=0)
+    with spark_settings(spark, LARGE_TABLE_PLANS | {"spark.sql.shuffle.partitions": "7"}):
+        unbroken = published.published_order_planner(spark, tidy, f"{output}-unbroken", boosting=QUICK)
+    shared = [name for name in orders.columns if name in unbroken.columns]
+    assert_same_rows(unbroken.select(shared), orders.select(shared), tolerance=0)
+    again = OutputFolder(spark, f"{output}-unbroken").read(forecasting.DAILY_PREDICTIONS)
+    assert_same_rows(again.select(forecast.columns), forecast, tolerance=0)
+
+
+def test_a_stored_model_scores_tomorrow_as_if_the_feature_table_held_that_day(
+    spark, tidy, tidy_rows, tmp_path, output, training_sets
+):
+    with pytest.raises(FileNotFoundError, match="demand_model"):
+        forecasting.saved_model_scoring(spark, tidy, model_path=output)
+    assert forecasting.saved_model_scoring(spark, tidy, output, boosting=QUICK).count() == 12
+    scores = published.stored_forecast_scorecard(spark, tidy, output).where("scope = 'overall'")
+    accuracy = OutputFolder(spark, output).read("daily_forecast_accuracy").where("improvement_pct > 0")
+    assert_same_rows(scores.select("mae", "wape_pct"), accuracy.select("mae", "wape_pct"))
+
+    others = series("new", first=day(360), demand_units=[5] * 5) + series("gone", demand_units=[5] * 99)
+    offers = tidy_rows[PROMOTIONS] + [promotion("NEW", 365, 370, "0.30")]
+    changed = {INVENTORY: tidy_rows[INVENTORY] * 2 + others, PROMOTIONS: offers}
+    tonight = write_tables(tmp_path / "tonight", tidy_rows | changed)
+    forecast = forecasting.saved_model_scoring(spark, tonight, output, model_path=output)
+    assert len(training_sets) == 1
+    unscored = OutputFolder(spark, output).read("unscored_series")
+    assert sorted(unscored.collect()) == [("gone", "P1", "not_on_last_day"), ("new", "P1", "short_history")]
+
+    keys = [{name: row[name] for name in SERIES} | {"date": day(365)} for row in tidy_rows[INVENTORY][::365]]
+    prices = [{"selling_price": Decimal("3.05"), "discount_pct": Decimal(0)} for _ in keys]
+    prices[0] = {"selling_price": Decimal("2.14"), "discount_pct": Decimal("0.30"), "promotion_id": "NEW"}
+    sales = tidy_rows[DAILY_SALES] + [key | price for key, price in zip(keys, prices)]
+    later = write_tables(tmp_path / "later", tidy_rows | {INVENTORY: tidy_rows[INVENTORY] + keys, DAILY_SALES: sales})
+    features = feature_table(*RetailTables(spark, later).panel_inputs()).where(F.col("date") == day(365))
+    expected = StoredModel.read(OutputFolder(spark, output)).model.predict(features)
+    assert_same_rows(forecast, expected.select(forecast.columns))
+
+
+def test_the_longer_forecasts_cover_their_horizons_and_stay_near_demand(spark, tidy):
+    def relative_error(rows, actual, prediction):
+        return rows.selectExpr(f"sum(abs({prediction} - {actual})) / sum({actual})").first()[0]
+
+    direct = forecasting.protection_period_forecast(spark, tidy, boosting=QUICK)
+    assert direct.count() == 12 * 90
+    assert relative_error(direct, "protection_period_demand", "predicted_protection_demand") < 0.15
+    stepped = forecasting.recursive_demand_forecast(spark, tidy, days=3, boosting=QUICK)
+    assert column(stepped, "horizon_day") == [1] * 12 + [2] * 12 + [3] * 12
+    assert relative_error(stepped, "demand_units", "prediction") < 0.15
 
 
 def test_experiments_publish_the_better_variant(spark, tidy, output):
@@ -90,6 +146,8 @@ def test_the_learned_backtest_follows_from_its_stored_forecasts(spark, tidy, out
     assert column(summary, "series_count", "policy") == [12, 12]
     assert 0 < folder.read("policy_overview").first().protection_wape_pct < 15
 
+    assert published.published_backtest_report(spark, tidy, output).count() == 2 * 90
+
     safer = backtesting.learned_policy_backtest(spark, tidy, output, service_factor=8, boosting=QUICK)
     assert len(training_sets) == 2
     stock_before, stock_after = (column(rows, "average_closing_inventory", "policy") for rows in (summary, safer))
