@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import METRICS
-from shelfcast.functions.calendar import series_timeline
 from shelfcast.functions.numeric import not_below_zero, percent, ratio, rounded_percent
 from shelfcast.functions.stock import safety_stock, stockout_risk
 from shelfcast.operators.evaluation import plans_as_forecast, with_actuals
 from shelfcast.operators.features import with_history
-from shelfcast.operators.keys import collapse_copies, join_master
+from shelfcast.operators.keys import collapse_copies, join_master, might_be_among
 from shelfcast.operators.replenishment import VARIABILITY, VARIABILITY_ROWS
 from shelfcast.settings import GRAIN, SERIES, SERVICE_FACTOR
 from shelfcast.sources.outputs import BY_MONTH, OutputFolder
@@ -20,11 +19,10 @@ from shelfcast.streaming.runner import CATCH_UP, Pace, follow
 
 STORE_TOTALS = "store_daily_totals"
 WEEKLY_ACCURACY = "weekly_forecast_accuracy"
-STOCK_RISK = "stock_risk"
-RECENT_DAYS = "stock_risk_recent_days"
+STOCK_RISK = "stock_risk_changes"
 
-# Stores send their own files, so a small batch reopens only a few of these partitions.
-BY_STORE_BUCKET = "pmod(xxhash64(store_id), 16)"
+# After so many batches their changes are folded into one partition, which keeps reading quick.
+MAX_GENERATIONS = 32
 
 
 def stream_store_daily_totals(
@@ -75,24 +73,40 @@ def stream_stock_risk(
     """Keep each series' stockout risk current from its newest ledger day and the demand before it.
 
     The state is each series' latest rows by date, so a late row takes its place or is too old to matter.
+    A batch writes one row for each of its own series, as a new generation; ``current_stock_risk`` reads them.
     """
     tables, folder = RetailTables(spark, source), OutputFolder(spark, output)
     ledger = tables.stream(INVENTORY, pace.batch_bytes).select(*GRAIN, "demand_units", "closing_stock")
     lead_times = tables.products.where(F.col("lead_time_days") > 0).select("product_id", "lead_time_days")
-    folder.declare(RECENT_DAYS, ledger.schema, BY_STORE_BUCKET)
-    folder.declare(STOCK_RISK, _stock_risk(tables.inventory, lead_times, service_factor).schema, BY_STORE_BUCKET)
-    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("date")))
 
-    def apply(batch: DataFrame) -> None:
-        buckets = folder.partitions_of(RECENT_DAYS, batch)
-        days = folder.read(RECENT_DAYS, buckets).unionByName(batch).distinct()
-        latest = days.withColumn("age", age).where(F.col("age") <= VARIABILITY_ROWS + 1)
-        folder.replace_partitions(RECENT_DAYS, latest, buckets)
-        risk = _stock_risk(folder.read(RECENT_DAYS, buckets), lead_times, service_factor)
-        folder.replace_partitions(STOCK_RISK, risk, buckets)
+    def changes(days: DataFrame, generation: int) -> DataFrame:
+        return _stock_risk(days, lead_times, service_factor).withColumn("generation", F.lit(generation))
 
+    def apply(batch: DataFrame) -> None:
+        generations = folder.partitions(STOCK_RISK)
+        generation = max(map(int, generations), default=0) + 1
+        if len(generations) >= MAX_GENERATIONS:
+            folded = _newest(folder.read(STOCK_RISK)).withColumn("generation", F.lit(generation - 1))
+            folder.replace_partitions(STOCK_RISK, folded, generations)
+        touched = folder.scratch(batch.select(*SERIES).distinct())
+        states = _newest(folder.read(STOCK_RISK).where(might_be_among(touched))).join(touched, SERIES)
+        days = states.select(*SERIES, F.inline("recent_days")).unionByName(batch).distinct()
+        folder.replace_partitions(STOCK_RISK, changes(days, generation), [str(generation)])
+
+    folder.declare(STOCK_RISK, changes(tables.inventory, 0).schema, "generation")
     follow(ledger, folder, STOCK_RISK, apply, pace)
-    return folder.read(STOCK_RISK)
+    return current_stock_risk(folder)
+
+
+def current_stock_risk(folder: OutputFolder) -> DataFrame:
+    """The latest risk of each series that has a lead time, from the output folder of ``stream_stock_risk``."""
+    newest = _newest(folder.read(STOCK_RISK)).where(F.col("lead_time_days").isNotNull())
+    return newest.drop("lead_time_days", "recent_days", "generation")
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("generation")))
+    return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
 def _within_dates_of(rows: DataFrame) -> Column:
@@ -147,21 +161,26 @@ def _weekly_accuracy(terms: DataFrame) -> DataFrame:
     )
 
 
-def _stock_risk(recent: DataFrame, lead_times: DataFrame, service_factor: float) -> DataFrame:
+def _stock_risk(days: DataFrame, lead_times: DataFrame, service_factor: float) -> DataFrame:
+    """Each series' risk on its newest day, and the ``recent_days`` on which any later risk can depend."""
+    series = Window.partitionBy(*SERIES)
+    aged = days.withColumn("age", F.row_number().over(series.orderBy(F.desc("date"))))
     newest = (
-        with_history(recent, lags=(), windows=[VARIABILITY_ROWS])
-        .withColumn("next_date", F.lead("date").over(series_timeline()))
-        .where(F.col("next_date").isNull())
+        with_history(aged.where(F.col("age") <= VARIABILITY_ROWS + 1), lags=(), windows=[VARIABILITY_ROWS])
+        .withColumn("recent_days", F.collect_list(F.struct("date", "demand_units", "closing_stock")).over(series))
+        .where(F.col("age") == 1)
         .withColumn("expected_daily_demand", not_below_zero(F.col(f"demand_rolling_mean_{VARIABILITY_ROWS}")))
     )
     lead_days, stock = F.col("lead_time_days"), F.col("closing_stock")
     lead_demand = F.col("expected_daily_demand") * lead_days
     reorder_point = lead_demand + safety_stock(F.col(VARIABILITY), lead_days, service_factor)
-    return newest.join(lead_times, "product_id").select(
+    return newest.join(lead_times, "product_id", "left").select(
         *SERIES,
         "date",
         stock.alias("current_inventory"),
         "expected_daily_demand",
         reorder_point.alias("reorder_point"),
         stockout_risk(stock, lead_demand, reorder_point).alias("stockout_risk"),
+        "lead_time_days",
+        "recent_days",
     )

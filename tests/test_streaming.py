@@ -10,7 +10,7 @@ from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, SALES_UPLOADS
 from shelfcast.streaming import ledger, ledger_sql, sales, sales_sql
 from shelfcast.streaming.runner import Pace
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import UPLOAD_LINES, land
+from tests.made_up import UPLOAD_LINES, day, land, series
 
 ONE_FILE_PER_BATCH = Pace(batch_bytes=1)
 
@@ -58,3 +58,19 @@ def test_shuffled_overlapping_batches_with_a_stop(
     if SALES_UPLOADS in feeds:
         bad_lines = sum(status not in (None, "ok") for _, status in UPLOAD_LINES)
         assert OutputFolder(spark, output).read(sales.REJECTED_LINES).count() == bad_lines
+
+
+def test_a_small_batch_writes_only_its_own_series_and_old_batches_are_folded(
+    spark, tidy_rows, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(ledger, "MAX_GENERATIONS", 2)
+    for table, rows in tidy_rows.items():
+        land(tmp_path, table, rows)
+    ledger.stream_stock_risk(spark, str(tmp_path), output)
+    for store_id in ("S1", "S2"):
+        land(tmp_path, INVENTORY, series(store_id, first=day(365), demand_units=[5], closing_stock=[0]))
+
+    risks = ledger.stream_stock_risk(spark, str(tmp_path), output, ONE_FILE_PER_BATCH)
+    assert_same_rows(risks, run_sql(str(tmp_path), ledger_sql.STREAM_STOCK_RISK))
+    written = OutputFolder(spark, output).read(ledger.STOCK_RISK).groupBy("generation").count()
+    assert dict(written.collect()) == {2: 12, 3: 1}
