@@ -113,7 +113,7 @@ def redact_secrets(docs: DataFrame, forest: SecretForest, path: str = "source",
 
 
 def _with_candidates(docs: DataFrame, name: str, forest: SecretForest, path: str) -> DataFrame:
-    """Set ``name`` to each candidate's ``value`` and ``score``, and the text ``before`` and ``after`` up to the next."""
+    """Set ``name`` to each candidate's ``value`` and ``score``, and the text ``before`` and ``after`` it."""
     origin = F.coalesce(F.col(path).cast("string"), F.lit(""))
 
     def in_context(values: Column) -> Column:
