@@ -39,9 +39,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    others = ["text", *(name for name in docs.columns if name not in ("doc_id", "text"))]
-    chosen = named.groupBy("doc_id").agg(F.max(F.struct(*others)).alias("row"))
-    return chosen.select("doc_id", "row.*").select(docs.columns)
+    rows = named.select("doc_id", "text", F.struct("*").alias("row"))
+    chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row"))
+    return chosen.select("row.*")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -79,13 +79,13 @@ class JaccardJoin:
         costing the square of its size. All other tiles follow.
         """
         blocked = self._blocked(self._rows)
-        anchors = blocked.select("block").distinct().join(self._rows, F.col("block.anchor") == F.col("doc_id"))
+        anchors = blocked.select("block").distinct().join(self._rows, F.expr("block.group.anchor = doc_id"))
         with_anchors = blocked.where("doc_id != anchor").unionByName(anchors)
-        diagonal = with_anchors.select(F.col("block").alias("tile"), F.lit(True).alias("on_left"), *_ROW)
+        diagonal = with_anchors.select(F.col("block").alias("tile"), F.lit(0).alias("side"), *_ROW)
         near = store(self._spanning_edges(diagonal))
 
-        anchor_roots = near.where("high = tile.anchor").select("tile", "low")
-        reached = near.join(anchor_roots, ["tile", "low"]).select(F.col("high").alias("doc_id"), "tile.anchor")
+        anchor_roots = near.where("high = tile.group.anchor").select("tile", "low")
+        reached = near.join(anchor_roots, ["tile", "low"]).select(F.col("high").alias("doc_id"), "tile.group.anchor")
         marks = reached.distinct().withColumn("reached", F.lit(True))
         marked = self._rows.join(marks, ["doc_id", "anchor"], "left")
         regrouped = self._blocked(marked.withColumn("settled", F.col("reached").isNotNull()).drop("reached"))
@@ -128,13 +128,13 @@ class JaccardJoin:
         return store(rows.where("reach > 0").withColumns(spelled).drop("entries"))
 
     def _blocked(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``: the settled and the other rows of each anchor, dealt over as many slices as they need."""
+        """Add ``block``. The settled and the other rows of an anchor each form a group, dealt over enough slices."""
         load = F.greatest(F.count("*") / self._block_rows, F.sum(F.size("columns")) / self._block_entries)
         grouped = rows.withColumn("group", F.struct("anchor", "settled"))
         large = grouped.groupBy("group").agg(F.ceil(load).alias("slices")).where("slices > 1")
-        part = F.coalesce(F.pmod(F.xxhash64("doc_id", "anchor"), "slices"), F.lit(0)).alias("slice")
-        dealt = salted_lookup(grouped, large, "group", ["doc_id"])
-        return store(dealt.select(*rows.columns, F.struct("anchor", "settled", part).alias("block")))
+        dealt = salted_lookup(grouped, large, "group", ["doc_id"]).fillna({"slices": 1})
+        group, own = F.struct("anchor", "settled", "slices"), F.pmod(F.xxhash64("doc_id", "anchor"), "slices")
+        return store(dealt.select(*rows.columns, F.struct(group.alias("group"), own.alias("slice")).alias("block")))
 
     def _spanning_edges(self, tiles: DataFrame) -> DataFrame:
         """Per ``tile``, each document (``high``) with the smallest (``low``) that the tile's links lead to."""
@@ -161,31 +161,27 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
 
 
 def _tiles(blocked: DataFrame) -> DataFrame:
-    """A copy of each row for every tile in which it may link."""
+    """A copy of each row for every tile in which it may link. ``side`` is -1 or 1, or 0 on the diagonal."""
     leading = blocked.select("doc_id", "block", "core", F.posexplode(F.slice("columns", 1, F.col("reach"))))
     probes = leading.select("doc_id", "block", "col", (F.col("pos") < F.col("core")).alias("in_core"))
-    holders = probes.groupBy("col", "block").agg(F.max("in_core").alias("any_core"))
-    both_settled = F.expr("block.settled AND other.settled AND block.anchor = other.anchor")
-    # Blocks, not rows, are paired per column, and rows then join on their own block, which is bounded.
-    meetings = holders.join(holders.toDF("col", "other", "other_core"), "col").where(~both_settled)
-    trips = (
-        probes.join(meetings.where("any_core OR other_core"), ["col", "block"])
-        .where("in_core OR other_core")
-        .select("doc_id", "other")
-        .distinct()
-    )
+    # Per column, blocks are paired with whole groups, so a huge settled group forms no pairs within itself.
+    blocks = probes.groupBy("col", "block").agg(F.max("in_core").alias("any_core"))
+    groups = blocks.groupBy("col", F.col("block.group").alias("other")).agg(F.max("any_core").alias("other_core"))
+    meetings = blocks.join(groups, "col").where("block.group != other OR NOT other.settled")
+    trips = probes.join(meetings, ["col", "block"]).where("in_core OR other_core").select("doc_id", "other").distinct()
+    slices = trips.selectExpr("doc_id", "other AS group", "explode(sequence(0, other.slices - 1)) AS slice")
+    copies = blocked.join(slices.select("doc_id", F.struct("group", "slice").alias("other")), "doc_id")
     tile = F.struct(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    return blocked.join(trips, "doc_id").select(tile.alias("tile"), F.expr("block <= other AS on_left"), *_ROW)
+    return copies.select(tile.alias("tile"), F.expr("int(block > other) - int(block < other) AS side"), *_ROW)
 
 
 def _linked_rows(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of the tile's linked pairs and their overlaps. A tile with one side is multiplied with itself."""
-    on_left, sizes = tile["on_left"].to_numpy(), tile["n_shingles"].to_numpy()
-    left = np.flatnonzero(on_left)
-    right = left if on_left.all() else np.flatnonzero(~on_left)
+    """The positions of the tile's linked pairs, and their overlaps."""
+    sides, sizes = tile["side"].to_numpy(), tile["n_shingles"].to_numpy()
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     shared = overlaps(_block(tile.take(left)), _block(tile.take(right)))
     linked = shared * threshold.denominator >= (sizes[left, None] + sizes[right] - shared) * threshold.numerator
-    first, second = np.nonzero(np.triu(linked, 1) if right is left else linked)
+    first, second = np.nonzero(linked if sides.any() else np.triu(linked, 1))
     return left[first], right[second], shared[first, second]
 
 
