@@ -38,10 +38,9 @@ class Pieces:
     def at(cls, owners: np.ndarray, places: np.ndarray) -> "Pieces":
         return cls(owners, places >> 16, places >> 8 & 0xFF, places & 0xFF)
 
-    @property
-    def places(self) -> np.ndarray:
-        """Each piece's position within its text as one integer."""
-        return self.starts << 16 | self.windows << 8 | self.leads
+    def places_at(self, chosen: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One integer each, as ``at`` takes them, for pieces shaped like the chosen ones that begin at ``starts``."""
+        return starts << 16 | self.windows[chosen] << 8 | self.leads[chosen]
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ class Cutter:
         return hash_spans(rows.ravel(), np.arange(len(rows)) * self.width + self.slack, self._key_bytes(lone))
 
     def aligned(self, texts: Texts, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-        """A row of ``width`` bytes per piece with all anchors in one column, and where each row starts in its text.
+        """A row of ``width`` bytes per piece with all anchors in one column, and the margin before each piece.
 
         Bytes are raised by one, for which UTF-8 leaves room, so that zero can pad the rows.
         """
@@ -95,7 +94,7 @@ class Cutter:
         rows = sliding_window_view(raised, self.width)[self.slack + texts.offsets[pieces.owners] + origins]
         up_to = np.tri(self.width + 1, self.width, -1, np.uint8)
         rows *= up_to[margins + np.maximum(pieces.windows, 1) - 1 + self.window] - up_to[margins]
-        return rows, origins
+        return rows, margins
 
     def _key_bytes(self, lone: np.ndarray) -> np.ndarray:
         return np.where(lone, self.window, self.window - self.slack)

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Texts, hash_spans, lists, mix, offsets_of, ranges, repeated, runs, slices
+from shelfcast.llm.arrays import Texts, hash_spans, lists, offsets_of, ranges, repeated, runs, slices
 from shelfcast.llm.corpus import identified_texts, store, with_first_copy, without_ids
+from shelfcast.llm.hot_strings import HotStrings
 from shelfcast.llm.pieces import BLOCK_BYTES, PIECES_AT_ONCE, Cutter, Pieces
 from shelfcast.llm.suffixes import Repeats, maximal_repeats
 from shelfcast.llm.tasks import Columns, bucket_count, map_chunks, map_groups, pack, unpack, valid_text
@@ -26,13 +27,6 @@ Report = Callable[[Repeats, np.ndarray, np.ndarray, np.ndarray], Iterator[Column
 _KEYS_PER_BUCKET = 1 << 19
 _PIECES_PER_BUCKET = 1 << 15
 _PIECES_PER_ARRAY = 1 << 12
-_EQUAL_WINDOWS_TOGETHER = 1 << 10
-
-# Anchors that recur in a sample of the corpus are hot. This decides only how pieces are cut.
-_SAMPLE_BYTES = 2048
-_SAMPLE_ONE_IN = 128
-_HOT_SAMPLE_COUNT = 32
-_MAX_HOT_ANCHORS = 1 << 20
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -67,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     placed = spread(texts, "doc_id")
     schema = "doc_id long, start long, end long"
     later = _scan(without_ids(texts, copies), placed, total_bytes, Cutter(min_bytes), _later_occurrences, schema)
-    spans = later.union(copies).groupBy("doc_id").agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")))
+    spans = later.union(copies).groupBy("doc_id").agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return map_chunks(placed.join(spans.toDF("doc_id", "spans"), "doc_id", "left"), _cut_out, schema)
 
@@ -80,7 +74,8 @@ def _scan(
     searched: DataFrame, texts: DataFrame, total_bytes: int, cutter: Cutter, report: Report, schema: str
 ) -> DataFrame:
     """What ``report`` makes of the maximal repeats in ``searched``, whose bytes are fetched from ``texts``."""
-    places = store(_places_that_meet(searched, total_bytes, cutter))
+    hot = HotStrings.among(searched, cutter)
+    places = store(_places_that_meet(searched, total_bytes, cutter, hot))
     buckets = bucket_count(texts.sparkSession, places.agg(F.sum(F.size("places"))).first()[0] or 0, _PIECES_PER_BUCKET)
     no_rows = [np.zeros(0, np.int64) for _ in schema.split(",")]
 
@@ -89,10 +84,10 @@ def _scan(
         owners, wanted = chunk["places"].value_parent_indices().to_numpy(), chunk["places"].flatten().to_numpy()
         for first in range(0, len(wanted), PIECES_AT_ONCE):
             pieces = Pieces.at(owners[first : first + PIECES_AT_ONCE], wanted[first : first + PIECES_AT_ONCE])
-            sent, targets = _route(pieces, cutter.keys(batch, pieces), ids, buckets)
-            rows, origins = cutter.aligned(batch, pieces)
-            lone = pieces.windows[sent] == 0
-            yield pack(targets, ids[pieces.owners[sent]], origins[sent].astype(np.int32), lone, rows[sent])
+            sent = hot.route(pieces, cutter.keys(batch, pieces), ids, buckets)
+            rows, margins = cutter.aligned(batch, pieces)
+            origins = (sent.starts - margins[sent.pieces]).astype(np.int32)
+            yield pack(sent.buckets, sent.docs, origins, pieces.windows[sent.pieces] == 0, rows[sent.pieces])
 
     def search(bucket: pa.Table) -> Columns:
         rows = unpack(bucket["rows"], np.uint8).reshape(-1, cutter.width)
@@ -112,18 +107,17 @@ def _scan(
     return map_groups(map_chunks(texts.join(places, "doc_id"), ship, layout, BLOCK_BYTES), ["bucket"], search, schema)
 
 
-def _places_that_meet(texts: DataFrame, total_bytes: int, cutter: Cutter) -> DataFrame:
+def _places_that_meet(texts: DataFrame, total_bytes: int, cutter: Cutter, hot: HotStrings) -> DataFrame:
     """Per ``doc_id``, the ``places`` of the pieces whose key some other piece has too."""
-    spark = texts.sparkSession
-    hot = spark.sparkContext.broadcast(_hot_anchors(texts, cutter))
-    buckets = bucket_count(spark, math.ceil(2 * total_bytes / (cutter.slack + 2)), _KEYS_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, math.ceil(2 * total_bytes / (cutter.slack + 2)), _KEYS_PER_BUCKET)
 
     def announce(chunk: pa.RecordBatch) -> Iterator[Columns]:
         ids = chunk["doc_id"].to_numpy()
-        for pieces, keys in cutter.cut(Texts.of(chunk["text"]), hot.value):
-            sent, targets = _route(pieces, keys, ids, buckets)
+        for pieces, keys in cutter.cut(Texts.of(chunk["text"]), hot.anchors.value):
+            sent = hot.route(pieces, keys, ids, buckets)
+            places = pieces.places_at(sent.pieces, sent.starts)
             # The bucket stands for the rest of the key, and a false meeting only ships a piece in vain.
-            yield pack(targets, (keys[sent] >> 32).astype(np.uint32), ids[pieces.owners[sent]], pieces.places[sent])
+            yield pack(sent.buckets, (keys[sent.pieces] >> 32).astype(np.uint32), sent.docs, places)
 
     def meet(bucket: pa.Table) -> Columns:
         met = repeated(unpack(bucket["keys"], np.uint32))
@@ -131,43 +125,7 @@ def _places_that_meet(texts: DataFrame, total_bytes: int, cutter: Cutter) -> Dat
 
     announced = map_chunks(texts, announce, "bucket long, keys binary, docs binary, places binary", BLOCK_BYTES)
     met = map_groups(announced, ["bucket"], meet, "doc_id long, place long")
-    return met.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.collect_list("place"))).alias("places"))
-
-
-def _hot_anchors(texts: DataFrame, cutter: Cutter) -> np.ndarray:
-    """The sorted keys that are frequent in every so-many-th stretch of the texts."""
-    stride = _SAMPLE_BYTES * _SAMPLE_ONE_IN
-    first = (F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) * _SAMPLE_BYTES + 1).cast("int")
-    content = F.col("text").cast("binary")
-    starts = F.sequence(first, F.length(content), F.lit(stride))
-    stretches = F.transform(starts, lambda start: F.substring(content, start, _SAMPLE_BYTES + cutter.window))
-    sample = texts.where(first <= F.length(content)).select(F.explode(stretches).alias("text"))
-
-    def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        for _, keys in cutter.cut(Texts.of(chunk["text"]), hot=np.zeros(0, np.uint64)):
-            yield np.unique(keys.view(np.int64), return_counts=True)
-
-    counts = map_chunks(sample, count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
-    hot = counts.where(F.col("uses") >= _HOT_SAMPLE_COUNT).orderBy(F.desc("uses"), "key").limit(_MAX_HOT_ANCHORS)
-    return np.sort(hot.toArrow()["key"].to_numpy().view(np.uint64))
-
-
-def _route(pieces: Pieces, keys: np.ndarray, ids: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which pieces to send, and the bucket of each.
-
-    A piece goes to the bucket of its key. But equal lone windows go in bounded parties to arbitrary
-    buckets, and only the earliest of each party also goes to that of the key.
-    """
-    homes = keys % np.uint64(buckets)
-    lone = np.flatnonzero(pieces.windows == 0)
-    lone = lone[np.lexsort((pieces.starts[lone], ids[pieces.owners[lone]], keys[lone]))]
-    firsts, sizes = runs(keys[lone], np.arange(len(lone)) // _EQUAL_WINDOWS_TOGETHER)
-    leaders = lone[firsts]
-    elsewhere = mix(mix(ids[pieces.owners[leaders]]) + pieces.starts[leaders].astype(np.uint64)) % np.uint64(buckets)
-    targets = homes.copy()
-    targets[lone] = np.repeat(np.where(sizes > 1, elsewhere, homes[leaders]), sizes)
-    envoys = leaders[targets[leaders] != homes[leaders]]
-    return np.append(np.arange(len(keys)), envoys), np.append(targets, homes[envoys])
+    return met.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
 def _all_occurrences(repeats: Repeats, rows: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> Iterator[Columns]:
@@ -179,7 +137,7 @@ def _all_occurrences(repeats: Repeats, rows: np.ndarray, docs: np.ndarray, posit
 
 def _later_occurrences(repeats: Repeats, _: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> Iterator[Columns]:
     """The spans that all occurrences but the earliest of each repeat cover."""
-    ranks = np.argsort(np.lexsort((positions, docs)))
+    ranks = np.unique(docs, return_inverse=True)[1] << 32 | positions
     longest = np.zeros(len(docs), np.int64)
     for suffixes, sizes, lengths in repeats.occurrences():
         earliest = np.minimum.reduceat(ranks[suffixes], offsets_of(sizes)[:-1])

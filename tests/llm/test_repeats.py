@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shelfcast.llm import pieces, repeats
+from shelfcast.llm import hot_strings, pieces, repeats
 from shelfcast.llm.arrays import Texts
 from shelfcast.llm.pieces import Cutter
 from shelfcast.llm.suffixes import maximal_repeats
@@ -53,13 +54,20 @@ def test_removal_equals_a_set_of_all_windows_also_across_the_blocks_of_a_long_te
 
 @pytest.mark.parametrize("size", [100, 9])
 def test_splitting_hot_anchors_and_windows_changes_nothing(spark, rows, size, monkeypatch):
-    for name, value in {"_SAMPLE_ONE_IN": 2, "_HOT_SAMPLE_COUNT": 5, "_EQUAL_WINDOWS_TOGETHER": 4}.items():
-        monkeypatch.setattr(repeats, name, value)
-    assert len(repeats._hot_anchors(documents(spark, rows), Cutter(size))) > 5
+    for name, value in {"_SAMPLE_ONE_IN": 2, "_HOT_SAMPLE_COUNT": 5, "_PARTY_SIZE": 4}.items():
+        monkeypatch.setattr(hot_strings, name, value)
     with spark_settings(spark, LARGE_TABLE_PLANS):
         assert removed(spark, rows, size) == window_by_window(by_id(rows), size)
 
 
+def test_a_window_in_every_document_does_not_gather_in_one_bucket(spark):
+    cutter, line = Cutter(100), prose("line", 50)[:100]
+    hot = hot_strings.HotStrings.among(spark.range(10_000).toDF("doc_id").withColumn("text", F.lit(line)), cutter)
+    ((cut, keys),) = cutter.cut(Texts.of(pa.array([line] * 2)), hot.anchors.value)
+    buckets = np.concatenate([hot.route(cut, keys, np.array([n, n + 1]), 100).buckets for n in range(0, 10_000, 2)])
+    assert np.bincount(buckets.astype(int)).max() < 500
+
+
 def test_each_repeat_lists_equal_strings_and_together_they_hold_every_occurrence(spark):
     passage = prose("passage", 30)[:100]
     texts = {n: f"{prose(n, 20 + n)}{n % 3}{passage}{n % 2}{prose(-n, 20)}" for n in range(1, 13)}
