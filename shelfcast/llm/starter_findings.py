@@ -51,14 +51,15 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (F.upper(hexadecimal), announced),
         (F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), announced),
         (F.concat(F.left(mixed, 8 + _draw("password", 12)), _pick("sign", ["", "!", "#7", "$%*"])), announced),
+        (F.concat(letters, _draw("digits", 10_000)), announced),
+        (letters, announced),
+        (F.upper(letters), announced),
         (F.left(F.regexp_replace(digest, "[a-f]", ""), 8 + _draw("number", 16)), never),
         (_pick("placeholder", PLACEHOLDERS), never),
         (F.concat(words[0], *map(F.initcap, words[1:]), _pick("suffix", ["", "2", "V1"])), never),
         (F.upper(F.concat_ws("_", *words)), never),
         (F.concat_ws("/", *words[:3], F.concat(letters, _draw("file", 2030))), never),
         (F.concat_ws("-", letters, words[0], _draw("year", 2030)), never),
-        (letters, never),
-        (F.upper(letters), never),
     ]
     kind = F.array(*[F.struct(value.alias("value"), secret.alias("secret")) for value, secret in kinds])
     before = F.coalesce(*[F.when(place == name, _pick("before", texts)) for name, texts in LEAD_INS.items()])
