@@ -6,8 +6,7 @@ that data loaders map into memory. Neither direction shuffles.
 
 import base64
 import os
-import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import lists
+from shelfcast.llm.arrays import lists, offsets_of
+from shelfcast.llm.merges import Merger
 from shelfcast.llm.tasks import Columns, add_columns, unpack, valid_text
 
 # The pattern that cuts a text into the pieces which the public 50k rank files encode separately.
@@ -25,9 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 
-_NO_RANK = 1 << 24
-_CACHED_PIECES = 1_000_000
-_LONGEST_CACHED_PIECE = 64
+# Each distinct piece of a chunk is merged once, so larger chunks repeat less work.
+_CHUNK_BYTES = 5 << 20
+_ENCODED, _DECODED = "token_ids binary, n_tokens long", "decoded binary"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -43,16 +43,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     A null or empty text has no tokens. Of equally ranked pairs the leftmost merges first. Repeated rows
     stay repeated, other columns may hold anything, and columns of the added names are replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
-        raise ValueError(f"a byte-level vocabulary must hold all 256 single bytes, and ranks below {_NO_RANK}")
-    splitter, pieces = regex.compile(pattern), _PieceCache(ranks)
-
-    def encode_chunk(texts: pa.Array) -> Columns:
-        split = (splitter.findall(text, concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(pieces.__getitem__, own)) for own in split]
-        return packed, [len(ids) // ID_BYTES for ids in packed]
-
-    return add_columns(docs, valid_text(), encode_chunk, "token_ids binary, n_tokens long")
+    return add_columns(docs, valid_text(), _encoder(ranks, pattern), _ENCODED, _CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -60,6 +51,35 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     Null ids count as none. A row with an id that the vocabulary lacks decodes to null.
     """
+    return add_columns(encoded, F.coalesce("token_ids", F.lit(b"")), _decoder(ranks), _DECODED)
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    encoder, decoder = _encoder(ranks, pattern), _decoder(ranks)
+
+    def both(texts: pa.Array) -> Columns:
+        ids, counts = encoder(texts)
+        return ids, counts, *decoder(ids)
+
+    return add_columns(docs, valid_text(), both, f"{_ENCODED}, {_DECODED}", _CHUNK_BYTES)
+
+
+def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], Columns]:
+    splitter, merger = regex.compile(pattern), Merger(ranks)
+
+    def encode_chunk(texts: pa.Array) -> Columns:
+        split = [pa.array(splitter.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        per_piece = merger.encode(pieces.dictionary).take(pieces.indices)
+        bounds = per_piece.offsets.to_numpy()[offsets_of([len(own) for own in split])]
+        ids = np.split(per_piece.flatten().to_numpy().astype("<u4"), bounds[1:-1])
+        return pa.array([own.tobytes() for own in ids], pa.binary()), np.diff(bounds)
+
+    return encode_chunk
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], Columns]:
     by_rank = {rank: token for token, rank in ranks.items()}
     unknown = max(by_rank) + 1
     tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
@@ -68,64 +88,4 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         parts = tokens.take(np.minimum(unpack(packed, np.dtype("<u4")), unknown))
         return [pc.binary_join(lists(parts, pc.binary_length(packed).to_numpy() // ID_BYTES), b"")]
 
-    return add_columns(encoded, F.coalesce("token_ids", F.lit(b"")), decode_chunk, "decoded binary")
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The token ids of one piece, in O(n log n) for n bytes.
-
-    Leaf ``i`` of a segment tree holds ``rank * width + i`` for the pair of tokens that starts at byte ``i``,
-    and each inner node the minimum below it, so the root names the leftmost pair of lowest rank. A merge
-    retires the right token's leaf and re-ranks the pairs that the new token forms with its two neighbours.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    width, rank_of = len(piece), ranks.get
-    never = _NO_RANK * width
-    following, preceding = list(range(1, width + 2)), list(range(-1, width))
-    tree = [never] * (2 * width)
-    tree[width:-1] = [rank_of(piece[start : start + 2], _NO_RANK) * width + start for start in range(width - 1)]
-    for node in range(width - 1, 0, -1):
-        first, second = tree[2 * node], tree[2 * node + 1]
-        tree[node] = first if first < second else second
-
-    def update(position: int, value: int) -> None:
-        node = width + position
-        while node and tree[node] != value:
-            tree[node], sibling = value, tree[node ^ 1]
-            if sibling < value:
-                value = sibling
-            node >>= 1
-
-    while width and tree[1] < never:
-        left = tree[1] % width
-        before, right = preceding[left], following[left]
-        end = following[left] = following[right]
-        preceding[end] = left
-        update(right, never)
-        if left:
-            update(before, rank_of(piece[before:end], _NO_RANK) * width + before)
-        # Last, because the updates above stop climbing where they meet this leaf's old minimum.
-        update(left, rank_of(piece[left : following[end]], _NO_RANK) * width + left if end < width else never)
-
-    ids, start = [], 0
-    while start < width:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PieceCache(dict):
-    """The packed ids of the short pieces that a task has met; it starts afresh when full."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self.ranks)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+    return decode_chunk

@@ -14,8 +14,7 @@ from shelfcast.llm.starter_findings import starter_findings
 
 def token_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, giving its token count and the digests of its ids and decoded bytes."""
-    ranks = bpe.read_ranks(rank_file)
-    decoded = bpe.decode(bpe.encode(read_table(spark, source, "documents"), ranks), ranks)
+    decoded = bpe.round_trip(read_table(spark, source, "documents"), bpe.read_ranks(rank_file))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
