@@ -52,8 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and ``round_trip``: whether they decode to its text. A null text has none."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, bpe.read_ranks())
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
