@@ -35,9 +35,11 @@ def add_columns(
     layout = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def derive(values: pa.Array) -> pa.Array:
-        parts = [_batch(compute(values[part]), layout) for part in _chunks(values, chunk_bytes)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            parts = [_batch(compute(values[part]), layout) for part in _chunks(values, chunk_bytes)]
+            yield pa.concat_arrays([part.to_struct_array() for part in parts])
+        _release_memory()
 
     # Unpacking by a generator keeps the optimiser from calling the function once per use of its result.
     return rows.drop(*fields.names).select("*", F.inline(F.array(derive(source))))
@@ -55,6 +57,7 @@ def map_chunks(
             for part in _chunks(batch["text"], chunk_bytes) if "text" in batch.schema.names else [slice(None)]:
                 for columns in compute(batch[part]):
                     yield _batch(columns, layout)
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -102,6 +105,12 @@ def _prepare(spark: SparkSession, schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, which a worker would otherwise keep while it waits for its next task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _chunks(values: pa.Array, limit: int) -> Iterator[slice]:
     return slices(pc.binary_length(values).fill_null(0).to_numpy() + 1, limit)
 
