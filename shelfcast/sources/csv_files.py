@@ -15,8 +15,11 @@ from shelfcast.operators.ranking import running_total
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.scratch import materialize
 
+# A stray quote must fail the job before it gathers the rest of its file in one task.
+MAX_RECORD_LINES = 100_000
+
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -115,13 +118,13 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     counted = running_total(lines, ["file", "block", "line"], own, "quotes")
     before = F.col("quotes") - own
     is_whole = (before % 2 == 0) & (own == 0)
+    broken = counted.where(~is_whole).groupBy("file", F.floor(before / 2))
+    if runaway := broken.count().where(F.col("count") > MAX_RECORD_LINES).first():
+        raise ValueError(f"unreadable record in {runaway.file}: a quote stays open for over {MAX_RECORD_LINES} lines")
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
-        counted.where(~is_whole)
-        .groupBy("file", F.floor(before / 2))
-        .agg(parts[0].block.alias("block"), parts[0].line.alias("line"), F.array_join(parts.text, "\n").alias("text"))
-    )
-    return counted.where(is_whole).select(lines.columns).union(joined.select(lines.columns))
+    joined = broken.agg(parts[0].alias("first"), F.array_join(parts.text, "\n").alias("text"))
+    whole = counted.where(is_whole).drop("quotes")
+    return whole.unionByName(joined.select("file", "first.block", "first.line", "text"))
 
 
 def _unquoted(field: Column) -> Column:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.planner import risk_summary
-from shelfcast.sources.csv_files import read_csv_table, read_fields, write_csv
+from shelfcast.sources.csv_files import MAX_RECORD_LINES, read_csv_table, read_fields, write_csv
 from shelfcast.sources.result_files import read_forecasts, read_recommendations
 from shelfcast.sources.schemas import DAILY_SALES, STORES
 from shelfcast.sources.tables import RetailTables
@@ -78,6 +78,12 @@ def test_line_ends_and_blank_lines_mean_the_same_at_any_split_size(spark, tmp_pa
                 read(name, content)
 
 
+def test_a_stray_quote_fails_before_the_rest_of_the_file_is_gathered(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text('id,text\n1,"a\n' + "2,b\n" * MAX_RECORD_LINES)
+    with pytest.raises(ValueError, match="a quote stays open"):
+        read_fields(spark, [str(tmp_path / "stray.csv")], ["id", "text"])
+
+
 def test_forecast_columns_are_resolved_from_each_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("y_pred,date,store_id,product_id,y_true,note\n1.5,2025-01-01,007, P1,,x\n")
     (tmp_path / "b.csv").write_text("date,store_id,product_id,actual,forecast,prediction\n2025-01-02,S1,P1,4,9,2\n")
