@@ -1,11 +1,13 @@
 """The pipeline on a corpus in which each stage has something to do. The credential is made up for the test."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm import bpe, corpus
-from tests.llm.prose import edited, prose
+from tests.llm.prose import ODD_ROWS, edited, prose
 from tests.made_up import tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,6 +56,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, st
     assert {row.doc_id: row.decoded.decode() for row in decoded} == CLEAN | {130: safe, None: others[None]}
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("near_duplicates", [(9006, "said twice"), (9007, "one id")]), ("decontamination", []), ("secret_scan", [])],
+)
+def test_later_stages_cope_with_the_odd_rows_that_earlier_ones_would_have_dropped(spark, tmp_path, stage, dropped):
+    folder = write_corpus(spark, tmp_path, [(*row, None, None, None) for row in ODD_ROWS])
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, corpus.read_table(spark, folder, "documents"), folder)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(ODD_ROWS) - Counter(dropped)
+    assert corpus_pipeline.tokenize(spark, kept, folder).where("round_trip").count() == len(ODD_ROWS) - len(dropped)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 
