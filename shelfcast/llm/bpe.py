@@ -25,8 +25,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 
-# Each distinct piece of a chunk is merged once, so larger chunks repeat less work.
-_CHUNK_BYTES = 5 << 20
 _ENCODED, _DECODED = "token_ids binary, n_tokens long", "decoded binary"
 
 
@@ -43,7 +41,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     A null or empty text has no tokens. Of equally ranked pairs the leftmost merges first. Repeated rows
     stay repeated, other columns may hold anything, and columns of the added names are replaced.
     """
-    return add_columns(docs, valid_text(), _encoder(ranks, pattern), _ENCODED, _CHUNK_BYTES)
+    return add_columns(docs, valid_text(), _encoder(ranks, pattern), _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -62,7 +60,7 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT
         ids, counts = encoder(texts)
         return ids, counts, *decoder(ids)
 
-    return add_columns(docs, valid_text(), both, f"{_ENCODED}, {_DECODED}", _CHUNK_BYTES)
+    return add_columns(docs, valid_text(), both, f"{_ENCODED}, {_DECODED}")
 
 
 def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], Columns]:
