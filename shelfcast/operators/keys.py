@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.frames import shuffle_partitions
 from shelfcast.settings import GRAIN, SERIES
 
+_MIN_SALTS = 256
 _MIN_FILTER_WORDS = 1 << 10
 _MAX_FILTER_WORDS = 1 << 22
 
@@ -96,7 +97,8 @@ def salted_lookup(
     The rows are salted by their ``scatter_by`` columns, and a table row is copied only to the salts in use.
     ``keys_from`` may name a table with the same keys and those columns that is cheaper to scan than ``rows``.
     """
-    salt = F.pmod(F.xxhash64(*scatter_by), F.lit(shuffle_partitions(rows.sparkSession))).alias("_salt")
+    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
+    salt = F.pmod(F.xxhash64(*scatter_by), F.lit(salts)).alias("_salt")
     copies = (rows if keys_from is None else keys_from).select(key, salt).distinct().join(table, key)
     return rows.select("*", salt).join(copies, [key, "_salt"], "left").drop("_salt")
 
