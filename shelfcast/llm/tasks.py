@@ -37,8 +37,8 @@ def add_columns(
     @F.arrow_udf(fields)
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            parts = [_batch(compute(values[part]), layout) for part in _chunks(values, chunk_bytes)]
-            yield pa.concat_arrays([part.to_struct_array() for part in parts])
+            for part in _chunks(values, chunk_bytes):
+                yield _batch(compute(values[part]), layout).to_struct_array()
         _release_memory()
 
     # Unpacking by a generator keeps the optimiser from calling the function once per use of its result.
