@@ -100,7 +100,8 @@ class Mixer:
                 members = members[block_counts[members] > step]
                 inputs, gains = votes.take(blocks[first_blocks[members] + step], axis=0), gains[: len(members)]
                 chances = _logistic(inputs @ gains)
-                bits[members] -= np.log2(chances).reshape(len(members), -1).sum(axis=1, dtype=np.float64)
+                # Eight chances cannot underflow a double, and their product needs only one logarithm.
+                bits[members] -= np.log2(chances.reshape(len(members), 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
                 gains += inputs.transpose(0, 2, 1) @ (1 - chances) * (_ADAPTATION_RATE * own_bit)
         return bits
 
