@@ -41,14 +41,6 @@ class HotStrings:
     anchors: Broadcast
     windows: Broadcast
 
-    @classmethod
-    def among(cls, texts: DataFrame, cutter: Cutter) -> "HotStrings":
-        with temporary(_sample(texts, cutter)) as sample:
-            anchors, *_ = windows = _frequent_keys(sample, cutter, hot=np.zeros(0, np.uint64))
-            if len(anchors):
-                windows = _frequent_keys(sample, cutter, anchors)
-        return cls(*map(texts.sparkSession.sparkContext.broadcast, (anchors, windows)))
-
     def route(self, pieces: Pieces, keys: np.ndarray, ids: np.ndarray, buckets: int) -> Shipment:
         """Send each piece where it meets an earlier occurrence of each of its windows that has one.
 
@@ -82,6 +74,14 @@ class HotStrings:
         )
 
 
+def find_hot_strings(texts: DataFrame, cutter: Cutter) -> HotStrings:
+    with temporary(_sample(texts, cutter)) as sample:
+        anchors, *_ = windows = _frequent_keys(sample, cutter, hot=np.zeros(0, np.uint64))
+        if len(anchors):
+            windows = _frequent_keys(sample, cutter, anchors)
+    return HotStrings(*map(texts.sparkSession.sparkContext.broadcast, (anchors, windows)))
+
+
 def _sample(texts: DataFrame, cutter: Cutter) -> DataFrame:
     """Every so-many-th stretch of the texts, so that a long repetitive one cannot escape."""
     content = F.col("text").cast("binary")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Texts, hash_spans, lists, offsets_of, ranges, repeated, runs, slices
 from shelfcast.llm.corpus import identified_texts, store, with_first_copy, without_ids
-from shelfcast.llm.hot_strings import HotStrings
+from shelfcast.llm.hot_strings import HotStrings, find_hot_strings
 from shelfcast.llm.pieces import BLOCK_BYTES, PIECES_AT_ONCE, Cutter, Pieces
 from shelfcast.llm.suffixes import Repeats, maximal_repeats
 from shelfcast.llm.tasks import Columns, bucket_count, map_chunks, map_groups, pack, unpack, valid_text
@@ -74,7 +74,7 @@ def _scan(
     searched: DataFrame, texts: DataFrame, total_bytes: int, cutter: Cutter, report: Report, schema: str
 ) -> DataFrame:
     """What ``report`` makes of the maximal repeats in ``searched``, whose bytes are fetched from ``texts``."""
-    hot = HotStrings.among(searched, cutter)
+    hot = find_hot_strings(searched, cutter)
     places = store(_places_that_meet(searched, total_bytes, cutter, hot))
     buckets = bucket_count(texts.sparkSession, places.agg(F.sum(F.size("places"))).first()[0] or 0, _PIECES_PER_BUCKET)
     no_rows = [np.zeros(0, np.int64) for _ in schema.split(",")]

@@ -62,7 +62,7 @@ def test_splitting_hot_anchors_and_windows_changes_nothing(spark, rows, size, mo
 
 def test_a_window_in_every_document_does_not_gather_in_one_bucket(spark):
     cutter, line = Cutter(100), prose("line", 50)[:100]
-    hot = hot_strings.HotStrings.among(spark.range(10_000).toDF("doc_id").withColumn("text", F.lit(line)), cutter)
+    hot = hot_strings.find_hot_strings(spark.range(10_000).toDF("doc_id").withColumn("text", F.lit(line)), cutter)
     ((cut, keys),) = cutter.cut(Texts.of(pa.array([line] * 2)), hot.anchors.value)
     buckets = np.concatenate([hot.route(cut, keys, np.array([n, n + 1]), 100).buckets for n in range(0, 10_000, 2)])
     assert np.bincount(buckets.astype(int)).max() < 500
