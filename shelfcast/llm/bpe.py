@@ -25,6 +25,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 
+# The letters and numbers added after Unicode 16. The regex module knows them, but tiktoken splits them as signs.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _RECENT_CODE_POINTS) + "]"
+
 _ENCODED, _DECODED = "token_ids binary, n_tokens long", "decoded binary"
 
 
@@ -64,10 +74,10 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT
 
 
 def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], Columns]:
-    splitter, merger = regex.compile(pattern), Merger(ranks)
+    merger = Merger(ranks)
 
     def encode_chunk(texts: pa.Array) -> Columns:
-        split = [pa.array(splitter.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+        split = _split(texts, pattern)
         pieces = pa.concat_arrays(split).dictionary_encode()
         per_piece = merger.encode(pieces.dictionary).take(pieces.indices)
         bounds = per_piece.offsets.to_numpy()[offsets_of([len(own) for own in split])]
@@ -77,6 +87,17 @@ def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], C
     return encode_chunk
 
 
+def _split(texts: pa.Array, pattern: str) -> list[pa.Array]:
+    """The pieces of each text. One with recent characters is cut as if a sign stood in the place of each."""
+    splitter = regex.compile(pattern)
+    split = [pa.array(splitter.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+    for index in pc.indices_nonzero(pc.match_substring_regex(texts, _RECENT)).to_pylist():
+        text = texts[index].as_py()
+        masked = pc.replace_substring_regex(texts[index], _RECENT, "\N{REPLACEMENT CHARACTER}").as_py()
+        split[index] = pa.array([text[slice(*piece.span())] for piece in splitter.finditer(masked)], pa.string())
+    return split
+
+
 def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], Columns]:
     by_rank = {rank: token for token, rank in ranks.items()}
     unknown = max(by_rank) + 1
