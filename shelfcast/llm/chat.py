@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.keys import salted_lookup
+
 ROLE, TEXT, NEXT, END = "<|role|>", "<|text|>", "<|next|>", "<|end|>\n"
 
 # What follows the opening bracket in this template's markers and in those of other common templates:
@@ -32,11 +34,11 @@ def unescape(text: Column) -> Column:
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256
 ) -> DataFrame:
-    """Render rows of ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans``.
+    """Render rows of ``conv_id, turn, role, text`` as ``conv_id, part, n_parts, formatted, loss_spans``.
 
     ``loss_spans`` is the loss mask: the zero-based ``start`` and the ``length``, in code points, of each text
-    of the ``loss_roles``. A conversation is cut into parts of at most ``turns_per_part`` turns, which go
-    to different tasks by turn number; its rendering is that of its parts in the order of ``part``.
+    of the ``loss_roles``. A conversation is cut into ``n_parts`` parts of at most ``turns_per_part`` turns, which
+    go to different tasks by turn number; its rendering is that of its parts in the order of ``part``.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and then text. Repeated rows are
     repeated turns. A null role or text is empty, and texts are never cut. Rows without a ``conv_id`` form one
@@ -47,22 +49,25 @@ def format_conversations(
         F.col("turn").cast("long"),
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
     )
-    stretch = [F.col("turn").isNull().alias("unnumbered"), F.expr(f"turn div {turns_per_part}").alias("stretch")]
-    rank = F.row_number().over(Window.partitionBy("conv_id", "unnumbered", "stretch").orderBy("turn", "role", "text"))
+    # As one struct, the key is equal to itself even where a field is null.
+    key = F.expr(f"struct(conv_id, turn IS NULL AS unnumbered, turn div {turns_per_part} AS stretch)")
+    rows = rows.withColumn("key", key)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("turn", "role", "text"))
     parts = (
-        rows.select("*", *stretch)
-        .withColumn("overflow", F.floor((rank - 1) / turns_per_part))
-        .groupBy("conv_id", "unnumbered", "stretch", "overflow")
+        rows.withColumn("overflow", F.floor((rank - 1) / turns_per_part))
+        .groupBy("key", "overflow")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
-    merged = parts.select(
-        "conv_id",
-        F.struct("unnumbered", "stretch", "overflow").alias("part"),
+    merged = parts.join(_divided_conversations(rows, turns_per_part), "key", "left").select(
+        "key.conv_id",
+        F.struct("key.unnumbered", "key.stretch", "overflow").alias("part"),
+        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
         _merge_same_role(F.col("turns")).alias("messages"),
     )
     return merged.select(
         "conv_id",
         "part",
+        "n_parts",
         F.array_join(F.transform("messages", _render), "").alias("formatted"),
         _loss_spans(F.col("messages"), loss_roles).alias("loss_spans"),
     )
@@ -89,32 +94,48 @@ def audit_formatting(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back, to compare with their source.
 
     Gives per conversation ``n_turns``, ``turns_sha256`` of each turn's role and text with a line feed after
-    both, ``loss_chars`` and ``loss_sha256`` of the masked text, and ``formatted_chars``. SHA-256 cannot be
-    computed piecewise, so unlike formatting this needs each conversation to fit into one row.
+    both, ``loss_chars`` and ``loss_sha256`` of the masked text, and ``formatted_chars``. Each part is read back
+    where it was formatted, and a conversation of one part is digested there too. SHA-256 cannot be computed
+    piecewise, so unlike formatting this needs the text of a longer conversation to fit into one row.
     """
-    parts = format_conversations(turns.repartition("conv_id")).select(
-        "conv_id",
-        "part",
-        parse_turns(F.col("formatted")).alias("turns"),
-        masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        F.length("formatted").alias("chars"),
+    parts = format_conversations(turns).withColumns(
+        {"turns": parse_turns(F.col("formatted")), "loss": masked_text(F.col("formatted"), F.col("loss_spans"))}
     )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", "turns", "loss"))).alias("parts"),
-        F.sum("chars").alias("formatted_chars"),
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
+
+    def sent(text: Column) -> Column:
+        return F.when(F.col("n_parts") == 1, F.sha2(text, 256)).otherwise(text)
+
+    def digest(received: Column) -> Column:
+        return F.when(F.size(received) == 1, received[0]).otherwise(F.sha2(F.array_join(received, ""), 256))
+
+    pieces = parts.select(
+        "conv_id",
+        F.struct("part", sent(lines).alias("lines"), sent(F.col("loss")).alias("loss")).alias("piece"),
+        F.size("turns").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
-    read_back, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
-    lines = F.transform(read_back, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    totals = [F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")]
+    whole = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"), *totals)
     return whole.select(
         "conv_id",
-        F.size(read_back).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "n_turns",
+        digest(F.col("pieces.lines")).alias("turns_sha256"),
+        "loss_chars",
+        digest(F.col("pieces.loss")).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _divided_conversations(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``key`` of the conversations that have several parts, with their ``n_parts``. No text is read."""
+    stretches = rows.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
+    stretches = stretches.withColumn("conversation", F.struct("key.conv_id"))
+    totals = stretches.groupBy("conversation").agg(F.sum("parts").alias("n_parts")).where("n_parts > 1")
+    return salted_lookup(stretches, totals, "conversation", ["key"]).select("key", "n_parts").dropna()
+
+
 def _merge_same_role(turns: Column) -> Column:
     """Fold sorted turns into messages, each a ``role`` with the escaped ``texts`` of its adjacent turns."""
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import chat
 from tests.made_up import tuples
+from tests.settings import LARGE_TABLE_PLANS, spark_settings
+from tests.shuffles import shuffles_of
 
 FRAGMENTS = [chat.ROLE, chat.TEXT, chat.NEXT, chat.END, "</s>", "[INST]", *"<[\\|>\n$é\U0001f600", "s>", "end|>", "hi"]
 
@@ -64,6 +66,20 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_even_where_turns_tie(spar
     parts = chat.format_conversations(turns(spark, rows), turns_per_part=8).orderBy("part")
     texts = [[turn.text for turn in own] for (own,) in parts.select(chat.parse_turns(F.col("formatted"))).collect()]
     assert max(map(len, texts)) == 8 and sum(texts, []) == [row[3] for row in rows]
+    assert parts.select("n_parts").distinct().collect() == [(len(texts),)]
+
+
+def test_the_audit_spreads_a_dominant_conversation_and_moves_short_ones_once(spark):
+    def large_shuffles(conv_id, turn):
+        text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{n}")), 512) for n in range(8)])
+        rows = spark.range(8192).select(conv_id, turn, F.lit("user"), text).toDF("conv_id", "turn", "role", "text")
+        with spark_settings(spark, LARGE_TABLE_PLANS | {"spark.sql.shuffle.partitions": 16}):
+            sizes = [shuffle.bytes_per_task for shuffle in shuffles_of(chat.audit_formatting(rows))]
+        return [own for own in sizes if sum(own) > 3_000_000]
+
+    assert len(large_shuffles(F.expr("id div 4"), F.expr("id % 4"))) == 1
+    _, formatting = large_shuffles(F.lit(1), F.col("id"))
+    assert max(formatting) < 0.3 * sum(formatting)
 
 
 def test_no_rows_give_no_rows_and_no_python_runs(spark, capsys):
