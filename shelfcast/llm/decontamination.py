@@ -29,14 +29,15 @@ _CHANCE_WORDS = 8
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, seed_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, seed_words: int = 3, excerpt_words: int = 20
 ) -> DataFrame:
     """The best match of each item in each document that holds it.
 
     Gives ``doc_id``, ``item_id``, ``similarity``, and the zero-based ``first_word`` and exclusive ``end_word`` of
     the copy. Words are runs of letters and digits, without regard to case. ``similarity`` is the alignment
     score over that of a verbatim copy: 0.5 lets a third of the words differ. An alignment must also be worth
-    eight words, so shorter items are found only whole, and items shorter than a seed not at all.
+    eight words, so shorter items are found only whole, and items shorter than a seed not at all. One worth
+    ``excerpt_words`` counts whatever its similarity, so a long item is found by an excerpt too.
 
     A seed is rare for an item unless the corpus has it over twice as often as the item's upper quartile of
     seeds. So a copy that keeps over a quarter of the seeds is aligned however often the item has leaked,
@@ -53,7 +54,7 @@ def find_contamination(
 
     longest = items.agg(F.max(F.size("words"))).first()[0] or 1
     # An alignment that spans more words than this has lost too much to gaps.
-    reach = math.ceil(longest * (1 + (1 - min_similarity) * MATCH / -GAP))
+    reach = math.ceil(longest + (longest - min(min_similarity * longest, excerpt_words)) * MATCH / -GAP)
     passages = store(_passages(texts, _seed_filter(rare), seed_words, reach))
 
     hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
@@ -62,7 +63,8 @@ def find_contamination(
     candidates = salted_lookup(seeded, described, "item", ["passage"]).join(passages.drop("seeds"), "passage")
 
     size = F.size("item_words")
-    needed = MATCH * F.greatest(min_similarity * size, F.least(size, F.lit(_CHANCE_WORDS)))
+    share = F.least(min_similarity * size, F.lit(excerpt_words))
+    needed = MATCH * F.greatest(share, F.least(size, F.lit(_CHANCE_WORDS)))
     schema = f"doc_id long, item_id {dict(items.dtypes)['item_id']}, similarity double, first_word long, end_word long"
     matches = map_chunks(spread(candidates.withColumn("needed", needed), "passage"), _align_candidates, schema)
     ranking = F.struct(-F.col("similarity"), "first_word", "end_word", "similarity")
