@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import Texts, lists
+from shelfcast.llm.arrays import GOLDEN, Texts, lists
 
 NO_RANK = 1 << 24
 
 # Short pieces come in thousands of each width and advance together; a longer one would advance alone.
 _WIDEST_IN_LOCKSTEP = 32
+_SLOT_BITS = 18
 
 
 class Merger:
@@ -30,7 +31,13 @@ class Merger:
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
         halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
         pairs = [(ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks]
-        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (NO_RANK << 33, NO_RANK)]).T.copy()
+        keys, merged = np.array(pairs, np.uint64).reshape(-1, 2).T
+        order = np.argsort(keys * GOLDEN)
+        # Pairs are sorted by a one-to-one hash, whose top bits lead to within a step or two of each.
+        self._pairs = np.append(keys[order] * GOLDEN, ~np.uint64(0))
+        self._pair_ranks = np.append(merged[order].astype(np.int64), NO_RANK)
+        slot_starts = np.arange(1 << _SLOT_BITS, dtype=np.uint64) << 64 - _SLOT_BITS
+        self._slots = np.searchsorted(self._pairs, slot_starts).astype(np.int32)
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is a token stands for itself, whether or not merges lead to it."""
@@ -75,9 +82,13 @@ class Merger:
         return tokens[:, :-1]
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], NO_RANK)
+        pairs = (left << 32 | right).ravel().view(np.uint64) * GOLDEN
+        places = self._slots[(pairs >> 64 - _SLOT_BITS).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._pairs[places] < pairs)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._pairs[places[behind]] < pairs[behind]]
+        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], NO_RANK).reshape(left.shape)
 
     def _merge_alone(self, piece: bytes) -> list[int]:
         """As ``_merge_in_lockstep``, for one piece."""
