@@ -10,7 +10,8 @@ from shelfcast.functions.calendar import day_number, series_timeline
 from shelfcast.functions.numeric import not_below_zero, ratio, snap_to_zero
 from shelfcast.operators.checks import check_rows
 from shelfcast.operators.frames import row_per_label
-from shelfcast.operators.panel import CONTEXT_COLUMNS, is_promotion, priced_days, with_attributes
+from shelfcast.operators.keys import join_days_by_series
+from shelfcast.operators.panel import CONTEXT_COLUMNS, PRICE_COLUMNS, is_promotion, with_attributes
 from shelfcast.settings import SERIES
 
 LAGS = (1, 7, 14, 28)
@@ -123,8 +124,9 @@ def interaction_features() -> dict[str, Column]:
 def feature_table(inventory: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """The 50-column table that all forecasts start from. Takes stored rows, as ``build_panel`` does."""
     calendar, price = calendar_features(first_date(inventory)), price_features()
+    days = join_days_by_series(inventory, sales, ("inventory", "daily_sales"), PRICE_COLUMNS)
     # Attributes are joined after the windows, so that they are not shuffled and sorted with every row.
-    panel = with_attributes(with_history(priced_days(inventory, sales)), products, stores, series=inventory)
+    panel = with_attributes(with_history(days), products, stores, series=inventory)
     derived = {"is_promotion": is_promotion(), **calendar, **price}
     return panel.withColumns(derived).select(*inventory.columns, *CONTEXT_COLUMNS, *calendar, *HISTORY_FEATURES, *price)
 

@@ -27,9 +27,7 @@ def collapse_copies(rows: DataFrame, key: Sequence[str], *extra: Column) -> Data
 
 def collapse_verified_copies(rows: DataFrame, key: Sequence[str], name: str, *extra: Column) -> DataFrame:
     """As ``collapse_copies``, but the job fails, in the same pass, if rows sharing a key differ."""
-    values = [F.col(column) for column in rows.columns if column not in key]
-    # The hash skips nulls, so it also has to be told where they are.
-    digest = F.xxhash64(*values, *[value.isNull() for value in values])
+    digest = _digest(rows, key)
     collapsed = collapse_copies(rows, key, *extra, (F.min(digest) == F.max(digest)).alias("_sound"))
     return _fail_unless_sound(collapsed, key, f"differing rows of {name} share the key ")
 
@@ -63,6 +61,26 @@ def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFram
     return left.join(right.hint("merge"), GRAIN, how)
 
 
+def join_days_by_series(left: DataFrame, right: DataFrame, names: tuple[str, str], taken: Sequence[str]) -> DataFrame:
+    """Left-join the ``taken`` columns of one stored daily table to another, in a single shuffle by series.
+
+    Windows over each series' days can follow without a further shuffle. Each task gathers its rows of a
+    series into a set, so copies are dropped before they move and a set has at most two rows per day of
+    history. Differing rows under one key fail the job, which calls the tables by their ``names``.
+    """
+    sides = ["_left", "_right"]
+    both = left.withColumn(sides[0], _digest(left, GRAIN)).unionByName(
+        right.select(*GRAIN, *taken, _digest(right, GRAIN).alias(sides[1])), allowMissingColumns=True
+    )
+    day = F.struct(*[column for column in both.columns if column not in SERIES])
+    moved = both.groupBy(*SERIES).agg(F.collect_set(day).alias("days")).select(*SERIES, F.inline("days"))
+    differing = F.coalesce(*[F.when(F.min(side) != F.max(side), name) for side, name in zip(sides, names)])
+    days = collapse_copies(moved, [*SERIES, "date"], differing.alias("_differing"))
+    problem = F.format_string("differing rows of %s share the key %s", "_differing", F.concat_ws("|", *GRAIN))
+    is_left = F.when(F.col("_differing").isNull(), F.col(sides[0]).isNotNull()).otherwise(F.raise_error(problem))
+    return days.where(is_left).select(*left.columns, *taken)
+
+
 def join_master(days: DataFrame, master: DataFrame, how: str = "left", series: DataFrame | None = None) -> DataFrame:
     """Join daily rows to a table of products or of stores, whose first column is its id.
 
@@ -127,6 +145,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
+    values = [F.col(column) for column in rows.columns if column not in key]
+    # The hash skips nulls, so it also has to be told where they are.
+    return F.xxhash64(*values, *[value.isNull() for value in values])
+
+
 def _fail_unless_sound(rows: DataFrame, key: Sequence[str], problem: str) -> DataFrame:
     message = F.concat(F.lit(problem), F.concat_ws("|", *key))
     return rows.where(F.assert_true("_sound", message).isNull()).drop("_sound")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.checks import CheckFailed, check_unique, enforce
-from shelfcast.operators.keys import checked_join, collapse_verified_copies, lookup
+from shelfcast.operators.keys import checked_join, collapse_verified_copies, join_days_by_series, lookup
 from shelfcast.operators.ranking import exact_quantiles, number_rows
 from tests.made_up import column, tuples
 from tests.settings import LARGE_TABLE_PLANS, spark_settings
@@ -63,3 +63,17 @@ def test_exact_quantiles_equal_numpy(spark):
     assert len(found) == len(groups)
     for group, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups[group], list(wanted.values())), abs=1e-12)
+
+
+def test_the_join_by_series_keeps_each_left_day_once_and_names_the_table_that_differs(spark):
+    def joined(left, right):
+        key = "date int, store_id string, product_id string"
+        tables = tuples(spark, f"{key}, units int", left), tuples(spark, f"{key}, units int, price int", right)
+        return sorted(join_days_by_series(*tables, ("ledger", "tills"), ["price"]).collect())
+
+    ledger, tills = [(1, "S", "P", 5), (2, "S", "P", None)], [(1, "S", "P", 9, 70), (3, "S", "P", 9, 80)]
+    assert joined(ledger * 2, tills * 3) == [(1, "S", "P", 5, 70), (2, "S", "P", None, None)]
+    with pytest.raises(Exception, match=r"differing rows of ledger share the key 2\|S\|P"):
+        joined([*ledger, (2, "S", "P", 0)], tills)
+    with pytest.raises(Exception, match=r"differing rows of tills share the key 3\|S\|P"):
+        joined(ledger, [*tills, (3, "S", "P", 8, 80)])

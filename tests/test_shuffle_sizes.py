@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import loading, promotions, quality, replenishment
+from shelfcast.operators import features, loading, promotions, quality, replenishment
 from shelfcast.operators.keys import might_be_among
 from shelfcast.sources.schemas import INVENTORY, PRODUCTS, PROMOTIONS, STORES
+from shelfcast.sources.tables import RetailTables
 from tests.made_up import day, frame, product, promotion, series, store
 from tests.settings import LARGE_TABLE_PLANS, spark_settings
 from tests.shuffles import shuffles_of
@@ -51,6 +52,19 @@ def test_old_rows_of_dense_series_enter_no_shuffle_for_todays_positions(spark):
     assert variability == {"gapped": 2.0} | {f"S{n}": 0.0 for n in range(5)}
 
 
+def test_features_take_one_shuffle_of_the_days_and_copies_stay_out_of_it(spark, tidy):
+    inventory, sales, *masters = RetailTables(spark, tidy).panel_inputs()
+
+    def shuffled_bytes(ledger):
+        table = features.feature_table(ledger, sales, *masters)
+        return sorted(sum(shuffle.bytes_per_task) for shuffle in shuffles_of(table))
+
+    *others, days = shuffled_bytes(inventory)
+    assert sum(others) < days / 4
+    copied = inventory.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("copy")
+    assert shuffled_bytes(copied)[-1] == days
+
+
 def test_an_open_ended_promotion_is_expanded_by_many_tasks(spark):
     active = promotions.active_promotions(frame(spark, PROMOTIONS, [promotion("PR1", 0, 36_599, "0.10")]))
     (stretches,) = [shuffle for shuffle in shuffles_of(active) if shuffle.rows == 100]
