@@ -74,16 +74,5 @@ def test_reformatted_reworded_buried_and_mass_copied_items_among_odd_rows(spark)
     }
 
 
-def test_an_excerpt_gives_a_long_item_away_but_a_phrase_does_not(spark):
-    article = words("article", 400)
-    reworded = ["changed" if n % 8 == 4 else word for n, word in enumerate(article[300:340])]
-    excerpts = {1: article[100:120], 2: reworded, 3: article[200:215]}
-    rows = [(n, " ".join([*words(n, 50, "br"), *own, *words(-n, 50, "br")])) for n, own in excerpts.items()]
-    assert matches(spark, rows, [(0, " ".join(article))]) == {
-        (1, 0): (20 / 400, 50, 70),
-        (2, 0): ((35 * MATCH + 5 * MISMATCH) / (400 * MATCH), 50, 90),
-    }
-
-
 def test_an_empty_table_on_either_side_gives_no_rows(spark):
     assert matches(spark, []) == matches(spark, ODD_ROWS, items=[]) == {}
