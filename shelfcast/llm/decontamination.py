@@ -1,31 +1,58 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Short runs of words that are rare in the corpus (*seeds*) join passages to items, and a Smith-Waterman
-alignment of their words decides. Only passages that hold a seed leave the task that read them.
+Short runs of words (*seeds*) lead from passages to items, and a Smith-Waterman alignment of their words
+decides. An index of the items travels to the texts, so only matches leave the task that read them.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Texts, Words, between, is_letter, lists, ranges, runs
+from shelfcast.llm.arrays import (
+    GOLDEN,
+    Texts,
+    Words,
+    between,
+    find,
+    is_letter,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    slices,
+)
 from shelfcast.llm.corpus import store, without_ids
-from shelfcast.llm.tasks import Columns, add_columns, map_chunks, valid_text
-from shelfcast.operators.frames import spread
-from shelfcast.operators.keys import salted_lookup
+from shelfcast.llm.tasks import Columns, map_chunks, valid_text
+from shelfcast.operators.frames import union_all
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_FILTER_BITS_PER_SEED = 1 << 14
-_MAX_FILTER_BITS = 1 << 28
-_ALWAYS_RARE = 8
 _CHANCE_WORDS = 8
+_BYTES_PER_INDEX = 8 << 20
+_HITS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1 << 18
+
+
+class _Index(NamedTuple):
+    """Per item: its id, the score that a copy needs, and where its ``words`` start.
+
+    ``seeds`` is sorted and has a seed once for each of its ``holders``. ``vocabulary`` has the sorted
+    ``_word_keys`` of all items.
+    """
+
+    ids: pa.Array
+    needed: np.ndarray
+    offsets: np.ndarray
+    words: np.ndarray
+    seeds: np.ndarray
+    holders: np.ndarray
+    vocabulary: np.ndarray
 
 
 def find_contamination(
@@ -38,35 +65,25 @@ def find_contamination(
     score over that of a verbatim copy: 0.5 lets a third of the words differ. An alignment must also be worth
     eight words, so shorter items are found only whole, and items shorter than a seed not at all.
 
-    A seed is rare for an item unless the corpus has it over twice as often as the item's upper quartile of
-    seeds. So a copy that keeps over a quarter of the seeds is aligned however often the item has leaked,
-    and any other copy if it keeps one seed that is no stock phrase.
+    Every copy that keeps one seed of ``seed_words`` words is aligned, however common that seed is; a copy
+    that keeps none is not looked for. A large benchmark is indexed in parts of about 8 MB, and the documents
+    are read once for each part.
 
     Null and empty texts match nothing and long ones are searched whole. Rows with the same id, null
     included, share one result per item, and of equal matches the earliest is given. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    items = store(_items(benchmark, seed_words))
-    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
-    rare = store(_rare_seeds(texts, seeds, seed_words))
-
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 1
-    # An alignment that spans more words than this has lost too much to gaps.
-    reach = math.ceil(longest * (1 + (1 - min_similarity) * MATCH / -GAP))
-    passages = store(_passages(texts, _seed_filter(rare), seed_words, reach))
-
-    hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-    seeded = salted_lookup(hits, rare, "seed", ["passage"]).select("passage", "item").dropna().distinct()
-    described = items.select("item", "item_id", F.col("words").alias("item_words"))
-    candidates = salted_lookup(seeded, described, "item", ["passage"]).join(passages.drop("seeds"), "passage")
-
-    size = F.size("item_words")
-    needed = MATCH * F.greatest(min_similarity * size, F.least(size, F.lit(_CHANCE_WORDS)))
+    items = store(benchmark.select("item_id", valid_text().alias("text"), F.monotonically_increasing_id().alias("row")))
+    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _BYTES_PER_INDEX)
     schema = f"doc_id long, item_id {dict(items.dtypes)['item_id']}, similarity double, first_word long, end_word long"
-    matches = map_chunks(spread(candidates.withColumn("needed", needed), "passage"), _align_candidates, schema)
+
+    matches = []
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).toArrow()
+        matches.append(_search(texts, _index(own, min_similarity, seed_words), seed_words, schema))
     ranking = F.struct(-F.col("similarity"), "first_word", "end_word", "similarity")
-    best = matches.groupBy("doc_id", "item_id").agg(F.min(ranking).alias("best"))
+    best = union_all(matches).groupBy("doc_id", "item_id").agg(F.min(ranking).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", "best.first_word", "best.end_word")
 
 
@@ -100,79 +117,93 @@ def _words(column: pa.Array) -> Words:
     return texts.words(is_letter(texts.data) | between(texts.data, "0", "9"))
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each benchmark row with its ``words``, its ``seeds`` and ``item``, a number of its own."""
+def _word_keys(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return hashes + items.astype(np.uint64) * GOLDEN
 
-    def split(column: pa.Array) -> Columns:
-        words = _words(column)
-        firsts, seeds = words.grams(seed_words)
-        seed_counts = np.diff(np.searchsorted(firsts, words.offsets))
-        return lists(words.hashes.astype(np.int32), words.counts), lists(seeds.view(np.int64), seed_counts)
 
-    texts = benchmark.select("item_id", valid_text().alias("text"))
-    items = add_columns(texts, F.col("text"), split, "words array<int>, seeds array<long>")
-    return items.drop("text").withColumn("item", F.monotonically_increasing_id())
+def _index(items: pa.Table, min_similarity: float, seed_words: int) -> _Index:
+    words = _words(items["text"].combine_chunks())
+    needed = MATCH * np.maximum(min_similarity * words.counts, np.minimum(words.counts, _CHANCE_WORDS))
+    firsts, seeds = words.grams(seed_words)
+    holders, order = words.owners[firsts], np.argsort(seeds, kind="stable")
+    order = order[runs(seeds[order], holders[order])[0]]
+    ids, vocabulary = items["item_id"].combine_chunks(), np.unique(_word_keys(words.owners, words.hashes))
+    return _Index(ids, needed, words.offsets, words.hashes, seeds[order], holders[order], vocabulary)
 
 
-def _seed_filter(seeds: DataFrame) -> Broadcast:
-    """A bit set of at most 32 MB that holds every seed; the few other runs that it lets through find no partner."""
-    bits = min(_FILTER_BITS_PER_SEED << seeds.count().bit_length(), _MAX_FILTER_BITS)
-    places = seeds.select(F.pmod("seed", F.lit(bits)).cast("int").alias("bit"))
-    cells = places.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)"))).toArrow()
-    table = np.zeros(bits // 64, "<i8")
-    table[cells[0].to_numpy()] = cells[1].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(table.view(np.uint8))
+def _search(texts: DataFrame, index: _Index, seed_words: int, schema: str) -> DataFrame:
+    """The matches of the indexed items, stored so that only one index is held at a time."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(index))
 
+    def search(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        return _matches(chunk, _Index(*shared.value), seed_words)
 
-def _hits(words: Words, seed_filter: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each run that passes the filter."""
+    try:
+        return store(map_chunks(texts, search, schema))
+    finally:
+        shared.destroy()
+
+
+def _matches(chunk: pa.RecordBatch, index: _Index, seed_words: int) -> Iterator[Columns]:
+    words = _words(chunk["text"])
+    for hits in _hits(words, index, seed_words):
+        items, lows, highs = _passages(words, index, *hits, seed_words)
+        hopeful = _score_bounds(words, index, items, lows, highs) >= index.needed[items]
+        found = []
+        for item, low, high in zip(items[hopeful], lows[hopeful], highs[hopeful]):
+            item_words = index.words[index.offsets[item] : index.offsets[item + 1]]
+            score, start, end = align(item_words, words.hashes[low:high])
+            if score >= index.needed[item]:
+                found.append((item, score / (MATCH * len(item_words)), low + start, low + end))
+        if found:
+            items, similarities, starts, ends = map(np.array, zip(*found))
+            owners = words.owners[starts]
+            spans = starts - words.offsets[owners], ends - words.offsets[owners]
+            yield chunk["doc_id"].take(owners), index.ids.take(items), similarities, *spans
+
+
+def _hits(words: Words, index: _Index, seed_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some items at a time: the item and the first word of each use of one of its seeds, sorted by both."""
     firsts, hashes = words.grams(seed_words)
-    bits = hashes.view(np.int64) & 8 * len(seed_filter) - 1
-    passed = np.flatnonzero(seed_filter[bits >> 3] >> (bits & 7) & 1)
-    return firsts[passed], hashes.view(np.int64)[passed]
-
-
-def _rare_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    seed_filter = _seed_filter(seeds)
-
-    def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        yield np.unique(_hits(_words(chunk["text"]), seed_filter.value, seed_words)[1], return_counts=True)
-
-    counts = map_chunks(texts, count, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
-    counted = salted_lookup(seeds, counts, "seed", ["item"]).fillna({"uses": 0})
-    quartile = F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY uses)").over(Window.partitionBy("item"))
-    return counted.withColumn("most", 2 * quartile + _ALWAYS_RARE).where("uses <= most").select("seed", "item")
-
-
-def _passages(texts: DataFrame, seed_filter: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """The seeds of each stretch of ``reach`` words that has any, with the ``words`` within reach of them."""
-
-    def cut(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words = _words(chunk["text"])
-        firsts, seeds = _hits(words, seed_filter.value, seed_words)
-        owners = words.owners[firsts]
-        starts, counts = runs(owners, (firsts - words.offsets[owners]) // reach)
-        owners = owners[starts]
-        low = np.maximum(firsts[starts] + seed_words - reach, words.offsets[owners])
-        high = np.minimum(firsts[starts + counts - 1] + reach, words.offsets[owners + 1])
-        around = lists(words.hashes[ranges(low, high - low)].astype(np.int32), high - low)
-        yield chunk["doc_id"].take(owners), low - words.offsets[owners], around, lists(seeds, counts)
-
-    passages = map_chunks(texts, cut, "doc_id long, offset long, words array<int>, seeds array<long>")
-    return passages.withColumn("passage", F.monotonically_increasing_id())
-
-
-def _align_candidates(batch: pa.RecordBatch) -> Iterator[Columns]:
-    found, similarities, spans = [], [], []
-    pairs = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("item_words", "words", "needed", "offset")))
-    for index, (item, passage, needed, offset) in enumerate(pairs):
-        present = set(passage.tolist())
-        if MATCH * sum(map(present.__contains__, item.tolist())) < needed:
-            continue
-        score, start, end = align(item, passage)
-        if score >= needed:
-            found.append(index)
-            similarities.append(score / (MATCH * len(item)))
-            spans.append((offset + start, offset + end))
-    if found:
-        yield batch["doc_id"].take(found), batch["item_id"].take(found), similarities, *np.array(spans).T
+    known = np.flatnonzero(find(index.seeds, hashes) >= 0)
+    known = known[np.argsort(hashes[known])]
+    starts, uses = runs(hashes[known])
+    low, high = (np.searchsorted(index.seeds, hashes[known[starts]], side) for side in ("left", "right"))
+    holders = index.holders[ranges(low, high - low)]
+    order = np.argsort(holders)
+    holders, seeds = holders[order], owners_of(high - low)[order]
+    bounds = offsets_of(runs(holders)[1])
+    for part in slices(np.diff(offsets_of(uses[seeds])[bounds]), _HITS_AT_ONCE):
+        own = slice(bounds[part.start], bounds[part.stop])
+        places = firsts[known[ranges(starts[seeds[own]], uses[seeds[own]])]]
+        yield np.divmod(np.sort(np.repeat(holders[own], uses[seeds[own]]) << 32 | places), 1 << 32)
+
+
+def _passages(
+    words: Words, index: _Index, items: np.ndarray, firsts: np.ndarray, seed_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and exclusive end of each stretch of a text that is within reach of the item's seeds."""
+    sizes, owners = index.offsets[items + 1] - index.offsets[items], words.owners[firsts]
+    # An alignment that spans more words than this has lost too much to gaps.
+    reach = sizes + np.ceil((MATCH * sizes - index.needed[items]).clip(0) / -GAP).astype(np.int64)
+    lows = np.maximum(firsts + seed_words - reach, words.offsets[owners])
+    highs = np.minimum(firsts + reach, words.offsets[owners + 1])
+    starts, counts = runs(items, np.cumsum(lows >= np.roll(highs, 1)))
+    return items[starts], lows[starts], highs[starts + counts - 1]
+
+
+def _score_bounds(words: Words, index: _Index, items: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Per passage, a score that no alignment exceeds: that of its best run if the item's words matched in any order.
+
+    It spares the passages that merely share a stock phrase with an item their alignment.
+    """
+    sizes, bounds = highs - lows, np.empty(len(items), np.int64)
+    for part in slices(sizes, _WORDS_AT_ONCE):
+        passages = owners_of(sizes[part])
+        keys = _word_keys(items[part][passages], words.hashes[ranges(lows[part], sizes[part])])
+        gains = np.where(find(index.vocabulary, keys) >= 0, MATCH, max(MISMATCH, GAP))
+        # Each passage starts below all before it, so the running minimum never reaches back into another.
+        before = offsets_of(gains)[:-1] - passages * MATCH * len(gains)
+        best = before + gains - np.minimum.accumulate(before)
+        bounds[part] = np.maximum.reduceat(best, offsets_of(sizes[part])[:-1])
+    return bounds

@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfcast.llm import decontamination
 from shelfcast.llm.decontamination import GAP, MATCH, MISMATCH, align, find_contamination
 from tests.llm.prose import ODD_ROWS, documents, edited, prose, words
 from tests.made_up import tuples
@@ -74,5 +75,34 @@ def test_reformatted_reworded_buried_and_mass_copied_items_among_odd_rows(spark)
     }
 
 
+def test_an_edited_leak_is_found_however_often_it_repeats(spark):
+    items, rows, expected = [], [], {}
+    for offset in range(4):
+        item = words(f"leak {offset}", 40)
+        # A made-up leak with every fourth word replaced, which keeps under a quarter of the item's triples.
+        leak = ["changed" if n % 4 == offset or n == 0 else word for n, word in enumerate(item)]
+        similarity = full_table_score(item, leak) / (MATCH * len(item))
+        items.append((offset, " ".join(item)))
+        for n in range(1000 * offset, 1000 * offset + 1000):
+            rows.append((n, " ".join([*words(n, 10, "br"), *leak, *words(-n, 10, "br")])))
+            expected[n, offset] = similarity
+    found = {pair: match[0] for pair, match in matches(spark, rows, items).items()}
+    assert len(found) == 4000
+    assert found == expected
+
+
+def test_searching_in_small_parts_finds_what_aligning_everything_does(spark, monkeypatch):
+    for name, value in {"_BYTES_PER_INDEX": 1000, "_HITS_AT_ONCE": 300, "_WORDS_AT_ONCE": 400}.items():
+        monkeypatch.setattr(decontamination, name, value)
+    items = [(n, f"{STOCK_PHRASE} {prose(f'item {n}', 14 + 2 * n)}") for n in range(12)]
+    rows = [(n, f"{STOCK_PHRASE} {prose(n, 4 * n)} {edited(items[n % 12][1], n, n % 7)}") for n in range(60)]
+    assert {pair: match[0] for pair, match in matches(spark, rows, items).items()} == {
+        (doc_id, item_id): similarity
+        for doc_id, text in rows
+        for item_id, item in items
+        if (similarity := full_table_score(item.split(), text.split()) / MATCH / len(item.split())) >= 0.5
+    }
+
+
 def test_an_empty_table_on_either_side_gives_no_rows(spark):
     assert matches(spark, []) == matches(spark, ODD_ROWS, items=[]) == {}
