@@ -56,14 +56,15 @@ class _Index(NamedTuple):
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, seed_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, seed_words: int = 3, excerpt_words: int = 20
 ) -> DataFrame:
     """The best match of each item in each document that holds it.
 
     Gives ``doc_id``, ``item_id``, ``similarity``, and the zero-based ``first_word`` and exclusive ``end_word`` of
     the copy. Words are runs of letters and digits, without regard to case. ``similarity`` is the alignment
     score over that of a verbatim copy: 0.5 lets a third of the words differ. An alignment must also be worth
-    eight words, so shorter items are found only whole, and items shorter than a seed not at all.
+    eight words, so shorter items are found only whole, and items shorter than a seed not at all. One worth
+    ``excerpt_words`` counts whatever its similarity, so a long item is found by an excerpt too.
 
     Every copy that keeps one seed of ``seed_words`` words is aligned, however common that seed is; a copy
     that keeps none is not looked for. A large benchmark is indexed in parts of about 8 MB, and the documents
@@ -81,7 +82,7 @@ def find_contamination(
     matches = []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).toArrow()
-        matches.append(_search(texts, _index(own, min_similarity, seed_words), seed_words, schema))
+        matches.append(_search(texts, _index(own, min_similarity, seed_words, excerpt_words), seed_words, schema))
     ranking = F.struct(-F.col("similarity"), "first_word", "end_word", "similarity")
     best = union_all(matches).groupBy("doc_id", "item_id").agg(F.min(ranking).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", "best.first_word", "best.end_word")
@@ -121,9 +122,10 @@ def _word_keys(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return hashes + items.astype(np.uint64) * GOLDEN
 
 
-def _index(items: pa.Table, min_similarity: float, seed_words: int) -> _Index:
+def _index(items: pa.Table, min_similarity: float, seed_words: int, excerpt_words: int) -> _Index:
     words = _words(items["text"].combine_chunks())
-    needed = MATCH * np.maximum(min_similarity * words.counts, np.minimum(words.counts, _CHANCE_WORDS))
+    share = np.minimum(min_similarity * words.counts, excerpt_words)
+    needed = MATCH * np.maximum(share, np.minimum(words.counts, _CHANCE_WORDS))
     firsts, seeds = words.grams(seed_words)
     holders, order = words.owners[firsts], np.argsort(seeds, kind="stable")
     order = order[runs(seeds[order], holders[order])[0]]

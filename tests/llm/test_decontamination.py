@@ -104,5 +104,24 @@ def test_searching_in_small_parts_finds_what_aligning_everything_does(spark, mon
     }
 
 
+def test_an_excerpt_gives_a_long_item_away_but_a_phrase_does_not(spark):
+    article = words("article", 400)
+    reworded = ["changed" if n % 8 == 4 else word for n, word in enumerate(article[300:340])]
+    excerpts = {1: article[100:120], 2: reworded, 3: article[200:215]}
+    rows = [(n, " ".join([*words(n, 50, "br"), *own, *words(-n, 50, "br")])) for n, own in excerpts.items()]
+    assert matches(spark, rows, [(0, " ".join(article))]) == {
+        (1, 0): (20 / 400, 50, 70),
+        (2, 0): ((35 * MATCH + 5 * MISMATCH) / (400 * MATCH), 50, 90),
+    }
+
+
+def test_a_document_with_just_under_half_of_an_item_is_dropped(spark):
+    question, article = words("question", 59), words("article", 400)
+    benchmark = tuples(spark, "item_id long, text string", [(0, " ".join(question)), (1, " ".join(article))])
+    excerpts = {1: question[15:44], 2: article[100:299], 3: question[15:30]}
+    docs = documents(spark, [(n, " ".join([*words(n, 50, "br"), *own])) for n, own in excerpts.items()])
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_an_empty_table_on_either_side_gives_no_rows(spark):
     assert matches(spark, []) == matches(spark, ODD_ROWS, items=[]) == {}
