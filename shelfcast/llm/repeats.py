@@ -10,16 +10,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Texts, hash_spans, lists, offsets_of, ranges, repeated, runs, slices
+from shelfcast.llm.arrays import Texts, hash_spans, lists, offsets_of, owners_of, ranges, repeated, runs, slices
 from shelfcast.llm.corpus import identified_texts, store, with_first_copy, without_ids
 from shelfcast.llm.hot_strings import HotStrings, find_hot_strings
 from shelfcast.llm.pieces import BLOCK_BYTES, PIECES_AT_ONCE, Cutter, Pieces
 from shelfcast.llm.suffixes import Repeats, maximal_repeats
 from shelfcast.llm.tasks import Columns, bucket_count, map_chunks, map_groups, pack, unpack, valid_text
 from shelfcast.operators.frames import spread
+from shelfcast.operators.keys import salted_lookup
 
 # Turns the repeats among some pieces, their bytes, and each suffix's document and position into result columns.
 Report = Callable[[Repeats, np.ndarray, np.ndarray, np.ndarray], Iterator[Columns]]
@@ -27,18 +28,26 @@ Report = Callable[[Repeats, np.ndarray, np.ndarray, np.ndarray], Iterator[Column
 _KEYS_PER_BUCKET = 1 << 19
 _PIECES_PER_BUCKET = 1 << 15
 _PIECES_PER_ARRAY = 1 << 12
+_SPANS_AT_ONCE = 1 << 17
+_NO_BYTE = -1
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """All occurrences of each maximal repeat of ``min_bytes`` or more: ``repeat_id, doc_id, start, length`` in bytes.
 
-    Repeats are maximal within the pieces that the texts are cut into, so a long passage appears as a chain
-    of overlapping repeats. Odd rows are treated as by ``remove_repeats``.
+    A repeat is maximal if it loses an occurrence when extended either way. Each has its full length, and the
+    hash of its bytes as id. Repeats may nest and overlap, so the rows for a periodic text grow with the square
+    of its length. Odd rows are treated as by ``remove_repeats``.
     """
     texts = _whole_texts(docs)
     schema = "repeat_id long, doc_id long, start long, length long"
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return _scan(texts, texts, total_bytes, Cutter(min_bytes), _all_occurrences, schema).distinct()
+    # The scan gives fragments: repeats that are maximal within pieces. Whole ones start and end where fragments do.
+    fragments = _scan(texts, texts, total_bytes, Cutter(min_bytes), _all_occurrences, schema)
+    spans = store(_spans_between(texts, _true_edges(texts, fragments, min_bytes), min_bytes))
+    verdicts = spans.groupBy("repeat_id").agg((_varies("before") & _varies("after")).alias("maximal"))
+    found = salted_lookup(spans, verdicts.where("maximal"), "repeat_id", ["doc_id", "start"])
+    return found.where("maximal").select("repeat_id", "doc_id", "start", "length")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -135,6 +144,81 @@ def _all_occurrences(repeats: Repeats, rows: np.ndarray, docs: np.ndarray, posit
         yield np.repeat(names.view(np.int64), sizes), docs[suffixes], positions[suffixes], np.repeat(lengths, sizes)
 
 
+def _true_edges(texts: DataFrame, fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """Each ``position`` where a maximal repeat may start (``opens``) or end, and a ``reach`` that it cannot exceed.
+
+    Two occurrences of a fragment must have different neighbours there, and both need room for the repeat
+    in a stretch of their text where every window of ``min_bytes`` recurs.
+    """
+
+    def describe(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        batch, owners, names, starts, lengths = _entries(chunk)
+        firsts = batch.offsets[owners] + starts
+        _, lows, highs = _merge_spans(owners, firsts, firsts + lengths - (min_bytes - 1))
+        highs += min_bytes - 1
+        stretches = np.searchsorted(lows, firsts, "right") - 1
+        before, after = _neighbours(batch, owners, firsts, firsts + lengths)
+        docs, opens = chunk["doc_id"].take(owners), np.ones(len(owners), bool)
+        yield names, docs, starts, opens, before, highs[stretches] - firsts
+        yield ~names, docs, starts + lengths, ~opens, after, firsts + lengths - lows[stretches]
+
+    schema = "edge long, doc_id long, position long, opens boolean, neighbour short, room long"
+    edges = store(map_chunks(_with_entries(texts, fragments), describe, schema))
+    rooms = edges.groupBy("edge", "neighbour").agg(F.max("room").alias("room"))
+    second = F.get(F.sort_array(F.collect_list("room"), asc=False), 1)
+    at_border = F.max(F.when(F.col("neighbour") == _NO_BYTE, F.col("room")))
+    reaches = rooms.groupBy("edge").agg(F.greatest(second, at_border).alias("reach")).dropna()
+    found = salted_lookup(edges, reaches, "edge", ["doc_id", "position"]).dropna()
+    return found.groupBy("doc_id", "position", "opens").agg(F.max("reach").alias("reach"))
+
+
+def _spans_between(texts: DataFrame, edges: DataFrame, min_bytes: int) -> DataFrame:
+    """Each span between two edges within reach of each other, with its hash and the bytes ``before`` and ``after``."""
+
+    def pair(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        batch, owners, positions, opens, reaches = _entries(chunk)
+        places, heads, tails = batch.offsets[owners] + positions, np.flatnonzero(opens), np.flatnonzero(~opens)
+        farthest = np.minimum(places + reaches, batch.offsets[owners + 1] - 1)
+        nearest = np.searchsorted(places[tails], places[heads] + min_bytes)
+        counts = np.searchsorted(places[tails], farthest[heads], "right") - nearest
+        for part in slices(counts, _SPANS_AT_ONCE):
+            firsts, lasts = heads[part][owners_of(counts[part])], tails[ranges(nearest[part], counts[part])]
+            lengths = places[lasts] - places[firsts]
+            within = lengths <= reaches[lasts]
+            firsts, lengths = firsts[within], lengths[within]
+            for some in slices(lengths, BLOCK_BYTES):
+                own, sizes = firsts[some], lengths[some]
+                names = hash_spans(batch.data, places[own], sizes).view(np.int64)
+                around = _neighbours(batch, owners[own], places[own], places[own] + sizes)
+                yield names, chunk["doc_id"].take(owners[own]), positions[own], sizes, *around
+
+    schema = "repeat_id long, doc_id long, start long, length long, before short, after short"
+    return map_chunks(_with_entries(texts, edges), pair, schema)
+
+
+def _with_entries(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts that have ``rows``, each with its distinct ones in order as ``entries``."""
+    entries = F.sort_array(F.collect_set(F.struct(*rows.drop("doc_id").columns)))
+    return texts.join(spread(rows, "doc_id").groupBy("doc_id").agg(entries.alias("entries")), "doc_id")
+
+
+def _entries(chunk: pa.RecordBatch) -> tuple:
+    """The texts of a chunk, the text that each of its ``entries`` belongs to, and their fields."""
+    fields = (field.to_numpy(zero_copy_only=False) for field in chunk["entries"].flatten().flatten())
+    return Texts.of(chunk["text"]), chunk["entries"].value_parent_indices().to_numpy(), *fields
+
+
+def _neighbours(batch: Texts, owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> Columns:
+    """The byte before and the byte after each span of the batch, or ``_NO_BYTE`` at a border of its text."""
+    before = np.where(firsts > batch.offsets[owners], batch.data[firsts - 1].astype(np.int16), _NO_BYTE)
+    return before, np.where(ends < batch.offsets[owners + 1] - 1, batch.data[ends].astype(np.int16), _NO_BYTE)
+
+
+def _varies(neighbour: str) -> Column:
+    """Whether two rows of a group differ in this byte; the border of a text equals nothing."""
+    return (F.count("*") > 1) & ((F.min(neighbour) == _NO_BYTE) | (F.min(neighbour) != F.max(neighbour)))
+
+
 def _later_occurrences(repeats: Repeats, _: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> Iterator[Columns]:
     """The spans that all occurrences but the earliest of each repeat cover."""
     ranks = np.unique(docs, return_inverse=True)[1] << 32 | positions

@@ -36,6 +36,32 @@ def removed(spark, rows, size):
     return {row.doc_id: (row.n_bytes, [tuple(run) for run in row.removed], row.kept) for row in found}
 
 
+def byte_by_byte(texts, size):
+    """The occurrences of each maximal repeat, found by growing every repeated window to the right."""
+    contents, windows, groups = {doc_id: text.encode() for doc_id, text in texts.items()}, defaultdict(list), []
+    for doc_id, content in contents.items():
+        for start in range(len(content) - size + 1):
+            windows[content[start : start + size]].append((doc_id, start))
+    pending = [(places, size) for places in windows.values()]
+    while pending:
+        places, length = pending.pop()
+        if len({contents[doc_id][start - 1] if start else (doc_id,) for doc_id, start in places}) > 1:
+            longer = defaultdict(list)
+            for doc_id, start in places:
+                longer[contents[doc_id][start + length : start + length + 1] or doc_id].append((doc_id, start))
+            if len(longer) > 1:
+                groups.append(sorted((*place, length) for place in places))
+            pending += [(own, length + 1) for own in longer.values()]
+    return sorted(groups)
+
+
+def repeat_groups(spark, rows, size):
+    groups = defaultdict(list)
+    for row in repeats.find_repeats(documents(spark, rows, "entries", "start"), size).collect():
+        groups[row.repeat_id].append(row[1:])
+    return sorted(map(sorted, groups.values()))
+
+
 @pytest.fixture(scope="module")
 def rows():
     base, passage, edge = prose("base", 200, "ру"), prose("passage", 60), prose("edge", 80)
@@ -79,6 +105,26 @@ def test_each_repeat_lists_equal_strings_and_together_they_hold_every_occurrence
     assert holders[passage] == set(texts) and all(len(own) > 1 for own in holders.values())
 
 
+def test_a_long_repeat_is_whole_also_where_a_third_text_shares_its_middle(spark):
+    passage = prose("long passage", 400)[:1000]
+    rows = [(1, f"<{passage}>"), (2, f"[[{passage}"), (3, f"{passage[300:700]})")]
+    assert repeat_groups(spark, rows, 100) == [
+        [(1, 1, 1000), (2, 2, 1000)],
+        [(1, 301, 400), (2, 302, 400), (3, 0, 400)],
+    ]
+
+
+@pytest.mark.parametrize("size, hot", [(100, False), (100, True), (9, True)])
+def test_repeats_equal_those_grown_byte_by_byte(spark, rows, size, hot, monkeypatch):
+    if hot:
+        for name, value in {"_SAMPLE_ONE_IN": 2, "_HOT_SAMPLE_COUNT": 5, "_PARTY_SIZE": 4}.items():
+            monkeypatch.setattr(hot_strings, name, value)
+    # The occurrences in a run of one letter grow with the square of its length.
+    rows = [(doc_id, text and text[:450]) for doc_id, text in rows]
+    with spark_settings(spark, LARGE_TABLE_PLANS):
+        assert repeat_groups(spark, rows, size) == byte_by_byte(by_id(rows), size)
+
+
 def test_nested_intervals_are_reported_only_where_their_left_contexts_differ():
     texts = [b"xabcdeQ", b"yabcdeR", b"xabcdZZ"]
     found = maximal_repeats(np.array([list(text) for text in texts], np.uint8), np.array([3]), min_length=3)
@@ -103,3 +149,4 @@ def test_every_window_lies_in_one_piece_and_equal_windows_share_key_and_anchor(t
 
 def test_no_rows_give_no_rows(spark):
     assert removed(spark, [], 100) == {}
+    assert repeat_groups(spark, [], 100) == []
