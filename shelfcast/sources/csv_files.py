@@ -5,18 +5,18 @@ record ends at a line feed outside quotes, with or without a carriage return; em
 """
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType
 
-from shelfcast.operators.ranking import running_total
+from shelfcast.operators.frames import union_all
+from shelfcast.sources.csv_records import join_quoted_lines, unpaired_quotes
 from shelfcast.sources.schemas import Table
-from shelfcast.sources.scratch import materialize
-
-# A stray quote must fail the job before it gathers the rest of its file in one task.
-MAX_RECORD_LINES = 100_000
+from shelfcast.sources.table_files import FILE, file_address
 
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -27,12 +27,11 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def typed(column: str, kind: DataType, rounding: bool = False) -> Column:
-    """A text column as ``kind``. Empty numbers and dates are null, as is NaN; anything unreadable fails the job.
+def typed(text: Column, column: str, kind: DataType, rounding: bool = False) -> Column:
+    """A column's text as ``kind``. Empty numbers and dates are null, as is NaN; anything unreadable fails the job.
 
     A number with more decimals than ``kind`` holds is unreadable unless ``rounding`` is allowed.
     """
-    text = F.col(column)
     if kind == StringType():
         return text
     value = parse_iso_date(text) if kind == DateType() else text.try_cast(kind)
@@ -43,41 +42,129 @@ def typed(column: str, kind: DataType, rounding: bool = False) -> Column:
     return F.nanvl(checked, F.lit(None)) if kind == DoubleType() else checked
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names on the first line of a file, or of a folder's first file; none if there is no line."""
-    first = _lines(spark, [path]).where(F.col("block") == 0).first()
-    return next(csv.reader([first.text.removeprefix(_BYTE_ORDER_MARK)])) if first else []
+def exact_header(names: Sequence[str]) -> str:
+    """A pattern for the line that has exactly these column names."""
+    return ",".join(_one_of([name]) for name in names) + r"\r?\z"
+
+
+def header_with(choices: Sequence[Sequence[str]]) -> str:
+    """A pattern for a line that has one name of each choice, in any order and among any others."""
+    return "".join(rf"(?=(?:.*,)?{_one_of(names)}(?:,|\r?\z))" for names in choices)
+
+
+def field(index: int) -> Column:
+    """One field of ``CsvFiles.read``, counted from 0."""
+    return F.col(f"field_{index}")
 
 
-def read_fields(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """All fields as text. A file fails the job unless it has the header first and nowhere else.
+class UnknownHeader(ValueError):
+    """A file does not begin with an acceptable header."""
 
-    Lines are shuffled only if some quoted value spans several; the result is the same either way.
+    def __init__(self, file: str, names: Sequence[str]):
+        super().__init__(f"unreadable header in {file}: {list(names)}")
+        self.file, self.names = file, names
+
+
+class CsvFiles:
+    """The CSV files at or below some paths, surveyed in one distributed pass however many there are.
+
+    The first line of each file, and no other record, must match the pattern ``header``, and every quote must be
+    closed. Records may have any length and any number of lines, unless ``max_record_bytes`` is given. The
+    survey returns one short row per file, so it is no larger than the list of files that Spark holds anyway.
     """
-    names = ",".join(rf'(\Q{name}\E|"\Q{name}\E")' for name in header)
-    is_header = F.col("text").rlike(rf"\A{_BYTE_ORDER_MARK}?{names}\r?\z")
-    records = _lines(spark, paths)
-    found = _inspect(records, is_header)
-    if found.open_quotes:
-        records = materialize(_join_quoted_lines(records))
-        found = _inspect(records, is_header)
-    if not found.files or found.misheaded:
-        raise ValueError(f"unreadable header in {found.misheaded or paths[0]}: expected {','.join(header)}, once")
-
-    record = F.regexp_replace("text", r"\r\z", "")
-    split = records.where(~is_header & ~F.col("text").isin("", "\r")).select(
-        "file", record.alias("text"), F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD)).alias("fields")
-    )
-    well_formed = (F.size("fields") == len(header)) & (F.array_join("fields", ",") == F.col("text"))
-    problem = F.format_string("unreadable record in %s: %.200s", "file", "text")
-    checked = split.select(F.when(well_formed, F.col("fields")).otherwise(F.raise_error(problem)).alias("fields"))
-    return checked.select([_unquoted(F.col("fields")[index]).alias(name) for index, name in enumerate(header)])
-
-
-def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str], header: str, max_record_bytes: int | None = None):
+        self._scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+        self._is_header = F.col("text").rlike(rf"\A{_BYTE_ORDER_MARK}?{header}")
+        self._max_record_bytes = max_record_bytes
+        self._files = self._survey(self._lines())
+        self._by_header: dict[tuple[str, ...], list[Row]] = defaultdict(list)
+        if empty := set(map(_path, self._scan.inputFiles())) - {_path(found.file) for found in self._files}:
+            raise UnknownHeader(min(empty), [])
+        for found in self._files:
+            if found.header is None:
+                first = self._lines([found]).orderBy("block", "line").select(F.left("text", F.lit(10_000))).first()
+                raise UnknownHeader(found.file, _names(first[0]))
+            if found.quote_lines % 2:
+                raise ValueError(f"unreadable record in {found.file}: a quote stays open to the end of the file")
+            self._by_header[_names(found.header)].append(found)
+
+    @property
+    def headers(self) -> list[tuple[str, ...]]:
+        """The distinct lists of column names."""
+        return sorted(self._by_header)
+
+    def read(self, header: Sequence[str]) -> DataFrame:
+        """The ``FILE`` and each ``field``, as text, of all records in the files that have this header.
+
+        Only files in which a quoted value spans lines pay for joining lines, and even they are not shuffled.
+        """
+        files, parts = self._by_header[tuple(header)], []
+        if plain := [found for found in files if not found.quote_lines]:
+            _require_one_header(plain)
+            parts.append(self._lines(plain))
+        if spanning := [found for found in files if found.quote_lines]:
+            parts.append(join_quoted_lines(self._lines(spanning), self._max_record_bytes))
+            # A line inside a quoted value may look like the header.
+            if any(found.header_lines > 1 for found in spanning):
+                _require_one_header(self._survey(parts[-1]))
+        return self._split(union_all(parts).where(~self._is_header & ~F.col("text").isin("", "\r")), len(header))
+
+    def _lines(self, files: Sequence[Row] | None = None) -> DataFrame:
+        """Each line's ``text``. Within its ``FILE``, the ``block`` and then the ``line`` give its place."""
+        scan = self._scan
+        if files is not None and len(files) < len(self._files):
+            scan = scan.where(file_address().isin([found.file for found in files]))
+        return scan.select(
+            file_address(),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.validate_utf8("value").alias("text"),
+        )
+
+    def _survey(self, lines: DataFrame) -> list[Row]:
+        """Per ``file``: its first line if that is a ``header``, its ``header_lines``, and its ``quote_lines``."""
+        kinds = lines.groupBy(FILE, "block", F.when(self._is_header, F.col("text")).alias("header")).agg(
+            F.min("line").alias("line"), F.count("*").alias("lines"), F.sum(unpaired_quotes()).alias("quote_lines")
+        )
+        files = kinds.groupBy(F.col(FILE).alias("file")).agg(
+            F.min_by("header", F.struct("block", "line")).alias("header"),
+            F.sum(F.when(F.col("header").isNotNull(), F.col("lines"))).alias("header_lines"),
+            F.sum("quote_lines").alias("quote_lines"),
+        )
+        return sorted(files.collect(), key=lambda found: found.file)
+
+    def _split(self, records: DataFrame, width: int) -> DataFrame:
+        text = F.regexp_replace("text", r"\r\z", "")
+        fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
+        split = records.select(FILE, text.alias("text"), fields.alias("fields"))
+        sound = (F.size("fields") == width) & (F.array_join("fields", ",") == F.col("text"))
+        if self._max_record_bytes is not None:
+            sound &= F.octet_length("text") <= self._max_record_bytes
+        problem = F.format_string("unreadable record of %d bytes in %s: %.200s", F.octet_length("text"), FILE, "text")
+        checked = split.select(FILE, F.when(sound, F.col("fields")).otherwise(F.raise_error(problem)).alias("fields"))
+        return checked.select(FILE, *[_unquoted(F.col("fields")[n]).alias(f"field_{n}") for n in range(width)])
+
+
+def read_fields(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], max_record_bytes: int | None = None
+) -> DataFrame:
+    """All fields as text. A file fails the job unless it has exactly this header, first and nowhere else."""
+    records = _read_exactly(spark, paths, header, max_record_bytes)
+    return records.select([field(index).alias(name) for index, name in enumerate(header)])
+
+
+def scan_csv_table(
+    spark: SparkSession, paths: Sequence[str], table: Table, max_record_bytes: int | None = None
+) -> DataFrame:
+    """The typed rows of files that have exactly the table's columns, and the ``FILE`` of each."""
+    values = [typed(field(index), name, kind).alias(name) for index, (name, kind) in enumerate(table.types.items())]
+    return _read_exactly(spark, paths, table.columns, max_record_bytes).select(*values, FILE)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: Table, max_record_bytes: int | None = None) -> DataFrame:
     """A CSV file, or a folder of parts, with exactly the table's columns and types."""
-    fields = read_fields(spark, [path], table.columns)
-    return fields.select([typed(column, kind).alias(column) for column, kind in table.types.items()])
+    return scan_csv_table(spark, [path], table, max_record_bytes).drop(FILE)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -85,48 +172,33 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line's ``text``; ``file``, ``block`` and ``line`` sort the lines into their order."""
-    return spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.validate_utf8("value").alias("text"),
-    )
-
-
-def _unpaired_quotes() -> Column:
-    """1 for a line that opens or closes a quoted line break, else 0."""
-    return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
-
-
-def _inspect(lines: DataFrame, is_header: Column) -> Row:
-    """The number of ``files``, one that is ``misheaded`` if any, and whether any line has ``open_quotes``."""
-    place = F.struct("block", "line")
-    headed = (F.count_if(is_header) == 1) & (F.min(F.when(is_header, place)) == F.min(place))
-    per_file = lines.groupBy("file").agg(headed.alias("headed"), F.max(_unpaired_quotes()).alias("open_quotes"))
-    return per_file.agg(
-        F.count("*").alias("files"),
-        F.min(F.when(~F.col("headed"), F.col("file"))).alias("misheaded"),
-        F.max("open_quotes").alias("open_quotes"),
-    ).first()
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Whole records. A line continues one if an odd number of quotes precede it, which a parallel count tells."""
-    own = _unpaired_quotes()
-    counted = running_total(lines, ["file", "block", "line"], own, "quotes")
-    before = F.col("quotes") - own
-    is_whole = (before % 2 == 0) & (own == 0)
-    broken = counted.where(~is_whole).groupBy("file", F.floor(before / 2))
-    if runaway := broken.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise ValueError(f"unreadable record in {runaway.file}: a quote stays open for over {MAX_RECORD_LINES} lines")
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = broken.agg(parts[0].alias("first"), F.array_join(parts.text, "\n").alias("text"))
-    whole = counted.where(is_whole).drop("quotes")
-    return whole.unionByName(joined.select("file", "first.block", "first.line", "text"))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).when(field != "", field)
+def _read_exactly(spark: SparkSession, paths: Sequence[str], header: Sequence[str], limit: int | None) -> DataFrame:
+    try:
+        files = CsvFiles(spark, paths, exact_header(header), limit)
+    except UnknownHeader as problem:
+        raise ValueError(f"{problem}; expected {list(header)}") from None
+    if not files.headers:
+        raise FileNotFoundError(f"no CSV file in {', '.join(paths)}")
+    return files.read(header)
+
+
+def _require_one_header(files: Sequence[Row]) -> None:
+    if repeated := [found.file for found in files if found.header_lines != 1]:
+        raise ValueError(f"unreadable record in {repeated[0]}: the header occurs more than once")
+
+
+def _one_of(names: Sequence[str]) -> str:
+    return "(?:" + "|".join(rf'\Q{name}\E|"\Q{name}\E"' for name in names) + ")"
+
+
+def _names(line: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK).partition("\r")[0]])))
+
+
+def _path(address: str) -> str:
+    return unquote(urlsplit(address).path)
+
+
+def _unquoted(text: Column) -> Column:
+    inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"'), inside).when(text != "", text)

@@ -1,8 +1,15 @@
 """Paths on any file system that the Spark session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Spark's readers take paths as glob patterns; this one matches only ``path`` itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through Hadoop so that local, HDFS and object-store paths behave alike."""
 
@@ -15,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same to every session and catalog."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

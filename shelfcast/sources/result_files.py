@@ -1,16 +1,16 @@
 """Result files from other tools, whose columns go by several accepted names."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
 from shelfcast.operators.frames import union_all
-from shelfcast.sources.csv_files import read_fields, read_header, typed
-from shelfcast.sources.filesystem import Location
+from shelfcast.sources import csv_files
+from shelfcast.sources.csv_files import CsvFiles, UnknownHeader, header_with, typed
+from shelfcast.sources.filesystem import Location, literal_pattern
 from shelfcast.sources.schemas import AMOUNT, DAY, INT, TEXT
 
 
@@ -23,12 +23,12 @@ class Field:
     accepted: tuple[str, ...] = ()
     required: bool = True
 
-    def header_in(self, header: Sequence[str], path: str) -> str | None:
-        candidates = self.accepted or (self.name,)
-        found = next((candidate for candidate in candidates if candidate in header), None)
-        if found is None and self.required:
-            raise ValueError(f"{path} has none of the columns {list(candidates)}; its header is {list(header)}")
-        return found
+    @property
+    def candidates(self) -> list[str]:
+        return list(self.accepted or [self.name])
+
+    def header_in(self, header: Sequence[str]) -> str | None:
+        return next((candidate for candidate in self.candidates if candidate in header), None)
 
 
 _SERIES = (Field("store_id", TEXT), Field("product_id", TEXT))
@@ -68,20 +68,27 @@ RECOMMENDATION_FIELDS = (
 )
 
 
-def read_results(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
-    """One typed table from all results in ``folder``, each a CSV file or a folder of parts with one header.
+def read_results(
+    spark: SparkSession, folder: str, fields: Sequence[Field], max_record_bytes: int | None = None
+) -> DataFrame:
+    """One typed table from all CSV files at any depth below ``folder``, each with a header of its own.
 
-    Results that share a header are read in one scan. For every field with accepted names,
-    ``<name>_column`` tells which header was used. Other columns are ignored.
+    One pass finds and checks the headers of all files, and files that share a header are then read in one
+    scan. At least one field must be required. For every field with accepted names, ``<name>_column`` tells
+    which header was used. Other columns are ignored.
     """
-    by_header = defaultdict(list)
-    for name in Location(spark, folder).names():
-        if not name.startswith(("_", ".")):
-            path = f"{folder}/{name}"
-            by_header[tuple(read_header(spark, path))].append(path)
-    if not by_header:
+    required = [field for field in fields if field.required]
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"no result files in {folder}")
+    try:
+        pattern = header_with([field.candidates for field in required])
+        files = CsvFiles(spark, [literal_pattern(folder)], pattern, max_record_bytes)
+    except UnknownHeader as problem:
+        lacking = [f"none of the columns {own.candidates}" for own in required if not own.header_in(problem.names)]
+        raise ValueError(f"{problem} has {' and '.join(lacking) or 'broken quoting'}") from None
+    if not files.headers:
         raise FileNotFoundError(f"no result files in {folder}")
-    return union_all(_read_layout(spark, paths, header, fields) for header, paths in by_header.items())
+    return union_all(files.read(header).select(_columns(header, fields)) for header in files.headers)
 
 
 def read_forecasts(spark: SparkSession, folder: str, precision: DataType = AMOUNT) -> DataFrame:
@@ -100,12 +107,13 @@ def read_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*[field.name for field in RECOMMENDATION_FIELDS], quantity_column)
 
 
-def _read_layout(spark: SparkSession, paths: list[str], header: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+def _columns(header: Sequence[str], fields: Sequence[Field]) -> list[Column]:
     values, origins = [], []
     for field in fields:
-        found = field.header_in(header, paths[0])
-        value = typed(found, field.kind, rounding=True) if found else F.lit(None).cast(field.kind)
+        found, value = field.header_in(header), F.lit(None).cast(field.kind)
+        if found:
+            value = typed(csv_files.field(header.index(found)), found, field.kind, rounding=True)
         values.append(value.alias(field.name))
         if field.accepted:
             origins.append(F.lit(found).cast("string").alias(f"{field.name}_column"))
-    return read_fields(spark, paths, header).select(*values, *origins)
+    return values + origins

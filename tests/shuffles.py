@@ -1,9 +1,10 @@
-"""What the shuffles of a query really moved."""
+"""What the shuffles of a query really moved, and how many jobs an action took."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Shuffle(NamedTuple):
@@ -17,6 +18,21 @@ def shuffles_of(result: DataFrame) -> list[Shuffle]:
     return list(_walk(result._jdf.queryExecution().executedPlan()))
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    return sum(shuffle.rows for shuffle in shuffles_of(result))
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _walk(node) -> Iterator[Shuffle]:
     if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
         rows = int(str(node.getRuntimeStatistics().rowCount().get()))

@@ -1,18 +1,30 @@
+import csv
+import gzip
+import io
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.planner import risk_summary
-from shelfcast.sources.csv_files import MAX_RECORD_LINES, read_csv_table, read_fields, write_csv
+from shelfcast.sources.csv_files import read_csv_table, read_fields, write_csv
 from shelfcast.sources.result_files import read_forecasts, read_recommendations
 from shelfcast.sources.schemas import DAILY_SALES, STORES
 from shelfcast.sources.tables import RetailTables
 from tests.comparison import assert_same_rows
 from tests.made_up import column, day, frame, store
 from tests.settings import LARGE_TABLE_PLANS, spark_settings
+from tests.shuffles import jobs_of, rows_shuffled
 
 SALES_HEADER = ",".join(DAILY_SALES.columns)
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+
+def as_csv(rows) -> bytes:
+    text = io.StringIO()
+    csv.writer(text).writerows([("id", "text"), *rows])
+    return text.getvalue().encode()
 
 
 def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -79,11 +91,84 @@ def test_line_ends_and_blank_lines_mean_the_same_at_any_split_size(spark, tmp_pa
 
 
 def test_a_stray_quote_fails_before_the_rest_of_the_file_is_gathered(spark, tmp_path):
-    (tmp_path / "stray.csv").write_text('id,text\n1,"a\n' + "2,b\n" * MAX_RECORD_LINES)
+    (tmp_path / "stray.csv").write_text('id,text\n1,"a\n' + "2,b\n" * 100_000)
     with pytest.raises(ValueError, match="a quote stays open"):
         read_fields(spark, [str(tmp_path / "stray.csv")], ["id", "text"])
 
 
+@pytest.mark.parametrize("split_bytes", ["100k", "128m"])
+def test_a_value_may_have_any_number_of_lines_unless_records_are_limited(spark, tmp_path, split_bytes):
+    rows = [("1", "a"), ("2", "x,y\n" * 150_000), ("3", "b")]
+    (tmp_path / "long.csv").write_bytes(as_csv(rows))
+    with spark_settings(spark, {SPLIT_BYTES: split_bytes}):
+        assert sorted(read_fields(spark, [str(tmp_path)], ["id", "text"]).collect()) == rows
+        with pytest.raises(Exception, match="unreadable record"):
+            read_fields(spark, [str(tmp_path)], ["id", "text"], max_record_bytes=500_000).collect()
+
+
+@pytest.mark.parametrize("spanning", [{1000}, range(4000)])
+def test_only_records_that_cross_a_split_are_shuffled(spark, tmp_path, spanning):
+    rows = [(str(n), "two\nlines" if n in spanning else "one line") for n in range(4000)]
+    splits = (tmp_path / "big.csv").write_bytes(as_csv(rows)) // 8192 + 1
+    with spark_settings(spark, LARGE_TABLE_PLANS | {SPLIT_BYTES: "8k"}):
+        records = read_fields(spark, [str(tmp_path)], ["id", "text"])
+        assert rows_shuffled(records) <= 2 * min(len(spanning), splits)
+        assert sorted(records.collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("170", "1"), ("900", "3"), ("128m", "7")])
+def test_random_files_read_as_a_sequential_parser_reads_them(spark, tmp_path, split_bytes, batch_rows):
+    dice, expected = random.Random(split_bytes), []
+    for name in ("a.csv", "b [1] 50%.csv", "plain.csv", "packed.csv.gz"):
+        pieces = ["x", "é", ",", '"'] + ([] if name == "plain.csv" else ["\n", "\r\n", "\nid,text\n", "y\n" * 70])
+        rows = [(f"{name}{n}", "".join(dice.choices(pieces, k=dice.randint(1, 4)))) for n in range(12)]
+        (tmp_path / name).write_bytes(gzip.compress(as_csv(rows)) if name.endswith(".gz") else as_csv(rows))
+        expected += rows
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows, "spark.sql.files.openCostInBytes": "0"}
+    with spark_settings(spark, small):
+        with spark_settings(spark, {SPLIT_BYTES: split_bytes}):
+            records = read_fields(spark, [str(tmp_path)], ["id", "text"])
+        # The splits stay as they were counted, although Spark would now choose others.
+        assert sorted(records.collect()) == sorted(expected)
+
+
+def test_a_repeated_header_is_found_among_values_that_span_lines(spark, tmp_path):
+    (tmp_path / "twice.csv").write_bytes(as_csv([("1", "a\nb")]) * 2)
+    with pytest.raises(ValueError, match="header occurs more than once"):
+        read_fields(spark, [str(tmp_path)], ["id", "text"])
+
+
+def test_more_result_files_take_no_more_jobs(spark, tmp_path):
+    layouts = [
+        "date,store_id,product_id,actual,forecast\n{},S{},P1,1,2",
+        "date,store_id,product_id,y_pred,y_true\n{},S{},P1,2,1",
+    ]
+
+    def jobs(count):
+        (tmp_path / str(count)).mkdir()
+        for n in range(count):
+            (tmp_path / f"{count}/{n}.csv").write_text(layouts[n % 2].format(day(0), n))
+        found = []
+        taken = jobs_of(spark, lambda: found.extend(read_forecasts(spark, str(tmp_path / str(count))).collect()))
+        assert sorted(row[1:5] for row in found) == sorted((f"S{n}", "P1", 1, 2) for n in range(count))
+        return taken
+
+    assert jobs(150) == jobs(4) <= 4
+
+
+def test_each_part_of_a_result_has_its_own_header_and_none_may_be_empty(spark, tmp_path):
+    (tmp_path / "run/late").mkdir(parents=True)
+    (tmp_path / "run/_SUCCESS").touch()
+    (tmp_path / "run/a.csv").write_text('\ufeff"date",store_id,product_id,actual,forecast\r\n2025-01-01,S1,P1,1,2\r\n')
+    (tmp_path / "run/late/b.csv").write_text('a.b,y_pred,y_true,date,store_id,product_id\n"x\ny",4,3,2025-01-02,S1,P1')
+    assert [row[3:5] for row in sorted(read_forecasts(spark, str(tmp_path)).collect())] == [(1, 2), (3, 4)]
+    (tmp_path / "run/cut off.csv").touch()
+    with pytest.raises(ValueError, match="cut off.csv"):
+        read_forecasts(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_forecasts(spark, str(tmp_path / "absent"))
+
+
 def test_forecast_columns_are_resolved_from_each_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("y_pred,date,store_id,product_id,y_true,note\n1.5,2025-01-01,007, P1,,x\n")
     (tmp_path / "b.csv").write_text("date,store_id,product_id,actual,forecast,prediction\n2025-01-02,S1,P1,4,9,2\n")
