@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = queries.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("--source", required=True, help="folder of input tables")
         command.add_argument("--output", help="folder to publish in")
+        command.add_argument("--database", help="keep SQL views of the output's tables in this database")
         command.add_argument("--rows", type=int, default=20, help="how many result rows to print")
         _add_settings(command, query)
         command.set_defaults(action=_run, query=query)
@@ -52,6 +53,17 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("--rows", type=int, default=20)
     show.set_defaults(action=_show)
 
+    sql = commands.add_parser("sql", help="run a query on the tables of an output folder")
+    sql.add_argument("output")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20)
+    sql.set_defaults(action=_sql)
+
+    expose = commands.add_parser("expose", help="keep catalog views of an output folder's current tables")
+    expose.add_argument("output")
+    expose.add_argument("database")
+    expose.set_defaults(action=_expose)
+
     export = commands.add_parser("export", help="copy a published table to a new folder of plain files")
     for name in ("output", "table", "target"):
         export.add_argument(name)
@@ -66,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _settings(query: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(query).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "source", "output")]
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "source", "output", "database")]
 
 
 def _add_settings(command: argparse.ArgumentParser, query: Callable) -> None:
@@ -103,13 +115,20 @@ def _chosen(arguments: argparse.Namespace, name: str, default: object) -> object
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = arguments.query
     settings = {setting.name: _chosen(arguments, setting.name, setting.default) for setting in _settings(query)}
-    if "output" in inspect.signature(query).parameters:
+    if arguments.database and not arguments.output:
+        raise ValueError("--database needs --output")
+    parameters = inspect.signature(query).parameters
+    if arguments.database and "database" in parameters:
+        settings["database"] = arguments.database
+    if "output" in parameters:
         result = query(spark, arguments.source, arguments.output, **settings)
     else:
         result = query(spark, arguments.source, **settings)
         if arguments.output:
             with OutputFolder(spark, arguments.output).release() as folder:
                 result = folder.write(query.__name__, result)
+    if arguments.database:
+        _expose(spark, arguments)
     _print(result, arguments.rows)
 
 
@@ -122,6 +141,17 @@ def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(name, *folder.locations(name), sep="\n  ")
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    folder = OutputFolder(spark.newSession(), arguments.output)
+    for name in folder.names:
+        folder.read(name).createTempView(name)
+    _print(folder.spark.sql(arguments.statement), arguments.rows)
+
+
+def _expose(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    OutputFolder(spark, arguments.output).expose(arguments.database)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = OutputFolder(spark, arguments.output).read(arguments.table)
     if arguments.format == "csv":

@@ -11,6 +11,7 @@ from shelfcast.settings import GRAIN, PERIODS, REVIEW_DAYS, SERIES, Periods
 from shelfcast.sources.outputs import BY_MONTH, OutputFolder, read_stored
 from shelfcast.sources.schemas import INVENTORY, PANEL_TABLES
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.stored import series_buckets
 from shelfcast.sources.tables import RetailTables
 
 FEATURES = "demand_features"
@@ -19,7 +20,9 @@ FEATURES = "demand_features"
 def feature_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build, verify and publish the 50-column feature table, with the null counts of its history features.
 
-    Forecast jobs that are given the same output folder reuse it for as long as the source is unchanged.
+    It is stored by month and bucketed by series. The build's one shuffle is therefore the last: the check, the
+    leakage audit and the protection targets run their windows on the stored buckets. Jobs that are given the
+    same output folder reuse the table for as long as the source is unchanged.
     """
     return publish_features(RetailTables(spark, source), OutputFolder(spark, output), rebuild=True)
 
@@ -28,7 +31,8 @@ def publish_features(tables: RetailTables, folder: OutputFolder, rebuild: bool =
     """The feature table as a restartable stage: published unless the folder has it for these source files."""
 
     def build() -> None:
-        stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()), BY_MONTH, rebalance=False)
+        buckets = series_buckets(tables.spark, tables.size(INVENTORY))
+        stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()), BY_MONTH, buckets=buckets)
         folder.write_all(
             {"feature_checks": features.check_features(stored), "feature_missingness": features.missingness(stored)}
         )
@@ -80,12 +84,18 @@ def feature_missingness(spark: SparkSession, source: str) -> DataFrame:
 def protection_targets(
     spark: SparkSession, source: str, output: str | None = None, review_days: int = REVIEW_DAYS
 ) -> DataFrame:
-    """Label each ledger day with the demand that followed over the lead time plus the review period."""
-    tables = RetailTables(spark, source)
-    lead_times = tables.products.where(F.col("lead_time_days") > 0).select("product_id", "lead_time_days")
-    labelled = targets.with_protection_target(join_master(tables.inventory, lead_times, "inner"), review_days)
+    """Label each ledger day with the demand that followed over the lead time plus the review period.
+
+    If ``output`` holds a current feature table, the labels come from its buckets without any shuffle.
+    """
+    tables, folder = RetailTables(spark, source), OutputFolder(spark, output)
+    if has_current_features(tables, folder):
+        days = folder.read(FEATURES)
+    else:
+        days = join_master(tables.inventory, tables.products.select("product_id", "lead_time_days"), "inner")
+    labelled = targets.with_protection_target(days.where(F.col("lead_time_days") > 0), review_days)
     columns = [*GRAIN, "lead_time_days", "protection_period_days", "target_end_date", "protection_period_demand"]
-    with OutputFolder(spark, output).release() as folder:
+    with folder.release():
         stored = folder.write("protection_targets", labelled.select(columns))
         enforce("protection targets", targets.check_targets(stored, review_days))
         folder.write("protection_target_coverage", targets.target_coverage(stored))

@@ -61,3 +61,10 @@ judged AS (
 SELECT judged.line_id, status, date, store_id, product_id, units_sold, selling_price, promotion_id, discount_pct
 FROM judged LEFT JOIN typed ON typed.line_id = CASE WHEN status = 'ok' THEN judged.line_id END
 """
+
+SQL_WAREHOUSE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS row_count,
+        (SELECT count(*) FROM (DESCRIBE {name}))::INT AS column_count"""
+    for name in ("products", "stores", "promotions", "daily_sales", "inventory")
+)

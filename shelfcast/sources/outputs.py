@@ -4,6 +4,8 @@ Each write goes to a new Parquet folder, ``<output>/<table>/<version>``. A small
 ``<output>/_releases`` says which folders are current, and publishing is the rename of one such
 file. So a job can verify what it wrote before anyone sees it, a stopped job leaves the last release
 intact, and no published file is ever overwritten or removed. One job at a time may write to a folder.
+
+A folder that has been exposed as a database keeps one catalog view per table pointing at the current release.
 """
 
 import json
@@ -21,6 +23,9 @@ from pyspark.sql.types import StructType
 from shelfcast.concurrency import map_concurrently
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.scratch import new_folder, temporary
+from shelfcast.sources.stored import StoredTable, write_bucketed
+from shelfcast.sources.table_files import TableFiles
+from shelfcast.sources.views import point_views
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +34,7 @@ BY_WEEK = "trunc(date, 'week')"
 BY_DAY = "date"
 
 _WHOLE_TABLE = "all"
+_DATABASE = "_database"
 _GIB = 1024**3
 
 
@@ -47,6 +53,11 @@ class _Entry:
     partition_by: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
     made_from: str | None = None
+    buckets: int | None = None
+
+    def folders_of(self, partitions: Iterable[str] | None) -> list[str]:
+        wanted = self.folders if partitions is None else self.folders.keys() & set(partitions)
+        return [self.folders[partition] for partition in sorted(wanted)]
 
 
 class OutputFolder:
@@ -59,6 +70,7 @@ class OutputFolder:
         releases = [name for name in (self._root / "_releases").names() if name.endswith(".json")]
         self._release_number = int(releases[-1].removesuffix(".json")) if releases else 0
         recorded = json.loads((self._root / f"_releases/{releases[-1]}").read_text()) if releases else {}
+        self.database: str | None = recorded.pop(_DATABASE, None)
         self._published = {name: _Entry(**entry) for name, entry in recorded.items()}
         self._tables = dict(self._published)
         self._unpublished: list[Location] = []
@@ -73,17 +85,13 @@ class OutputFolder:
 
     def locations(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
         """The plain Parquet folders that currently make up a table, or some of its partitions."""
-        folders = self._entry(name).folders
-        wanted = folders if partitions is None else folders.keys() & set(partitions)
-        return [f"{self.path}/{folders[partition]}" for partition in sorted(wanted)]
+        return [f"{self.path}/{folder}" for folder in self._entry(name).folders_of(partitions)]
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name).schema)
-        paths = self.locations(name, partitions)
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(1).select(nulls).limit(0)
+        return self._stored(self._entry(name), partitions).read()
+
+    def files(self, name: str) -> TableFiles:
+        return TableFiles.parquet(self.spark, self.locations(name), StructType.fromJson(self._entry(name).schema))
 
     def read_days(self, name: str, first: date, last: date) -> DataFrame:
         """The rows with a ``date`` from ``first`` to ``last``, opening only the partitions that can hold any."""
@@ -102,14 +110,22 @@ class OutputFolder:
         """Start an empty table unless it exists. ``partition_by`` is SQL giving a non-null date or integer."""
         self._tables.setdefault(name, _Entry(schema.jsonValue(), partition_by))
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+        buckets: int | None = None,
+    ) -> DataFrame:
         """Replace a whole table and return it as stored.
 
         Rebalancing gathers small partitions into few files and splits large ones over many tasks. A table
-        with few partitions can do without that shuffle.
+        with few partitions can do without that shuffle. A daily table can instead be stored in ``buckets``
+        by series, each sorted by series and date; work per series on the stored table then needs no shuffle.
         """
-        folders = self._store(name, rows, partition_by, rebalance)
-        self._tables[name] = _Entry(rows.schema.jsonValue(), partition_by, folders)
+        entry = _Entry(rows.schema.jsonValue(), partition_by, buckets=buckets)
+        self._tables[name] = replace(entry, folders=self._store(name, rows, entry, rebalance))
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -127,7 +143,7 @@ class OutputFolder:
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows`` the whole content of the given partitions; the others keep their files."""
         entry, replaced = self._entry(name), set(partitions)
-        written = self._store(name, rows.to(StructType.fromJson(entry.schema).toNullable()), entry.partition_by)
+        written = self._store(name, rows.to(StructType.fromJson(entry.schema).toNullable()), entry)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows for {name} fall outside the partitions being replaced: {sorted(strays)}")
         kept = {partition: folder for partition, folder in entry.folders.items() if partition not in replaced}
@@ -150,6 +166,21 @@ class OutputFolder:
             self._scratch.close()
         if self._tables != self._published:
             self._publish()
+        if self.database:
+            self._point_views(self.database)
+
+    def expose(self, database: str) -> None:
+        """Let SQL read each published table as ``<database>.<table>``, now and after every later release.
+
+        The choice is recorded in the folder, so the views follow whichever job publishes there next. They last
+        as long as the session's catalog does: with a metastore they serve other applications too.
+        """
+        if self._tables != self._published:
+            raise RuntimeError("publish or discard the pending writes before exposing the folder")
+        self._point_views(database)
+        if database != self.database:
+            self.database = database
+            self._publish()
 
     def discard(self) -> None:
         """Forget the writes since the last release. Their files go when the application ends."""
@@ -167,10 +198,10 @@ class OutputFolder:
         ``made_from`` identifies the inputs and settings. The step is skipped if the published
         tables were made from the same.
         """
-        if not rebuild and all(self.made_from(name) == made_from for name in names):
-            log.info("keeping %s from an earlier run", ", ".join(names))
-            return
         with self.release():
+            if not rebuild and all(self.made_from(name) == made_from for name in names):
+                log.info("keeping %s from an earlier run", ", ".join(names))
+                return
             build()
             for name in names:
                 self._tables[name] = replace(self._entry(name), made_from=made_from)
@@ -192,16 +223,27 @@ class OutputFolder:
             raise FileNotFoundError(f"{self.path} has no table {name!r}; it has {self.names}")
         return self._tables[name]
 
-    def _store(self, name: str, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> dict[str, str]:
+    def _stored(self, entry: _Entry, partitions: Iterable[str] | None = None) -> StoredTable:
+        root = self._root.address
+        folders = [f"{root}/{folder}" for folder in entry.folders_of(partitions)]
+        return StoredTable(self.spark, folders, StructType.fromJson(entry.schema), entry.buckets)
+
+    def _point_views(self, database: str) -> None:
+        point_views(self.spark, database, {name: self._stored(entry) for name, entry in self._published.items()})
+
+    def _store(self, name: str, rows: DataFrame, layout: _Entry, rebalance: bool = True) -> dict[str, str]:
         version = f"{name}/{self._release_number + 1:08d}-{uuid.uuid4().hex[:12]}"
         target = self._root / version
         self._unpublished.append(target)
-        if partition_by is None:
-            rows.write.parquet(target.path)
-            return {_WHOLE_TABLE: version}
-        labelled = rows.withColumn("part", _partition_label(partition_by))
-        (labelled.hint("rebalance", "part") if rebalance else labelled).write.partitionBy("part").parquet(target.path)
-        return self._partition_folders(version)
+        parts = ["part"] if layout.partition_by else []
+        if parts:
+            rows = rows.withColumn("part", _partition_label(layout.partition_by))
+        if layout.buckets:
+            write_bucketed(rows, target.address, layout.buckets, parts)
+        else:
+            balanced = rows.hint("rebalance", *parts) if parts and rebalance else rows
+            balanced.write.parquet(target.path, partitionBy=parts or None)
+        return self._partition_folders(version) if parts else {_WHOLE_TABLE: version}
 
     def _partition_folders(self, version: str) -> dict[str, str]:
         names = [name for name in (self._root / version).names() if name.startswith("part=")]
@@ -209,7 +251,8 @@ class OutputFolder:
 
     def _publish(self) -> None:
         draft = self._root / f"_releases/{uuid.uuid4().hex}.draft"
-        draft.create(json.dumps({name: asdict(entry) for name, entry in self._tables.items()}, sort_keys=True))
+        recorded = {name: asdict(entry) for name, entry in self._tables.items()} | {_DATABASE: self.database}
+        draft.create(json.dumps(recorded, sort_keys=True))
         draft.rename(self._root / f"_releases/{self._release_number + 1:08d}.json")
         self._release_number += 1
         self._published, self._unpublished = dict(self._tables), []

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.keys import collapse_copies
 from shelfcast.sources import schemas
-from shelfcast.sources.csv_files import read_csv_table
+from shelfcast.sources.csv_files import read_csv_table, scan_csv_table
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import Table
+from shelfcast.sources.table_files import FILE_IDENTITY, TableFiles, list_files
 
 
 class RetailTables:
@@ -19,12 +20,19 @@ class RetailTables:
 
     Raw exports may repeat rows. ``stored`` returns them as they are; ``unique`` and the properties
     return each row once. The load jobs have already removed repeats, so reading their output skips
-    that shuffle.
+    that shuffle. With ``max_record_bytes``, a longer CSV record fails the job.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet", "csv")):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        formats: tuple[str, ...] = ("parquet", "csv"),
+        max_record_bytes: int | None = None,
+    ):
         self.spark = spark
         self._formats = formats
+        self._max_record_bytes = max_record_bytes
         self._folder = Location(spark, folder)
         self._loaded = OutputFolder(spark, folder)
 
@@ -33,7 +41,7 @@ class RetailTables:
             return self._loaded.read(table.name)
         path = self._export(table).path
         if path.endswith(".csv"):
-            return read_csv_table(self.spark, path, table)
+            return read_csv_table(self.spark, path, table, self._max_record_bytes)
         return self.spark.read.schema(table.schema).parquet(path).select(table.columns)
 
     def unique(self, table: Table, where: Column | None = None) -> DataFrame:
@@ -58,14 +66,24 @@ class RetailTables:
         options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
         return self.spark.readStream.schema(table.schema).options(**options).parquet(path).select(table.columns)
 
+    def files(self, table: Table) -> TableFiles:
+        """The table's files, to be read selectively. Their rows are as stored."""
+        if table.name in self._loaded:
+            return self._loaded.files(table.name)
+        spark, export, limit = self.spark, self._export(table), self._max_record_bytes
+        if export.path.endswith(".csv"):
+            return TableFiles(spark, [export.path], lambda paths: scan_csv_table(spark, paths, table, limit))
+        # Columns that the export keeps in folder names are found relative to its root.
+        options = {"basePath": export.path} if export.is_folder() else {}
+        return TableFiles.parquet(spark, [export.path], table.schema, **options)
+
     def size(self, table: Table) -> int:
         return sum(Location(self.spark, path).size() for path in self._paths(table))
 
     def fingerprint(self, tables: Iterable[Table]) -> str:
         """A digest of the tables' file names, sizes and change times; no file content is read."""
-        paths = [path for table in tables for path in self._paths(table)]
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        return str(files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0])
+        files = list_files(self.spark, [path for table in tables for path in self._paths(table)])
+        return str(files.agg(F.hex(F.bit_xor(F.xxhash64(*FILE_IDENTITY)))).first()[0])
 
     @cached_property
     def products(self) -> DataFrame:

@@ -34,3 +34,11 @@ def test_a_result_is_published_shown_and_exported(spark, tidy, output, tmp_path,
 def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["run", "monthly_trend", "--source", str(tmp_path)]) == 1
     assert "inventory.parquet" in capsys.readouterr().err
+
+
+def test_published_tables_are_read_by_sql(spark, tidy, output, capsys):
+    run = ["run", "monthly_trend", "--source", tidy, "--database", "trends", "--rows", "0"]
+    assert (main(run), main([*run, "--output", output])) == (1, 0)
+    assert spark.sql("SELECT count(*) FROM trends.monthly_trend").first()[0] == 12
+    assert main(["sql", output, "SELECT count(*) * 1000 AS months FROM monthly_trend"]) == 0
+    assert "12000" in capsys.readouterr().out
