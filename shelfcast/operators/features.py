@@ -72,17 +72,29 @@ def with_history(days: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[
         }
         | {f"demand_lag_{rows}": F.lag("demand_units", rows).over(timeline).cast("double") for rows in lags}
     )
-    features = [F.col(f"demand_lag_{rows}") for rows in lags]
-    for rows in windows:
-        count, total, low, high = (f"_{name}_{rows}" for name in _RUNNING_SUMS)
-        narrow = f"{count} * {low} - {total} * {total}"
-        wide = f"{count} * ({high} * 4294967296BD + {low}) - {total} * 1BD * {total}"
-        variance = f"try_divide(if({high} = 0, double({narrow}), double({wide})), {count} * ({count} - 1))"
-        features += [
-            F.expr(f"try_divide({total}, {count}) AS demand_rolling_mean_{rows}"),
-            F.expr(f"sqrt({variance}) AS demand_rolling_std_{rows}"),
-        ]
-    return windowed.select(*days.columns, *features, F.expr("try_divide(_total, _count) AS demand_expanding_mean"))
+    return windowed.select(*days.columns, *_history_columns(lags, windows))
+
+
+def history_after(summaries: DataFrame) -> DataFrame:
+    """Replace the ``days`` of each series' demand summary by the history features that its next row would have.
+
+    They come from the same integer sums as in ``with_history``, and so are equal to the last digit.
+    """
+    others = [column for column in summaries.columns if column != "days"]
+    latest = F.slice(F.reverse("days.demand_units"), 1, LOOKBACK_ROWS)
+    lags = [F.expr(f"double(max(demand_units) FILTER (WHERE _back = {lag - 1})) AS demand_lag_{lag}") for lag in LAGS]
+    sums = [
+        F.expr(f"{total} FILTER (WHERE _back < {rows}) AS _{name}_{rows}")
+        for rows in WINDOWS
+        for name, total in _RUNNING_SUMS.items()
+    ]
+    return (
+        summaries.select(*others, F.posexplode(latest).alias("_back", "demand_units"))
+        .groupBy(*others)
+        .agg(*lags, *sums)
+        .withColumns({"_total": F.col("demand_total"), "_count": F.col("demand_days")})
+        .select(*others, *_history_columns(LAGS, WINDOWS))
+    )
 
 
 def price_features() -> dict[str, Column]:
@@ -181,5 +193,20 @@ def missingness(features: DataFrame) -> DataFrame:
     return row_per_label(features, "feature", measures)
 
 
+def _history_columns(lags: Sequence[int], windows: Sequence[int]) -> list[Column]:
+    """The history features, from the lags and the sums over each window and over all earlier rows."""
+    features = [F.col(f"demand_lag_{rows}") for rows in lags]
+    for rows in windows:
+        count, total, low, high = (f"_{name}_{rows}" for name in _RUNNING_SUMS)
+        narrow = f"{count} * {low} - {total} * {total}"
+        wide = f"{count} * ({high} * 4294967296BD + {low}) - {total} * 1BD * {total}"
+        variance = f"try_divide(if({high} = 0, double({narrow}), double({wide})), {count} * ({count} - 1))"
+        features += [
+            F.expr(f"try_divide({total}, {count}) AS demand_rolling_mean_{rows}"),
+            F.expr(f"sqrt({variance}) AS demand_rolling_std_{rows}"),
+        ]
+    return [*features, F.expr("try_divide(_total, _count) AS demand_expanding_mean")]
+
+
 def _differs(found: str, expected: str) -> Column:
     return F.expr(f"coalesce(abs({found} - {expected}) > {AUDIT_TOLERANCE}, isnull({found}) != isnull({expected}))")

@@ -82,6 +82,21 @@ def recommend(snapshot: DataFrame, service_factor: float = SERVICE_FACTOR, revie
     )
 
 
+def compare_orders(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two decisions for one day side by side, with ``order_change``; a side that lacks a position orders nothing.
+
+    ``new`` must carry ``demand_expanding_mean`` besides the columns of ``recommend``.
+    """
+    outcome = ["recommended_replenishment", "stockout_risk"]
+    before = {name: f"old_{name}" for name in ("current_inventory", "expected_daily_demand", *outcome)}
+    inputs = ["current_inventory", "lead_time_days", "demand_expanding_mean", VARIABILITY, "expected_daily_demand"]
+    levels = ["safety_stock", "reorder_point", "target_inventory"]
+    change = F.zeroifnull("recommended_replenishment") - F.zeroifnull("old_recommended_replenishment")
+    earlier = old.select(*GRAIN, *before).withColumnsRenamed(before)
+    later = new.select(*GRAIN, *inputs, *levels, *outcome)
+    return earlier.join(later, GRAIN, "full").withColumn("order_change", change)
+
+
 def check_recommendations(recommendations: DataFrame) -> DataFrame:
     """One complete decision per store and product, with levels that make sense."""
     required = [

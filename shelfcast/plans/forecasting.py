@@ -18,10 +18,10 @@ from shelfcast.operators.frames import literal_rows, union_all
 from shelfcast.operators.keys import join_days
 from shelfcast.operators.next_day import next_day_features
 from shelfcast.plans.features import model_rows
+from shelfcast.plans.summaries import ledger_files, refresh_summaries
 from shelfcast.settings import GRAIN, HOLDOUT_DAYS, PERIODS, REVIEW_DAYS, SERIES, Periods
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, PROMOTIONS
-from shelfcast.sources.scratch import temporary
+from shelfcast.sources.schemas import DAILY_SALES, PROMOTIONS
 from shelfcast.sources.tables import RetailTables
 
 DAILY_PREDICTIONS = "daily_predictions"
@@ -72,6 +72,7 @@ def saved_model_scoring(
     source: str,
     output: str | None = None,
     model_path: str | None = None,
+    ledger_path: str | None = None,
     cutoff: date = PERIODS.test_start,
     boosting: Boosting = BOOSTING,
 ) -> DataFrame:
@@ -79,24 +80,31 @@ def saved_model_scoring(
 
     ``model_path`` names the output folder of an earlier daily forecast, and then nothing is trained. Without
     it the model in ``output`` is used, which a first run trains with ``cutoff`` and ``boosting``.
+
+    History comes from the demand summaries in ``output``, so from the second night on only the ledger files that
+    are new or changed are read. ``ledger_path`` may name a corrected ledger, as for ``demand_summaries``.
     """
     if model_path is None:
         folder = OutputFolder(spark, output)
         model_path = output = folder.path
         if MODEL not in folder:
             daily_demand_forecast(spark, source, model_path, cutoff, boosting)
-    return forecast_next_day(spark, model_path, source, output)
+    return forecast_next_day(spark, model_path, source, output, ledger_path)
 
 
-def forecast_next_day(spark: SparkSession, model_path: str, source: str, output: str | None = None) -> DataFrame:
+def forecast_next_day(
+    spark: SparkSession, model_path: str, source: str, output: str | None = None, ledger_path: str | None = None
+) -> DataFrame:
     """Publish tomorrow's forecast by the model stored at ``model_path``, and the series that it cannot cover."""
     stored, tables = StoredModel.read(OutputFolder(spark, model_path)), RetailTables(spark, source)
-    ledger, origin = tables.stored(INVENTORY), F.lit(stored.calendar_origin).cast("date")
-    features = next_day_features(ledger, tables.unique(PROMOTIONS), tables.products, tables.stores, origin)
+    origin = F.lit(stored.calendar_origin).cast("date")
     columns = [*GRAIN, "promotion_id", "discount_pct", "selling_price", BENCHMARK_COLUMN, "prediction"]
     reason = F.when(F.col("date").isNull(), "not_on_last_day").otherwise("short_history").alias("reason")
-    with OutputFolder(spark, output).release() as folder, temporary(features) as rows:
-        every_series = ledger.select(*SERIES).distinct().join(rows, SERIES, "left")
+    with OutputFolder(spark, output).release() as folder:
+        summaries = refresh_summaries(folder, ledger_files(tables, ledger_path))
+        features = next_day_features(summaries, tables.unique(PROMOTIONS), tables.products, tables.stores, origin)
+        rows = folder.scratch(features)
+        every_series = summaries.select(*SERIES).join(rows, SERIES, "left")
         folder.write_all(
             {
                 NEXT_DAY_FORECAST: stored.model.predict(rows.where(splits.is_warmed_up())).select(columns),

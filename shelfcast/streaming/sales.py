@@ -1,24 +1,21 @@
 """Streams over the sales feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import changes, uploads
 from shelfcast.operators.frames import union_all
+from shelfcast.plans.corrections import CURRENT_SALES, merge_uploads, start_sales
 from shelfcast.settings import GRAIN, SERIES
-from shelfcast.sources.outputs import BY_MONTH, OutputFolder, date_partitioning
+from shelfcast.sources.outputs import BY_MONTH, OutputFolder
 from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, SALES_UPLOADS
-from shelfcast.sources.scratch import temporary
 from shelfcast.sources.tables import RetailTables
 from shelfcast.streaming.arrivals import record_arrivals
 from shelfcast.streaming.runner import CATCH_UP, Pace, follow
 
-CURRENT_SALES = "current_sales"
-REJECTED_LINES = "rejected_sales_lines"
 DISCREPANCIES = "sales_discrepancies"
 
-UPLOAD_VERSION = ("landed_at", "line_id")
-
 
 def stream_sales_upsert(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -28,21 +25,9 @@ def stream_sales_upsert(
     The table starts as the source's sales. Per day, store and product, the line that landed last wins.
     """
     tables, folder = RetailTables(spark, source), OutputFolder(spark, output)
-    if CURRENT_SALES not in folder:
-        unversioned = {column: F.lit(None).cast(SALES_UPLOADS.types[column]) for column in UPLOAD_VERSION}
-        partitioning = date_partitioning(tables.size(DAILY_SALES))
-        with folder.release():
-            folder.write(CURRENT_SALES, tables.daily_sales.withColumns(unversioned), partitioning)
-            folder.declare(REJECTED_LINES, SALES_UPLOADS.schema.add("status", "string"), "to_date(landed_at)")
-
-    def apply(batch: DataFrame) -> None:
-        with temporary(uploads.parse_sales_lines(batch)) as parsed:
-            accepted = changes.newest_versions(uploads.accepted_sales(parsed), UPLOAD_VERSION)
-            rejected = uploads.rejected_lines(parsed)
-            folder.merge(CURRENT_SALES, accepted, lambda stored: changes.upsert(stored, accepted, UPLOAD_VERSION))
-            folder.merge(REJECTED_LINES, rejected, lambda stored: stored.unionByName(rejected).distinct())
-
-    follow(tables.stream(SALES_UPLOADS, pace.batch_bytes), folder, CURRENT_SALES, apply, pace)
+    with folder.release():
+        start_sales(tables, folder)
+    follow(tables.stream(SALES_UPLOADS, pace.batch_bytes), folder, CURRENT_SALES, partial(merge_uploads, folder), pace)
     return folder.read(CURRENT_SALES).drop("landed_at")
 
 

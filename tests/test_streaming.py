@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.plans.corrections import REJECTED_LINES
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, SALES_UPLOADS
 from shelfcast.streaming import ledger, ledger_sql, sales, sales_sql
@@ -57,7 +58,7 @@ def test_shuffled_overlapping_batches_with_a_stop(
     assert_same_rows(stream(spark, str(source), output, ONE_FILE_PER_BATCH), run_sql(str(source), sql))
     if SALES_UPLOADS in feeds:
         bad_lines = sum(status not in (None, "ok") for _, status in UPLOAD_LINES)
-        assert OutputFolder(spark, output).read(sales.REJECTED_LINES).count() == bad_lines
+        assert OutputFolder(spark, output).read(REJECTED_LINES).count() == bad_lines
 
 
 def test_a_small_batch_writes_only_its_own_series_and_old_batches_are_folded(
