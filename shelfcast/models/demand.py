@@ -7,6 +7,7 @@ the levels. That matters on a cluster, where every level of every tree is a pass
 """
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -15,14 +16,12 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.inputs import BASE_MODEL, LabelEncoder, ModelSpec, encoded_name, training_totals
+from shelfcast.models.inputs import BASE_MODEL, LEVEL_INPUT, LabelEncoder, ModelSpec, encoded_name, training_totals
 from shelfcast.models.training import in_canonical_order
 from shelfcast.operators.features import HISTORY_FEATURES
 from shelfcast.settings import GRAIN
 from shelfcast.sources.scratch import temporary
 
-LEVEL_INPUT = "demand_rolling_mean_28"
-LEVEL_SOURCES = (LEVEL_INPUT, "demand_expanding_mean", "base_daily_demand")
 LEVEL_OFFSET = 0.5
 
 # MLlib's trees take no nulls. A value below any real one lets a split set the missing ones apart.
@@ -33,8 +32,13 @@ MISSING = -1e12
 class Boosting:
     """Settings of the tree ensemble. Depth 5 allows 32 leaves.
 
-    Up to ``trees`` are grown, until one lowers the error on the last ``stopping_days`` of training by less
-    than the share ``min_gain``. Those days, at most a tenth of all, are not fitted; with 0 all trees are grown.
+    A trial on all but the last ``stopping_days`` of training, at most a tenth of its days, chooses the number of
+    trees: up to ``trees`` are grown, until one lowers the error on those days by less than the share ``min_gain``.
+    That many are then fitted on every training row. With 0 days there is no trial and all ``trees`` are grown.
+
+    Attribute labels too rare to fill a leaf are left out, which changes no tree. MLlib spends four bytes per row
+    on each of the others, so more than ``max_one_hot_labels`` of them are an error; ``None`` allows any number.
+    Attributes named in ``mean_encoded`` take one input each instead, as ids do, however many labels they have.
     """
 
     trees: int = 250
@@ -44,6 +48,8 @@ class Boosting:
     stopping_days: int = 56
     min_gain: float = 1e-4
     seed: int = 42
+    max_one_hot_labels: int | None = 50_000
+    mean_encoded: Sequence[str] = ()
 
     def learner(self) -> GBTRegressor:
         return GBTRegressor(
@@ -104,21 +110,20 @@ class DemandModel:
         boosting: Boosting = BOOSTING,
     ) -> "DemandModel":
         """Learn from all feature rows with a target of 0 or more. They are read twice, so store them."""
-        started = time.perf_counter()
+        started, spec = time.perf_counter(), spec.with_means_for(boosting.mean_encoded)
         training = features.where(target.is_learnable)
         relative_target = F.expr(f"{target.column} / {target.scale}")
-        with temporary(training_totals(_with_level(training), spec, relative_target - 1)) as totals:
+        with temporary(training_totals(_with_level(training, spec), spec, relative_target - 1)) as totals:
             row_count, first, last = totals.agg(F.sum("rows"), F.min("first_date"), F.max("last_date")).first()
-            untrained = cls(spec, target, LabelEncoder.fit(totals, spec), row_count or 0)
+            encoder = LabelEncoder.fit(totals, spec, boosting.min_leaf_rows, boosting.max_one_hot_labels)
+        untrained = cls(spec, target, encoder, row_count or 0)
         if not row_count:
             return untrained
 
-        learner, stopping_days = boosting.learner(), min(boosting.stopping_days, (last - first).days // 10)
-        if stopping_days:
-            learner.setValidationIndicatorCol("_stopping")
+        stopping_days = min(boosting.stopping_days, (last - first).days // 10)
         # Weighting by level makes a leaf's value its total demand over its total level, so that busy
         # series count for as much as they do in the error measures.
-        examples = untrained._with_vector(_with_level(untrained.prepare(training, out_of_fold=True))).select(
+        examples = untrained._with_vector(_with_level(untrained.prepare(training, out_of_fold=True), spec)).select(
             "_features",
             relative_target.alias("_label"),
             F.col("_level").alias("_weight"),
@@ -127,7 +132,10 @@ class DemandModel:
         )
         vectors = in_canonical_order(examples, row_count, F.col("_row")).persist()
         try:
-            trees = learner.fit(vectors)
+            count = boosting.trees
+            if stopping_days and count > 1:
+                count = boosting.learner().setValidationIndicatorCol("_stopping").fit(vectors).getNumTrees
+            trees = boosting.learner().setMaxIter(count).fit(vectors)
         finally:
             vectors.unpersist()
         return replace(untrained, trees=trees, training_seconds=time.perf_counter() - started)
@@ -142,11 +150,13 @@ class DemandModel:
 
     def score(self, prepared: DataFrame, name: str = "prediction") -> DataFrame:
         """The second half of ``predict``, which works row by row and never shuffles."""
+        levelled = _with_level(prepared, self.spec)
         if self.trees is None:
-            scored = _with_level(prepared).withColumn("_factor", F.lit(1.0))
+            scored = levelled.withColumn("_factor", F.lit(1.0))
         else:
-            scored = self.trees.transform(self._with_vector(_with_level(prepared)))
-        never_demanded = f"demand_expanding_mean = 0 AND {LEVEL_INPUT} = 0"
+            scored = self.trees.transform(self._with_vector(levelled))
+        has_history = LEVEL_INPUT in self.spec.level
+        never_demanded = f"demand_expanding_mean = 0 AND {LEVEL_INPUT} = 0" if has_history else "false"
         prediction = f"if({never_demanded}, 0, greatest(_factor * {self.target.scale}, 0)) AS {name}"
         return scored.selectExpr(*prepared.columns, prediction)
 
@@ -154,7 +164,7 @@ class DemandModel:
         """The inputs that can change a prediction: those that set the level and those on which a tree splits."""
         slots = [name for name in self.spec.inputs for _ in self.encoder.vocabularies.get(name, [name])]
         split_on = self.trees.featureImportances.toArray().nonzero()[0] if self.trees else []
-        return {*LEVEL_SOURCES, *(slots[slot] for slot in split_on)}
+        return {*self.spec.level, *(slots[slot] for slot in split_on)}
 
     def _with_vector(self, levelled: DataFrame) -> DataFrame:
         """Add ``_features``: a slot per numeric input and per known label of an attribute, in the order of the spec."""
@@ -180,7 +190,7 @@ def _as_categories(column: str, name: str, count: int) -> Column:
     return F.col(column).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
 
 
-def _with_level(features: DataFrame) -> DataFrame:
+def _with_level(features: DataFrame, spec: ModelSpec) -> DataFrame:
     """Add recent daily demand, or the best stand-in for it, kept away from zero."""
-    recent = f"coalesce({', '.join(LEVEL_SOURCES)})"
+    recent = f"coalesce({', '.join(spec.level)})"
     return features.withColumn("_level", F.expr(f"greatest({recent}, 0) + {LEVEL_OFFSET}"))

@@ -1,7 +1,7 @@
 """Which columns the demand models take, and how labels become numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.feature import StringIndexerModel
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_number
 from shelfcast.functions.numeric import total_or_zero
-from shelfcast.operators.encoding import ATTRIBUTE_LABELS, IDENTITY_LABELS, distinct_labels
+from shelfcast.operators.encoding import ATTRIBUTE_LABELS, IDENTITY_LABELS, label_support
 from shelfcast.operators.features import HISTORY_FEATURES, cyclical_features, interaction_features
-from shelfcast.operators.keys import join_master
+from shelfcast.operators.keys import join_master, lookup
 from shelfcast.settings import SERIES
 from shelfcast.sources.scratch import materialize
 
@@ -56,28 +56,39 @@ INTERACTIONS = (
     "trend_recent_ratio",
 )
 
-# MLlib keeps statistics per input in one process, so a wider one-hot encoding is refused.
-MAX_ONE_HOT_LABELS = 50_000
+LEVEL_INPUT = "demand_rolling_mean_28"
+RECENT_LEVEL = (LEVEL_INPUT, "demand_expanding_mean", "base_daily_demand")
+
 PRIOR_ROWS = 40
 FOLDS = 5
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A named set of inputs. A label column's encoding depends on what it is, never on how many labels it has."""
+    """A named set of inputs. A label column's encoding is stated here, and never depends on how many labels it has.
+
+    Demand is learned relative to the first non-null of the ``level`` columns.
+    """
 
     name: str
     inputs: tuple[str, ...]
+    level: tuple[str, ...] = RECENT_LEVEL
+    mean_encoded: tuple[str, ...] = IDENTITY_LABELS
+
+    def with_means_for(self, attributes: Sequence[str]) -> "ModelSpec":
+        if unknown := sorted(set(attributes) - set(ATTRIBUTE_LABELS)):
+            raise ValueError(f"{unknown} are not among the attributes {list(ATTRIBUTE_LABELS)}")
+        return replace(self, mean_encoded=(*self.mean_encoded, *attributes))
 
     @property
     def one_hot_labels(self) -> list[str]:
         """Attributes, each label of which is an input of its own."""
-        return [name for name in self.inputs if name in ATTRIBUTE_LABELS]
+        return [name for name in self.inputs if name in ATTRIBUTE_LABELS and name not in self.mean_encoded]
 
     @property
     def mean_labels(self) -> list[str]:
-        """Ids, of which there may be any number; each stands for its mean target."""
-        return [name for name in self.inputs if name in IDENTITY_LABELS]
+        """Ids and other columns that may have any number of labels; each label stands for its mean target."""
+        return [name for name in self.inputs if name in self.mean_encoded]
 
     @property
     def labels(self) -> list[str]:
@@ -98,7 +109,8 @@ EXPERIMENTS = (
 
 def training_totals(training: DataFrame, spec: ModelSpec, target: Column) -> DataFrame:
     """All that a fit must know ahead of training, from one pass: rows, target and dates per series and fold."""
-    return training.groupBy(*SERIES, *spec.one_hot_labels, _fold().alias("fold")).agg(
+    attributes = [name for name in spec.labels if name not in SERIES]
+    return training.groupBy(*SERIES, *attributes, _fold().alias("fold")).agg(
         F.count("*").alias("rows"),
         # A decimal sum does not depend on the order of its terms.
         F.sum(target.cast("decimal(24,9)")).alias("target"),
@@ -118,10 +130,16 @@ class LabelEncoder:
     mean_targets: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, totals: DataFrame, spec: ModelSpec) -> "LabelEncoder":
-        """``totals`` are ``training_totals`` of a target centred on 0, towards which rare ids are shrunk."""
+    def fit(
+        cls, totals: DataFrame, spec: ModelSpec, min_leaf_rows: int = 1, max_labels: int | None = None
+    ) -> "LabelEncoder":
+        """``totals`` are ``training_totals`` of a target centred on 0, towards which rare ids are shrunk.
+
+        Only the labels on which a tree with leaves of ``min_leaf_rows`` could split leave the cluster and become
+        inputs; the others are treated as unseen. More than ``max_labels`` inputs are a ``ValueError``.
+        """
         means = {column: materialize(_mean_targets(totals, column)) for column in spec.mean_labels}
-        return cls(_vocabularies(totals, spec.one_hot_labels), means)
+        return cls(_vocabularies(totals, spec.one_hot_labels, min_leaf_rows, max_labels), means)
 
     def encode(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Add ``encoded_name(column)`` for each column.
@@ -132,7 +150,11 @@ class LabelEncoder:
         source, fold = rows, _fold() if out_of_fold else F.lit(FOLDS)
         for column, means in self.mean_targets.items():
             name = encoded_name(column)
-            rows = join_master(rows, means, series=source).withColumn(name, F.zeroifnull(F.col(name)[fold]))
+            if column in SERIES:
+                rows = join_master(rows, means, series=source)
+            else:
+                rows = lookup(rows, means, column, SERIES, keys_from=source)
+            rows = rows.withColumn(name, F.zeroifnull(F.col(name)[fold]))
         for indexer in self._indexers:
             rows = indexer.transform(rows)
         return rows
@@ -154,10 +176,19 @@ def _fold() -> Column:
     return F.pmod(F.floor(day_number() / 7), F.lit(FOLDS)).cast("int")
 
 
-def _vocabularies(totals: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    found = sorted(distinct_labels(totals, columns).limit(MAX_ONE_HOT_LABELS + 1).collect()) if columns else []
-    if len(found) > MAX_ONE_HOT_LABELS:
-        raise ValueError(f"{list(columns)} have over {MAX_ONE_HOT_LABELS} labels, too many to encode one-hot")
+def _vocabularies(
+    totals: DataFrame, columns: Sequence[str], min_leaf_rows: int, max_labels: int | None
+) -> dict[str, list[str]]:
+    if not columns:
+        return {}
+    useful = label_support(totals, columns, min_leaf_rows).where("can_split").select("column", "label")
+    found = sorted((useful if max_labels is None else useful.limit(max_labels + 1)).collect())
+    if max_labels is not None and len(found) > max_labels:
+        sizes = dict(useful.groupBy("column").count().collect())
+        raise ValueError(
+            f"over {max_labels} labels are frequent enough to be inputs ({sizes}); "
+            "name the widest attributes in mean_encoded, or raise max_one_hot_labels"
+        )
     return {column: [row.label for row in found if row.column == column] for column in columns}
 
 

@@ -21,6 +21,18 @@ def distinct_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct().unpivot([], list(columns), "column", "label").dropna().distinct()
 
 
+def label_support(counted: DataFrame, columns: Sequence[str], min_leaf_rows: int) -> DataFrame:
+    """``column, label, training_rows, can_split`` for every non-null label, given ``rows`` per combination of labels.
+
+    A tree splits on a one-hot input only if the rows with the label and those without it each fill a leaf. So
+    leaving out the labels that cannot split changes no tree, however many of them there are.
+    """
+    total, own = counted.agg(F.sum("rows")).scalar(), F.col("training_rows")
+    labels = counted.unpivot(["rows"], list(columns), "column", "label").dropna()
+    support = labels.groupBy("column", "label").agg(F.sum("rows").alias("training_rows"))
+    return support.withColumn("can_split", F.least(own, total - own) >= min_leaf_rows)
+
+
 def learn_vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column, label, code, position`` for the labels of the training rows.
 

@@ -2,9 +2,12 @@
 
 import math
 import random
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import series_timeline
@@ -14,6 +17,7 @@ from shelfcast.models.importance import ALL_PROFILES, WHOLE_GROUP
 from shelfcast.models.recursive import forecast_ahead
 from shelfcast.models.storage import StoredModel
 from shelfcast.models.training import in_canonical_order
+from shelfcast.operators.encoding import label_support
 from shelfcast.operators.features import LAGS, WINDOWS, feature_table
 from shelfcast.operators.splits import two_way
 from shelfcast.plans import forecasting
@@ -24,7 +28,7 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
 from tests.comparison import assert_same_rows
 from tests.made_up import day, product, series, write_tables
-from tests.settings import spark_settings
+from tests.settings import LARGE_TABLE_PLANS, spark_settings
 
 pytestmark = pytest.mark.slow
 
@@ -100,6 +104,58 @@ def test_any_number_of_suppliers_is_encoded_one_hot(features):
     assert total_error(favoured, "prediction") < total_error(favoured, "demand_rolling_mean_28") / 2
 
 
+def test_leaving_out_labels_that_cannot_fill_a_leaf_changes_no_prediction(features, monkeypatch):
+    training = split(features, "train")
+    place = F.row_number().over(Window.orderBy(F.xxhash64(*GRAIN)))
+    supplier = F.when(place <= 40, "just enough").when(place <= 79, "one short").otherwise((place % 200).cast("string"))
+    demand = F.col("demand_units") * F.when(place <= 79, 9).otherwise(1)
+    rows = materialize(training.withColumns({"supplier_id": supplier, "demand_units": demand}))
+    pruned = DemandModel.fit(rows, boosting=QUICK)
+    monkeypatch.setattr(inputs, "label_support", lambda totals, columns, _: label_support(totals, columns, 0))
+    complete = DemandModel.fit(rows, boosting=QUICK)
+
+    assert pruned.encoder.vocabularies["supplier_id"] == ["just enough"] and pruned.encoder.vocabularies["city"] == []
+    assert len(complete.encoder.vocabularies["supplier_id"]) == 202 and "supplier_id" in pruned.inputs_in_use()
+    assert_same_rows(pruned.predict(rows), complete.predict(rows), tolerance=0)
+
+
+def test_sixty_thousand_mostly_rare_labels_train(features):
+    rows = split(features, "train").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(21))))
+    supplier = F.when(F.col("copy") == 0, "frequent").otherwise(F.concat_ws(" ", *GRAIN, "copy"))
+    rows = rows.withColumn("supplier_id", supplier)
+    assert rows.select("supplier_id").distinct().count() > 60_000
+    assert DemandModel.fit(rows, boosting=Boosting(trees=1)).encoder.vocabularies["supplier_id"] == ["frequent"]
+
+
+@pytest.mark.parametrize("plans", [{}, LARGE_TABLE_PLANS])
+def test_an_attribute_too_wide_for_one_hot_inputs_can_be_encoded_by_its_means(spark, features, output, plans):
+    number = F.pmod(F.xxhash64(*GRAIN), F.lit(20))
+    demand = F.col("demand_units") * F.when(number < 10, 4).otherwise(1)
+    rows = features.withColumns({"supplier_id": F.when(number > 0, number.cast("string")), "demand_units": demand})
+    narrow = Boosting(trees=1, max_one_hot_labels=15)
+    with pytest.raises(ValueError, match="'supplier_id': 19.*mean_encoded"):
+        DemandModel.fit(split(rows, "train"), boosting=narrow)
+    with spark_settings(spark, plans), OutputFolder(spark, output).release() as folder:
+        fitted = DemandModel.fit(split(rows, "train"), boosting=replace(narrow, mean_encoded=["supplier_id"]))
+        StoredModel(fitted, day(0), PERIODS.test_start).write(folder)
+        scored = materialize(StoredModel.read(folder).model.predict(split(rows, "test")))
+    assert scored.count() == 12 * 90
+    assert total_error(scored, "prediction") < total_error(scored, "demand_rolling_mean_28") / 2
+
+
+def test_the_days_that_choose_the_number_of_trees_are_fitted_too(model, features):
+    training = split(features, "train")
+    every_row = Boosting(trees=model.trees.getNumTrees, stopping_days=0)
+    assert_same_rows(model.predict(training), DemandModel.fit(training, boosting=every_row).predict(training), 0)
+    fitted_rows = model.trees.trees[0]._java_obj.rootNode().impurityStats().rawCount()
+    assert model.training_rows == training.count() == fitted_rows
+
+    last_week = F.col("date") > LAST_TRAINING_DAY - timedelta(days=7)
+    surged = training.withColumn("demand_units", F.col("demand_units") * F.when(last_week, 3).otherwise(1))
+    refitted, recent = DemandModel.fit(surged, boosting=QUICK), surged.where(last_week)
+    assert total_error(refitted.predict(recent), "prediction") < total_error(model.predict(recent), "prediction") / 2
+
+
 def test_ids_stand_for_means_that_leave_out_a_training_rows_own_target(features):
     spec, rows = inputs.EXPERIMENTS[0], features.where(F.col("date").isin(day(1), day(8)))
     target = F.when(F.col("date") == day(1), 43.0).otherwise(0.0)
