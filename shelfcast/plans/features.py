@@ -1,9 +1,13 @@
 """Model inputs, targets and splits, and the audits that keep the future out of them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import encoding, features, splits, targets
+from shelfcast.models.demand import BOOSTING
+from shelfcast.models.inputs import INPUT_GROUPS
+from shelfcast.operators import drift, encoding, features, splits, targets
 from shelfcast.operators.checks import enforce
 from shelfcast.operators.frames import named
 from shelfcast.operators.keys import join_master
@@ -135,5 +139,39 @@ def category_encoding(spark: SparkSession, source: str, periods: Periods = PERIO
     return rows.join(codes, SERIES).select(*GRAIN, *[f"{label}_code" for label in labels], "one_hot_positions")
 
 
+def model_label_support(
+    spark: SparkSession, source: str, cutoff: date = PERIODS.test_start, min_leaf_rows: int = BOOSTING.min_leaf_rows
+) -> DataFrame:
+    """Count the daily model's training rows per attribute label, and tell which labels become inputs.
+
+    It shows before any training how wide the model will be, and which attributes are worth naming in
+    ``mean_encoded``. Misspelt labels tend to be among those that are left out.
+    """
+    tables = RetailTables(spark, source)
+    training = _history(tables).where(splits.two_way(cutoff)["train"] & (F.col("demand_units") >= 0))
+    series = training.groupBy(*SERIES).agg(F.count("*").alias("rows"))
+    described = series.join(tables.products, "product_id", "left").join(tables.stores, "store_id", "left")
+    counted = materialize(described.select(*encoding.ATTRIBUTE_LABELS, "rows"))
+    support = encoding.label_support(counted, encoding.ATTRIBUTE_LABELS, min_leaf_rows)
+    return support.toDF("attribute", "label", "training_rows", "is_input")
+
+
+def forecast_input_drift(
+    spark: SparkSession,
+    source: str,
+    feature_path: str | None = None,
+    cutoff: date = PERIODS.test_start,
+    threshold: float = drift.DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Measure per month how far the daily model's inputs are from its training data, to show when to retrain it.
+
+    Calendar inputs move by design and are left out. ``feature_path`` names stored features to use instead of
+    fresh ones: a job's output folder or plain Parquet.
+    """
+    rows = read_stored(spark, feature_path, FEATURES) if feature_path else model_rows(RetailTables(spark, source))
+    daily, steady = INPUT_GROUPS["history"] + INPUT_GROUPS["price"], INPUT_GROUPS["product"] + INPUT_GROUPS["store"]
+    return drift.input_drift(rows.where(splits.is_warmed_up()), F.col("date") < cutoff, daily, steady, threshold)
+
+
 def _history(tables: RetailTables) -> DataFrame:
     return features.with_history(tables.inventory)

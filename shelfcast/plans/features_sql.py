@@ -108,3 +108,55 @@ WITH days AS (FROM {HISTORY} LEFT JOIN products USING (product_id) LEFT JOIN sto
 SELECT {GRAIN}, {_CODES}, concat_ws(',', {_POSITIONS}) AS one_hot_positions
 FROM days, (SELECT {_VOCABULARIES} FROM days WHERE date < DATE '2025-10-03')
 """
+
+MODEL_LABEL_SUPPORT = f"""
+WITH training AS (
+    SELECT {", ".join(_LABELS[:6])}
+    FROM {HISTORY} LEFT JOIN products USING (product_id) LEFT JOIN stores USING (store_id)
+    WHERE {_WARM} AND date < DATE '2025-10-03' AND demand_units >= 0)
+SELECT attribute, label, count(*) AS training_rows,
+    count(*) BETWEEN 40 AND (SELECT count(*) - 40 FROM training) AS is_input
+FROM (UNPIVOT training ON COLUMNS(*) INTO NAME attribute VALUE label) GROUP BY attribute, label
+"""
+
+_NUMERIC_INPUTS = [
+    *_HISTORY_NAMES,
+    *"is_promotion discount_pct selling_price price_ratio_to_base discount_amount".split(),
+    *"unit_cost base_price shelf_life_days lead_time_days base_daily_demand price_elasticity".split(),
+    *"size_sqft demand_multiplier".split(),
+]
+_INPUT_VALUES = " UNION ALL BY NAME ".join(
+    [f"SELECT period, '{name}' AS feature, {name}::DOUBLE AS number FROM days" for name in _NUMERIC_INPUTS]
+    + [f"SELECT period, '{name}' AS feature, {name} AS label FROM days" for name in _LABELS[:6]]
+)
+FORECAST_INPUT_DRIFT = f"""
+WITH days AS MATERIALIZED (
+    SELECT *, CASE WHEN date >= DATE '2025-10-03' THEN date_trunc('month', date)::DATE END AS period
+    FROM ({FEATURE_TABLE}) WHERE {_WARM}),
+inputs AS ({_INPUT_VALUES}),
+ranked AS (
+    SELECT feature, number, row_number() OVER (PARTITION BY feature ORDER BY number) AS place,
+        count(*) OVER (PARTITION BY feature) AS size
+    FROM inputs WHERE period IS NULL AND number IS NOT NULL),
+cuts AS (
+    SELECT feature, list(number) AS cuts FROM ranked, range(1, 10) tenths(k)
+    WHERE place = (k * size + 9) // 10 GROUP BY feature),
+binned AS (
+    SELECT feature, period, CASE WHEN number IS NULL THEN label
+        ELSE coalesce(len([cut FOR cut IN cuts IF number - cut > 1e-6]), 0)::VARCHAR END AS bin, count(*) AS size
+    FROM inputs LEFT JOIN cuts USING (feature) GROUP BY ALL),
+paired AS (
+    SELECT month, feature, bin, coalesce(sum(size) FILTER (period IS NULL), 0) AS trained,
+        coalesce(sum(size) FILTER (period = month), 0) AS seen
+    FROM binned, (SELECT DISTINCT period AS month FROM days WHERE period IS NOT NULL) GROUP BY ALL),
+shares AS (
+    SELECT *, greatest(trained / nullif(sum(trained) OVER own, 0), 1e-4) AS p,
+        greatest(seen / sum(seen) OVER own, 1e-4) AS q
+    FROM paired WINDOW own AS (PARTITION BY month, feature))
+SELECT month, feature, train_rows, month_rows, unseen_rows,
+    CASE WHEN train_rows > 0 THEN if(total < 1e-9, 0, total) END AS psi, psi > 0.25 AS drifted
+FROM (
+    SELECT month, feature, sum(trained)::BIGINT AS train_rows, sum(seen)::BIGINT AS month_rows,
+        sum(if(trained = 0, seen, 0))::BIGINT AS unseen_rows, sum((q - p) * ln(q / p)) AS total
+    FROM shares GROUP BY ALL)
+"""

@@ -1,14 +1,16 @@
 """Training, comparing and explaining the demand models."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.functions.accuracy import METRICS, accuracy, wape_pct
-from shelfcast.models import censoring, importance, profiles, recursive
+from shelfcast.models import censoring, importance, launches, profiles, quantiles, recursive
 from shelfcast.models.demand import BOOSTING, PROTECTION_DEMAND, Boosting, DemandModel
 from shelfcast.models.inputs import BASE_MODEL, EXPERIMENTS
 from shelfcast.models.storage import MODEL, StoredModel
@@ -24,6 +26,8 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import DAILY_SALES, PROMOTIONS
 from shelfcast.sources.tables import RetailTables
 
+Model = TypeVar("Model")
+
 DAILY_PREDICTIONS = "daily_predictions"
 PROTECTION_PREDICTIONS = "protection_predictions"
 VALIDATION_ERRORS = "validation_errors"
@@ -227,22 +231,69 @@ def write_protection_forecast(
     features: DataFrame, folder: OutputFolder, periods: Periods, review_days: int, boosting: Boosting
 ) -> DataFrame:
     """Label stored features, train, and write the verified split, the predictions and their accuracy."""
-    labelled = targets.with_protection_target(features.where(F.col("lead_time_days") > 0), review_days)
-    labelled, split = folder.scratch(labelled.where(splits.is_warmed_up())), splits.purged(periods)
-    *_, model = run_concurrently(
-        folder.spark,
-        partial(enforce, "protection targets", targets.check_targets(labelled, review_days)),
-        partial(_write_split, folder, "protection_forecast_split", labelled, split),
-        partial(DemandModel.fit, labelled.where(split["train"]), target=PROTECTION_DEMAND, boosting=boosting),
-    )
+    fit = partial(DemandModel.fit, target=PROTECTION_DEMAND, boosting=boosting)
+    model, test = _fit_purged(fit, features, folder, "protection_forecast_split", periods, review_days)
     prediction = "predicted_protection_demand"
     columns = [*GRAIN, "lead_time_days", "protection_period_days", "protection_period_demand", prediction]
-    predicted = model.predict(labelled.where(split["test"]), prediction)
-    stored = folder.write(PROTECTION_PREDICTIONS, predicted.select(columns))
+    stored = folder.write(PROTECTION_PREDICTIONS, model.predict(test, prediction).select(columns))
     folder.write("protection_forecast_accuracy", evaluation.protection_accuracy(stored, prediction))
     return stored
 
 
+def protection_demand_quantiles(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    periods: Periods = PERIODS,
+    review_days: int = REVIEW_DAYS,
+    boosting: Boosting = BOOSTING,
+) -> DataFrame:
+    """Learn how high demand may run over lead time plus review period: its median, 80th and 95th percentile.
+
+    Their coverage and loss on the test period are published beside those of the rule that assumes normal errors.
+    """
+    with OutputFolder(spark, output).release() as folder:
+        features = model_rows(RetailTables(spark, source), folder, read_once=True)
+        fit = partial(quantiles.QuantileModel.fit, boosting=boosting)
+        model, test = _fit_purged(fit, features, folder, "protection_quantile_split", periods, review_days)
+        columns = [*GRAIN, "protection_period_days", "protection_period_demand", *quantiles.LEVELS]
+        predicted = folder.scratch(model.predict(test).select(*columns, BENCHMARK_COLUMN, "demand_rolling_std_28"))
+        folder.write_all(
+            {
+                "protection_quantiles": predicted.select(columns),
+                "protection_quantile_scores": quantiles.quantile_scores(predicted),
+            }
+        )
+    return folder.read("protection_quantiles")
+
+
+def new_listing_forecast(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = PERIODS.test_start,
+    days: int = launches.LAUNCH_DAYS,
+    boosting: Boosting = BOOSTING,
+) -> DataFrame:
+    """Forecast the first weeks of each product that a store lists from ``cutoff`` on, which the daily model skips.
+
+    The model learns from all earlier days how calendar, price and attributes move demand away from the buyers'
+    standing assumption. It sees no demand, sale or stock from ``cutoff`` on.
+    """
+    inventory, sales, products, stores = RetailTables(spark, source).panel_inputs()
+    split = splits.Scheme("launches", {"train": F.col("date") < cutoff, "test": F.col("launch_date") >= cutoff})
+    with OutputFolder(spark, output).release() as folder:
+        series = launches.listings(inventory, products, stores, cutoff)
+        rows = folder.scratch(launches.launch_rows(series, inventory, sales, cutoff, days))
+        _, model = run_concurrently(
+            spark,
+            partial(_write_split, folder, "launch_forecast_split", rows, split),
+            partial(DemandModel.fit, rows.where(split["train"]), launches.LAUNCH_MODEL, boosting=boosting),
+        )
+        columns = [*GRAIN, "launch_date", "listing_day", "demand_units", "static_demand", "prediction"]
+        return folder.write("launch_forecasts", model.predict(rows.where(split["test"])).select(columns))
+
+
 def recursive_demand_forecast(
     spark: SparkSession, source: str, cutoff: date = PERIODS.test_start, days: int = 21, boosting: Boosting = BOOSTING
 ) -> DataFrame:
@@ -304,6 +355,26 @@ def demand_profile_classifier(spark: SparkSession, source: str) -> DataFrame:
     return profiles.classify_profiles(profiles.demand_traits(tables.inventory, promoted_days), tables.products)
 
 
+def _fit_purged(
+    fit: Callable[[DataFrame], Model],
+    features: DataFrame,
+    folder: OutputFolder,
+    split_table: str,
+    periods: Periods,
+    review_days: int,
+) -> tuple[Model, DataFrame]:
+    """A model of the verified protection targets that end before the test, and the labelled test rows."""
+    labelled = targets.with_protection_target(features.where(F.col("lead_time_days") > 0), review_days)
+    labelled, split = folder.scratch(labelled.where(splits.is_warmed_up())), splits.purged(periods)
+    *_, model = run_concurrently(
+        folder.spark,
+        partial(enforce, "protection targets", targets.check_targets(labelled, review_days)),
+        partial(_write_split, folder, split_table, labelled, split),
+        partial(fit, labelled.where(split["train"])),
+    )
+    return model, labelled.where(split["test"])
+
+
 def _write_split(folder: OutputFolder, name: str, rows: DataFrame, split: splits.Scheme) -> None:
     enforce(name, splits.check_chronology(folder.write(name, splits.describe_splits(rows, [split]))))
 

@@ -5,8 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import ledger, panel, promotions
-from shelfcast.sources.schemas import INVENTORY, PROMOTIONS
+from shelfcast.operators import expiry, ledger, panel, promotions, spikes
+from shelfcast.operators.keys import join_days_by_series
+from shelfcast.settings import GRAIN
+from shelfcast.sources.outputs import BY_MONTH, OutputFolder
+from shelfcast.sources.schemas import DAILY_SALES, DEMAND_PLANS, INVENTORY, PROMOTIONS
+from shelfcast.sources.stored import series_buckets
 from shelfcast.sources.tables import RetailTables
 
 
@@ -60,3 +64,29 @@ def stock_turnover(spark: SparkSession, source: str) -> DataFrame:
     """Show per category and month how much capital stock ties up, the other side of avoiding stockouts."""
     tables = RetailTables(spark, source)
     return ledger.stock_turnover(tables.inventory, tables.products)
+
+
+def stock_expiry_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Age today's stock by delivery, and find the units and money that will expire before planned demand takes them."""
+    tables = RetailTables(spark, source)
+    stored = tables.stored(INVENTORY)
+    today = panel.latest_date(stored)
+    plans = tables.unique(DEMAND_PLANS, F.col("date") == today)
+    return expiry.expiry_risk(expiry.stock_lots(stored, today), plans, tables.products)
+
+
+def demand_spike_cleansing(
+    spark: SparkSession, source: str, output: str | None = None, rule: spikes.SpikeRule = spikes.SPIKE_RULE
+) -> DataFrame:
+    """List the bulk demand that no promotion explains, and publish the whole history with it capped.
+
+    The table ``cleaned_demand_history`` has every ledger row with its recorded and its cleaned demand. It is
+    bucketed by series, so features for a forecast or a safety stock follow from it without a shuffle.
+    """
+    tables = RetailTables(spark, source)
+    names = (INVENTORY.name, DAILY_SALES.name)
+    days = join_days_by_series(tables.stored(INVENTORY), tables.stored(DAILY_SALES), names, ["promotion_id"])
+    with OutputFolder(spark, output).release() as folder:
+        buckets = series_buckets(spark, tables.size(INVENTORY))
+        stored = folder.write("cleaned_demand_history", spikes.cap_spikes(days, rule), BY_MONTH, buckets=buckets)
+    return stored.where("is_spike").select(*GRAIN, "demand_units", *spikes.EVIDENCE, "cleaned_demand")

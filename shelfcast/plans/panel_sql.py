@@ -1,6 +1,6 @@
 """The daily analysis tables in DuckDB SQL."""
 
-from shelfcast.plans.common_sql import GRAIN, LEDGER, OFFERS, SALES, TIMELINE, rounded
+from shelfcast.plans.common_sql import GRAIN, LEDGER, OFFERS, PLANS, SALES, TIMELINE, rounded
 
 PANEL = f"""(
     SELECT ledger.*, selling_price, promotion_id, discount_pct, products.* EXCLUDE (product_id),
@@ -107,3 +107,46 @@ FROM (
         count(*) - count(closing_stock) AS days_without_stock, count(*) - count(units_sold) AS days_without_sales
     FROM {LEDGER} LEFT JOIN products USING (product_id) GROUP BY ALL)
 """
+
+STOCK_EXPIRY_RISK = f"""
+WITH RECURSIVE stock AS (
+    SELECT {GRAIN}, closing_stock FROM {LEDGER} WHERE date = (SELECT max(date) FROM inventory) AND closing_stock > 0),
+receipts AS (
+    SELECT store_id, product_id, date AS received_date,
+        if(row_number() OVER ({TIMELINE}) = 1, 2147483647, greatest(received_units, 0)) AS units
+    FROM {LEDGER}),
+held AS (
+    SELECT *, sum(units) OVER (PARTITION BY store_id, product_id ORDER BY received_date DESC) AS covered,
+        (least(covered, closing_stock) - least(covered - units, closing_stock))::BIGINT AS units_on_hand
+    FROM stock JOIN receipts USING (store_id, product_id)),
+lots AS (
+    SELECT *, CASE WHEN shelf_life_days > 0 THEN received_date + shelf_life_days END AS expiry_date,
+        row_number() OVER (PARTITION BY store_id, product_id ORDER BY received_date) AS age_rank
+    FROM held LEFT JOIN products USING (product_id) LEFT JOIN {PLANS} USING ({GRAIN}) WHERE units_on_hand > 0),
+selling AS (
+    SELECT store_id, product_id, 0::BIGINT AS age_rank, 0::DECIMAL(30, 2) AS sold, 0::DECIMAL(30, 2) AS sold_before
+    FROM stock
+    UNION ALL
+    SELECT store_id, product_id, lots.age_rank, least(
+            units_on_hand, greatest(greatest(planned_demand, 0) * (expiry_date - date) - sold - sold_before, 0)),
+        selling.sold + sold_before
+    FROM selling JOIN lots USING (store_id, product_id) WHERE lots.age_rank = selling.age_rank + 1)
+SELECT {GRAIN}, received_date, expiry_date, units_on_hand,
+    CASE WHEN expiry_date <= date OR (expiry_date IS NOT NULL AND planned_demand IS NOT NULL)
+        THEN units_on_hand - sold END::DECIMAL(18, 2) AS units_at_risk,
+    (units_at_risk::DECIMAL(28, 2) * unit_cost)::DECIMAL(38, 4) AS cost_at_risk
+FROM lots JOIN selling USING (store_id, product_id, age_rank)
+"""
+
+DEMAND_SPIKE_CLEANSING = f"""
+WITH ordinary AS (
+    SELECT {GRAIN}, demand_units FROM {LEDGER}
+    ANTI JOIN (FROM daily_sales WHERE promotion_id IS NOT NULL) USING ({GRAIN}) WHERE demand_units > 0),
+measured AS (
+    SELECT *, (count(*) OVER earlier)::INT AS history_days, median(demand_units::DOUBLE) OVER earlier AS typical_demand,
+        mad(demand_units::DOUBLE) OVER earlier AS demand_spread
+    FROM ordinary
+    WINDOW earlier AS ({TIMELINE} RANGE BETWEEN INTERVAL 56 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT *, floor(typical_demand + 10 * greatest(demand_spread, 1))::INT AS cleaned_demand
+FROM measured WHERE history_days >= 14 AND demand_units > typical_demand + 10 * greatest(demand_spread, 1)
+"""

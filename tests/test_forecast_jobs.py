@@ -12,7 +12,7 @@ from shelfcast.operators.features import feature_table
 from shelfcast.plans import backtesting, backtesting_sql, forecasting, published, replenishment
 from shelfcast.settings import GRAIN, PERIODS, SERIES
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, PROMOTIONS
+from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, PRODUCTS, PROMOTIONS
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
 from tests.comparison import assert_same_rows, connect
@@ -158,3 +158,33 @@ def test_each_origin_trains_only_on_its_own_past(spark, tidy):
     origins = sorted(forecasting.rolling_origin_evaluation(spark, tidy, boosting=QUICK).collect())
     assert [row[:3] for row in origins] == [(day(n), 12 * (n - 28), 12 * 90) for n in (95, 185, 275)]
     assert all(row.wape_pct < row.baseline_wape_pct for row in origins)
+
+
+def test_quantiles_cover_their_share_and_learn_nothing_from_the_test_period(spark, tidy, output, training_sets):
+    predicted = forecasting.protection_demand_quantiles(spark, tidy, output, boosting=QUICK)
+    assert [latest(rows, "target_end_date") for rows in training_sets] == [date(2025, 10, 2)]
+    assert predicted.count() == predicted.where("0 <= p50 AND p50 <= p80 AND p80 <= p95").count() == 12 * 90
+    for score in OutputFolder(spark, output).read("protection_quantile_scores").collect():
+        covered = predicted.selectExpr(f"100 * avg(int(protection_period_demand <= {score.quantile}))").first()[0]
+        assert score.coverage_pct == pytest.approx(covered) and covered == pytest.approx(100 * score.level, abs=15)
+        assert score.mean_loss < score.normal_mean_loss
+
+
+def test_new_listings_are_forecast_from_their_peers_and_never_from_their_own_days(spark, tidy_rows, tmp_path):
+    def is_unlisted(row):
+        return row["store_id"] == "S3" and row["date"] < day(300)
+
+    # One product has no standing assumption, and all later demand is made absurd, so any use of it would show.
+    absurd = {"demand_units": 10**6}
+    ledger = [row | absurd if row["date"] >= PERIODS.test_start else row for row in tidy_rows[INVENTORY]]
+    ledger = [row for row in ledger if not is_unlisted(row)] + series("?", "?", day(364), demand_units=[1])
+    catalogue = [tidy_rows[PRODUCTS][0] | {"base_daily_demand": None}, *tidy_rows[PRODUCTS][1:]]
+    source = write_tables(tmp_path, tidy_rows | {INVENTORY: ledger * 2, PRODUCTS: catalogue})
+    forecasts = {row[:3]: row for row in forecasting.new_listing_forecast(spark, source, boosting=QUICK).collect()}
+
+    assert len(forecasts) == 5 * 28 and all(row.prediction >= 0 for row in forecasts.values())
+    assert forecasts[day(391), "?", "?"][3:7] == (day(364), 28, None, None)
+    truth = {tuple(row[name] for name in GRAIN): row["demand_units"] for row in tidy_rows[INVENTORY]}
+    for product_id in ("P1", "P2"):
+        pairs = [(row.prediction, truth[key]) for key, row in forecasts.items() if key[2] == product_id]
+        assert sum(abs(found - wanted) for found, wanted in pairs) < 0.2 * sum(wanted for _, wanted in pairs)
