@@ -4,6 +4,11 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Operators that jud
 add their columns to the input, replacing any of the same name. Operators that compare documents read
 only the columns that they need and return a table of their own. ``queries`` applies each to a folder
 of tables.
+
+The operators choose two settings for a session that has not chosen its own. They limit Arrow batches to 4 MB
+(``spark.sql.execution.arrow.maxBytesPerBatch``), which lasts because their results run later. And while they store
+an intermediate table, shuffle files go with the query that made them
+(``spark.sql.classic.shuffleDependency.fileCleanup.enabled``). A value that the session has is never changed.
 """
 
 import sys

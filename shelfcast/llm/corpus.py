@@ -1,5 +1,11 @@
 """DataFrame steps that several corpus operators share."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +15,49 @@ from shelfcast.sources.scratch import materialize
 MAX_BROADCAST_IDS = 2_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEPS_PER_E = 16
+
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def optional_table(spark: SparkSession, source: str, name: str) -> DataFrame | None:
+    try:
+        return read_table(spark, source, name)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that made them right away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def lowest(rows: DataFrame, measure: Column, count: int, *ties: Column | str) -> DataFrame:
+    """The ``count`` rows with the lowest ``measure``, in that order. The rows are read twice.
+
+    Asked directly, every task would send its own best ``count`` rows to one place. A histogram on a logarithmic
+    scale first shows where they end, so that all tasks together send few more, apart from ties.
+    """
+    step = F.floor(F.asinh(measure) * _STEPS_PER_E)
+    last, reached = 0, 0
+    for last, size in sorted(rows.groupBy(step).count().dropna().collect()):
+        reached += size
+        if reached >= count:
+            break
+    return rows.where(step <= last).orderBy(measure, *ties).limit(count)
+
+
+def hash_sample(rows: DataFrame, count: int, *columns: Column | str) -> DataFrame:
+    """At most ``count`` rows, chosen and ordered by a hash of ``columns`` (by default all), however partitioned."""
+    return lowest(rows, F.shiftrightunsigned(F.xxhash64(*(columns or rows.columns)), 1), count)
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -68,3 +102,22 @@ def with_first_copy(digests: DataFrame) -> DataFrame:
     found = salted_lookup(named, firsts.where("copies > 1").drop("copies"), "digest", ["doc_id"])
     both = found.unionByName(digests.where(F.col("digest").isNull()), allowMissingColumns=True)
     return both.withColumn("first_copy", F.coalesce("first_copy", "doc_id")).drop("digest")
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on until the last thread is done with it, unless the session has a setting of its own."""
+    with _cleanup_lock:
+        borrowed = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if borrowed:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _cleanup_lock:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)

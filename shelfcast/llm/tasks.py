@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +23,7 @@ CHUNK_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
+_ROWS_AT_ONCE = 1024
 
 
 def valid_text() -> Column:
@@ -49,19 +53,44 @@ def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """The rows that ``compute`` yields for each chunk of rows, which is sized by its ``text`` if it has one."""
+    return fold_chunks(rows, lambda chunks: chain.from_iterable(map(compute, chunks)), schema, chunk_bytes)
+
+
+def fold_chunks(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """As ``map_chunks``, but ``compute`` sees all chunks of a partition in turn, and so can add them up."""
     fields = _prepare(rows.sparkSession, schema)
     layout = to_arrow_schema(fields)
 
+    def chunks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in _chunks(batch["text"], chunk_bytes) if "text" in batch.schema.names else [slice(None)]:
+            yield batch[part]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _chunks(batch["text"], chunk_bytes) if "text" in batch.schema.names else [slice(None)]:
-                for columns in compute(batch[part]):
-                    yield _batch(columns, layout)
+        for columns in compute(chain.from_iterable(map(chunks_of, batches))):
+            yield _batch(columns, layout)
         _release_memory()
 
     return rows.mapInArrow(run, fields)
 
 
+def map_rows(rows: DataFrame, compute: Callable[[Iterator[dict]], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``compute`` yields while each partition's rows stream through it in their order."""
+    fields = _prepare(rows.sparkSession, schema)
+    layout = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compute(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield _batch(list(zip(*some)), layout)
+
+    return rows.mapInArrow(run, fields)
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """The rows that ``compute`` returns for each group. The caller must have bounded the groups' size."""
     fields = _prepare(rows.sparkSession, schema)
@@ -73,6 +102,16 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     return spread(rows, *keys).groupBy(*keys).applyInArrow(run, fields)
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast of a bounded value, for work that is stored before the block ends."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def bucket_count(spark: SparkSession, entries: int, per_bucket: int) -> int:
     """Enough buckets to keep each near ``per_bucket`` entries and to load all partitions evenly."""
     return max(math.ceil(entries / per_bucket), 4 * shuffle_partitions(spark))
