@@ -1,90 +1,72 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Short runs of words (*seeds*) lead from passages to items, and a Smith-Waterman alignment of their words
-decides. An index of the items travels to the texts, so only matches leave the task that read them.
+Rare words and word pairs (``seeds``) join passages to items, and a Smith-Waterman alignment of their words decides.
+The documents are read three times, however large the benchmark is: to count their words, to list the seeds in them,
+and to fetch the few texts that hold enough of one item's. Only two tables of fixed greatest size are broadcast.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import (
-    GOLDEN,
-    Texts,
-    Words,
-    between,
-    find,
-    is_letter,
-    offsets_of,
-    owners_of,
-    ranges,
-    runs,
-    slices,
-)
+from shelfcast.llm.arrays import Words, offsets_of, ranges, runs
 from shelfcast.llm.corpus import store, without_ids
-from shelfcast.llm.tasks import Columns, map_chunks, valid_text
-from shelfcast.operators.frames import union_all
-
-MATCH, MISMATCH, GAP = 2, -1, -1
+from shelfcast.llm.seeds import COUNT_CELLS, GAP, MATCH, MISMATCH, all_keys, choose_seeds, count_cells, words_of
+from shelfcast.llm.tasks import Columns, broadcasting, fold_chunks, map_chunks, valid_text
+from shelfcast.operators.frames import spread
+from shelfcast.operators.keys import lookup, might_be_among
 
 _CHANCE_WORDS = 8
-_BYTES_PER_INDEX = 8 << 20
-_HITS_AT_ONCE = 1 << 18
-_WORDS_AT_ONCE = 1 << 18
-
+_COUNT_SLICES = 64
+_MOST_FILTER_WORDS = 1 << 22
+# A seed sets four bits in one word of the filter; these are where in its key the four positions start.
+_FILTER_FIELDS = (40, 46, 52, 58)
+_ITEMS_AT_ONCE = 2048
 
-class _Index(NamedTuple):
-    """Per item: its id, the score that a copy needs, and where its ``words`` start.
 
-    ``seeds`` is sorted and has a seed once for each of its ``holders``. ``vocabulary`` has the sorted
-    ``_word_keys`` of all items.
-    """
+class _Threshold(NamedTuple):
+    min_similarity: float
+    excerpt_words: int
 
-    ids: pa.Array
-    needed: np.ndarray
-    offsets: np.ndarray
-    words: np.ndarray
-    seeds: np.ndarray
-    holders: np.ndarray
-    vocabulary: np.ndarray
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """The score that a copy of an item of so many words must reach."""
+        share = np.minimum(self.min_similarity * sizes, self.excerpt_words)
+        return MATCH * np.maximum(share, np.minimum(sizes, _CHANCE_WORDS))
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, seed_words: int = 3, excerpt_words: int = 20
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, excerpt_words: int = 20
 ) -> DataFrame:
-    """The best match of each item in each document that holds it.
+    """The best match of each item in each document that holds it, just as aligning every item with every text gives.
 
     Gives ``doc_id``, ``item_id``, ``similarity``, and the zero-based ``first_word`` and exclusive ``end_word`` of
-    the copy. Words are runs of letters and digits, without regard to case. ``similarity`` is the alignment
-    score over that of a verbatim copy: 0.5 lets a third of the words differ. An alignment must also be worth
-    eight words, so shorter items are found only whole, and items shorter than a seed not at all. One worth
-    ``excerpt_words`` counts whatever its similarity, so a long item is found by an excerpt too.
-
-    Every copy that keeps one seed of ``seed_words`` words is aligned, however common that seed is; a copy
-    that keeps none is not looked for. A large benchmark is indexed in parts of about 8 MB, and the documents
-    are read once for each part.
+    the copy. Words are runs of letters and digits, without regard to case, or single characters of scripts without
+    spaces. ``similarity`` is the alignment score over that of a verbatim copy: 0.5 lets a third of the words differ.
+    An alignment must also be worth eight words, so shorter items are found only whole; but that goes for an item of
+    one word too, so leave bare answers out of the benchmark. One worth ``excerpt_words`` counts whatever its
+    similarity, so a long item is found by an excerpt.
 
     Null and empty texts match nothing and long ones are searched whole. Rows with the same id, null
     included, share one result per item, and of equal matches the earliest is given. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
+    threshold = _Threshold(min_similarity, excerpt_words)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    items = store(benchmark.select("item_id", valid_text().alias("text"), F.monotonically_increasing_id().alias("row")))
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _BYTES_PER_INDEX)
-    schema = f"doc_id long, item_id {dict(items.dtypes)['item_id']}, similarity double, first_word long, end_word long"
-
-    matches = []
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).toArrow()
-        matches.append(_search(texts, _index(own, min_similarity, seed_words, excerpt_words), seed_words, schema))
+    texts = texts.withColumn("digest", F.unhex(F.md5("text")))
+    distinct = benchmark.select("item_id", valid_text().alias("text")).distinct()
+    items = store(distinct.withColumn("item", F.monotonically_increasing_id()))
+    seeds = _seeds(items, _word_shares(texts), threshold)
+    hits = _hits(texts, seeds)
+    # Copies of a text are joined and aligned once, and get their ids back at the end.
+    matches = _matches(texts, _candidates(hits.drop("doc_id").distinct(), seeds), items, threshold)
+    holders = hits.select("doc_id", "digest").distinct()
+    found = lookup(holders, matches, "digest", ["doc_id"]).where(F.col("similarity").isNotNull())
     ranking = F.struct(-F.col("similarity"), "first_word", "end_word", "similarity")
-    best = union_all(matches).groupBy("doc_id", "item_id").agg(F.min(ranking).alias("best"))
+    best = found.groupBy("doc_id", "item_id").agg(F.min(ranking).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", "best.first_word", "best.end_word")
 
 
@@ -113,99 +95,122 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, len(passage) - from_last, end
 
 
-def _words(column: pa.Array) -> Words:
-    texts = Texts.of(pc.utf8_lower(column))
-    return texts.words(is_letter(texts.data) | between(texts.data, "0", "9"))
-
-
-def _word_keys(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return hashes + items.astype(np.uint64) * GOLDEN
-
+def _word_shares(texts: DataFrame) -> np.ndarray:
+    """Each count cell's share of all words. Every task counts into one table, and those are added slice by slice."""
+
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        table = np.zeros(COUNT_CELLS, np.int64)
+        for chunk in chunks:
+            np.add.at(table, count_cells(words_of(chunk["text"])), 1)
+        yield np.arange(_COUNT_SLICES), [own.tobytes() for own in np.split(table.astype(np.float32), _COUNT_SLICES)]
+
+    def add(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = {}
+        for row in (row for chunk in chunks for row in chunk.to_pylist()):
+            sums[row["slice"]] = sums.get(row["slice"], 0) + np.frombuffer(row["counts"], np.float32).astype(float)
+        yield list(sums), [own.tobytes() for own in sums.values()]
+
+    counted = spread(fold_chunks(texts.select("text"), count, "slice long, counts binary"), "slice")
+    counts = np.ones((_COUNT_SLICES, COUNT_CELLS // _COUNT_SLICES))
+    for row in fold_chunks(counted, add, "slice long, counts binary").collect():
+        counts[row.slice] += np.frombuffer(row.counts)
+    return (counts / counts.sum()).ravel().astype(np.float32)
+
+
+def _seeds(items: DataFrame, shares: np.ndarray, threshold: _Threshold) -> DataFrame:
+    with broadcasting(items.sparkSession, shares) as shared:
+
+        def choose(chunk: pa.RecordBatch) -> Iterator[Columns]:
+            words = words_of(chunk["text"])
+            owners, keys, weights, shortfalls = choose_seeds(words, threshold.needed(words.counts), shared.value)
+            yield keys.view(np.int64), chunk["item"].take(owners), weights, shortfalls
+
+        return store(map_chunks(items, choose, "seed long, item long, weight long, shortfall double"))
+
+
+def _hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each distinct ``seed`` of each text, and the few other keys that pass a Bloom filter of the seeds."""
+    size = min(1 << seeds.count().bit_length(), _MOST_FILTER_WORDS)
+    mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {field}) & 63))" for field in _FILTER_FIELDS)
+    marked = seeds.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(mask))).toArrow()
+    bits = np.zeros(size, np.uint64)
+    bits[marked[0].to_numpy()] = marked[1].to_numpy().view(np.uint64)
+    with broadcasting(texts.sparkSession, bits) as shared:
+
+        def search(chunk: pa.RecordBatch) -> Iterator[Columns]:
+            words = words_of(chunk["text"])
+            places, keys = all_keys(words)
+            for field in _FILTER_FIELDS:
+                passed = np.flatnonzero(shared.value[keys.view(np.int64) & size - 1] >> (keys >> field & 63) & 1 != 0)
+                places, keys = places[passed], keys[passed]
+            order = np.lexsort((keys, words.owners[places]))
+            distinct = order[runs(words.owners[places[order]], keys[order])[0]]
+            owners = words.owners[places[distinct]]
+            yield chunk["doc_id"].take(owners), chunk["digest"].take(owners), keys[distinct].view(np.int64)
+
+        return store(map_chunks(texts, search, "doc_id long, digest binary, seed long"))
+
+
+def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The pairs of a text and an item whose shared ``seeds`` make up the item's shortfall."""
+    shared = lookup(hits, seeds, "seed", ["digest"]).where(F.col("item").isNotNull())
+    is_enough = F.sum("weight") >= F.max("shortfall")
+    pairs = shared.groupBy("digest", "item").agg(F.collect_set("seed").alias("seeds"), is_enough.alias("is_enough"))
+    return store(pairs.where("is_enough").drop("is_enough"))
+
+
+def _matches(texts: DataFrame, candidates: DataFrame, items: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Align the candidates. A text travels once for every ``_ITEMS_AT_ONCE`` items that it may hold."""
+    parts = store(candidates.groupBy("digest").agg(F.ceil(F.count("*") / _ITEMS_AT_ONCE).alias("parts")))
+    batches = (
+        lookup(candidates.join(parts, "digest"), items, "item", ["digest"])
+        .groupBy("digest", F.pmod(F.xxhash64("item"), "parts"))
+        .agg(F.collect_list(F.struct("item_id", "text", "seeds")).alias("items"))
+        .select("digest", "items")
+    )
+    wanted = texts.where(might_be_among(parts.select("digest"))).select("digest", "text").distinct()
+
+    def decide(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        paired, found = chunk["items"].flatten(), []
+        words, item_words = words_of(chunk["text"]), words_of(paired.field("text"))
+        owners, needed = chunk["items"].value_parent_indices().to_numpy(), threshold.needed(item_words.counts)
+        for pair, places in enumerate(_seed_places(words, owners, paired.field("seeds"))):
+            text, item = _hashes(words, owners[pair]), _hashes(item_words, pair)
+            for low, high in _passages(text, item, places, needed[pair]):
+                score, start, end = align(item, text[low:high])
+                if score >= needed[pair]:
+                    found.append((pair, score / (MATCH * len(item)), low + start, low + end))
+        if found:
+            pairs, *figures = map(np.array, zip(*found))
+            yield chunk["digest"].take(owners[pairs]), paired.field("item_id").take(pairs), *figures
 
-def _index(items: pa.Table, min_similarity: float, seed_words: int, excerpt_words: int) -> _Index:
-    words = _words(items["text"].combine_chunks())
-    share = np.minimum(min_similarity * words.counts, excerpt_words)
-    needed = MATCH * np.maximum(share, np.minimum(words.counts, _CHANCE_WORDS))
-    firsts, seeds = words.grams(seed_words)
-    holders, order = words.owners[firsts], np.argsort(seeds, kind="stable")
-    order = order[runs(seeds[order], holders[order])[0]]
-    ids, vocabulary = items["item_id"].combine_chunks(), np.unique(_word_keys(words.owners, words.hashes))
-    return _Index(ids, needed, words.offsets, words.hashes, seeds[order], holders[order], vocabulary)
+    item_id = dict(items.dtypes)["item_id"]
+    schema = f"digest binary, item_id {item_id}, similarity double, first_word long, end_word long"
+    return store(map_chunks(wanted.join(batches.hint("merge"), "digest"), decide, schema))
 
 
-def _search(texts: DataFrame, index: _Index, seed_words: int, schema: str) -> DataFrame:
-    """The matches of the indexed items, stored so that only one index is held at a time."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(index))
+def _hashes(words: Words, owner: int) -> np.ndarray:
+    return words.hashes[words.offsets[owner] : words.offsets[owner + 1]]
 
-    def search(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        return _matches(chunk, _Index(*shared.value), seed_words)
 
-    try:
-        return store(map_chunks(texts, search, schema))
-    finally:
-        shared.destroy()
+def _seed_places(words: Words, owners: np.ndarray, seeds: pa.ListArray) -> Iterator[np.ndarray]:
+    """For each list of seeds, the sorted positions at which one of them ends in the text of its owner."""
+    places, keys = all_keys(words)
+    keys = keys.view(np.int64) ^ words.owners[places]
+    order = np.argsort(keys)
+    places, keys = places[order], keys[order]
+    for owner, own in zip(owners, seeds):
+        low, high = (np.searchsorted(keys, own.values.to_numpy() ^ owner, side) for side in ("left", "right"))
+        yield np.sort(places[ranges(low, high - low)]) - words.offsets[owner]
 
 
-def _matches(chunk: pa.RecordBatch, index: _Index, seed_words: int) -> Iterator[Columns]:
-    words = _words(chunk["text"])
-    for hits in _hits(words, index, seed_words):
-        items, lows, highs = _passages(words, index, *hits, seed_words)
-        hopeful = _score_bounds(words, index, items, lows, highs) >= index.needed[items]
-        found = []
-        for item, low, high in zip(items[hopeful], lows[hopeful], highs[hopeful]):
-            item_words = index.words[index.offsets[item] : index.offsets[item + 1]]
-            score, start, end = align(item_words, words.hashes[low:high])
-            if score >= index.needed[item]:
-                found.append((item, score / (MATCH * len(item_words)), low + start, low + end))
-        if found:
-            items, similarities, starts, ends = map(np.array, zip(*found))
-            owners = words.owners[starts]
-            spans = starts - words.offsets[owners], ends - words.offsets[owners]
-            yield chunk["doc_id"].take(owners), index.ids.take(items), similarities, *spans
-
-
-def _hits(words: Words, index: _Index, seed_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some items at a time: the item and the first word of each use of one of its seeds, sorted by both."""
-    firsts, hashes = words.grams(seed_words)
-    known = np.flatnonzero(find(index.seeds, hashes) >= 0)
-    known = known[np.argsort(hashes[known])]
-    starts, uses = runs(hashes[known])
-    low, high = (np.searchsorted(index.seeds, hashes[known[starts]], side) for side in ("left", "right"))
-    holders = index.holders[ranges(low, high - low)]
-    order = np.argsort(holders)
-    holders, seeds = holders[order], owners_of(high - low)[order]
-    bounds = offsets_of(runs(holders)[1])
-    for part in slices(np.diff(offsets_of(uses[seeds])[bounds]), _HITS_AT_ONCE):
-        own = slice(bounds[part.start], bounds[part.stop])
-        places = firsts[known[ranges(starts[seeds[own]], uses[seeds[own]])]]
-        yield np.divmod(np.sort(np.repeat(holders[own], uses[seeds[own]]) << 32 | places), 1 << 32)
-
-
-def _passages(
-    words: Words, index: _Index, items: np.ndarray, firsts: np.ndarray, seed_words: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item, first word and exclusive end of each stretch of a text that is within reach of the item's seeds."""
-    sizes, owners = index.offsets[items + 1] - index.offsets[items], words.owners[firsts]
+def _passages(text: np.ndarray, item: np.ndarray, places: np.ndarray, needed: float) -> Iterator[tuple[int, int]]:
+    """The stretches within reach of a seed that would be worth ``needed`` if the item's words matched in any order."""
     # An alignment that spans more words than this has lost too much to gaps.
-    reach = sizes + np.ceil((MATCH * sizes - index.needed[items]).clip(0) / -GAP).astype(np.int64)
-    lows = np.maximum(firsts + seed_words - reach, words.offsets[owners])
-    highs = np.minimum(firsts + reach, words.offsets[owners + 1])
-    starts, counts = runs(items, np.cumsum(lows >= np.roll(highs, 1)))
-    return items[starts], lows[starts], highs[starts + counts - 1]
-
-
-def _score_bounds(words: Words, index: _Index, items: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """Per passage, a score that no alignment exceeds: that of its best run if the item's words matched in any order.
-
-    It spares the passages that merely share a stock phrase with an item their alignment.
-    """
-    sizes, bounds = highs - lows, np.empty(len(items), np.int64)
-    for part in slices(sizes, _WORDS_AT_ONCE):
-        passages = owners_of(sizes[part])
-        keys = _word_keys(items[part][passages], words.hashes[ranges(lows[part], sizes[part])])
-        gains = np.where(find(index.vocabulary, keys) >= 0, MATCH, max(MISMATCH, GAP))
-        # Each passage starts below all before it, so the running minimum never reaches back into another.
-        before = offsets_of(gains)[:-1] - passages * MATCH * len(gains)
-        best = before + gains - np.minimum.accumulate(before)
-        bounds[part] = np.maximum.reduceat(best, offsets_of(sizes[part])[:-1])
-    return bounds
+    reach = len(item) + int(max(MATCH * len(item) - needed, 0) // -GAP)
+    lows, highs = np.maximum(places + 1 - reach, 0), places + reach
+    starts, counts = runs(np.cumsum(lows >= np.roll(highs, 1)))
+    for low, high in zip(lows[starts], highs[starts + counts - 1]):
+        sums = offsets_of(np.where(np.isin(text[low:high], item), MATCH, max(MISMATCH, GAP)))
+        if (sums - np.minimum.accumulate(sums)).max() >= needed:
+            yield low, high

@@ -1,13 +1,18 @@
+import re
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination
+from shelfcast.llm import decontamination, seeds
 from shelfcast.llm.decontamination import GAP, MATCH, MISMATCH, align, find_contamination
 from tests.llm.prose import ODD_ROWS, documents, edited, prose, words
 from tests.made_up import tuples
 from tests.settings import LARGE_TABLE_PLANS, spark_settings
+from tests.shuffles import jobs_of
 
 STOCK_PHRASE = "as we all know"
 ITEMS = [(0, f"{STOCK_PHRASE} {prose('item', 36)}"), (1, prose("other item", 20, "br")), (2, "one two three four")]
@@ -69,6 +74,7 @@ def test_reformatted_reworded_buried_and_mass_copied_items_among_odd_rows(spark)
         (2, 0): ((30 * MATCH + 9 * MISMATCH) / (40 * MATCH), 0, 39),
         (3, 1): (1.0, 250_000, 250_020),
         (4, 2): (1.0, 1, 5),
+        (9006, 9): (1.0, 0, 2),
         (None, 1): (1.0, 0, 20),
         (None, None): (1.0, 0, 4),
         **{(n, 0): (1.0, 0, 40) for n in range(100, 400)},
@@ -92,10 +98,11 @@ def test_an_edited_leak_is_found_however_often_it_repeats(spark):
 
 
 def test_searching_in_small_parts_finds_what_aligning_everything_does(spark, monkeypatch):
-    for name, value in {"_BYTES_PER_INDEX": 1000, "_HITS_AT_ONCE": 300, "_WORDS_AT_ONCE": 400}.items():
+    for name, value in {"_ITEMS_AT_ONCE": 2, "_MOST_FILTER_WORDS": 2}.items():
         monkeypatch.setattr(decontamination, name, value)
     items = [(n, f"{STOCK_PHRASE} {prose(f'item {n}', 14 + 2 * n)}") for n in range(12)]
     rows = [(n, f"{STOCK_PHRASE} {prose(n, 4 * n)} {edited(items[n % 12][1], n, n % 7)}") for n in range(60)]
+    rows.append((60, " ".join(item for _, item in items)))
     assert {pair: match[0] for pair, match in matches(spark, rows, items).items()} == {
         (doc_id, item_id): similarity
         for doc_id, text in rows
@@ -123,5 +130,60 @@ def test_a_document_with_just_under_half_of_an_item_is_dropped(spark):
     assert [row.doc_id for row in decontamination.drop_contaminated(docs, benchmark).collect()] == [3]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from("abcdef"), min_size=1, max_size=25), min_size=2, max_size=4), st.integers(0))
+def test_whatever_the_counts_a_text_that_reaches_the_score_holds_enough_seeds(texts, seed):
+    text, *items = texts
+    item_words, text_words = (seeds.words_of(pa.array(map(" ".join, own))) for own in (items, [text]))
+    shares = np.empty(seeds.COUNT_CELLS, np.float32)
+    shares[seeds.count_cells(item_words)] = 10 ** np.random.default_rng(seed).uniform(-7, 0, len(item_words.hashes))
+    scores = np.array([full_table_score(item, text) for item in items])
+    owners, keys, weights, shortfalls = seeds.choose_seeds(item_words, scores.clip(1), shares)
+    held = np.isin(keys, seeds.all_keys(text_words)[1])
+    for item in np.flatnonzero(scores):
+        assert weights[held & (owners == item)].sum() >= shortfalls[owners == item][0] > 0
+
+
+def test_copies_that_keep_no_three_words_together_are_found_as_by_aligning_everything(spark, data_dir):
+    items = [row["text"] for row in pq.read_table(data_dir / "sf0.01/benchmark.parquet").to_pylist()]
+    items = [re.findall(r"[^\W_]+", item.lower()) for item in items]
+    edits = [
+        lambda n, word: [word, "added"] if n % 2 else [word],
+        lambda n, word: [word, "added"],
+        lambda n, word: ["changed"] if n % 3 == 2 else [word],
+        lambda n, word: [] if n % 3 == 2 else [word],
+    ]
+    copies = [[new for n, word in enumerate(item) for new in edit(n, word)] for edit in edits for item in items]
+    expected = {
+        (doc_id, item_id): score / (MATCH * len(item))
+        for doc_id, copy in enumerate(copies)
+        for item_id, item in enumerate(items)
+        if (score := full_table_score(item, copy)) >= min(len(item), 40)
+    }
+    found = matches(spark, list(enumerate(map(" ".join, copies))), list(enumerate(map(" ".join, items))))
+    assert {pair: match[0] for pair, match in found.items()} == expected and len(expected) == len(copies)
+
+
+def test_short_items_match_whole_and_unspaced_scripts_by_character(spark):
+    items = [(0, "水在标准大气压下的沸点是多少摄氏度？"), (1, "Zymurgy"), (2, "ประเทศไทยมีกี่จังหวัด")]
+    rows = [(1, "问：水在标准大气压下的沸点是多少摄氏度？答案"), (2, "水在标准气压下，沸点为多少摄氏度"), (3, "今天的水很冷")]
+    rows += [(4, "on ZYMURGY."), (5, "ถามว่าประเทศไทยมีกี่จังหวัดครับ")]
+    found = matches(spark, rows, items)
+    assert found.keys() == {(1, 0), (2, 0), (4, 1), (5, 2)} and found[1, 0] == (1.0, 1, 18)
+
+
+def test_a_large_benchmark_takes_no_more_passes(spark):
+    def jobs(count):
+        text = "array_join(transform(sequence(1, 30), n -> hex(xxhash64(id, n))), ' ') AS text"
+        benchmark = spark.range(count).selectExpr("id AS item_id", text)
+        docs, found = benchmark.where("item_id < 5").selectExpr("item_id AS doc_id", "text"), []
+        taken = jobs_of(spark, lambda: found.extend(find_contamination(docs, benchmark).collect()))
+        assert sorted(found) == [(n, n, 1.0, 0, 30) for n in range(5)]
+        return taken
+
+    with spark_settings(spark, LARGE_TABLE_PLANS):
+        assert jobs(20_000) == jobs(10)
+
+
 def test_an_empty_table_on_either_side_gives_no_rows(spark):
     assert matches(spark, []) == matches(spark, ODD_ROWS, items=[]) == {}
