@@ -61,7 +61,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     margin. A row is ``rejected`` below ``min_margin`` but still names its best language; a tie goes to the
     first in alphabetical order. A text that is null or has no letter, and any text if there are no
     dictionaries, is ``und`` with score 0 and rejected. Repeated rows stay repeated, other columns may hold
-    anything, and columns of the added names are replaced.
+    anything, and columns of the added names are replaced. An empty table stays empty.
     """
     languages = sorted(dictionaries)
     names = np.array([*languages, UNDETERMINED], object)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import NEWLINE, Texts, Words, between, hash_spans, is_any, mix, repeated
+from shelfcast.llm.corpus import hash_sample
 from shelfcast.llm.isolation import IsolationForest
 from shelfcast.llm.tasks import Columns, add_columns, valid_text
 from shelfcast.sources.scratch import temporary
@@ -65,7 +66,7 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, max_examples: in
     verdicts = labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("good")).dropna()
     passed = statistics.where(~F.col("base_failed")).select("doc_id", _rates().alias("rates"))
     with temporary(passed.join(verdicts, "doc_id")) as examples:
-        sample = examples.orderBy(F.xxhash64("doc_id"), "rates").limit(max_examples).collect()
+        sample = hash_sample(examples.distinct(), max_examples).collect()
         if not sample:
             return QualityModel(IsolationForest.fit(np.zeros((1, 1))), usual=(0.0, 0.0))
         model = _grow(np.array([row.rates for row in sample]), np.array([row.good for row in sample]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.abuse import Lexicon, Wording
 from shelfcast.llm.arrays import factorize, lists
+from shelfcast.llm.corpus import hash_sample, store
 from shelfcast.llm.tasks import Columns, add_columns, map_chunks, valid_text
 from shelfcast.operators.frames import literal_rows
 from shelfcast.sources.scratch import temporary
@@ -39,23 +40,23 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 100_000, trees: int = 20
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, trees: int = 20
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_examples`` labelled ids, where ``toxic`` is 1 or 0.
 
     Four folds train the trees and the fifth calibrates them; copies of a text share a fold. The lexicon holds
-    at most ``max_terms`` words and stems. Null ids and labels are ignored, and a document with several labels
-    takes the highest.
+    every word and stem of the sample that is evidence of toxicity. Null ids and labels are ignored, and a document
+    with several labels takes the highest. Empty tables give a model that scores every text 0.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).cast("int").alias("label"))
     present = verdicts.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    with temporary(present.orderBy(F.xxhash64("doc_id")).limit(max_examples)) as sample:
+    with temporary(hash_sample(store(present), max_examples, "doc_id")) as sample:
         toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
         if toxic_share in (0.0, 1.0):
             return ToxicityModel(toxic_share)
         examples = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
         examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-        *without_fold, lexicon = _learn_lexicons(examples, toxic_share, max_terms)
+        *without_fold, lexicon = _learn_lexicons(examples, toxic_share)
         with temporary(_describe(examples, without_fold).distinct()) as described:
             return ToxicityModel(toxic_share, lexicon, *_fit(described, trees))
 
@@ -64,7 +65,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted``, 1 from ``threshold`` on.
 
     A null text scores as an empty one. Repeated rows stay repeated, other columns may hold anything and
-    are no inputs, and columns of the added names are replaced.
+    are no inputs, and columns of the added names are replaced. An empty table stays empty.
     """
     if model.trees is None:
         scored = docs.withColumn("score", F.lit(model.toxic_share))
@@ -82,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _learn_lexicons(examples: DataFrame, toxic_share: float, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, toxic_share: float) -> list[Lexicon]:
     """One lexicon without each fold, and last one from all folds."""
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 
@@ -106,8 +107,7 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float, max_terms: int) ->
 
     counted = map_chunks(examples, count, ", ".join(f"{name} long" for name in ("term", *cells)), _CHUNK_BYTES)
     terms = counted.groupBy("term").agg(F.array(*map(evidence, range(_FOLDS + 1))).alias("evidence"))
-    strongest = F.array_max("evidence")
-    chosen = terms.where(strongest > 0).orderBy(strongest.desc(), "term").limit(max_terms).toArrow()
+    chosen = terms.where(F.array_max("evidence") > 0).toArrow()
     hashes = chosen["term"].to_numpy().view(np.uint64)
     strengths = chosen["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
     return [Lexicon(np.sort(hashes), own) for own in strengths[np.argsort(hashes)].T]

@@ -1,5 +1,7 @@
+import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm import quality
+from shelfcast.llm.corpus import store
+from shelfcast.llm.isolation import IsolationForest
 from tests.llm.prose import ODD_ROWS, documents, prose, words
 from tests.made_up import tuples
 
@@ -65,3 +69,34 @@ def test_without_bad_examples_only_the_fixed_rules_apply(spark, labels):
 
 def test_no_rows_give_no_rows(spark):
     assert judged(spark, [], [(1, 0)]) == []
+
+
+def test_path_lengths_equal_following_the_splits_with_the_training_points():
+    points = np.random.default_rng(0).integers(0, 4, (40, 3)).astype(float)
+    forest, asked = IsolationForest.fit(points, trees=5), np.vstack([points, [[9, 9, 9], [1.5, 1.5, 1.5]]])
+
+    def mean_depth(size):
+        return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size if size > 2 else size - 1
+
+    def path_length(point, tree, node=1, members=points):
+        if node >= 64 or len(np.unique(members, axis=0)) == 1:
+            return mean_depth(len(members))
+        feature, cut = forest.features[tree, node], forest.cuts[tree, node]
+        assert members[:, feature].min() <= cut < members[:, feature].max()
+        side = point[feature] > cut
+        return 1 + path_length(point, tree, 2 * node + side, members[(members[:, feature] > cut) == side])
+
+    lengths = np.array([np.mean([path_length(point, tree) for tree in range(5)]) for point in asked])
+    assert forest.anomaly(asked) == pytest.approx(2 ** (-lengths / mean_depth(40)))
+
+
+def test_no_threshold_misjudges_fewer_labels_and_partitioning_changes_nothing(spark):
+    rows = [(n, SPOILERS[n % 3](words(n, 120)) if n % 7 == 0 else prose(n, 60 + n)) for n in range(300)]
+    good = {n: (n % 7 > 0) != (n % 31 == 0) for n in range(300)}
+    labels = tuples(spark, "doc_id long, quality int", [(n, int(verdict)) for n, verdict in good.items()])
+    statistics = store(quality.rule_statistics(documents(spark, rows)))
+    one, other = (quality.fit_quality_model(statistics.repartition(parts), labels, 100) for parts in (1, 16))
+    assert one.threshold == other.threshold and np.array_equal(one.forest.cuts, other.forest.cuts)
+    found = quality.judge_quality(statistics, one).collect()
+    fewest = min(sum((row.anomaly <= step / 1000) != good[row.doc_id] for row in found) for step in range(1001))
+    assert sum(row.kept != good[row.doc_id] for row in found) == fewest > 0

@@ -1,13 +1,18 @@
 """The abusive texts here are made up: prose with insults from a list or built on an invented stem."""
 
+import itertools
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 
+from shelfcast.llm import toxicity
 from shelfcast.llm.abuse import Lexicon, Wording
-from shelfcast.llm.toxicity import score_toxicity, train_toxicity_model
+from shelfcast.llm.arrays import Texts
+from shelfcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.prose import ODD_ROWS, documents, prose, words
 from tests.made_up import tuples
 
@@ -63,3 +68,42 @@ def test_an_insult_counts_as_addressed_only_near_a_pronoun_of_its_own_text():
     *_, addressed, pronouns, capitals, marks, disguises = Wording(pa.array(texts)).features(NO_LEXICON).T
     assert addressed.tolist() == marks.tolist() == disguises.tolist() == [1 / 4, 0, 0, 0]
     assert pronouns.tolist() == [1 / 4, 1 / 6, 1 / 2, 0] and capitals.tolist() == [1 / 18, 0, 0, 0]
+
+
+def test_the_lexicon_keeps_every_telling_term(spark):
+    jargon = " ".join(map("".join, itertools.product(string.ascii_lowercase[:19], repeat=4)))
+    rows = [(n, f"{prose(n, 20)} {jargon if n < 3 else ''}") for n in range(12)]
+    assert len(trained(spark, rows, [(n, int(n < 3)) for n in range(12)]).lexicon.terms) >= 19**4 > 100_000
+
+
+def test_lexicon_densities_equal_plain_counts():
+    evidence = {"meh": 2.9, "bad": 3.0, "vile": 9.0, "foul": 25.0}
+    hashes = Texts.of(pa.array([" ".join(evidence)])).words().hashes
+    lexicon = Lexicon(np.sort(hashes), np.array(list(evidence.values()))[np.argsort(hashes)])
+    texts = [random.Random(seed).choices([*evidence, "fine", "jerk"], k=seed) for seed in range(20)]
+    for text, found in zip(texts, Wording(pa.array(map(" ".join, texts))).features(lexicon)):
+        known, size = evidence | {"fine": 0, "jerk": 20}, max(len(text), 1)
+        tiers = [[word for word in text if known[word] >= least] for least in (3, 8, 20)]
+        weight = sum(min(known[word], 20) ** 2 for word in tiers[0])
+        expected = [figure for tier in tiers for figure in (len(tier) / size, len(set(tier)))]
+        assert found[:8] == pytest.approx([*expected, weight / size, weight / size**0.5])
+
+
+def test_the_calibration_equals_the_max_min_formula_of_isotonic_regression(spark):
+    dice = random.Random(0)
+    rows = [(n, n % 5, int(dice.random() < n / 400), [n / 400, dice.random()]) for n in range(400)]
+    described = tuples(spark, "doc_id long, fold long, label int, features array<double>", rows)
+    trees, calibration = toxicity._fit(described, trees=3)
+    points = [(trees.predictProbability(Vectors.dense(row[3]))[1], row[2]) for row in rows[::5]] + [(0, 0), (1, 1)]
+    raws = sorted({raw for raw, _ in points})
+
+    def mean(low, high):
+        return np.mean([label for raw, label in points if low <= raw <= high])
+
+    for place, raw in enumerate(raws):
+        expected = max(min(mean(low, high) for high in raws[place:]) for low in raws[: place + 1])
+        assert calibration.predict(float(raw)) == pytest.approx(expected)
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark):
+    assert [scores(spark, ToxicityModel(share), [(1, "x")])[0].predicted for share in (0.7, 0.6999999)] == [1, 0]
