@@ -5,7 +5,6 @@ row, without Python and without a shuffle.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -13,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import store
+from shelfcast.llm.corpus import hash_sample, store
 from shelfcast.sources.scratch import temporary
 
 MASK = "[SECRET]"
@@ -27,9 +26,13 @@ DICTIONARY = """
     service session set source state string system table test text the time token true type update url user
     util value version word write your
 """.split()
-# Words that announce a credential, a harmless identifier, or an illustration.
-CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
-IDENTIFIER_WORDS = r"base64|checksum|commit|digest|etag|hash|\bid\b|_id\b|integrity|md5|revision|sha\d|uuid|version"
+# Words that announce a password, any credential, a harmless identifier, or an illustration.
+PASSWORD_WORDS = "pass(?!age|ed|enger|ing|ion)|pwd|secret(?!ar)"
+CREDENTIAL_WORDS = rf"{PASSWORD_WORDS}|auth(?!ors?\b)|bearer|credential|(?<!hoc|mon|tur)key(?!board|word)|token"
+IDENTIFIER_WORDS = (
+    r"base64|checksum|commit|digest|etag|hash|\bid\b|_id\b|integrity|invoice|md5|number|order|playlist|reference"
+    r"|revision|serial|sha\d|ticket|tracking|uuid|version"
+)
 ILLUSTRATION_WORDS = "dummy|example|fake|placeholder|sample"
 # How the keys of well-known services and private key blocks begin.
 KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsru]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abprs]-|eyJ|-----BEGIN"
@@ -41,9 +44,27 @@ SETTINGS_PATHS = r"config|settings|secrets|\.(env|ini|properties|toml|ya?ml)$"
 _KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+-----END [A-Z ]*PRIVATE KEY-----"
 _ASSIGNED_VALUE = r"""(?<=[:=] ?["']?)(?!//)[^\s"'<>,;&=:]{8,}+(?:=++(?!\w))?"""
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?=.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:=++(?![\w\"']))?"
-CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,256}:)[^\s/]+(?=@)"
+# A name with a credential word, what joins it to its value, and that whole value: quoted, in an element, or bare.
+_NAME = rf"""(?=[\w-]++["']?[ \t]*+[:=]|(?<=<))(?=[\w-]*?(?i:{CREDENTIAL_WORDS}))[A-Za-z_-]*+\d{{0,3}}+[A-Za-z_-]*+"""
+_JOINT = r"""["']?[ \t]*+(?:=>|:=|[:=](?![:=]|//))(?:\s*+["']|[ \t]*+(?i:basic +|bearer +)?+)|(?: [^<>]*+)?>"""
+_WHOLE_VALUES = [
+    r"""(?<=")(?:[^"\\\n]++|\\.)++""",
+    r"""(?<=')(?:[^'\\\n]++|\\.)++""",
+    r"(?<=[^=]>)[^<]++(?=</)",
+    r"""(?<![^=]>)(?:[^\s"'<>,;&]++|[,;&](?![\w ]{1,32}+=|[\s"']|$))++""",
+]
+# The one group is a lead-in that is no part of the candidate.
+CANDIDATE = (
+    rf"(?<![\w+/-])(?:({_NAME}(?>{_JOINT}))(?:{_KEY_BLOCK}|{'|'.join(_WHOLE_VALUES)})"
+    rf"|{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+)
+# A variable, a template, a call, or a dotted or underscored name.
+_CODE = r"^(?:\$[{(]|\$[A-Za-z_]++$|\{\{|[A-Za-z_.]{3,}+[(\[][\w.()\]]*+$|[A-Za-z]++(?:[._][A-Za-z]++)++\W?$)"
 
 _CONTEXT_CHARS = 32
+_ADDRESS_CHARS = 300
+_TREE_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -61,24 +82,23 @@ def train_secret_forest(findings: DataFrame, max_examples: int = 100_000, trees:
     """
     columns = [F.col(name).cast("string") for name in ("value", "before", "after", "path")]
     labelled = findings.select(*columns, F.col("is_secret").cast("double").alias("label"))
-    usable = store(labelled).dropna(subset=["value", "label"]).fillna("").distinct()
-    sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_examples)
+    sample = hash_sample(store(labelled).dropna(subset=["value", "label"]).fillna("").distinct(), max_examples)
     with temporary(sample.select(_features(*columns).alias("features"), "label")) as examples:
         if examples.isEmpty():
             return SecretForest("1D")
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=0)
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=_TREE_DEPTH, featureSubsetStrategy="0.5", seed=0)
         model = learner.fit(examples.coalesce(1).withColumn("features", array_to_vector("features")))
-    nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString))
-    return SecretForest(f"({' + '.join(_tree_sql(nodes) for _ in range(trees))}) / {trees}")
+    return _compiled(model.toDebugString)
 
 
 def find_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """One row per candidate that scores ``threshold`` or more, without the secret itself.
 
     Gives ``doc_id``, the zero-based ``start`` and the ``length`` in code points, the ``score``, and a
-    ``fingerprint`` by which to recognise the same secret elsewhere. ``path`` names the column that says where
-    a document is from; a null there is an unknown path. Null and empty texts hold nothing and long ones are
-    scanned whole. Repeated rows report once, a null id is carried along, and other columns are ignored.
+    ``fingerprint`` by which to recognise the same secret elsewhere. Where rows share an id, ``version`` tells which
+    is meant: it is ``xxhash64`` of text and path. ``path`` names the column that says where a document is from; a
+    null there is an unknown path. Null and empty texts hold nothing and long ones are scanned whole. Repeated rows
+    report once, a null id is carried along, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", F.col("text").cast("string"), F.col(path).alias("path"))
     scanned = _with_candidates(texts, "candidates", forest, "path")
@@ -93,14 +113,15 @@ def find_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", th
         F.sha2("col.value", 256).alias("fingerprint"),
     ).distinct()
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc_id", "version").orderBy("pos"))
-    placed = candidates.select("doc_id", (end - F.col("length")).alias("start"), "length", "score", "fingerprint")
-    return placed.where(F.col("score") >= threshold)
+    placed = candidates.withColumn("start", end - F.col("length")).where(F.col("score") >= threshold)
+    return placed.select("doc_id", "start", "length", "score", "fingerprint", "version")
 
 
 def redact_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """Replace each secret in ``text`` by ``MASK``, and add or replace their number as ``n_secrets``.
 
-    Every row stays, with its other columns. A text without a secret, null included, is unchanged.
+    Every row stays, with its other columns. A text without a secret, null included, is unchanged, a long
+    one is scanned whole, and an empty table stays empty.
     """
     scanned = _with_candidates(docs.withColumn("text", F.col("text").cast("string")), "n_secrets", forest, path)
     candidates = F.col("n_secrets")
@@ -116,16 +137,23 @@ def _with_candidates(docs: DataFrame, name: str, forest: SecretForest, path: str
     """Set ``name`` to each candidate's ``value`` and ``score``, and the text ``before`` and ``after`` it."""
     origin = F.coalesce(F.col(path).cast("string"), F.lit(""))
 
-    def in_context(values: Column) -> Column:
-        def around(gaps: Column) -> Column:
-            def described(value: Column, index: Column) -> Column:
-                before, after = gaps[index], gaps[index + 1]
-                features = _features(value, before, after, origin).alias("features")
-                return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), features)
+    def in_context(matches: Column) -> Column:
+        def around(parts: Column) -> Column:
+            def placed(match: Column, index: Column) -> Column:
+                lead, after = parts.leads[index], parts.gaps[index + 1]
+                value, before = F.substr(match, F.length(lead) + 1), F.concat(parts.gaps[index], lead)
+                # Any spacing between a name and its value counts as one space.
+                near = F.concat(F.right(parts.gaps[index], F.lit(_ADDRESS_CHARS)), F.regexp_replace(lead, r"\s+", " "))
+                return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), near.alias("near"))
 
-            return F.transform(values, described)
+            def described(own: Column) -> Column:
+                return own.withField("features", _features(own.value, own.near, own.after, origin))
 
-        return F.when(F.size(values) > 0, F.transform(F.array(F.split("text", CANDIDATE)), around)[0])
+            return F.transform(F.transform(matches, placed), described)
+
+        leads = F.regexp_extract_all("text", F.lit(CANDIDATE), 1).alias("leads")
+        parts = F.struct(F.split("text", CANDIDATE).alias("gaps"), leads)
+        return F.when(F.size(matches) > 0, F.transform(F.array(parts), around)[0])
 
     # Passing a value through a one-element array evaluates it once, however often it is used.
     described = F.transform(F.array(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)), in_context)[0]
@@ -138,6 +166,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
     length = F.greatest(F.length(value), F.lit(1))
     lead_in = F.lower(F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1))
     follow_up = F.lower(F.substring_index(F.left(after, F.lit(_CONTEXT_CHARS)), "\n", 1))
+    address = F.right(before, F.lit(_ADDRESS_CHARS))
     dictionary = "(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))
 
     def share(pattern: str) -> Column:
@@ -153,16 +182,45 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         share("[^a-zA-Z0-9]"),
         share(dictionary),
         value.rlike(f"^(?:{KEY_PREFIXES})"),
+        value.rlike(_CODE),
+        value.rlike(r"^(?:\w+://|~?/[a-z.]+/)"),
+        value.rlike(r"^[A-Z][a-z]+ [a-z ]+\W?$"),
+        address.rlike(r"(?:://|www\.|[?&]\w+=)\S*+\z"),
+        address.rlike(r"://[^\s:/@]*+:\z") & after.startswith("@"),
+        lead_in.rlike(PASSWORD_WORDS),
         *[F.lower(path).rlike(pattern) for pattern in (ILLUSTRATION_PATHS, CHECKSUM_PATHS, SETTINGS_PATHS)],
         lead_in.rlike(CREDENTIAL_WORDS),
         lead_in.rlike(IDENTIFIER_WORDS),
         F.concat_ws(" ", lead_in, F.lower(value), follow_up).rlike(ILLUSTRATION_WORDS),
-        lead_in.rlike("""[:=] ?["']?$"""),
+        lead_in.rlike("""[:=>] ?["']?$"""),
+        lead_in.rlike("""["'>]$"""),
     ]
     return F.array(*[feature.cast("double") for feature in features])
 
 
-def _tree_sql(nodes: Iterator[tuple[str, str, str]]) -> str:
-    """The next tree of nodes listed parent first, then left, then right."""
-    feature, cut, vote = next(nodes)
-    return f"{vote}D" if vote else f"IF(features[{feature}] <= {cut}D, {_tree_sql(nodes)}, {_tree_sql(nodes)})"
+def _compiled(description: str) -> SecretForest:
+    """SQL that walks the trees as four constant arrays, so that planning takes no longer for a larger forest.
+
+    The description lists each node before its left and then its right subtree. A leaf leads back to itself, and has
+    its vote in place of a cut.
+    """
+    nodes, roots, unfinished = [], [], []
+    listed = re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
+    for node, (feature, cut, vote) in enumerate(listed):
+        if not nodes or nodes[-1]["left"] != node:
+            if unfinished:
+                unfinished.pop()["right"] = node
+            else:
+                roots.append(node)
+        nodes.append({"feature": feature or 0, "cut": cut or vote, "left": node if vote else node + 1, "right": node})
+        if not vote:
+            unfinished.append(nodes[-1])
+
+    def array(name: str, kind: str = "int") -> str:
+        return f"CAST(split('{','.join(str(node[name]) for node in nodes)}', ',') AS array<{kind}>)"
+
+    cuts = array("cut", "double")
+    step = f"IF(features[{array('feature')}[node]] <= {cuts}[node], {array('left')}[node], {array('right')}[node])"
+    leaf = f"aggregate(sequence(1, {_TREE_DEPTH}), root, (node, level) -> {step})"
+    votes = f"aggregate(array({', '.join(map(str, roots))}), 0D, (votes, root) -> votes + {cuts}[{leaf}])"
+    return SecretForest(f"{votes} / {len(roots)}")

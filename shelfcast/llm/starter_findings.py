@@ -6,68 +6,101 @@ Every value is made up from a hash of the row number; none is a real credential.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.corpus import optional_table
 from shelfcast.llm.credentials import DICTIONARY
 
 # What may stand before a value, by what it says about it.
 LEAD_INS = {
+    "password": [
+        "password=", "secret: ", "DB_PASS='", '"client_secret": "', 'password = "', "<password>", "pwd => '",
+        "passphrase: ", "log in with the password ",
+    ],
     "credential": [
-        'api_key = "', "password=", "Authorization: Bearer ", "secret: ", "export ACCESS_TOKEN=", "DB_PASS='",
-        '"client_secret": "', "the token is ", "log in with the password ", "?auth=",
+        'api_key = "', "Authorization: Bearer ", "export ACCESS_TOKEN=", "the token is ", "key: ", "<apiKey>",
+        "https://host.test/v1?auth=", "&access_token=",
     ],
+    "login": ["postgres://admin:", 'url = "redis://:', "clone https://deploy:"],
     "identifier": [
         "commit ", "sha256: ", 'checksum = "', "request_id=", 'ETag: "', "md5 ", "uuid: ", "image/png;base64,",
+        "your order number is ", "playlist ", "Tracking: ",
     ],
+    "address": ["https://docs.", "see www.", "https://video.test/watch?v=", "&list=", 'href="https://cdn.'],
     "neutral": ["", "and then we saw ", "name = ", 'title: "', "as described in ", "Note: ", "| ", "result="],
 }
+PLACES = [*LEAD_INS, "password", "credential"]
 FOLLOW_UPS = ["", '"', " and so on", ", which", "\nNext line", " write to info@example.org"]
 PATHS = ["", "web", "src/main.py", "config/app.yaml", ".env", "package-lock.json", "docs/guide.md", "tests/data.py"]
 KEY_STARTS = ["AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "eyJ"]
 PLACEHOLDERS = ["your_api_key_here", "xxxxxxxxxxxxxxxxxxxx", "${ACCESS_TOKEN}", "changeme", "********", "[SECRET]"]
+SHORT_WORDS = ["a", "the", "yes", "no", "None", "int", "str", "C", "This", "Optional", "required", "0", "1", "{", "[]"]
+PROMPTS = ["Enter your password", "Forgot it?", "Must not be empty.", "Invalid or expired"]
+SIGNS = ["", "!", "#7", "$%*", ";", "&", ":", "@", ",", "^", "-", "_", "?"]
+
 
+def labelled_findings(spark: SparkSession, source: str) -> DataFrame:
+    """The folder's own table ``secret_findings`` if it has one, and otherwise the starter findings."""
+    own = optional_table(spark, source, "secret_findings")
+    return starter_findings(spark) if own is None else own
 
-def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
+
+def starter_findings(spark: SparkSession, count: int = 12_000) -> DataFrame:
     """``value, before, after, path, is_secret``: each kind of value in each kind of place.
 
-    Keys in a service's own format are secrets anywhere. Other random strings are unless they are
-    announced as identifiers or lie in a lock file. Hexadecimal strings, UUIDs and passwords are only where a
-    credential is announced. In tests and documentation, values next to the word "example" are not.
+    Keys in a service's own format are secrets anywhere. Other random strings are where a credential is announced,
+    and long ones also in a settings file, unless they are part of an address or are called an identifier. Names of
+    variables, paths and prompts never are. In tests and documentation, values next to the word "example" are not.
     """
-    digest = F.sha2(F.col("id").cast("string"), 512)
-    hexadecimal = F.left(digest, 16 + _draw("hex", 49))
-    mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", "")
-    letters = F.left(F.regexp_replace(F.lower(mixed), "[0-9]", ""), 8 + _draw("letters", 20))
+    digest, mixed, letters = F.col("digest"), F.col("mixed"), F.col("letters")
+    place, path = F.col("place"), F.col("path")
+    drawn = (
+        spark.range(count, numPartitions=1)
+        .withColumns({"digest": F.sha2(F.col("id").cast("string"), 512), "place": _pick("place", PLACES)})
+        .withColumn("mixed", F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", ""))
+        .withColumn("letters", F.left(F.regexp_replace(F.lower(mixed), "[0-9]", ""), 8 + _draw("letters", 20)))
+        .withColumn("path", _pick("path", PATHS))
+    )
+    hexadecimal, word = F.left(digest, 16 + _draw("hex", 49)), F.right(letters, 4 + _draw("short", 4))
     words = [_pick(f"word {index}", DICTIONARY) for index in range(4)]
+    chunks = [F.substring(mixed, 20 * index + 1, 2 + _draw(f"chunk {index}", 8)) for index in range(3)]
     block = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", F.repeat(mixed, 8))
 
-    place, path, after = _pick("place", list(LEAD_INS)), _pick("path", PATHS), _pick("after", FOLLOW_UPS)
-    announced, always, never = place == "credential", F.lit(True), F.lit(False)
-    unexplained = announced | ((place == "neutral") & ~path.contains("lock"))
+    before = F.coalesce(*[F.when(place == name, _pick("before", texts)) for name, texts in LEAD_INS.items()])
+    announced, always, never = place.isin("password", "credential", "login"), F.lit(True), F.lit(False)
+    is_password = (place == "login") | ((place == "password") & before.rlike("""[="'>]$"""))
+    unexplained = announced | ((place == "neutral") & path.rlike("config|env"))
     kinds = [
         (F.concat(F.lit("AKIA"), F.upper(F.left(mixed, F.lit(16)))), always),
         (F.concat(_pick("start", KEY_STARTS), F.left(mixed, 20 + _draw("key", 30))), always),
         (block, always),
         (F.left(mixed, 20 + _draw("random", 45)), unexplained),
+        (F.concat(F.left(mixed, 9 + _draw("random", 25)), _pick("sign", ["/", "+", "-"]), *chunks), announced),
         (hexadecimal, announced),
         (F.upper(hexadecimal), announced),
         (F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), announced),
-        (F.concat(F.left(mixed, 8 + _draw("password", 12)), _pick("sign", ["", "!", "#7", "$%*"])), announced),
-        (F.concat(letters, _draw("digits", 10_000)), announced),
+        (F.concat(chunks[0], _pick("sign", SIGNS), chunks[1], _pick("other sign", SIGNS), chunks[2]), announced),
+        (F.concat(F.left(mixed, 8 + _draw("password", 12)), _pick("sign", SIGNS)), announced),
+        (F.concat(F.when(_draw("case", 2) == 0, word).otherwise(F.initcap(word)), _draw("digits", 100)), announced),
+        (F.concat(letters, _draw("digits", 10_000), _pick("sign", SIGNS)), announced),
         (letters, announced),
         (F.upper(letters), announced),
-        (F.left(F.regexp_replace(digest, "[a-f]", ""), 8 + _draw("number", 16)), never),
+        (word, is_password),
+        (F.concat_ws(" ", word, F.left(letters, F.lit(6)), F.reverse(word)), is_password),
+        (F.left(F.regexp_replace(digest, "[a-f]", ""), 1 + _draw("number", 23)), never),
         (_pick("placeholder", PLACEHOLDERS), never),
+        (_pick("plain", SHORT_WORDS + PROMPTS + DICTIONARY[::4]), never),
         (F.concat(words[0], *map(F.initcap, words[1:]), _pick("suffix", ["", "2", "V1"])), never),
+        (F.concat(word, _pick("sign", [".", "_"]), words[0], _pick("suffix", ["", "(", "()", "["])), never),
         (F.upper(F.concat_ws("_", *words)), never),
-        (F.concat_ws("/", *words[:3], F.concat(letters, _draw("file", 2030))), never),
-        (F.concat_ws("-", letters, words[0], _draw("year", 2030)), never),
+        (F.concat_ws("/", _pick("root", ["", "lib", "https:/"]), *words[:2], F.concat(word, _draw("file", 99))), never),
+        (F.concat_ws("-", letters, words[0], _draw("year", 2030)), is_password),
     ]
     kind = F.array(*[F.struct(value.alias("value"), secret.alias("secret")) for value, secret in kinds])
-    before = F.coalesce(*[F.when(place == name, _pick("before", texts)) for name, texts in LEAD_INS.items()])
-    drawn = spark.range(count, numPartitions=1).select(kind[_draw("kind", len(kinds))], before, after, path)
-    illustration = F.col("path").rlike("^(docs|tests)/") & F.col("after").contains("example")
-    return drawn.toDF("kind", "before", "after", "path").select(
-        "kind.value", "before", "after", "path", (F.col("kind.secret") & ~illustration).alias("is_secret")
-    )
+    after = F.when(place == "login", "@db.test/main").otherwise(_pick("after", FOLLOW_UPS))
+    illustration = path.rlike("^(docs|tests)/") & F.col("after").contains("example")
+    chosen = kind[_draw("kind", len(kinds))]
+    findings = drawn.select(chosen, before, after, path).toDF("kind", "before", "after", "path")
+    is_secret = F.col("kind.secret") & ~illustration
+    return findings.select("kind.value", "before", "after", "path", is_secret.alias("is_secret"))
 
 
 def _draw(purpose: str, choices: int) -> Column:
