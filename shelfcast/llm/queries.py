@@ -1,15 +1,19 @@
 """Each corpus operator, with its production settings, applied to a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text) as ``<name>.parquet``.
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text) as ``<name>.parquet``. It may also hold
+``secret_findings`` (value, before, after, path, is_secret) and ``labelled_spans`` (text, spans), which then take
+the place of the starter examples.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, credentials, decontamination, jaccard, language, quality, repeats, scoring, toxicity
-from shelfcast.llm.corpus import in_fold, read_table, store
-from shelfcast.llm.starter_findings import starter_findings
+from shelfcast.llm.corpus import in_fold, optional_table, read_table, store
+from shelfcast.llm.personal_data import KINDS, find_personal_data, span_list, train_span_tagger
+from shelfcast.llm.starter_findings import labelled_findings
+from shelfcast.llm.starter_spans import starter_spans
 
 
 def token_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
@@ -74,6 +78,16 @@ def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """List the secrets in the documents, as judged by a forest trained on the starter findings."""
-    forest = credentials.train_secret_forest(starter_findings(spark))
+    """List the secrets in the documents, as judged by a forest trained on labelled findings."""
+    forest = credentials.train_secret_forest(labelled_findings(spark, source))
     return credentials.find_secrets(read_table(spark, source, "documents"), forest)
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document the count and digest of its strict matches, and a list of all its personal data."""
+    docs, labelled = read_table(spark, source, "documents"), optional_table(spark, source, "labelled_spans")
+    tagger = train_span_tagger(starter_spans(docs) if labelled is None else labelled)
+    found = find_personal_data(docs, tagger).withColumn("strict", F.filter("spans", lambda own: own.by_pattern))
+    counts = [F.expr(f"bigint(size(filter(strict, own -> own.kind = '{kind}'))) AS n_{kind}") for kind in KINDS]
+    digest = F.sha2(span_list(F.col("strict")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, span_list(F.col("spans")).alias("spans"))

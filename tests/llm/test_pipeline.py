@@ -67,6 +67,21 @@ def test_later_stages_cope_with_the_odd_rows_that_earlier_ones_would_have_droppe
     assert corpus_pipeline.tokenize(spark, kept, folder).where("round_trip").count() == len(ODD_ROWS) - len(dropped)
 
 
+def test_a_corpus_without_languages_is_kept_with_a_warning_or_identified_by_given_samples(spark, tmp_path):
+    texts = {0: CLEAN[0], 1: CLEAN[1], 2: prose(2, 150, "ру"), 3: None}
+    folder = write_corpus(spark, tmp_path, [(n, text, None, None, None) for n, text in texts.items()])
+
+    def languages():
+        kept = corpus_pipeline.keep_identified_languages(spark, corpus.read_table(spark, folder, "documents"), folder)
+        return dict(kept.select("doc_id", "lang").collect())
+
+    with pytest.warns(UserWarning, match="language_samples"):
+        assert languages() == {0: None, 1: None, 2: None}
+    samples = [(CLEAN[n], ("ka", "br")[n % 2]) for n in range(10, 30)]
+    tuples(spark, "text string, lang string", samples).write.parquet(f"{folder}/language_samples.parquet")
+    assert languages() == {0: "ka", 1: "br"}
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 

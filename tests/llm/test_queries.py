@@ -7,7 +7,8 @@ import zlib
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import quality, queries
+from shelfcast.llm.corpus import in_fold, read_table, store
 from tests.llm.test_jaccard import all_links, flooded, shingles
 from tests.llm.test_repeats import window_by_window
 
@@ -42,6 +43,12 @@ def agreement(rows, column, truth):
     return sum(outcomes) / len(outcomes)
 
 
+def precision_and_recall(verdicts):
+    """From pairs of what was predicted and what is true."""
+    right = sum(bool(predicted and true) for predicted, true in verdicts)
+    return [right / sum(side) for side in zip(*verdicts)]
+
+
 def test_tokens_decode_to_each_text(run, texts):
     found = {doc_id: row.decoded_sha256 for doc_id, row in run(queries.token_round_trip).items()}
     assert found == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
@@ -70,9 +77,18 @@ def test_quality_verdicts_agree_with_the_labels(run, folder):
     assert agreement(rows, "kept", column_by_id(folder, "labels", "quality")) > 0.98
 
 
+def test_junk_is_found_among_documents_whose_labels_were_held_out(spark, data_dir):
+    docs, labels = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels"))
+    statistics = store(quality.rule_statistics(docs).drop("text").where("NOT base_failed"))
+    model = quality.fit_quality_model(statistics, labels.where(~in_fold(0, 2)))
+    rows = quality.judge_quality(statistics, model).join(labels.where(in_fold(0, 2)), "doc_id").collect()
+    assert min(precision_and_recall([(not row.kept, not row.quality) for row in rows])) > 0.95
+
+
 def test_toxicity_of_held_out_documents(run, folder):
-    rows = held_out(run(queries.document_toxicity), 1, 3)
-    assert agreement(rows, "predicted", column_by_id(folder, "labels", "toxic")) > 0.95
+    rows, truth = held_out(run(queries.document_toxicity), 1, 3), column_by_id(folder, "labels", "toxic")
+    assert agreement(rows, "predicted", truth) > 0.95
+    assert min(precision_and_recall([(rows[n].predicted, truth[n]) for n in rows.keys() & truth.keys()])) >= 0.8
 
 
 def test_the_language_model_learns_from_all_but_the_held_out_documents(run):
@@ -90,6 +106,10 @@ def test_removed_passages_equal_those_of_a_set_of_all_windows(run, texts):
     }
 
 
-def test_exactly_the_documents_with_a_token_have_findings(run, texts):
-    expected = {doc_id for doc_id, text in texts.items() if re.search('token = "[0-9a-f]{40}"', text)}
-    assert expected and run(queries.secret_findings).keys() == expected
+def test_the_findings_are_exactly_the_tokens_passwords_and_access_keys(spark, data_dir):
+    shapes = re.compile('(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|AKIA[0-9A-Z]{16}')
+    texts = column_by_id(data_dir / "sf0.1", "documents", "text")
+    expected = {(doc_id, found.start()) for doc_id, text in texts.items() for found in shapes.finditer(text)}
+    found = {(row.doc_id, row.start) for row in queries.secret_findings(spark, str(data_dir / "sf0.1")).collect()}
+    assert len(expected) > 100 and expected <= found
+    assert all(re.match("[0-9a-fA-F]{18}", texts[doc_id][start:]) for doc_id, start in found - expected)
