@@ -5,53 +5,75 @@ the columns that they were given. Every result is stored as Parquet in the clust
 next stage reads it, so a lost executor never sets the job back by more than a stage.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe
-from shelfcast.llm.corpus import read_table, store
+from shelfcast.llm.corpus import optional_table, read_table, store
 from shelfcast.llm.credentials import redact_secrets, train_secret_forest
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.jaccard import drop_near_duplicates
 from shelfcast.llm.language import identify_language, learn_dictionaries
-from shelfcast.llm.starter_findings import starter_findings
+from shelfcast.llm.starter_findings import labelled_findings
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language and drop the documents for which none stands out.
 
-    Languages are learned from the documents that have a ``lang``; a null one is filled in. Null texts and
-    those without a letter go. Repeated rows and null ids are judged like any other.
+    Languages are learned from the folder's ``language_samples`` (text, lang) if it has that table, as a raw crawl
+    needs, and otherwise from the documents that have a ``lang``; a null one is filled in. If there is nothing to
+    learn from, the stage warns and rejects no language. Null texts and those without a letter always go. Repeated
+    rows and null ids are judged like any other. Long texts count whole, extra columns stay, and no rows give none.
     """
+    samples = optional_table(spark, sf_dir, "language_samples")
+    dictionaries = learn_dictionaries(docs if samples is None else samples)
+    if not dictionaries:
+        kept = docs.where(F.col("text").rlike(r"\p{L}"))
+        if not kept.isEmpty():
+            warnings.warn(f"no text has a lang to learn from, so none is identified; add language_samples to {sf_dir}")
+        return kept
     wrapped = docs.select(F.struct("*").alias("document"), "text")
-    kept = identify_language(wrapped, learn_dictionaries(docs)).where(~F.col("rejected"))
+    kept = identify_language(wrapped, dictionaries).where(~F.col("rejected"))
     return kept.select(F.col("document").withField("lang", F.col("lang_pred")).alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, and one row of a repeated id.
 
-    Rows without an id or without a word belong to no group and stay.
+    Rows without an id or without a word belong to no group and stay. Long texts count whole, extra columns stay,
+    and no rows give none.
     """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``, and any rows with the same id; null texts stay."""
+    """Drop the documents that hold an item of ``benchmark``, and any rows with the same id.
+
+    Null and empty texts stay, as do repeated clean rows and extra columns. Long texts are searched whole, and no
+    rows give none.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in each text and recount its ``n_chars``. Every row stays, unchanged if it has none."""
+    """Mask the secrets in each text and recount its ``n_chars``. Every row stays, unchanged if it has none.
+
+    That goes for null texts, repeated rows and extra columns. Long texts are scanned whole, and no rows give none.
+    """
     wrapped = docs.select(F.struct("*").alias("document"), "text", "source")
-    redacted = redact_secrets(wrapped, train_secret_forest(starter_findings(spark)))
+    redacted = redact_secrets(wrapped, train_secret_forest(labelled_findings(spark, sf_dir)))
     n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     changed = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return redacted.select(changed.alias("document")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, and ``round_trip``: whether they decode to its text. A null text has none."""
+    """Give every row its token ids, and ``round_trip``: whether they decode to its text. A null text has none.
+
+    Repeated rows stay repeated, long texts are encoded whole, extra columns are dropped, and no rows give none.
+    """
     decoded = bpe.round_trip(docs, bpe.read_ranks())
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
