@@ -86,6 +86,8 @@ class Target:
 
 
 BOOSTING = Boosting()
+# Fewer and larger steps, for targets on which small ones would need most of the 250 trees.
+BRISK_BOOSTING = Boosting(trees=40, learning_rate=0.3, min_gain=1e-3)
 DAILY_DEMAND = Target("demand_units")
 PROTECTION_DEMAND = Target("protection_period_demand", "protection_period_days")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.functions.accuracy import METRICS, accuracy, wape_pct
 from shelfcast.models import censoring, importance, launches, profiles, quantiles, recursive
-from shelfcast.models.demand import BOOSTING, PROTECTION_DEMAND, Boosting, DemandModel
+from shelfcast.models.demand import BOOSTING, BRISK_BOOSTING, PROTECTION_DEMAND, Boosting, DemandModel
 from shelfcast.models.inputs import BASE_MODEL, EXPERIMENTS
 from shelfcast.models.storage import MODEL, StoredModel
 from shelfcast.operators import evaluation, splits, targets
@@ -246,7 +246,7 @@ def protection_demand_quantiles(
     output: str | None = None,
     periods: Periods = PERIODS,
     review_days: int = REVIEW_DAYS,
-    boosting: Boosting = BOOSTING,
+    boosting: Boosting = BRISK_BOOSTING,
 ) -> DataFrame:
     """Learn how high demand may run over lead time plus review period: its median, 80th and 95th percentile.
 
@@ -273,7 +273,7 @@ def new_listing_forecast(
     output: str | None = None,
     cutoff: date = PERIODS.test_start,
     days: int = launches.LAUNCH_DAYS,
-    boosting: Boosting = BOOSTING,
+    boosting: Boosting = BRISK_BOOSTING,
 ) -> DataFrame:
     """Forecast the first weeks of each product that a store lists from ``cutoff`` on, which the daily model skips.
 
