@@ -89,12 +89,13 @@ def _edited_pieces(turns: DataFrame, paths: EditPaths, piece_size: int) -> list[
     longest = long.agg(F.max("size")).first()[0]
     # The few short conversations that pass this filter too are merely repaired the longer way.
     is_long = might_be_among(long.select("conversation")) if longest else F.lit(False)
-    pieces = [_with_edits(_gathered(rows.where(~is_long).withColumn("piece", F.lit(0).cast("long"))), paths)]
+    whole = spread(rows.where(~is_long), "conversation").withColumn("piece", F.lit(0).cast("long"))
+    pieces = [_with_edits(_gathered(whole), paths)]
     if longest:
         chosen = rows.where(is_long).withColumns({"place": _place(), "copy": F.monotonically_increasing_id()})
         placed = running_total(chosen, ["conversation", "place", "copy"], weight, "through")
         piece = F.call_function("div", F.col("through") - weight, F.lit(max(piece_size, math.isqrt(longest))))
-        connected = _connected(store(_gathered(placed.withColumn("piece", piece))), paths)
+        connected = _connected(store(_gathered(spread(placed.withColumn("piece", piece), *_PIECE))), paths)
         pieces.append(_with_edits(connected, paths, "state", "after"))
     return pieces
 
@@ -105,12 +106,15 @@ def _place() -> Column:
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    """One row per piece: its ``turns`` in order, and their ``faults`` as far as the piece itself shows them."""
+    """One row per piece: its ``turns`` in order, and their ``faults`` as far as the piece itself shows them.
+
+    Rows that come partitioned by piece are not shuffled again.
+    """
     last = F.right(F.rtrim("text", F.lit(_SPACE)), F.lit(1))
     is_repeat = F.row_number().over(Window.partitionBy(*_PIECE, "role", "text").orderBy("turn")) > 1
     fault = F.when(last == "", "blank").when(F.col("is_repeat"), "duplicate").when(~last.isin(*".!?"), "truncated")
     row = F.struct(_place(), "is_repeat", F.struct("turn", "role", "text").alias("turn"), fault.alias("fault"))
-    marked = spread(rows, *_PIECE).withColumn("is_repeat", is_repeat)
+    marked = rows.withColumn("is_repeat", is_repeat)
     pieces = marked.groupBy(*_PIECE).agg(F.sort_array(F.collect_list(row)).alias("rows"))
     return pieces.select(*_PIECE, F.col("rows.turn").alias("turns"), F.col("rows.fault").alias("faults"))
 

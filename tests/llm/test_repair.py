@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.edit_paths import EditCosts, EditPaths
 from shelfcast.llm.repair import COSTS, repair_conversations, repair_report
 from tests.made_up import tuples
+from tests.shuffles import shuffles_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 CLASHING = ("conversation", "piece", "place", "copy", "rows", "edits", "answer", "cost", "audit", "fault")
@@ -117,5 +118,9 @@ def test_a_dominant_conversation_is_cut_into_pieces_of_its_square_root(spark):
     assert (len(pieces), max(row[1] for row in pieces), sum(row[2] for row in pieces)) == (201, 199, 2)
 
 
+def test_short_conversations_take_one_shuffle(spark):
+    assert len(shuffles_of(repair_report(tuples(spark, SCHEMA, random_turns(1, 9) + random_turns(2, 9))))) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repair_report(table(spark, [])).collect() == repair_conversations(table(spark, [])).collect() == []
