@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Words, offsets_of, ranges, runs
@@ -25,6 +25,7 @@ _COUNT_SLICES = 64
 _MOST_FILTER_WORDS = 1 << 22
 # A seed sets four bits in one word of the filter; these are where in its key the four positions start.
 _FILTER_FIELDS = (40, 46, 52, 58)
+_BLOCK_WORDS = 32
 _ITEMS_AT_ONCE = 2048
 
 
@@ -37,6 +38,10 @@ class _Threshold(NamedTuple):
         share = np.minimum(self.min_similarity * sizes, self.excerpt_words)
         return MATCH * np.maximum(share, np.minimum(sizes, _CHANCE_WORDS))
 
+    def reach(self, sizes: np.ndarray) -> np.ndarray:
+        """An alignment that spans more words than this has lost too much to gaps."""
+        return sizes + ((MATCH * sizes - self.needed(sizes)).clip(0) // -GAP).astype(np.int64)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, excerpt_words: int = 20
@@ -123,13 +128,14 @@ def _seeds(items: DataFrame, shares: np.ndarray, threshold: _Threshold) -> DataF
         def choose(chunk: pa.RecordBatch) -> Iterator[Columns]:
             words = words_of(chunk["text"])
             owners, keys, weights, shortfalls = choose_seeds(words, threshold.needed(words.counts), shared.value)
-            yield keys.view(np.int64), chunk["item"].take(owners), weights, shortfalls
+            blocks = -(-threshold.reach(words.counts) // _BLOCK_WORDS)
+            yield keys.view(np.int64), chunk["item"].take(owners), weights, shortfalls, blocks[owners]
 
-        return store(map_chunks(items, choose, "seed long, item long, weight long, shortfall double"))
+        return store(map_chunks(items, choose, "seed long, item long, weight long, shortfall double, blocks long"))
 
 
 def _hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each distinct ``seed`` of each text, and the few other keys that pass a Bloom filter of the seeds."""
+    """Each distinct ``seed`` in each ``block`` of a text, and the few other keys that pass their Bloom filter."""
     size = min(1 << seeds.count().bit_length(), _MOST_FILTER_WORDS)
     mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {field}) & 63))" for field in _FILTER_FIELDS)
     marked = seeds.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(mask))).toArrow()
@@ -143,19 +149,26 @@ def _hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:
             for field in _FILTER_FIELDS:
                 passed = np.flatnonzero(shared.value[keys.view(np.int64) & size - 1] >> (keys >> field & 63) & 1 != 0)
                 places, keys = places[passed], keys[passed]
-            order = np.lexsort((keys, words.owners[places]))
-            distinct = order[runs(words.owners[places[order]], keys[order])[0]]
-            owners = words.owners[places[distinct]]
-            yield chunk["doc_id"].take(owners), chunk["digest"].take(owners), keys[distinct].view(np.int64)
+            owners = words.owners[places]
+            found = np.stack([keys.view(np.int64), (places - words.offsets[owners]) // _BLOCK_WORDS, owners])
+            found = found[:, np.lexsort(found)]
+            keys, blocks, owners = found[:, runs(*found)[0]]
+            yield chunk["doc_id"].take(owners), chunk["digest"].take(owners), blocks, keys
 
-        return store(map_chunks(texts, search, "doc_id long, digest binary, seed long"))
+        return store(map_chunks(texts, search, "doc_id long, digest binary, block long, seed long"))
 
 
 def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The pairs of a text and an item whose shared ``seeds`` make up the item's shortfall."""
+    """The pairs of a text and an item whose shared ``seeds`` make up the item's shortfall within one passage.
+
+    The text is cut into cells as long as the item's reach, so every alignment lies within two neighbouring ones.
+    """
     shared = lookup(hits, seeds, "seed", ["digest"]).where(F.col("item").isNotNull())
-    is_enough = F.sum("weight") >= F.max("shortfall")
-    pairs = shared.groupBy("digest", "item").agg(F.collect_set("seed").alias("seeds"), is_enough.alias("is_enough"))
+    passage = Window.partitionBy("digest", "item").orderBy(F.expr("block div blocks")).rangeBetween(0, 1)
+    judged = shared.withColumn("is_enough", F.sum("weight").over(passage) >= F.col("shortfall"))
+    pairs = judged.groupBy("digest", "item").agg(
+        F.collect_set("seed").alias("seeds"), F.bool_or("is_enough").alias("is_enough")
+    )
     return store(pairs.where("is_enough").drop("is_enough"))
 
 
@@ -174,9 +187,10 @@ def _matches(texts: DataFrame, candidates: DataFrame, items: DataFrame, threshol
         paired, found = chunk["items"].flatten(), []
         words, item_words = words_of(chunk["text"]), words_of(paired.field("text"))
         owners, needed = chunk["items"].value_parent_indices().to_numpy(), threshold.needed(item_words.counts)
+        reach = threshold.reach(item_words.counts)
         for pair, places in enumerate(_seed_places(words, owners, paired.field("seeds"))):
             text, item = _hashes(words, owners[pair]), _hashes(item_words, pair)
-            for low, high in _passages(text, item, places, needed[pair]):
+            for low, high in _passages(text, item, places, needed[pair], reach[pair]):
                 score, start, end = align(item, text[low:high])
                 if score >= needed[pair]:
                     found.append((pair, score / (MATCH * len(item)), low + start, low + end))
@@ -204,10 +218,8 @@ def _seed_places(words: Words, owners: np.ndarray, seeds: pa.ListArray) -> Itera
         yield np.sort(places[ranges(low, high - low)]) - words.offsets[owner]
 
 
-def _passages(text: np.ndarray, item: np.ndarray, places: np.ndarray, needed: float) -> Iterator[tuple[int, int]]:
+def _passages(text: np.ndarray, item: np.ndarray, places: np.ndarray, needed: float, reach: int) -> Iterator[tuple]:
     """The stretches within reach of a seed that would be worth ``needed`` if the item's words matched in any order."""
-    # An alignment that spans more words than this has lost too much to gaps.
-    reach = len(item) + int(max(MATCH * len(item) - needed, 0) // -GAP)
     lows, highs = np.maximum(places + 1 - reach, 0), places + reach
     starts, counts = runs(np.cumsum(lows >= np.roll(highs, 1)))
     for low, high in zip(lows[starts], highs[starts + counts - 1]):

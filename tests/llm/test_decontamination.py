@@ -164,6 +164,15 @@ def test_copies_that_keep_no_three_words_together_are_found_as_by_aligning_every
     assert {pair: match[0] for pair, match in found.items()} == expected and len(expected) == len(copies)
 
 
+def test_the_most_stretched_copy_is_found_at_every_offset(spark):
+    item = [f"word{n}" for n in range(32)]
+    copy = [*item[:16], *["gap"] * 32, *item[16:]]
+    loose = [part for word in item for part in (word, "gap")]
+    rows = [(2 * n + kind, " ".join(["ahead"] * n + own)) for n in range(130) for kind, own in enumerate((copy, loose))]
+    found = {doc_id: match[0] for (doc_id, _), match in matches(spark, rows, [(0, " ".join(item))]).items()}
+    assert found == {doc_id: full_table_score(item, (copy, loose)[doc_id % 2]) / 64 for doc_id, _ in rows}
+
+
 def test_short_items_match_whole_and_unspaced_scripts_by_character(spark):
     items = [(0, "水在标准大气压下的沸点是多少摄氏度？"), (1, "Zymurgy"), (2, "ประเทศไทยมีกี่จังหวัด")]
     rows = [(1, "问：水在标准大气压下的沸点是多少摄氏度？答案"), (2, "水在标准气压下，沸点为多少摄氏度"), (3, "今天的水很冷")]
