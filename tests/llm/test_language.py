@@ -1,6 +1,7 @@
 import pytest
+import zstandard
 
-from shelfcast.llm.language import identify_language, learn_dictionaries
+from shelfcast.llm.language import _LEVEL, _MATCHING, identify_language, learn_dictionaries
 from tests.llm.prose import ODD_ROWS, SYLLABLES, documents, prose
 from tests.made_up import tuples
 
@@ -38,6 +39,27 @@ def test_texts_without_a_letter_are_undetermined_and_foreign_ones_rejected(spark
     assert found[2] == found[9004] == ("br", 0.0, True)
 
 
+def test_verdicts_equal_compressing_one_text_and_one_block_at_a_time(spark, dictionaries):
+    settings = zstandard.ZstdCompressionParameters.from_level(_LEVEL, **_MATCHING)
+
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        data, total = "".join(own for own in text.lower() if own.isalpha() or own == " ").encode(), 0
+        while data:
+            compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+            data, total = data[1024:], total + len(compressor.compress(data[:1024]))
+        return total
+
+    rows = [(n, f"{prose(n, 20 * n + 1, 'br').title()}, 42! {prose(n, 150)}") for n in range(15)]
+    found = verdicts(spark, dictionaries, rows)
+    for doc_id, text in rows:
+        (best, name), (second, _), _ = sorted((size(text, content), name) for name, content in dictionaries.items())
+        margin = 1 - best / min(second, size(text, b""))
+        assert found[doc_id] == (name, pytest.approx(margin), margin < 0.01)
+    assert {name for name, _, _ in found.values()} == {"ka", "br"}
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, dictionaries):
     twins = {"second": dictionaries["ka"], "first": dictionaries["ka"]}
     assert verdicts(spark, twins, [(1, prose("tie", 100))]) == {1: ("first", 0.0, True)}

@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import struct
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 
-from shelfcast.llm import quality, queries
+from shelfcast.llm import bpe, quality, queries
 from shelfcast.llm.corpus import in_fold, read_table, store
 from tests.llm.test_jaccard import all_links, flooded, shingles
 from tests.llm.test_repeats import window_by_window
@@ -49,9 +51,14 @@ def precision_and_recall(verdicts):
     return [right / sum(side) for side in zip(*verdicts)]
 
 
-def test_tokens_decode_to_each_text(run, texts):
-    found = {doc_id: row.decoded_sha256 for doc_id, row in run(queries.token_round_trip).items()}
-    assert found == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
+def test_tokens_are_those_of_tiktoken_and_decode_to_each_text(run, texts):
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(), special_tokens={})
+    expected = {}
+    for doc_id, text in texts.items():
+        ids = library.encode_ordinary(text)
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        expected[doc_id] = (doc_id, len(ids), *[hashlib.sha256(content).hexdigest() for content in contents])
+    assert run(queries.token_round_trip) == expected
 
 
 def test_languages_of_held_out_documents(run, folder):
