@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Texts, find, mix, runs
+from shelfcast.llm.corpus import lowest, store
 from shelfcast.llm.pieces import Cutter, Pieces
 from shelfcast.llm.tasks import Columns, map_chunks
 from shelfcast.sources.scratch import temporary
@@ -103,7 +104,7 @@ def _frequent_keys(sample: DataFrame, cutter: Cutter, hot: np.ndarray) -> tuple[
 
     found = map_chunks(sample, listed, "key long, doc_id long, start long")
     counts = found.groupBy("key").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "start")).alias("first"))
-    frequent = counts.where(F.col("uses") >= _HOT_SAMPLE_COUNT).orderBy(F.desc("uses"), "key").limit(_MAX_HOT_KEYS)
+    frequent = lowest(store(counts.where(F.col("uses") >= _HOT_SAMPLE_COUNT)), -F.col("uses"), _MAX_HOT_KEYS, "key")
     keys, docs, starts = (column.to_numpy() for column in frequent.select("key", "first.*").toArrow().columns)
     order = np.argsort(keys.view(np.uint64))
     return keys.view(np.uint64)[order], docs[order], starts[order]

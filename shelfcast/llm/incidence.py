@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import GOLDEN, Texts, find, mix, runs
+from shelfcast.llm.corpus import lowest, store
 from shelfcast.llm.tasks import Columns, add_columns, bucket_count, map_chunks, map_groups, pack, unpack
 
 _ENTRIES_PER_BUCKET = 1 << 19
@@ -90,7 +91,7 @@ def _hot_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray,
 
     sample = map_chunks(texts.where(F.xxhash64("doc_id") % _SAMPLE_ONE_IN == 0), listed, "shingle long, doc_id long")
     counts = sample.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc_id"))
-    hot = counts.where(F.col("docs") >= _HOT_SAMPLE_COUNT).orderBy(F.desc("docs"), "shingle").limit(_MAX_HOT_SHINGLES)
+    hot = lowest(store(counts.where(F.col("docs") >= _HOT_SAMPLE_COUNT)), -F.col("docs"), _MAX_HOT_SHINGLES, "shingle")
     shingles, docs, firsts = (column.to_numpy() for column in hot.toArrow().columns)
     order = np.argsort(shingles.view(np.uint64))
     return shingles.view(np.uint64)[order], docs[order] * _SAMPLE_ONE_IN, firsts[order]
