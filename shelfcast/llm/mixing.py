@@ -1,21 +1,21 @@
 """Logistic context mixing over the bits of a text (Mahoney, 2005), as one task computes it.
 
 An *event* is a byte together with the four before it. Each of its bits is predicted from hashed counts
-under contexts of one to four bytes, and the log-odds are added with weights that a gate selects. Log-odds
-always favour the bit that really follows, so its probability is the logistic of their sum.
+under contexts of one to four bytes, and the log-odds are added with weights that a gate selects. The phrase
+table adds a vote from a context of several words. Log-odds always favour the bit that really follows, so its
+probability is the logistic of their sum.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from shelfcast.llm.arrays import GOLDEN, Texts, factorize, mix, octets, offsets_of, ranges
+from shelfcast.llm.arrays import GOLDEN, Texts, factorize, mix, offsets_of, ranges
+from shelfcast.llm.contexts import STRETCH_BYTES, Stretch, stretches
+from shelfcast.llm.phrases import PhraseTable, guess_votes
 
 ORDERS = (1, 2, 3, 4)
 
-_HISTORY = max(ORDERS)
-# UTF-8 never holds this byte, so it can end a text and stand for what precedes one.
-_BOUNDARY = 0xFF
 _BACK_OFF = np.float32(1.5)
 _MAX_LOG_ODDS = 16
 # The gate tells apart the bit's place in its byte and how often its longest context has been seen.
@@ -30,21 +30,10 @@ _EVENTS_AT_ONCE = 1 << 12
 _TEXTS_AT_ONCE = 32
 
 
-def events_of(texts: Texts) -> np.ndarray:
-    """One event per byte and one for the end of each text, as integers with the newest byte highest."""
-    data = np.concatenate([np.full(_HISTORY, _BOUNDARY, np.uint8), texts.data])
-    data[texts.offsets[1:] + _HISTORY - 1] = _BOUNDARY
-    events = octets(data)[: len(texts.data)] & np.uint64((1 << 8 * (_HISTORY + 1)) - 1)
-    for position in range(_HISTORY):
-        early = texts.offsets[:-1] + position
-        events[early[early < texts.offsets[1:]]] |= np.uint64((1 << 8 * (_HISTORY - position)) - 1)
-    return events.view(np.int64)
-
-
 def cells_of(events: np.ndarray, table_bits: int) -> np.ndarray:
     """Where each bit is counted, by order, event and bit. The opposite bit's cell differs in the lowest digit."""
-    paths = ((events >> 8 * _HISTORY | 0x100)[:, None] >> np.arange(7, -1, -1)).astype(np.int32)
-    contexts = [events >> 8 * (_HISTORY - order) & (1 << 8 * order) - 1 | order << 56 for order in ORDERS]
+    paths = ((events >> 32 | 0x100)[:, None] >> np.arange(7, -1, -1)).astype(np.int32)
+    contexts = [events >> 32 - 8 * order & (1 << 8 * order) - 1 | order << 56 for order in ORDERS]
     return (mix(np.stack(contexts)) >> 64 - table_bits).astype(np.int32)[:, :, None] ^ paths
 
 
@@ -72,8 +61,12 @@ def train_weights(counts: np.ndarray, events: np.ndarray, uses: np.ndarray) -> n
 
 @dataclass(frozen=True)
 class Mixer:
+    """``stretch_bytes``, a multiple of 256, bounds the working memory within a text and changes no result."""
+
     counts: np.ndarray
     weights: np.ndarray
+    phrases: PhraseTable
+    stretch_bytes: int = STRETCH_BYTES
 
     def bits(self, texts: Texts) -> np.ndarray:
         """The code length of each text with its end.
@@ -81,28 +74,39 @@ class Mixer:
         The weights keep learning within a text, a block at a time and only from what came before. They
         start afresh for each, so no score depends on the other texts of the batch.
         """
-        distinct, codes = factorize(events_of(texts))
-        votes = self._votes(distinct)
-        lengths = np.diff(texts.offsets)
-        block_counts = -(-lengths // _ADAPTATION_BYTES)
+        bits = np.zeros(len(texts))
+        gains, trust = np.ones((len(texts), 8 * len(ORDERS), 1), np.float32), np.ones((len(texts), 1, 1), np.float32)
+        for stretch in stretches(texts, self.stretch_bytes):
+            bits[stretch.members] += self._read(stretch, gains, trust)
+        return bits
+
+    def _read(self, stretch: Stretch, gains: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        """The bits of a stretch. Refines each text's ``gains`` for the counted contexts and ``trust`` in phrases."""
+        distinct, codes = factorize(stretch.events())
+        votes, phrase_votes = self._votes(distinct), guess_votes()
+        block_counts = -(-stretch.sizes // _ADAPTATION_BYTES)
         first_blocks = offsets_of(block_counts)
-        blocks = np.full((first_blocks[-1], _ADAPTATION_BYTES), len(distinct), np.int32)
-        blocks.ravel()[ranges(first_blocks[:-1] * _ADAPTATION_BYTES, lengths)] = codes
+        filled = ranges(first_blocks[:-1] * _ADAPTATION_BYTES, stretch.sizes)
+        events = np.full((first_blocks[-1], _ADAPTATION_BYTES), len(distinct), np.int32)
+        guesses = np.zeros(events.shape, np.uint16)
+        events.ravel()[filled], guesses.ravel()[filled] = codes, self.phrases.guesses(stretch)
 
         # The padding has no votes, and so costs exactly a bit per bit.
-        bits = -8.0 * (block_counts * _ADAPTATION_BYTES - lengths)
+        bits = -8.0 * (block_counts * _ADAPTATION_BYTES - stretch.sizes)
         own_bit = np.tile(np.eye(8, dtype=np.float32), (len(ORDERS), 1))
         longest_first = np.argsort(-block_counts)
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            members = longest_first[first : first + _TEXTS_AT_ONCE]
-            gains = np.tile(own_bit, (len(members), 1, 1))
-            for step in range(block_counts[members[0]]):
-                members = members[block_counts[members] > step]
-                inputs, gains = votes.take(blocks[first_blocks[members] + step], axis=0), gains[: len(members)]
-                chances = _logistic(inputs @ gains)
+        for first in range(0, len(bits), _TEXTS_AT_ONCE):
+            active = longest_first[first : first + _TEXTS_AT_ONCE]
+            for step in range(block_counts[active[0]]):
+                active = active[block_counts[active] > step]
+                owners, blocks = stretch.members[active], first_blocks[active] + step
+                counted, guessed = votes.take(events[blocks], axis=0), phrase_votes.take(guesses[blocks], axis=0)
+                chances = _logistic(counted @ (gains[owners] * own_bit) + guessed * trust[owners])
                 # Eight chances cannot underflow a double, and their product needs only one logarithm.
-                bits[members] -= np.log2(chances.reshape(len(members), 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
-                gains += inputs.transpose(0, 2, 1) @ (1 - chances) * (_ADAPTATION_RATE * own_bit)
+                bits[active] -= np.log2(chances.reshape(len(active), 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
+                errors = _ADAPTATION_RATE * (1 - chances)
+                gains[owners] += (counted.transpose(0, 2, 1) @ errors * own_bit).sum(axis=2, keepdims=True)
+                trust[owners] += guessed.reshape(len(active), 1, -1) @ errors.reshape(len(active), -1, 1)
         return bits
 
     def _votes(self, events: np.ndarray) -> np.ndarray:

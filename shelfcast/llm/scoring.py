@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Texts, factorize, find, lists
+from shelfcast.llm.contexts import stretches, word_stretches
 from shelfcast.llm.corpus import store
-from shelfcast.llm.mixing import Mixer, cells_of, events_of, first_weights, train_weights
+from shelfcast.llm.mixing import Mixer, cells_of, first_weights, train_weights
+from shelfcast.llm.phrases import learn_phrases
 from shelfcast.llm.tasks import Columns, add_columns, map_chunks, map_groups, valid_text
 
 SMOOTHING = 0.1
@@ -32,6 +34,7 @@ class LanguageModel:
 
     bit_counts: Broadcast
     weights: np.ndarray
+    phrases: Broadcast
     common_words: Broadcast
     rare_words: DataFrame
     texts: int
@@ -39,12 +42,16 @@ class LanguageModel:
     distinct_tokens: int
 
 
-def train_language_model(docs: DataFrame, table_bits: int = 23, broadcast_words: int = 1 << 18) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, table_bits: int = 23, phrase_bits: int = 22, broadcast_words: int = 1 << 18
+) -> LanguageModel:
     """Learn from the whole ``text`` of all rows, with A to Z in lower case; a null is empty and repeats count.
 
-    Bits are counted in a hashed table of ``2 ** table_bits`` cells, which bounds the model however large the
-    corpus. The mixing weights are learned online on each shard of the distinct events and then averaged.
-    ``broadcast_words`` changes no result. Without rows, every bit is as likely as its opposite.
+    Bits are counted in a hashed table of ``2 ** table_bits`` cells, and recurring phrases compete for the
+    ``2 ** phrase_bits`` cells of another. That bounds the model however large the corpus; the fuller the second table,
+    the more often a phrase must recur to hold its cell. The mixing weights are learned online on each shard of the
+    distinct events and then averaged. ``broadcast_words`` changes no result. Without rows, every bit is as likely
+    as its opposite.
     """
     texts = docs.select(valid_text().alias("text"))
     gathered = map_chunks(texts, _count, "kind byte, key long, uses long", _CHUNK_BYTES)
@@ -61,6 +68,7 @@ def train_language_model(docs: DataFrame, table_bits: int = 23, broadcast_words:
     return LanguageModel(
         bit_counts,
         _mixing_weights(events, n_events, bit_counts),
+        phrases=context.broadcast(learn_phrases(texts, phrase_bits, word_uses + end_uses)),
         common_words=context.broadcast((keys.view(np.uint64)[order], uses[order])),
         rare_words=words.where(F.col("uses") < least),
         texts=end_uses,
@@ -75,26 +83,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Gives ``doc_id``; ``n_tokens`` and ``n_known``, those seen in training; ``base_score``, their log10
     probability by smoothed frequency; ``score``, the log10 probability of the text and its end by context
     mixing; and ``bits_per_byte``. A null text is empty and has the end token alone. Repeated rows stay repeated,
-    a null id is carried along, other columns are ignored, and no rows give no rows.
+    a null id is carried along, other columns are ignored, and no rows give no rows. A long text is scored in
+    stretches that hand their refined weights on, so it needs little memory beyond its own bytes.
     """
-    bit_counts, weights, common_words = model.bit_counts, model.weights, model.common_words
+    bit_counts, weights, phrases, common_words = model.bit_counts, model.weights, model.phrases, model.common_words
 
     def score(column: pa.Array) -> Columns:
         texts = Texts.of(pc.ascii_lower(column))
-        words, (keys, uses) = texts.words(), common_words.value
-        distinct, codes = factorize(words.hashes)
-        found = np.append(uses, 0)[find(keys, distinct)]
-        others = np.flatnonzero((found == 0)[codes])
-        other_counts = np.diff(np.searchsorted(others, words.offsets))
-        bits = Mixer(bit_counts.value, weights).bits(texts)
-        return (
-            words.counts + 1,
-            words.counts - other_counts,
-            words.total(np.log10(1 + found / SMOOTHING)[codes]),
-            lists(words.hashes.view(np.int64)[others], other_counts),
-            -bits * math.log10(2),
-            bits / np.diff(texts.offsets),
-        )
+        bits = Mixer(bit_counts.value, weights, phrases.value).bits(texts)
+        return *_look_up_words(texts, *common_words.value), -bits * math.log10(2), bits / np.diff(texts.offsets)
 
     # ``gain`` is the log10 of how much likelier the words are than as many unseen ones.
     schema = "n_tokens long, known long, gain double, others array<long>, score double, bits_per_byte double"
@@ -117,11 +114,33 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _look_up_words(texts: Texts, keys: np.ndarray, uses: np.ndarray) -> Columns:
+    """Per text: its tokens, how many words are among ``keys``, their gain, and the hashes of the other words."""
+    known, unknown = np.zeros((2, len(texts)), np.int64)
+    gain, hashes = np.zeros(len(texts)), [np.zeros(0, np.int64)]
+    for words in word_stretches(texts):
+        distinct, codes = factorize(words.hashes)
+        found = np.append(uses, 0)[find(keys, distinct)]
+        others = np.flatnonzero((found == 0)[codes])
+        other_counts = np.diff(np.searchsorted(others, words.offsets))
+        known += words.counts - other_counts
+        unknown += other_counts
+        gain += words.total(np.log10(1 + found / SMOOTHING)[codes])
+        hashes.append(words.hashes.view(np.int64)[others])
+    return known + unknown + 1, known, gain, lists(np.concatenate(hashes), unknown)
+
+
 def _count(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    texts = Texts.of(pc.ascii_lower(chunk["text"]))
-    for kind, keys in zip(_KINDS, (events_of(texts), texts.words().hashes.view(np.int64), np.zeros(len(texts), int))):
+    def counted(kind: int, keys: np.ndarray) -> Columns:
         distinct, uses = np.unique(keys, return_counts=True)
-        yield np.full(len(distinct), kind, np.int8), distinct, uses
+        return np.full(len(distinct), kind, np.int8), distinct, uses
+
+    texts = Texts.of(pc.ascii_lower(chunk["text"]))
+    for stretch in stretches(texts):
+        yield counted(_EVENT, stretch.events())
+    for words in word_stretches(texts, _CHUNK_BYTES):
+        yield counted(_WORD, words.hashes.view(np.int64))
+    yield counted(_END, np.zeros(len(texts), int))
 
 
 def _bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:

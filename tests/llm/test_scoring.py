@@ -1,6 +1,8 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,39 +10,35 @@ import pytest
 
 from shelfcast.llm import mixing
 from shelfcast.llm.arrays import Texts
+from shelfcast.llm.contexts import stretches, word_stretches
+from shelfcast.llm.phrases import guess_votes
 from shelfcast.llm.scoring import score_documents, train_language_model
-from tests.llm.prose import ODD_ROWS, documents, prose
+from tests.llm.plain_mixing import PlainModel
+from tests.llm.prose import ODD_ROWS, documents, edited, prose
 
-TRAINING = [(n, prose(n, 300).title()) for n in range(200)] + ODD_ROWS
+TWICE, OFTEN = prose("twice", 200), prose("often", 80)
+REPEATING = [TWICE, TWICE, *(f"{prose(-n, 5)} {edited(OFTEN, n, n % 3)}" for n in range(30))]
+TRAINING = [*enumerate([prose(n, 300).title() for n in range(200)] + REPEATING), *ODD_ROWS]
+TABLE_SIZES = {"table_bits": 20, "phrase_bits": 11}
 
 
 def tokens(text):
     return [*(text or "").encode().lower().split(), "end"]
 
 
-def bit_by_bit(mixer, text, rate):
-    """The code length with the weights refined in a plain loop."""
-    odds, gates = mixing._predict(mixer.counts, mixing.events_of(Texts.of(pa.array([text]))))
-    gains, pending, total = np.ones((8, len(mixing.ORDERS))), np.zeros((8, len(mixing.ORDERS))), 0
-    for position in range(len(gates)):
-        if position % mixing._ADAPTATION_BYTES == 0:
-            gains, pending = gains + pending, 0 * pending
-        for bit in range(8):
-            votes = odds[:, position, bit] * mixer.weights[gates[position, bit]]
-            chance = 1 / (1 + math.exp(-votes @ gains[bit]))
-            total -= math.log2(chance)
-            pending[bit] += rate * (1 - chance) * votes
-    return total
+@pytest.fixture(scope="module")
+def plain():
+    return PlainModel([text for _, text in TRAINING], **TABLE_SIZES)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(documents(spark, TRAINING, "uses", "key"), table_bits=20, broadcast_words=50)
+    return train_language_model(documents(spark, TRAINING, "uses", "key"), broadcast_words=50, **TABLE_SIZES)
 
 
 @pytest.fixture(scope="module")
 def mixer(model):
-    return mixing.Mixer(model.bit_counts.value, model.weights)
+    return mixing.Mixer(model.bit_counts.value, model.weights, model.phrases.value)
 
 
 def test_the_baseline_equals_plain_counts_for_broadcast_and_joined_words(spark, model):
@@ -58,35 +56,75 @@ def test_the_baseline_equals_plain_counts_for_broadcast_and_joined_words(spark,
     assert all(-math.inf < row.score < 0 for row in found)
 
 
-def test_every_bit_of_the_training_texts_is_counted_under_every_order(model):
+def test_every_bit_of_the_training_texts_is_counted_under_every_order(mixer, plain):
     size = sum(len((text or "").encode()) + 1 for _, text in TRAINING)
-    assert model.bit_counts.value.sum(dtype=float) == 8 * size * len(mixing.ORDERS)
+    assert mixer.counts.sum(dtype=float) == 8 * size * len(mixing.ORDERS)
+    assert {cell: mixer.counts[cell] for cell in np.flatnonzero(mixer.counts).tolist()} == dict(plain.counts)
+
+
+def test_each_cell_remembers_the_commonest_of_its_recurring_phrases(mixer, plain):
+    cells = zip(mixer.phrases.phrases.tolist(), mixer.phrases.strengths.tolist())
+    found = {phrase >> 32: [phrase.to_bytes(8, "little")[:4], strength / 4] for phrase, strength in cells if strength}
+    assert found == plain.phrases and len(found) > 200
 
 
-def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
-    events = np.array([int.from_bytes(b"kami" + bytes([byte]), "little") for byte in range(256)])
-    logits = mixer._votes(events)[:-1].reshape(256, -1, 8).sum(axis=1)
+@pytest.mark.parametrize("lead", ["kami", OFTEN[: OFTEN.index(" ", 60) + 1]], ids=["counts alone", "with a phrase"])
+def test_the_chances_of_all_next_bytes_add_up_to_one(mixer, lead):
+    (stretch,) = stretches(Texts.of(pa.array([lead.encode() + bytes([byte]) for byte in range(256)])))
+    last = slice(len(lead), None, len(lead) + 2)
+    guessed = guess_votes()[mixer.phrases.guesses(stretch)[last]]
+    logits = mixer._votes(stretch.events()[last])[:-1].reshape(256, -1, 8).sum(axis=1) + guessed
+    assert guessed.any() == (lead != "kami")
     assert mixing._logistic(logits).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_batched_scores_equal_a_plain_loop_whatever_else_is_in_the_batch(mixer):
+@pytest.mark.parametrize("stretch_bytes", [256, 1 << 20])
+def test_batched_scores_equal_a_plain_loop_whatever_else_is_in_the_batch(mixer, plain, stretch_bytes):
     texts = ["", "k", *(prose(n, 3 * n) for n in range(40)), prose("foreign", 150, "br")]
-    together = mixer.bits(Texts.of(pa.array(texts)))
-    for index in (0, 1, 20, 41, 42):
-        assert together[index] == pytest.approx(bit_by_bit(mixer, texts[index], mixing._ADAPTATION_RATE), rel=1e-4)
+    texts += [edited(TWICE, 1, 9), OFTEN, TWICE[:255], TWICE[:256], "日本語" * 50, "a\0b  \t\r\n" * 40]
+    together = replace(mixer, stretch_bytes=stretch_bytes).bits(Texts.of(pa.array([text.lower() for text in texts])))
+    for index in (0, 1, 20, *range(41, len(texts))):
+        assert together[index] == pytest.approx(plain.bits(texts[index], mixer.weights), rel=1e-4)
+
+
+def test_texts_that_the_corpus_repeats_are_cheaper_than_any_that_it_holds_once(spark, model):
+    rows = [(-1, TWICE), (-2, OFTEN), (-3, edited(TWICE, 0, 4)), *TRAINING[:50]]
+    found = score_documents(documents(spark, rows), model).collect()
+    repeated, single = ([row.bits_per_byte for row in found if (row.doc_id < 0) == side] for side in (True, False))
+    assert max(repeated) < 0.8 * min(single)
+
+
+def test_words_are_the_same_in_stretches_of_any_size():
+    texts = Texts.of(pa.array(["", prose(1, 40), None, "x" * 90, " a  b "]))
+    for size in (1, 7, 64):
+        for field in ("hashes", "owners"):
+            parts = [getattr(words, field) for words in word_stretches(texts, size)]
+            assert np.array_equal(np.concatenate(parts), getattr(texts.words(), field))
+
+
+def test_working_memory_does_not_grow_with_a_text(mixer):
+    def peak(copies):
+        texts = Texts.of(pa.array([prose("long", 8000) * copies]))
+        tracemalloc.start()
+        replace(mixer, stretch_bytes=1 << 15).bits(texts)
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most
+
+    assert peak(20) < 1.2 * peak(2)
 
 
-def test_learning_and_adapting_both_shorten_the_code_of_unseen_text(mixer):
+def test_learning_and_adapting_both_shorten_the_code_of_unseen_text(mixer, plain):
     fluent, foreign = prose("unseen", 1000), prose("unseen", 300, "br")
     scrambled = "".join(random.Random(0).sample(fluent, len(fluent)))
     texts = Texts.of(pa.array([fluent, scrambled, foreign]))
-    bits, untrained = mixer.bits(texts), mixing.Mixer(mixer.counts, mixing.first_weights()).bits(texts)
+    bits, untrained = mixer.bits(texts), replace(mixer, weights=mixing.first_weights()).bits(texts)
     assert bits[0] < untrained[0] < 2 * len(fluent) < bits[1] / 2
-    assert bits[2] < 0.9 * bit_by_bit(mixer, foreign, rate=0)
+    assert bits[2] < 0.9 * plain.bits(foreign, mixer.weights, rate=0)
 
 
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark, []), model).collect() == []
-    untaught = train_language_model(documents(spark, []), table_bits=10)
+    untaught = train_language_model(documents(spark, []), table_bits=10, phrase_bits=10)
     (row,) = score_documents(documents(spark, [(1, "a b")]), untaught).collect()
     assert tuple(row) == pytest.approx((1, 3, 0, 0, -32 * math.log10(2), 8))
