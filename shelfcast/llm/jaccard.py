@@ -2,8 +2,8 @@
 
 Rows are put into blocks with the documents that they resemble most, and a *tile* is the product of two
 blocks. Bounds that follow from the set sizes decide which rows a tile needs: two sets can be similar
-enough only if they share one of their rarest columns. So common phrases bring no rows together, and most
-tiles never exist.
+enough only if they share one of their rarest columns, and the later that column comes in one, the smaller the
+other must be. So common phrases bring no rows together, and most tiles never exist.
 """
 
 from fractions import Fraction
@@ -22,6 +22,8 @@ from shelfcast.llm.tasks import Columns, map_groups
 from shelfcast.operators.keys import salted_lookup
 
 _ROW = ("doc_id", "n_shingles", "columns", "weights")
+_PARTNERS_PER_SALT = 64
+_DEALING_STEPS = 1 << 30
 
 
 class JaccardJoin:
@@ -100,41 +102,46 @@ class JaccardJoin:
     def _rows(self) -> DataFrame:
         """The matrix rows of the first copies that share enough to link at all.
 
-        A link needs an overlap of t·n in a row of size n, and of 2t/(1+t)·n in the smaller of its rows. The
-        first column that both hold must leave that much weight, so it is among the first ``reach`` columns
-        of each and the first ``core`` of one. ``anchor`` is the early document that a row shares most with.
+        A link between sizes n and m needs an overlap of t·n and of t/(1+t)·(n+m). The first column that both rows
+        hold must leave that much weight. ``rooms`` has, for each column early enough to be that one, the largest
+        m that it allows. ``anchor`` is the early document that a row shares most with.
         """
         t = self._threshold
         row = Window.partitionBy("doc_id")
         sizes = self.members.where("doc_id = first_copy").drop("first_copy")
-        total = self.members.agg(F.sum("n_shingles")).first()[0] or 0
-
-        def leaves(weight: str, share: Fraction) -> Column:
-            return F.col(weight) * share.denominator >= F.col("n_shingles") * share.numerator
+        total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+        distinct_texts = without_ids(self._texts, self.members.where("doc_id != first_copy"))
+        is_early = F.col("remaining") * t.denominator >= F.col("n_shingles") * t.numerator
+        room = F.expr(f"remaining * {t.denominator + t.numerator} div {t.numerator} - n_shingles")
 
         entries = (
-            shared_entries(self._texts, self._shingle_words, total)
+            shared_entries(distinct_texts, self._shingle_words, total)
             .join(sizes, "doc_id")
             .withColumn("remaining", F.sum("weight").over(row.orderBy(F.desc("column"))))
             .withColumn("affinity", F.sum("weight").over(Window.partitionBy("doc_id", "first_doc")))
         )
         rows = entries.groupBy("doc_id", "n_shingles").agg(
             F.sort_array(F.collect_list(F.struct("column", "weight"))).alias("entries"),
-            F.count_if(leaves("remaining", t)).cast("int").alias("reach"),
-            F.count_if(leaves("remaining", 2 * t / (1 + t))).alias("core"),
+            F.sort_array(F.collect_list(F.when(is_early, room)), asc=False).alias("rooms"),
             F.min(F.struct(-F.col("affinity"), "first_doc"))["first_doc"].alias("anchor"),
         )
         spelled = {"columns": F.col("entries.column"), "weights": F.col("entries.weight"), "settled": F.lit(False)}
-        return store(rows.where("reach > 0").withColumns(spelled).drop("entries"))
+        return store(rows.where(F.size("rooms") > 0).withColumns(spelled).drop("entries"))
 
     def _blocked(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``. The settled and the other rows of an anchor each form a group, dealt over enough slices."""
+        """Add ``block``. The settled and the other rows of an anchor each form a group, cut into slices by set size.
+
+        The cuts come from a histogram of the sizes, so no group is sorted. Rows of one size are dealt by hash.
+        """
         load = F.greatest(F.count("*") / self._block_rows, F.sum(F.size("columns")) / self._block_entries)
-        grouped = rows.withColumn("group", F.struct("anchor", "settled"))
-        large = grouped.groupBy("group").agg(F.ceil(load).alias("slices")).where("slices > 1")
-        dealt = salted_lookup(grouped, large, "group", ["doc_id"]).fillna({"slices": 1})
-        group, own = F.struct("anchor", "settled", "slices"), F.pmod(F.xxhash64("doc_id", "anchor"), "slices")
-        return store(dealt.select(*rows.columns, F.struct(group.alias("group"), own.alias("slice")).alias("block")))
+        classed = rows.withColumn("kind", F.struct("anchor", "settled", "n_shingles"))
+        by_size = Window.partitionBy("kind.anchor", "kind.settled").orderBy("kind.n_shingles")
+        loads = classed.groupBy("kind").agg(load.alias("load")).withColumn("filled", F.sum("load").over(by_size))
+        dealt = salted_lookup(classed, store(loads.where("filled > 1")), "kind", ["doc_id"])
+        share = (F.pmod(F.xxhash64("doc_id", "anchor"), F.lit(_DEALING_STEPS)) + 0.5) / _DEALING_STEPS
+        own = F.zeroifnull(F.floor(F.col("filled") - share * F.col("load")))
+        block = F.struct(F.struct("anchor", "settled").alias("group"), own.alias("slice"))
+        return store(dealt.select(*rows.columns, block.alias("block")))
 
     def _spanning_edges(self, tiles: DataFrame) -> DataFrame:
         """Per ``tile``, each document (``high``) with the smallest (``low``) that the tile's links lead to."""
@@ -162,19 +169,36 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
 
 def _tiles(blocked: DataFrame) -> DataFrame:
     """A copy of each row for every tile in which it may link. ``side`` is -1 or 1, or 0 on the diagonal."""
-    leading = blocked.select("doc_id", "block", "core", F.posexplode(F.slice("columns", 1, F.col("reach"))))
-    probes = leading.select("doc_id", "block", "col", (F.col("pos") < F.col("core")).alias("in_core"))
-    # Per column, blocks are paired with whole groups, so a huge settled group forms no pairs within itself.
-    blocks = probes.groupBy("col", "block").agg(F.max("in_core").alias("any_core"))
-    groups = blocks.groupBy("col", F.col("block.group").alias("other")).agg(F.max("any_core").alias("other_core"))
-    meetings = blocks.join(groups, "col").where("block.group != other OR NOT other.settled")
-    trips = probes.join(meetings, ["col", "block"]).where("in_core OR other_core").select("doc_id", "other").distinct()
-    slices = trips.selectExpr("doc_id", "other AS group", "explode(sequence(0, other.slices - 1)) AS slice")
-    copies = blocked.join(slices.select("doc_id", F.struct("group", "slice").alias("other")), "doc_id")
+    leading = F.inline(F.arrays_zip(F.slice("columns", 1, F.size("rooms")), "rooms")).alias("col", "room")
+    probes = blocked.select("doc_id", "n_shingles", "block", leading)
+    holders = probes.groupBy("col", "block").agg(F.min("n_shingles").alias("n_shingles"), F.max("room").alias("room"))
+    fits = "n_shingles <= other_room AND other_shingles <= room"
+    meetings = _meetings(store(holders)).where(fits).drop("n_shingles", "room")
+    trips = probes.join(meetings, ["col", "block"]).where(fits).select("doc_id", "other").distinct()
+    copies = blocked.join(trips, "doc_id")
     tile = F.struct(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     return copies.select(tile.alias("tile"), F.expr("int(block > other) - int(block < other) AS side"), *_ROW)
 
 
+def _meetings(holders: DataFrame) -> DataFrame:
+    """Each block that holds a column early, with every ``other`` that does, its smallest size and its largest room.
+
+    Blocks first meet whole groups, so a huge settled group forms no pairs within itself. A column that brings many
+    blocks together is split over as many salts as its pairs need.
+    """
+    grouped = holders.withColumn("group", F.col("block.group"))
+    spared = F.sum(F.when(F.col("group.settled"), F.col("count") * F.col("count")).otherwise(0))
+    salts = F.ceil((F.sum("count") - spared / F.sum("count")) / _PARTNERS_PER_SALT).alias("salts")
+    crowded = grouped.groupBy("col", "group").count().groupBy("col").agg(salts).where("salts > 1")
+    salted = store(salted_lookup(grouped, crowded, "col", ["block"]).fillna({"salts": 1}))
+
+    own = salted.select(*holders.columns, F.pmod(F.xxhash64("block"), "salts").alias("salt"))
+    renamed = ("block AS other", "n_shingles AS other_shingles", "room AS other_room")
+    others = salted.selectExpr("col", "group", *renamed, "explode(sequence(0, salts - 1)) AS salt")
+    visits = own.join(others.select("col", "salt", "group").distinct(), ["col", "salt"])
+    return visits.where("block.group != group OR NOT group.settled").join(others, ["col", "salt", "group"])
+
+
 def _linked_rows(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of the tile's linked pairs, and their overlaps."""
     sides, sizes = tile["side"].to_numpy(), tile["n_shingles"].to_numpy()

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shelfcast.llm import incidence
+from shelfcast.llm import incidence, jaccard
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard import JaccardJoin
 from shelfcast.llm.overlaps import Block, overlaps, smallest_reachable
@@ -60,6 +61,7 @@ def sets(rows):
 def test_components_and_links_equal_those_of_all_pairs(spark, rows, sets, crowded, monkeypatch):
     if crowded:
         monkeypatch.setattr(incidence, "_SAMPLE_ONE_IN", 3)
+        monkeypatch.setattr(jaccard, "_PARTNERS_PER_SALT", 2)
     join = JaccardJoin(documents(spark, rows, "n_shingles", "anchor", "digest"), block_rows=7 if crowded else 512)
     with spark_settings(spark, LARGE_TABLE_PLANS if crowded else {}):
         components, found = join.components().collect(), join.links().collect()
@@ -72,6 +74,23 @@ def test_components_and_links_equal_those_of_all_pairs(spark, rows, sets, crowde
     assert min(row.similarity for row in found) == 0.75
 
 
+def test_stock_paragraphs_lose_no_link_and_bring_only_fitting_sizes_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_PARTNERS_PER_SALT", 3)
+    dice, stock = random.Random(0), [prose(f"stock {n}", 20 + 9 * n) for n in range(9)]
+    rows = [(n, " ".join(dice.sample(stock, dice.randint(1, 8)))) for n in range(300)]
+    join = JaccardJoin(documents(spark, rows), block_rows=6)
+    sets = {doc_id: shingles(text) for doc_id, text in rows}
+    distinct = {min(n for n in sets if sets[n] == own): own for own in sets.values()}
+    assert {(row.doc_id, row.other_id): row.overlap for row in join.links().collect()} == all_links(distinct)
+
+    blocked = join._blocked(join._rows)
+    sizes = dict(blocked.groupBy("block").agg(F.collect_list("n_shingles")).collect())
+    assert max(map(len, sizes.values())) <= 3 * 6
+    for (first, second), side, _, size, *_ in jaccard._tiles(blocked).collect():
+        partners = sizes[first if side > 0 else second]
+        assert 3 * min(partners) <= 4 * size and 3 * size <= 4 * max(partners)
+
+
 def test_no_rows_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
 
