@@ -49,7 +49,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text`` of every row, without special tokens.
 
     A null or empty text has no tokens. Of equally ranked pairs the leftmost merges first. Repeated rows
-    stay repeated, other columns may hold anything, and columns of the added names are replaced.
+    stay repeated, other columns may hold anything, and columns of the added names are replaced. An empty
+    table stays empty.
     """
     return add_columns(docs, valid_text(), _encoder(ranks, pattern), _ENCODED)
 

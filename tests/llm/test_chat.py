@@ -30,6 +30,7 @@ def test_adjacent_turns_of_a_role_merge_and_only_assistant_texts_are_learned(spa
         "<|role|>user<|text|>x < [y]<|next|><|end|>\n<|role|>assistant<|text|>a <\\/s><|next|>b<|end|>\n"
     )
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["a <\\/s>", "b"]
+    assert chat.audit_formatting(turns(spark, rows)).first().formatted_chars == len(row.formatted)
 
 
 def test_hostile_and_odd_conversations_read_back_exactly(spark):
