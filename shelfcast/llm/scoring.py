@@ -15,7 +15,7 @@ from shelfcast.llm.arrays import Texts, factorize, find, lists
 from shelfcast.llm.contexts import stretches, word_stretches
 from shelfcast.llm.corpus import store
 from shelfcast.llm.mixing import Mixer, cells_of, first_weights, train_weights
-from shelfcast.llm.phrases import learn_phrases
+from shelfcast.llm.phrases import PhraseTable, learn_phrases
 from shelfcast.llm.tasks import Columns, add_columns, map_chunks, map_groups, valid_text
 
 SMOOTHING = 0.1
@@ -29,7 +29,8 @@ _EVENTS_PER_SHARD = 1 << 16
 class LanguageModel:
     """What was learned from a corpus. A token is a word or the end of a text.
 
-    The counts of the commonest words are broadcast, and those of the ``rare_words`` stay in a table.
+    The counts of the commonest words are broadcast, and those of the ``rare_words`` stay in a table. Broadcasts
+    hold plain arrays, which executors can load without this package.
     """
 
     bit_counts: Broadcast
@@ -68,7 +69,7 @@ def train_language_model(
     return LanguageModel(
         bit_counts,
         _mixing_weights(events, n_events, bit_counts),
-        phrases=context.broadcast(learn_phrases(texts, phrase_bits, word_uses + end_uses)),
+        phrases=context.broadcast(vars(learn_phrases(texts, phrase_bits, word_uses + end_uses))),
         common_words=context.broadcast((keys.view(np.uint64)[order], uses[order])),
         rare_words=words.where(F.col("uses") < least),
         texts=end_uses,
@@ -90,7 +91,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(column: pa.Array) -> Columns:
         texts = Texts.of(pc.ascii_lower(column))
-        bits = Mixer(bit_counts.value, weights, phrases.value).bits(texts)
+        bits = Mixer(bit_counts.value, weights, PhraseTable(**phrases.value)).bits(texts)
         return *_look_up_words(texts, *common_words.value), -bits * math.log10(2), bits / np.diff(texts.offsets)
 
     # ``gain`` is the log10 of how much likelier the words are than as many unseen ones.

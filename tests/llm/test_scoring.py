@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import tracemalloc
 from collections import Counter
@@ -11,7 +12,7 @@ import pytest
 from shelfcast.llm import mixing
 from shelfcast.llm.arrays import Texts
 from shelfcast.llm.contexts import stretches, word_stretches
-from shelfcast.llm.phrases import guess_votes
+from shelfcast.llm.phrases import PhraseTable, guess_votes
 from shelfcast.llm.scoring import score_documents, train_language_model
 from tests.llm.plain_mixing import PlainModel
 from tests.llm.prose import ODD_ROWS, documents, edited, prose
@@ -38,7 +39,7 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def mixer(model):
-    return mixing.Mixer(model.bit_counts.value, model.weights, model.phrases.value)
+    return mixing.Mixer(model.bit_counts.value, model.weights, PhraseTable(**model.phrases.value))
 
 
 def test_the_baseline_equals_plain_counts_for_broadcast_and_joined_words(spark, model):
@@ -123,6 +124,10 @@ def test_learning_and_adapting_both_shorten_the_code_of_unseen_text(mixer, plain
     assert bits[2] < 0.9 * plain.bits(foreign, mixer.weights, rate=0)
 
 
+def test_the_broadcasts_load_without_the_package(model):
+    assert b"shelfcast" not in pickle.dumps([model.bit_counts.value, model.phrases.value, model.common_words.value])
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark, []), model).collect() == []
     untaught = train_language_model(documents(spark, []), table_bits=10, phrase_bits=10)
