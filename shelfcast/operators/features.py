@@ -149,6 +149,11 @@ def check_features(features: DataFrame) -> DataFrame:
     The expected means come from plain sliding frames that end before the row, independently of the
     running sums in ``with_history``.
     """
+    return check_expectations(with_expectations(features))
+
+
+def with_expectations(features: DataFrame) -> DataFrame:
+    """Add ``expected_<feature>`` for each lag and mean, and the series' ``previous_date``."""
     timeline = series_timeline()
 
     def mean_from(first_row: int) -> Column:
@@ -160,7 +165,12 @@ def check_features(features: DataFrame) -> DataFrame:
         "demand_expanding_mean": mean_from(Window.unboundedPreceding),
     }
     columns = {f"expected_{name}": value for name, value in expected.items()}
-    compared = features.withColumns(columns | {"previous_date": F.lag("date").over(timeline)})
+    return features.withColumns(columns | {"previous_date": F.lag("date").over(timeline)})
+
+
+def check_expectations(compared: DataFrame) -> DataFrame:
+    """Count the rows of ``with_expectations`` that differ from each expectation, and the repeated days."""
+    expected = [name for name in HISTORY_FEATURES if f"expected_{name}" in compared.columns]
     rules = {f"leaking_{name}": _differs(name, f"expected_{name}") for name in expected}
     return check_rows(compared, rules | {"repeated_key": F.col("previous_date") == F.col("date")})
 

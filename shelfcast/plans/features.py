@@ -19,6 +19,8 @@ from shelfcast.sources.stored import series_buckets
 from shelfcast.sources.tables import RetailTables
 
 FEATURES = "demand_features"
+FEATURE_CHECKS = "feature_checks"
+FEATURE_MISSINGNESS = "feature_missingness"
 
 
 def feature_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -33,17 +35,17 @@ def feature_table(spark: SparkSession, source: str, output: str | None = None) -
 
 def publish_features(tables: RetailTables, folder: OutputFolder, rebuild: bool = False) -> DataFrame:
     """The feature table as a restartable stage: published unless the folder has it for these source files."""
+    folder.stage([FEATURES], tables.fingerprint(PANEL_TABLES), lambda: write_features(tables, folder), rebuild)
+    return folder.read(FEATURES)
 
-    def build() -> None:
-        buckets = series_buckets(tables.spark, tables.size(INVENTORY))
-        stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()), BY_MONTH, buckets=buckets)
-        folder.write_all(
-            {"feature_checks": features.check_features(stored), "feature_missingness": features.missingness(stored)}
-        )
-        enforce("feature table", folder.read("feature_checks"))
 
-    folder.stage([FEATURES], tables.fingerprint(PANEL_TABLES), build, rebuild)
-    return folder.read(FEATURES)
+def write_features(tables: RetailTables, folder: OutputFolder) -> None:
+    """Write and verify the whole feature table, within the caller's release."""
+    buckets = series_buckets(tables.spark, tables.size(INVENTORY))
+    stored = folder.write(FEATURES, features.feature_table(*tables.panel_inputs()), BY_MONTH, buckets=buckets)
+    reports = {FEATURE_CHECKS: features.check_features(stored), FEATURE_MISSINGNESS: features.missingness(stored)}
+    folder.write_all(reports)
+    enforce("feature table", folder.read(FEATURE_CHECKS))
 
 
 def has_current_features(tables: RetailTables, folder: OutputFolder | None) -> bool:

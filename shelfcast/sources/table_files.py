@@ -25,6 +25,11 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select(file_address(), "length", F.col("modificationTime").alias("modified"))
 
 
+def file_names(files: DataFrame) -> list[str]:
+    """Spark needs the names of the files that it is to scan on the driver."""
+    return sorted(name for (name,) in files.select(FILE).collect())
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table's files are, and how to scan some of them into rows that name their ``FILE``."""

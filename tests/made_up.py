@@ -1,5 +1,6 @@
 """Small retail tables, all made up for the tests, including the deliberately corrupted ones."""
 
+import os
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -80,6 +81,14 @@ def land(folder: Path, table: Table, rows: Rows) -> None:
     pq.write_table(arrow_table(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
+def make_unreadable(*folders: Path | str) -> None:
+    """Corrupt the test's own Parquet files on purpose, keeping size and change time: opening one now fails the job."""
+    for file in (file for folder in folders for file in Path(folder).glob("*.parquet")):
+        before = file.stat()
+        file.write_bytes(b"x" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def product(product_id: str, **overrides) -> dict:
     return {
         "product_id": product_id,
