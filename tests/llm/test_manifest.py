@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import manifest
 from shelfcast.llm.bitmaps import with_rank
+from shelfcast.llm.delivery import Delivery
 from shelfcast.llm.manifest import FIELDS, audit_manifest, build_manifest, fold_proof, leaf_digest
 from tests.llm.prose import ODD_ROWS
 from tests.made_up import tuples
@@ -118,6 +119,45 @@ def test_a_dominant_group_overloads_no_task(spark, monkeypatch):
     assert len(large) == 2 and all(max(sizes) < 0.25 * sum(sizes) for sizes in large)
 
 
+@pytest.fixture(scope="module")
+def published(spark):
+    docs = [doc(n, "en" if n < 70 else None) for n in range(75)]
+    docs += [doc(5, "en"), doc(None, "de", None), doc(80, "de", ""), doc(81, "de", "long " * 200_000)]
+    rows = [(own["doc_id"], leaf_of(own), proof) for own, *_, proof in entries(docs)]
+    schema = "doc_id long, leaf string, proof array<struct<left: string, right: string>>"
+    return docs, tuples(spark, schema, rows), next(entries(docs))[3]
+
+
+def faults_of(delivery):
+    return {row.doc_id: row.status for row in delivery.findings().collect() if row.status != "verified"}
+
+
+def test_a_faithful_delivery_is_whole_under_its_own_root_only(spark, published):
+    docs, _, root = published
+    delivery = Delivery(table(spark, docs), build_manifest(table(spark, docs)), root)
+    assert faults_of(delivery) == {} and delivery.is_whole()
+    stranger = Delivery(table(spark, docs), published[1], digest("another dataset"))
+    assert set(faults_of(stranger).values()) == {"forged"} and not stranger.is_whole()
+
+
+def test_each_kind_of_tampering_is_named(spark, published):
+    docs, listed, root = published
+    forgery = doc(4, "en", "Rewritten")
+    received = [own for own in docs if own["doc_id"] not in (1, 2, 4, 5, None)]
+    received += [doc(2, "en", "text"), doc(3, "en"), forgery, doc(5, "en"), doc(99, "en")]
+    altered = listed.withColumn("leaf", F.when(F.col("doc_id") == 4, leaf_of(forgery)).otherwise(F.col("leaf")))
+    delivery = Delivery(table(spark, received), altered.union(listed.where("doc_id = 3")), root)
+    expected = {None: "missing", 1: "missing", 2: "changed", 3: "surplus", 4: "forged", 5: "missing", 99: "surplus"}
+    assert faults_of(delivery) == expected and not delivery.is_whole()
+
+
+def test_rows_withheld_together_with_their_entries_are_noticed(spark, published):
+    docs, listed, root = published
+    for condition in ("NOT doc_id <=> 69", "false"):
+        delivery = Delivery(table(spark, docs).where(condition), listed.where(condition), root)
+        assert faults_of(delivery) == {} and not delivery.is_whole()
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ValueError, match="arity"):
         build_manifest(table(spark, []), arity=1)
