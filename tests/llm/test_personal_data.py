@@ -14,6 +14,7 @@ from shelfcast.llm import queries, tagger
 from shelfcast.llm.arrays import Texts
 from shelfcast.llm.corpus import read_table
 from shelfcast.llm.personal_data import find_personal_data, pattern_spans, redact_personal_data, train_span_tagger
+from shelfcast.llm.span_models import load_tagger, save_tagger, score_tagger
 from shelfcast.llm.starter_spans import labelled_passages, starter_spans
 from shelfcast.llm.tagger import MARGIN, WINDOW, Network
 from tests.llm.prose import ODD_ROWS, documents, prose
@@ -154,6 +155,34 @@ def test_odd_rows_stay_and_have_no_spans(spark, trained):
     assert starter_spans(documents(spark, ODD_ROWS, "spans"), 100).count() > 0
 
 
+def test_a_saved_tagger_comes_back_bit_for_bit(spark, trained, tmp_path):
+    save_tagger(spark, trained, str(tmp_path / "tagger"))
+    loaded = load_tagger(spark, str(tmp_path / "tagger"))
+    assert (loaded.kinds, loaded.min_chars) == (trained.kinds, trained.min_chars)
+    for found, expected in zip(loaded.network, trained.network, strict=True):
+        np.testing.assert_array_equal(found, expected, strict=True)
+
+
+def test_scores_count_exact_spans_and_the_characters_left_exposed(spark, trained):
+    def marked(*spans):
+        return [dict(zip(("kind", "start", "end"), span)) for span in spans]
+
+    rows = [
+        ("é mail bo@example.com or call (415) 555-0132 today", marked(("email", 7, 21), ("phone", 30, 44))),
+        ("to Bo bo@example.com", marked(("email", 3, 20), ("email", 3, 20), ("name", 3, 5), (None, 0, 1))),
+        ("see 192.0.2.7 now", None),
+        (None, None),
+    ]
+    labelled = tuples(spark, LABELLED, rows + rows[:1]).selectExpr("*", "1 AS kind", "2 AS wanted")
+    assert sorted(score_tagger(labelled, trained).collect()) == [
+        ("email", 3, 3, 2, 2, 45, 3, 2 / 3, 2 / 3),
+        ("ip", 0, 1, 0, 0, 0, 0, 0.0, None),
+        ("name", 1, 0, 0, 0, 2, 2, None, 0.0),
+        ("phone", 2, 2, 2, 0, 28, 0, 1.0, 1.0),
+    ]
+    assert score_tagger(labelled.limit(0), trained).collect() == []
+
+
 def test_without_examples_only_the_patterns_find_anything(spark):
     untrained = train_span_tagger(starter_spans(documents(spark, [])))
     (row,) = find_personal_data(documents(spark, [(1, "é a@b.org (415) 555-0132")]), untrained).collect()
