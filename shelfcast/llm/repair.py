@@ -55,6 +55,24 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = COSTS, piece_size:
     return edits.select("conv_id", "piece", "step", "own.*")
 
 
+def repaired_turns(turns: DataFrame, costs: EditCosts = COSTS, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """What ``repair_conversations`` leaves, as rows of ``conv_id, turn, role, text`` that are ready to be formatted.
+
+    Turns are numbered anew from 0 without gaps, so inserted rows and those with a null or tied ``turn`` keep their
+    places. A conversation of which nothing is left has no row. Only the sizes of a long one's pieces meet in one task.
+    """
+    kept = F.filter("edits", lambda own: own.edit != "D")
+    whole, *cut = (pieces.withColumn("edits", kept) for pieces in _edited_pieces(turns, EditPaths(costs), piece_size))
+    earlier = Window.partitionBy("conversation").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    placed = [whole.withColumn("before", F.lit(0).cast("long"))]
+    for pieces in map(store, cut):
+        sizes = pieces.select(*_PIECE, F.size("edits").alias("size"))
+        starts = sizes.select(*_PIECE, F.zeroifnull(F.sum("size").over(earlier)).alias("before"))
+        placed.append(pieces.join(store(starts), _PIECE))
+    rows = union_all(placed).select("conversation.conv_id", "before", F.posexplode("edits").alias("step", "own"))
+    return rows.select("conv_id", (F.col("before") + F.col("step")).alias("turn"), "own.role", "own.text")
+
+
 def repair_report(
     turns: DataFrame, expected: DataFrame | None = None, costs: EditCosts = COSTS, piece_size: int = PIECE_SIZE
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.edit_paths import EditCosts, EditPaths
-from shelfcast.llm.repair import COSTS, repair_conversations, repair_report
+from shelfcast.llm.repair import COSTS, repair_conversations, repair_report, repaired_turns
 from tests.made_up import tuples
 from tests.shuffles import shuffles_of
 
@@ -93,6 +93,19 @@ def test_the_report_equals_a_search_wherever_conversations_are_cut(spark, costs,
     assert any("I" in row.audit for row in found) == (costs == CHEAP_INSERTS)
 
 
+def test_repaired_turns_are_numbered_without_gaps_across_pieces_and_insertions(spark):
+    sizes = {None: 30, 1: 1, 2: 5, 3: 45}
+    turns = [row for conv_id, count in sizes.items() for row in random_turns(conv_id, count)] + [(4, 0, "user", None)]
+    found = sorted(repaired_turns(table(spark, turns), CHEAP_INSERTS, piece_size=6).collect(), key=lambda row: row.turn)
+    for conv_id in [*sizes, 4]:
+        own = [row for row in found if row.conv_id == conv_id]
+        lines = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert hashlib.sha256(lines.encode()).hexdigest() == reported(conv_id, turns, CHEAP_INSERTS)[-1]
+    assert any(row.text == "" for row in found)
+    assert repaired_turns(table(spark, [])).collect() == []
+
+
 def test_edits_carry_the_repaired_rows(spark):
     roles = ["system", "user", "assistant", "user", *["user", "assistant"] * 4]
     turns = [(1, 2 * n, role, f"Line {n}.") for n, role in enumerate(roles)] + [(1, 3, "user", "Line 1.")]
