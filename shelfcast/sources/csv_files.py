@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType
 
 from shelfcast.operators.frames import union_all
-from shelfcast.sources.csv_records import join_quoted_lines, unpaired_quotes
+from shelfcast.sources.csv_records import join_quoted_lines, unpaired_quotes, with_fixed_splits, with_line_numbers
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.table_files import FILE, file_address
 
@@ -27,6 +27,14 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def parsed(text: Column, kind: DataType, rounding: bool = False) -> Column:
+    """Text as a number or date of type ``kind``; null if ``typed`` would find it unreadable."""
+    value = parse_iso_date(text) if kind == DateType() else text.try_cast(kind)
+    if isinstance(kind, DecimalType) and not rounding:
+        return F.when(text.rlike(rf"\A\s*[+-]?\d*(\.\d{{0,{kind.scale}}}0*)?\s*\z"), value)
+    return value
+
+
 def typed(text: Column, column: str, kind: DataType, rounding: bool = False) -> Column:
     """A column's text as ``kind``. Empty numbers and dates are null, as is NaN; anything unreadable fails the job.
 
@@ -34,11 +42,8 @@ def typed(text: Column, column: str, kind: DataType, rounding: bool = False) ->
     """
     if kind == StringType():
         return text
-    value = parse_iso_date(text) if kind == DateType() else text.try_cast(kind)
-    if isinstance(kind, DecimalType) and not rounding:
-        value = F.when(text.rlike(rf"\A\s*[+-]?\d*(\.\d{{0,{kind.scale}}}0*)?\s*\z"), value)
     problem = F.concat(F.lit(f"unreadable {kind.simpleString()} in column {column}: "), text)
-    checked = F.when(text != "", F.coalesce(value, F.raise_error(problem)))
+    checked = F.when(text != "", F.coalesce(parsed(text, kind, rounding), F.raise_error(problem)))
     return F.nanvl(checked, F.lit(None)) if kind == DoubleType() else checked
 
 
@@ -57,6 +62,24 @@ def field(index: int) -> Column:
     return F.col(f"field_{index}")
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields``, still quoted, and take the carriage return off its ``text``."""
+    text = F.regexp_replace("text", r"\r\z", "")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
+    return records.withColumns({"text": text, "fields": fields})
+
+
+def is_well_quoted() -> Column:
+    """Whether the ``fields`` make up the whole ``text``, as they do unless a quote or line break is misplaced."""
+    return F.array_join("fields", ",") == F.col("text")
+
+
+def unquoted(text: Column) -> Column:
+    """The value of one of the ``fields``; null if it is empty and has no quotes."""
+    inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"'), inside).when(text != "", text)
+
+
 class UnknownHeader(ValueError):
     """A file does not begin with an acceptable header."""
 
@@ -110,6 +133,17 @@ class CsvFiles:
                 _require_one_header(self._survey(parts[-1]))
         return self._split(union_all(parts).where(~self._is_header & ~F.col("text").isin("", "\r")), len(header))
 
+    def numbered_records(self) -> DataFrame:
+        """Each record below the first line, unparsed: its ``FILE``, ``line_number``, ``text`` and ``is_header``."""
+        parts = []
+        for spans_lines in (False, True):
+            if files := [found for found in self._files if bool(found.quote_lines) == spans_lines]:
+                lines = with_fixed_splits(self._lines(files))
+                records = join_quoted_lines(lines, self._max_record_bytes) if spans_lines else lines
+                parts.append(with_line_numbers(records, lines))
+        records = union_all(parts).where((F.col("line_number") > 1) & ~F.col("text").isin("", "\r"))
+        return records.withColumn("is_header", self._is_header)
+
     def _lines(self, files: Sequence[Row] | None = None) -> DataFrame:
         """Each line's ``text``. Within its ``FILE``, the ``block`` and then the ``line`` give its place."""
         scan = self._scan
@@ -135,22 +169,19 @@ class CsvFiles:
         return sorted(files.collect(), key=lambda found: found.file)
 
     def _split(self, records: DataFrame, width: int) -> DataFrame:
-        text = F.regexp_replace("text", r"\r\z", "")
-        fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
-        split = records.select(FILE, text.alias("text"), fields.alias("fields"))
-        sound = (F.size("fields") == width) & (F.array_join("fields", ",") == F.col("text"))
+        split, sound = with_fields(records), (F.size("fields") == width) & is_well_quoted()
         if self._max_record_bytes is not None:
             sound &= F.octet_length("text") <= self._max_record_bytes
         problem = F.format_string("unreadable record of %d bytes in %s: %.200s", F.octet_length("text"), FILE, "text")
         checked = split.select(FILE, F.when(sound, F.col("fields")).otherwise(F.raise_error(problem)).alias("fields"))
-        return checked.select(FILE, *[_unquoted(F.col("fields")[n]).alias(f"field_{n}") for n in range(width)])
+        return checked.select(FILE, *[unquoted(F.col("fields")[n]).alias(f"field_{n}") for n in range(width)])
 
 
 def read_fields(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], max_record_bytes: int | None = None
 ) -> DataFrame:
     """All fields as text. A file fails the job unless it has exactly this header, first and nowhere else."""
-    records = _read_exactly(spark, paths, header, max_record_bytes)
+    records = files_headed(spark, paths, header, max_record_bytes).read(header)
     return records.select([field(index).alias(name) for index, name in enumerate(header)])
 
 
@@ -159,7 +190,7 @@ def scan_csv_table(
 ) -> DataFrame:
     """The typed rows of files that have exactly the table's columns, and the ``FILE`` of each."""
     values = [typed(field(index), name, kind).alias(name) for index, (name, kind) in enumerate(table.types.items())]
-    return _read_exactly(spark, paths, table.columns, max_record_bytes).select(*values, FILE)
+    return files_headed(spark, paths, table.columns, max_record_bytes).read(table.columns).select(*values, FILE)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table, max_record_bytes: int | None = None) -> DataFrame:
@@ -172,14 +203,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _read_exactly(spark: SparkSession, paths: Sequence[str], header: Sequence[str], limit: int | None) -> DataFrame:
+def files_headed(spark: SparkSession, paths: Sequence[str], header: Sequence[str], limit: int | None) -> CsvFiles:
+    """One or more files that all begin with exactly this header. ``limit`` is their ``max_record_bytes``."""
     try:
         files = CsvFiles(spark, paths, exact_header(header), limit)
     except UnknownHeader as problem:
         raise ValueError(f"{problem}; expected {list(header)}") from None
     if not files.headers:
         raise FileNotFoundError(f"no CSV file in {', '.join(paths)}")
-    return files.read(header)
+    return files
 
 
 def _require_one_header(files: Sequence[Row]) -> None:
@@ -197,8 +229,3 @@ def _names(line: str) -> tuple[str, ...]:
 
 def _path(address: str) -> str:
     return unquote(urlsplit(address).path)
-
-
-def _unquoted(text: Column) -> Column:
-    inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"'), inside).when(text != "", text)

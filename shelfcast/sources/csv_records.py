@@ -29,7 +29,7 @@ def join_quoted_lines(lines: DataFrame, max_record_bytes: int | None = None) ->
     ``lines`` must come straight from the scan of files in which every quote is closed. Two stray quotes far apart
     look like one huge value; with ``max_record_bytes`` that fails the job before any task gathers it.
     """
-    lines = _with_fixed_splits(lines)
+    lines = with_fixed_splits(lines)
     earlier = Window.partitionBy(FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = materialize(
         lines.groupBy(*_SPLIT)
@@ -50,7 +50,20 @@ def join_quoted_lines(lines: DataFrame, max_record_bytes: int | None = None) ->
     return whole.unionByName(joined.select(FILE, "first.block", "first.line", "text"))
 
 
-def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+def with_line_numbers(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace ``block`` and ``line`` by the ``line_number``, from 1, at which each record starts in its file.
+
+    The records must derive from ``lines``, whose splits are fixed. Only one count per split is shuffled.
+    """
+    earlier = Window.partitionBy(FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first"), F.count("*").alias("lines"))
+    shifts = sizes.select(*_SPLIT, (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first") + 1).alias("shift"))
+    # There is one short row per split, and Spark already holds a longer description of each.
+    placed = records.join(F.broadcast(materialize(shifts)), _SPLIT)
+    return placed.withColumn("line_number", F.col("line") + F.col("shift")).drop("block", "line", "shift")
+
+
+def with_fixed_splits(lines: DataFrame) -> DataFrame:
     """Plan the scan once. Spark sizes splits by the cores that it has, which may change between two passes."""
     spark = lines.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)

@@ -77,6 +77,9 @@ class RetailTables:
         options = {"basePath": export.path} if export.is_folder() else {}
         return TableFiles.parquet(spark, [export.path], table.schema, **options)
 
+    def has_export(self, table: Table) -> bool:
+        return any((self._folder / name).exists() for name in _export_names(table, self._formats))
+
     def size(self, table: Table) -> int:
         return sum(Location(self.spark, path).size() for path in self._paths(table))
 
@@ -109,9 +112,12 @@ class RetailTables:
         return self._loaded.locations(table.name) if table.name in self._loaded else [self._export(table).path]
 
     def _export(self, table: Table, formats: tuple[str, ...] = ()) -> Location:
-        formats = formats or self._formats
-        names = [f"{name}.{suffix}" for name in (table.name, *table.other_file_names) for suffix in formats]
+        names = _export_names(table, formats or self._formats)
         for name in names:
             if (location := self._folder / name).exists():
                 return location
         raise FileNotFoundError(f"{self._folder.path} has none of {names}")
+
+
+def _export_names(table: Table, formats: Iterable[str]) -> list[str]:
+    return [f"{name}.{suffix}" for name in (table.name, *table.other_file_names) for suffix in formats]
