@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.llm.arrays import Texts, runs
 from shelfcast.llm.contexts import SEQUEL_BYTES, Stretch, stretches
+from shelfcast.llm.corpus import store
 from shelfcast.llm.tasks import Columns, bucket_count, map_chunks, map_groups, pack, unpack
 
 _STEPS_PER_NAT = 4
@@ -68,7 +69,7 @@ def learn_phrases(texts: DataFrame, table_bits: int, tokens: int) -> PhraseTable
         return _winners(unpack(bucket["phrases"], np.uint64), unpack(bucket["uses"], np.int32), table_bits)
 
     routed = map_chunks(texts, route, "bucket long, phrases binary, uses binary", _CHUNK_BYTES)
-    winners = map_groups(routed, ["bucket"], decide, "phrase long, strength byte").toArrow()
+    winners = store(map_groups(routed, ["bucket"], decide, "phrase long, strength byte")).toArrow()
     table = PhraseTable(np.zeros(1 << table_bits, np.uint64), np.zeros(1 << table_bits, np.uint8))
     phrases = winners["phrase"].to_numpy().view(np.uint64)
     cells = _cells(phrases, table_bits)
