@@ -54,3 +54,12 @@ def test_a_load_shuffles_only_the_days_near_a_repeat(spark, source):
     judged = loading.triage(tables.stored(INVENTORY), INVENTORY, {PRODUCTS: tables.products, STORES: tables.stores})
     assert whole_shuffles(judged) == 0
     assert dict(judged.groupBy("copies").count().collect()) == {1: DAYS - 1, 3: 1}
+
+
+def test_tasks_stay_small_unless_the_session_says_otherwise(spark, source):
+    session, scan = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    RetailTables(session, source)
+    assert session.conf.get(scan) == session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    session.conf.set(scan, "40m")
+    RetailTables(session, source)
+    assert session.conf.get(scan) == "40m"
