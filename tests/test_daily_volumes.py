@@ -63,3 +63,10 @@ def test_tasks_stay_small_unless_the_session_says_otherwise(spark, source):
     session.conf.set(scan, "40m")
     RetailTables(session, source)
     assert session.conf.get(scan) == "40m"
+
+
+def test_a_gzipped_delivery_is_checked_for_repeats_without_a_shuffle_of_its_keys(spark, source, output):
+    write_csv(RetailTables(spark, source).stored(INVENTORY), output, "gzip")
+    repeated = quality.duplicate_keys(read_csv_table(spark, output, INVENTORY), INVENTORY)
+    assert list(Path(output).glob("*.csv.gz")) and whole_shuffles(repeated) == 0
+    assert [row.copies for row in repeated.collect()] == [3]
