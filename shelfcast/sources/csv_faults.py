@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from shelfcast.sources.csv_files import files_headed, is_well_quoted, parsed, unquoted, with_fields
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.table_files import FILE
 
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_PLAIN_VALUES = {"string": r'[^",\r\n]*', "int": r"-?[0-9]{1,9}", "date": rf"[1-9][0-9]{{3}}-(?:{_DAY_OF_ANY_YEAR})"}
+
 
 def csv_faults(
     spark: SparkSession, paths: Sequence[str], table: Table, max_record_bytes: int | None = None
@@ -21,7 +24,11 @@ def csv_faults(
     number of its first. Only records that reach across splits are shuffled. What leaves a whole file without
     recognisable records is still an error: a wrong header, a quote that is never closed, or bytes that are not UTF-8.
     """
-    records = with_fields(files_headed(spark, paths, table.columns, max_record_bytes).numbered_records())
+    is_plain = F.col("text").rlike(plain_record(table)) & ~F.col("is_header")
+    if max_record_bytes is not None:
+        is_plain &= F.octet_length("text") <= max_record_bytes
+    numbered = files_headed(spark, paths, table.columns, max_record_bytes).numbered_records()
+    records = with_fields(numbered.where(~is_plain))
     shape = (
         F.when(F.col("is_header"), "repeated_header")
         .when(F.octet_length("text") > F.lit(max_record_bytes), "too_long")
@@ -34,6 +41,17 @@ def csv_faults(
     return listed.where(F.col("fault").isNotNull())
 
 
+def plain_record(table: Table) -> str:
+    """A pattern for records that surely have no fault. It is far cheaper than parsing, which judges the others."""
+    fields = []
+    for kind in table.types.values():
+        if isinstance(kind, DecimalType) and kind.precision > kind.scale > 0:
+            fields.append(rf"-?[0-9]{{1,{kind.precision - kind.scale}}}(?:\.[0-9]{{1,{kind.scale}}})?")
+        else:
+            fields.append(_PLAIN_VALUES.get(kind.simpleString(), ""))
+    return r"\A" + ",".join(f"(?:{own})?" for own in fields) + r"\r?\z"
+
+
 def _unreadable_values(table: Table) -> Column:
     """An entry per number or date column, whose ``fault`` is null if the value can be read."""
     entries = []

@@ -70,3 +70,14 @@ def test_a_gzipped_delivery_is_checked_for_repeats_without_a_shuffle_of_its_keys
     repeated = quality.duplicate_keys(read_csv_table(spark, output, INVENTORY), INVENTORY)
     assert list(Path(output).glob("*.csv.gz")) and whole_shuffles(repeated) == 0
     assert [row.copies for row in repeated.collect()] == [3]
+
+
+def test_only_surely_readable_records_skip_the_csv_parser():
+    def is_plain(day="2024-01-31", units="5", store="S1"):
+        pattern = csv_faults.plain_record(INVENTORY).replace(r"\z", r"\Z")
+        return bool(re.match(pattern, f"{day},{store},P1,{units},0,,2,0,-3,0"))
+
+    assert is_plain() and is_plain(units="") and is_plain(units="999999999")
+    assert not any(is_plain(day=day) for day in ("2023-02-29", "2024-04-31", "0000-01-01", "31/01/2024", "date"))
+    assert not any(is_plain(units=units) for units in ("2147483648", "n/a", "1,2", "1.5", "-"))
+    assert not is_plain(store='S"1')
