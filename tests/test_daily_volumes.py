@@ -81,3 +81,9 @@ def test_only_surely_readable_records_skip_the_csv_parser():
     assert not any(is_plain(day=day) for day in ("2023-02-29", "2024-04-31", "0000-01-01", "31/01/2024", "date"))
     assert not any(is_plain(units=units) for units in ("2147483648", "n/a", "1,2", "1.5", "-"))
     assert not is_plain(store='S"1')
+
+
+def test_a_merge_joins_only_the_rows_that_may_change(spark, source, output, written):
+    with spark_settings(spark, LARGE_TABLE_PLANS):
+        assert corrections.merge_inventory_updates(spark, source, output).count() == DAYS
+        assert whole_shuffles(written[corrections.LEDGER][0]) == 0
