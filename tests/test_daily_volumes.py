@@ -87,3 +87,9 @@ def test_a_merge_joins_only_the_rows_that_may_change(spark, source, output, writ
     with spark_settings(spark, LARGE_TABLE_PLANS):
         assert corrections.merge_inventory_updates(spark, source, output).count() == DAYS
         assert whole_shuffles(written[corrections.LEDGER][0]) == 0
+
+
+def test_the_warehouse_shuffles_the_days_only_into_their_buckets(spark, tidy, output, written):
+    sql_warehouse(spark, tidy, output, database="volumes")
+    rows, _ = written[INVENTORY.name]
+    assert rows.count() >= DAYS and whole_shuffles(rows) == 0
