@@ -93,3 +93,9 @@ def test_the_warehouse_shuffles_the_days_only_into_their_buckets(spark, tidy, ou
     sql_warehouse(spark, tidy, output, database="volumes")
     rows, _ = written[INVENTORY.name]
     assert rows.count() >= DAYS and whole_shuffles(rows) == 0
+
+
+def test_monthly_history_features_are_written_where_they_are_computed(spark, source, output, written):
+    corrections.incremental_feature_refresh(spark, source, output)
+    _, rebalanced = written[corrections.HISTORY]
+    assert not rebalanced and OutputFolder(spark, output).read(corrections.HISTORY).count() == DAYS
