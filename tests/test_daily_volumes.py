@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import loading, panel, quality
 from shelfcast.plans import corrections
@@ -99,3 +100,14 @@ def test_monthly_history_features_are_written_where_they_are_computed(spark, sou
     corrections.incremental_feature_refresh(spark, source, output)
     _, rebalanced = written[corrections.HISTORY]
     assert not rebalanced and OutputFolder(spark, output).read(corrections.HISTORY).count() == DAYS
+
+
+def test_prices_are_joined_without_shuffling_a_digest_of_every_row(spark, source):
+    inventory, sales, *_ = RetailTables(spark, source).panel_inputs()
+
+    def shuffled_bytes(ledger):
+        days = panel.priced_days(ledger, sales).select("demand_units", "selling_price")
+        return sum(sum(shuffle.bytes_per_task) for shuffle in shuffles_of(days))
+
+    varied = inventory.withColumn("opening_stock", F.hash("date", "store_id"))
+    assert shuffled_bytes(varied) - shuffled_bytes(inventory) < DAYS
