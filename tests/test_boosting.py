@@ -23,7 +23,7 @@ def test_the_trees_equal_those_of_mllib_on_one_hot_vectors(spark, monkeypatch):
         "randn(1) AS x", f"double(id % {LABELS + 1}) AS code", "double(id % 11) AS y", "xxhash64(id) AS _row"
     )
     label = "sin(x) + if(code = 2, y / 4, 0) + randn(2) AS _label"
-    examples = materialize(rows.selectExpr("*", label, "rand(3) + 0.5 AS _weight", "rand(4) < 0.1 AS _stopping"))
+    examples = materialize(rows.selectExpr("*", label, "rand(3) + 0.5 AS _weight", "rand(4) < 0.12 AS _stopping"))
     settings = Boosting(trees=12, depth=3, learning_rate=0.4, min_gain=0.003)
     inputs = {"x": None, "code": LABELS, "y": None}
     found = boosting.fit_trees(settings.learner(), examples, lambda rows: rows, inputs, trial=True)
