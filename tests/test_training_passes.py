@@ -45,3 +45,12 @@ def test_inputs_that_vary_together_are_held_once_and_summed_as_if_apart():
             for total, term in zip(node, terms):
                 wanted = [np.bincount(own, term * (rows & used), size) for own, size in zip(codes, sizes)]
                 assert np.array_equal(total, np.concatenate(wanted))
+
+
+@pytest.mark.slow
+def test_both_fits_draw_their_bin_edges_from_one_shuffle(spark, monkeypatch):
+    frame, keys = type(spark.range(0)), []
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda rows, tasks, *by: keys.extend(by) or deal(rows, tasks, *by))
+    assert fit(spark, trees=2, trial=True).getNumTrees == 2
+    assert keys == ["_order"]
