@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import loading, panel, quality
+from shelfcast.operators import keys, loading, panel, quality
 from shelfcast.plans import corrections
 from shelfcast.plans.loading import sql_warehouse
 from shelfcast.sources import csv_faults
@@ -111,3 +111,11 @@ def test_prices_are_joined_without_shuffling_a_digest_of_every_row(spark, source
 
     varied = inventory.withColumn("opening_stock", F.hash("date", "store_id"))
     assert shuffled_bytes(varied) - shuffled_bytes(inventory) < DAYS
+
+
+def test_days_meet_their_prices_without_being_sorted_and_grouped_row_by_row(spark, source):
+    inventory, sales, *_ = RetailTables(spark, source).panel_inputs()
+    tills = sales.withColumnRenamed("units_sold", "till_units")
+    days = keys.join_days_by_series(inventory, tills, ("inventory", "daily_sales"), ["till_units", "promotion_id"])
+    assert "Sort" not in days._jdf.queryExecution().executedPlan().toString()
+    assert days.groupBy("till_units").count().collect() == [(2, DAYS)]
