@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import keys, loading, panel, quality
+from shelfcast.operators import drift, keys, loading, panel, quality
 from shelfcast.plans import corrections
 from shelfcast.plans.loading import sql_warehouse
 from shelfcast.sources import csv_faults
@@ -119,3 +119,12 @@ def test_days_meet_their_prices_without_being_sorted_and_grouped_row_by_row(spar
     days = keys.join_days_by_series(inventory, tills, ("inventory", "daily_sales"), ["till_units", "promotion_id"])
     assert "Sort" not in days._jdf.queryExecution().executedPlan().toString()
     assert days.groupBy("till_units").count().collect() == [(2, DAYS)]
+
+
+def test_drift_counts_values_without_hashing_a_name_for_each(spark, source):
+    days = RetailTables(spark, source).inventory.withColumns({"month": F.trunc("date", "year"), "count": F.lit(1)})
+    counted = drift._value_counts(days, ["demand_units", "product_id", "opening_stock"])
+    assert not re.search(r"keys=\[[^]]*feature", counted._jdf.queryExecution().executedPlan().toString())
+    found = sorted(counted.groupBy("feature", "label", "number").sum("count").collect())
+    values = ("demand_units", None, 2), ("opening_stock", None, 5), ("product_id", "P1", None)
+    assert found == [(*value, DAYS) for value in values]
