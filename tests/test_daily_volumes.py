@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.catalog import all_queries
 from shelfcast.operators import drift, keys, loading, panel, quality
 from shelfcast.plans import corrections
 from shelfcast.plans.loading import sql_warehouse
@@ -128,3 +129,10 @@ def test_drift_counts_values_without_hashing_a_name_for_each(spark, source):
     found = sorted(counted.groupBy("feature", "label", "number").sum("count").collect())
     values = ("demand_units", None, 2), ("opening_stock", None, 5), ("product_id", "P1", None)
     assert found == [(*value, DAYS) for value in values]
+
+
+def test_the_panel_moves_its_days_once_even_if_the_catalogue_is_too_large_to_broadcast(spark, tidy):
+    with spark_settings(spark, LARGE_TABLE_PLANS):
+        shuffles = shuffles_of(all_queries()["demand_panel"](spark, tidy))
+    *others, days = sorted(sum(shuffle.bytes_per_task) for shuffle in shuffles)
+    assert sum(others) < days / 4
