@@ -136,3 +136,9 @@ def test_the_panel_moves_its_days_once_even_if_the_catalogue_is_too_large_to_bro
         shuffles = shuffles_of(all_queries()["demand_panel"](spark, tidy))
     *others, days = sorted(sum(shuffle.bytes_per_task) for shuffle in shuffles)
     assert sum(others) < days / 4
+
+
+def test_missing_history_is_counted_from_one_shuffle_of_the_days(spark, source):
+    found = all_queries()["feature_missingness"](spark, source)
+    assert whole_shuffles(found) == 1
+    assert ("demand_lag_7", 20 * 7, DAYS) in found.collect()
