@@ -23,7 +23,7 @@ def dense_demand_panel(
     spark: SparkSession, source: str, start: date = date(2024, 1, 1), end: date = date(2025, 12, 31)
 ) -> DataFrame:
     """Give every series a row for every calendar day, so that row offsets equal day offsets."""
-    return panel.densify(RetailTables(spark, source).inventory, start, end)
+    return panel.densify(RetailTables(spark, source).unique_in_place(INVENTORY), start, end)
 
 
 def active_promotions(spark: SparkSession, source: str) -> DataFrame:

@@ -142,3 +142,9 @@ def test_missing_history_is_counted_from_one_shuffle_of_the_days(spark, source):
     found = all_queries()["feature_missingness"](spark, source)
     assert whole_shuffles(found) == 1
     assert ("demand_lag_7", 20 * 7, DAYS) in found.collect()
+
+
+def test_the_dense_panel_takes_one_shuffle_of_the_days(spark, source):
+    found = all_queries()["dense_demand_panel"](spark, source)
+    assert whole_shuffles(found) == 1
+    assert found.count() == 20 * 731
