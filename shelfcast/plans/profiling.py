@@ -50,7 +50,7 @@ def profile_statistics(spark: SparkSession, source: str) -> DataFrame:
 
 def weekday_demand(spark: SparkSession, source: str) -> DataFrame:
     """Mean demand for each of the seven weekdays, null for one without demand."""
-    return profiling.weekday_demand(_ledger(spark, source))
+    return profiling.weekday_demand(totals.ledger_terms(RetailTables(spark, source).unique_in_place(INVENTORY)))
 
 
 def profile_distribution(spark: SparkSession, source: str) -> DataFrame:

@@ -148,3 +148,9 @@ def test_the_dense_panel_takes_one_shuffle_of_the_days(spark, source):
     found = all_queries()["dense_demand_panel"](spark, source)
     assert whole_shuffles(found) == 1
     assert found.count() == 20 * 731
+
+
+def test_weekday_means_need_no_entry_per_ledger_day(spark, source):
+    found = all_queries()["weekday_demand"](spark, source)
+    assert whole_shuffles(found) == 0
+    assert [row.mean_demand for row in found.collect()] == [2] * 7
