@@ -45,7 +45,7 @@ def promotion_scorecard(spark: SparkSession, source: str, baseline_days: int = 2
 
 def stock_ledger_rollforward(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild a ledger that adds up from each series' first stock, receipts and demand."""
-    return ledger.rebuild_ledger(RetailTables(spark, source).inventory)
+    return ledger.rebuild_ledger(RetailTables(spark, source).unique_in_place(INVENTORY))
 
 
 def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
