@@ -89,7 +89,7 @@ def promotion_lift_by_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     """Demand, sales and lost demand per calendar month."""
-    return reports.monthly_trend(totals.ledger_terms(RetailTables(spark, source).inventory))
+    return reports.monthly_trend(totals.ledger_terms(RetailTables(spark, source).unique_in_place(INVENTORY)))
 
 
 def weekday_pattern(spark: SparkSession, source: str) -> DataFrame:

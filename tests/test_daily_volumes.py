@@ -160,3 +160,9 @@ def test_the_ledger_is_rebuilt_from_one_shuffle_of_the_days(spark, source):
     found = all_queries()["stock_ledger_rollforward"](spark, source)
     assert whole_shuffles(found) == 1
     assert found.count() == DAYS
+
+
+def test_monthly_totals_need_no_entry_per_ledger_day(spark, source):
+    found = all_queries()["monthly_trend"](spark, source)
+    assert whole_shuffles(found) == 0
+    assert sum(row.demand_units for row in found.collect()) == 2 * DAYS
