@@ -13,7 +13,7 @@ from shelfcast.plans.loading import sql_warehouse
 from shelfcast.sources import csv_faults
 from shelfcast.sources.csv_files import read_csv_table, write_csv
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, INVENTORY_UPDATES, PRODUCTS, STORES
+from shelfcast.sources.schemas import DAILY_SALES, INVENTORY, INVENTORY_UPDATES, PRODUCTS, PROMOTIONS, STORES
 from shelfcast.sources.tables import RetailTables
 from tests.made_up import product, series, store, write_tables
 from tests.settings import LARGE_TABLE_PLANS, spark_settings
@@ -166,3 +166,11 @@ def test_monthly_totals_need_no_entry_per_ledger_day(spark, source):
     found = all_queries()["monthly_trend"](spark, source)
     assert whole_shuffles(found) == 0
     assert sum(row.demand_units for row in found.collect()) == 2 * DAYS
+
+
+def test_coverage_needs_no_entry_per_ledger_or_sales_day(spark, source):
+    tables = RetailTables(spark, source)
+    stored = {table: tables.stored(table) for table in (INVENTORY, DAILY_SALES, PRODUCTS, STORES)}
+    found = quality.coverage_summary(stored | {PROMOTIONS: spark.createDataFrame([], PROMOTIONS.schema)})
+    assert whole_shuffles(found) == 0
+    assert found.select("stored_inventory", "total_demand", "total_sales_rows").first() == (DAYS + 2, 2 * DAYS, DAYS)
