@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.frames import union_all
+from shelfcast.operators.frames import spread, union_all
 from shelfcast.plans.corrections import CURRENT_SALES, merge_uploads, start_sales
 from shelfcast.settings import GRAIN, SERIES
 from shelfcast.sources.outputs import BY_MONTH, OutputFolder
@@ -16,6 +16,10 @@ from shelfcast.streaming.runner import CATCH_UP, Pace, follow
 
 DISCREPANCIES = "sales_discrepancies"
 
+_STRETCH_DAYS = 16
+# Stands for an entry whose units are null, so that null can mean no entry. It is below every int.
+_UNKNOWN_UNITS = -(1 << 32)
+
 
 def stream_sales_upsert(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -48,12 +52,44 @@ def stream_sales_reconciliation(
     def apply(batch: DataFrame) -> None:
         arrived, months = record_arrivals(batch, folder, f"{DISCREPANCIES}_arrivals", [*SERIES, "is_sale"])
         waiting = _entries_of(folder.read(DISCREPANCIES, months))
-        folder.replace_partitions(DISCREPANCIES, _discrepancies(waiting.unionByName(arrived)), months)
+        folder.replace_partitions(DISCREPANCIES, _discrepancies(waiting.unionByName(_unsettled(arrived))), months)
 
     follow(entries, folder, DISCREPANCIES, apply, pace)
     return folder.read(DISCREPANCIES)
 
 
+def _unsettled(entries: DataFrame) -> DataFrame:
+    """The entries, once each, but for the days on which both feeds say the same.
+
+    A series' days are compared in stretches, with a column per day, so that tasks hold and shuffle a key per
+    stretch instead of one per day.
+    """
+    day, is_sale, units = F.unix_date("date"), F.col("is_sale"), F.col("units")
+    placed = entries.withColumns(
+        {
+            "start": day - F.pmod(day, _STRETCH_DAYS),
+            "place": F.pmod(day, _STRETCH_DAYS),
+            "units": F.coalesce("units_sold", F.lit(_UNKNOWN_UNITS)),
+        }
+    )
+    per_day = F.array(*[F.max(F.when(F.col("place") == place, units)) for place in range(_STRETCH_DAYS)])
+    per_feed = placed.groupBy("start", *SERIES, "is_sale").agg(per_day.alias("units"))
+    paired = (
+        spread(per_feed, "start", *SERIES)
+        .groupBy("start", *SERIES)
+        .agg(F.max(F.when(is_sale, units)).alias("sales"), F.max(F.when(~is_sale, units)).alias("ledger"))
+        .where("NOT sales <=> ledger")
+    )
+    days = paired.select("start", *SERIES, "sales", "ledger", F.explode(F.lit([*range(_STRETCH_DAYS)])).alias("place"))
+    sides = days.where("NOT sales[place] <=> ledger[place]").selectExpr(
+        "date_from_unix_date(start + place) AS date",
+        *SERIES,
+        "stack(2, true, sales[place], false, ledger[place]) AS (is_sale, units)",
+    )
+    units_sold = F.nullif(units, F.lit(_UNKNOWN_UNITS)).cast("int").alias("units_sold")
+    return sides.where(units.isNotNull()).select(*GRAIN, "is_sale", units_sold)
+
+
 def _discrepancies(entries: DataFrame) -> DataFrame:
     """The keys in dispute among entries of both feeds."""
     is_sale, units = F.col("is_sale"), F.col("units_sold")
