@@ -2,6 +2,7 @@
 
 A block is ``(groups, weights, kept, residuals)``. Inputs that vary together, such as those of a date or of a series,
 make a group ``(inputs, combinations, ids)``: each combination of their bins is held once, and a row has its id.
+The other inputs stand alone or in pairs, without ``combinations``: their ids are their bins, side by side.
 ``weights`` are the distinct ones and an id per row. The rows after the first ``kept`` are held back from the trial.
 ``residuals`` has an array for the fit on all rows and, if there is a trial, a second one for that.
 
@@ -11,16 +12,20 @@ A tree is ``(splits, steps)``: node ``n`` has the children ``2n`` and ``2n + 1``
 
 import pickle
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Inputs are counted jointly while their combinations are far fewer than a block's rows.
+# Inputs are counted jointly while their combinations, and the bins that these list, are far fewer than a block's rows.
 _MAX_COMBINATIONS = 3000
+_MAX_LISTED_BINS = 12_000
+# The sums for all pairs of two inputs' bins still fit a processor's cache.
+_PAIRED_BINS = 128
 BLOCK_ROWS = 150_000
 
 
@@ -51,15 +56,18 @@ def binned(batches: Iterable[pa.RecordBatch], edges: Sequence, sizes: Sequence[i
 
 def unpacked(packed: bytes, fits: int) -> tuple:
     """The block in a packed row. Before the first tree, each fit's residuals are the labels."""
-    *rows, labels = pickle.loads(packed)
-    return *rows, [labels] * fits
+    groups, (distinct, weight_ids), kept, labels = pickle.loads(packed)
+    # Neighbouring rows often share a bin. That compresses well, but makes each addition wait for the one before.
+    mixed = np.random.default_rng(0).permutation(len(labels))
+    order = mixed[np.argsort(mixed >= kept, kind="stable")]
+    return _picked(groups, order), (distinct, _take(weight_ids, order)), kept, [_take(labels, order)] * fits
 
 
 def after_trees(block: tuple, trees: Sequence[Sequence[tuple]]) -> tuple:
     """The block with the predictions of each fit's ``trees`` taken off its residuals."""
     groups, weights, kept, residuals = block
     codes = _decoder(groups)
-    return groups, weights, kept, [_left_by(own, codes, before, slice(None)) for own, before in zip(trees, residuals)]
+    return groups, weights, kept, [_left_by(own, codes, before) for own, before in zip(trees, residuals)]
 
 
 def add_up(
@@ -71,64 +79,112 @@ def add_up(
     Terms are rounded to whole ``units``, so the sums are exact and do not depend on how the rows are dealt.
     The root's rows and weights are the same for every tree, and are left at 0 unless it ``is_first``.
     """
-    starts, held = np.cumsum([0, *sizes]), np.zeros(2)
-    tables = [np.zeros((3, starts[-1], len(nodes))) for _, nodes in levels]
+    at_roots = not any(splits for splits, _ in levels)
+    only_residuals = at_roots and not is_first
+    pieces, held = [[] for _ in levels], np.zeros(2)
     for groups, (distinct, weight_ids), kept, residuals in blocks:
         codes, size = _decoder(groups), len(weight_ids)
-        for table, (splits, nodes), own, before, used in zip(tables, levels, trees, residuals, (size, kept)):
-            if not nodes:
-                continue
-            rows, slots = slice(used), None
-            if splits:
-                places = _route(codes, splits, size)[:used]
+        fits = list(zip(levels, trees, residuals, (size, kept)))
+        if at_roots:
+            weights, terms = _take(distinct, weight_ids), []
+            for _, own, before, used in fits:
+                left = _left_by(own, codes, before)
+                terms.append(_in_units(weights[:used] * left[:used], units[1]))
+                squares = weights[used:] * left[used:] * left[used:]
+                held += _in_units(weights[used:], units[0]).sum(), _in_units(squares, units[2]).sum()
+            if only_residuals:
+                pieces[0].append((groups, [size], _as_complex(*terms)))
+            else:
+                for found, own in zip(pieces, terms):
+                    both = _as_complex(_in_units(weights[: len(own)], units[0]), own)
+                    found.append((_picked(groups, slice(len(own))), [len(own)], both))
+            continue
+        for found, ((splits, nodes), own, before, used) in zip(pieces, fits):
+            if nodes:
+                places = route(codes, splits, size)[:used]
                 members = [np.flatnonzero(places == node) for node in nodes]
-                rows, slots = np.concatenate(members), np.repeat(np.arange(len(nodes)), list(map(len, members)))
-            elif used < size:
-                weights, left = _take(distinct, weight_ids[used:]), _left_by(own, codes, before, slice(used, None))
-                held += _rounded(weights, units[0]).sum(), _rounded(weights * left * left, units[2]).sum()
-            weights = _take(distinct, _take(weight_ids, rows))
-            terms = [_rounded(weights * _left_by(own, codes, before, rows), units[1])]
-            if splits or is_first:
-                terms = [None, _rounded(weights, units[0]), *terms]
-            for inputs, combinations, ids in groups:
-                parts = [table[-len(terms) :, starts[index] : starts[index + 1]] for index in inputs]
-                _count(parts, combinations, _take(ids, rows), slots, terms)
-
-    sums = [[np.bincount(bins, row) for node in table.T for row in node.T] for table, bins in zip(tables, merged)]
-    yield [*(np.reshape(own, (-1, 3, bins[-1] + 1)) for own, bins in zip(sums, merged)), held]
+                rows = np.concatenate(members)
+                picked, weights = _picked(groups, rows), _take(distinct, _take(weight_ids, rows))
+                left = _left_by(own, _decoder(picked), _take(before, rows))
+                both = _as_complex(_in_units(weights, units[0]), _in_units(weights * left, units[1]))
+                found.append((picked, list(map(len, members)), both))
+
+    if only_residuals:
+        (both,) = _count(pieces[0], sizes, 1, with_rows=False)
+        tables = [(np.zeros(own.shape), np.zeros(own.shape), own * units[1]) for own in (both.real, both.imag)]
+    else:
+        counted = [_count(own, sizes, len(nodes), with_rows=True) for own, (_, nodes) in zip(pieces, levels)]
+        tables = [(rows, both.real * units[0], both.imag * units[1]) for both, rows in counted]
+    sums = [[np.bincount(bins, row) for node in zip(*table) for row in node] for table, bins in zip(tables, merged)]
+    yield [*(np.reshape(own, (-1, 3, bins[-1] + 1)) for own, bins in zip(sums, merged)), held * units[::2]]
 
 
 def add_each(left: list, right: list) -> list:
     return [one + other for one, other in zip(left, right)]
 
 
-def _count(parts: list, combinations: np.ndarray | None, ids: np.ndarray, slots: np.ndarray | None, terms: list):
-    """Add rows to the sums per term, bin and node of a group's inputs, by way of the sums per combination."""
-    nodes, cells = parts[0].shape[2], ids.astype(np.intp)
-    if nodes > 1:
-        cells *= nodes
-        cells += slots
-    if combinations is None:
-        places = [cells]
-    else:
-        sums = np.array([np.bincount(cells, term) for term in terms], float)
-        filled = np.flatnonzero(sums.any(axis=0))
-        terms = sums.take(filled, axis=1)
-        places = combinations.take(filled // nodes, axis=1).astype(np.intp) * nodes + filled % nodes
-    for part, own in zip(parts, places):
-        for total, term in zip(part, terms):
-            total += np.bincount(own, term, total.size).reshape(total.shape)
-
-
-def _left_by(trees: Sequence[tuple], codes: Callable, residuals: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-    """What ``trees`` leave of the residuals of some rows."""
-    left = _take(residuals, rows)
+def _count(pieces: list[tuple], sizes: list[int], nodes: int, with_rows: bool) -> list[np.ndarray]:
+    """Per node and bin the sum of the terms and, ``with_rows``, their number, by way of those per group and id.
+
+    A piece has the groups of some rows in the order of their nodes, how many each node has, and their terms.
+    """
+    starts, plain = np.cumsum([0, *sizes]), defaultdict(list)
+
+    def per_cell(cells: int, parts: Iterable[tuple]) -> list[np.ndarray]:
+        sums = [np.zeros(cells, complex), np.zeros(cells, np.int64)][: 1 + with_rows]
+        for ids, terms in parts:
+            wide = ids.astype(np.intp, copy=False)
+            for total, term in zip(sums, (terms, np.int64(1))):
+                np.add.at(total, wide, term)
+        return sums
+
+    tables = per_cell(nodes * starts[-1], [])
+    for groups, lengths, terms in pieces:
+        spans = [slice(*ends) for ends in pairwise(accumulate(lengths, initial=0))]
+        for inputs, combinations, ids in groups:
+            if combinations is None:
+                for node, span in enumerate(spans):
+                    plain[node, tuple(inputs)].append((ids[span], terms[span]))
+                continue
+            width, cells = combinations.shape[1], ids.astype(np.intp)
+            for node, span in enumerate(spans[1:], 1):
+                cells[span] += node * width
+            sums = per_cell(nodes * width, [(cells, terms)])
+            filled = np.flatnonzero(sums[-1] != 0)
+            owners = filled // width
+            places = combinations.take(filled - owners * width, axis=1) + starts[inputs, None]
+            places += owners * starts[-1]
+            for table, own in zip(tables, sums):
+                np.add.at(table, places.ravel(), np.tile(_take(own, filled), len(inputs)))
+
+    tables = [table.reshape(nodes, starts[-1]) for table in tables]
+    for (node, inputs), parts in plain.items():
+        width = _PAIRED_BINS if len(inputs) == 2 else 1
+        for table, own in zip(tables, per_cell(sizes[inputs[0]] * width, parts)):
+            for index, axis in zip(inputs, (1, 0)):
+                table[node, starts[index] : starts[index + 1]] += own.reshape(-1, width).sum(axis)[: sizes[index]]
+    return tables
+
+
+def _as_complex(first: np.ndarray, second: Sequence[float] = ()) -> np.ndarray:
+    """Two terms as one number, which takes hardly longer to add than either. The second may end early."""
+    both = first.astype(complex)
+    both.imag[: len(second)] = second
+    return both
+
+
+def _picked(groups: Sequence[tuple], rows: np.ndarray | slice) -> list[tuple]:
+    return [(inputs, combinations, _take(ids, rows)) for inputs, combinations, ids in groups]
+
+
+def _left_by(trees: Sequence[tuple], codes: Callable, residuals: np.ndarray) -> np.ndarray:
+    """What ``trees`` leave of the residuals."""
     for splits, steps in trees:
-        left = left - _take(steps, _take(_route(codes, splits, len(residuals)), rows))
-    return left
+        residuals = residuals - _take(steps, route(codes, splits, len(residuals)))
+    return residuals
 
 
-def _route(codes: Callable, splits: dict, size: int) -> np.ndarray:
+def route(codes: Callable, splits: dict, size: int) -> np.ndarray:
     """Each row's place on the deepest level. Below a leaf, its rows keep to the left."""
     members, places = {1: np.ones(size, bool)}, np.ones(size, np.min_scalar_type(4 * max(splits, default=1)))
     for _, level in groupby(sorted(splits), int.bit_length):
@@ -146,12 +202,12 @@ def _route(codes: Callable, splits: dict, size: int) -> np.ndarray:
 
 
 def _grouped(codes: Sequence[np.ndarray], sizes: Sequence[int]) -> list[tuple]:
-    """Group neighbouring inputs while they have few combinations. A lone input has none: its ids are its bins."""
+    """Group neighbouring inputs while they have few combinations, and pair those that are left."""
     runs = [([0], codes[0])]
     for index in range(1, len(codes)):
         inputs, ids = runs[-1]
         distinct, joint = _numbered(ids.astype(np.int64) * sizes[index] + codes[index])
-        if len(distinct) <= _MAX_COMBINATIONS:
+        if len(distinct) <= min(_MAX_COMBINATIONS, _MAX_LISTED_BINS // (len(inputs) + 1)):
             runs[-1] = [*inputs, index], joint
         else:
             runs.append(([index], codes[index]))
@@ -160,7 +216,16 @@ def _grouped(codes: Sequence[np.ndarray], sizes: Sequence[int]) -> list[tuple]:
         _, examples = np.unique(ids, return_index=True)
         return np.array([codes[index][examples] for index in inputs])
 
-    return [(inputs, combinations(inputs, ids) if len(inputs) > 1 else None, ids) for inputs, ids in runs]
+    groups, is_waiting = [], False
+    for inputs, ids in runs:
+        can_pair = len(inputs) == 1 and sizes[inputs[0]] <= _PAIRED_BINS
+        if can_pair and is_waiting:
+            first, _, bins = groups.pop()
+            groups.append(([*first, *inputs], None, bins.astype(np.uint16) * _PAIRED_BINS + ids))
+        else:
+            groups.append((inputs, combinations(inputs, ids) if len(inputs) > 1 else None, ids))
+        is_waiting = can_pair and not is_waiting
+    return groups
 
 
 def _decoder(groups: Sequence[tuple]) -> Callable[[int], np.ndarray]:
@@ -171,8 +236,10 @@ def _decoder(groups: Sequence[tuple]) -> Callable[[int], np.ndarray]:
     @cache
     def codes(index: int) -> np.ndarray:
         group, row = homes[index]
-        _, combinations, ids = groups[group]
-        return ids if combinations is None else _take(combinations[row], wide_ids(group))
+        inputs, combinations, ids = groups[group]
+        if combinations is not None:
+            return _take(combinations[row], wide_ids(group))
+        return ids if len(inputs) == 1 else (ids & (_PAIRED_BINS - 1) if row else ids // _PAIRED_BINS).astype(np.uint8)
 
     return codes
 
@@ -188,8 +255,9 @@ def _take(values: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
     return values[places] if isinstance(places, slice) else values.take(places, mode="wrap")
 
 
-def _rounded(values: np.ndarray, unit: float) -> np.ndarray:
-    return np.rint(values * (1 / unit)) * unit
+def _in_units(values: np.ndarray, unit: float) -> np.ndarray:
+    scaled = values * (1 / unit)
+    return np.rint(scaled, out=scaled)
 
 
 # The code travels with the tasks, so executors need not have the package installed.

@@ -54,3 +54,31 @@ def test_both_fits_draw_their_bin_edges_from_one_shuffle(spark, monkeypatch):
     monkeypatch.setattr(frame, "repartition", lambda rows, tasks, *by: keys.extend(by) or deal(rows, tasks, *by))
     assert fit(spark, trees=2, trial=True).getNumTrees == 2
     assert keys == ["_order"]
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+def test_unrelated_inputs_are_counted_in_pairs_and_summed_as_if_apart(depth):
+    random, sizes = np.random.default_rng(2), [128, 127, 90, 128, 100]
+    codes = [random.integers(size, size=20_000) for size in sizes]
+    weights, labels = random.integers(1, 9, (2, 20_000)) / 2
+    held_back = random.random(20_000) < 0.1
+    batch = pa.record_batch([*codes, weights, labels, held_back], names=list("abcdewlh"))
+    packed = [next(histograms.binned([part], [None] * 5, sizes)) for part in (batch[:12_000], batch[12_000:])]
+    blocks = [histograms.unpacked(own["block"][0].as_py(), fits=2) for own in packed]
+    assert [inputs for inputs, *_ in blocks[0][0]] == [[0, 1], [2, 3], [4]]
+
+    trees = [[({1: (1, 60, False)}, np.array([0, 0, 1.0, 5.0]))], [({1: (2, 7, True)}, np.array([0, 0, 2.0, 3.0]))]]
+    left = labels - np.where(codes[1] > 60, 5, 1), labels - np.where(codes[2] == 7, 3, 2)
+    level, members = [
+        (({}, [1]), [True]),
+        (({1: (3, 126, False)}, [3]), [codes[3] == 127]),
+        (({1: (0, 99, False), 2: (4, 99, False), 3: (0, 127, True)}, [5, 7]), [False, codes[0] == 127]),
+    ][depth]
+    merged = [np.arange(sum(sizes))] * 2
+    ((*sums, held),) = histograms.add_up(blocks, sizes, merged, trees, [level] * 2, [1 / 2, 1 / 4, 1 / 8], False)
+    for found, residuals, used in zip(sums, left, (np.ones(20_000), 1.0 * ~held_back), strict=True):
+        terms = used * bool(depth), used * bool(depth) * weights, used * weights * residuals
+        for node, rows in zip(found, members, strict=True):
+            wanted = [[np.bincount(own, term * rows, size) for own, size in zip(codes, sizes)] for term in terms]
+            assert np.array_equal(node, list(map(np.concatenate, wanted)))
+    assert held.tolist() == ([0, 0] if depth else [weights @ held_back, (weights * left[1] ** 2) @ held_back])
