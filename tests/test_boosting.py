@@ -1,7 +1,10 @@
 """Trees fitted on label codes, against MLlib's fit on one-hot vectors."""
 
+import numpy as np
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shelfcast.models import boosting
@@ -46,3 +49,19 @@ def test_training_builds_no_vector_with_a_slot_per_label(spark, tidy, monkeypatc
     rows = rows.withColumn("demand_units", F.expr("demand_units * if(supplier_id = '99', 9, 1)"))
     model = DemandModel.fit(rows, boosting=Boosting(trees=1, min_leaf_rows=1))
     assert model.trees.numFeatures > 335 and "supplier_id" in model.inputs_in_use()
+
+
+def test_a_node_reaches_mllib_in_a_few_calls(spark, monkeypatch):
+    totals = {node: np.array([node, 2.0, node]) for node in range(1, 64)}
+    inner = range(1, 32)
+    tree = boosting.Tree(totals, dict.fromkeys(inner, (0, 0, False)), dict.fromkeys(inner, 1.0))
+    gateway, learner, calls = spark.sparkContext._gateway, Boosting().learner(), []
+    send = gateway._gateway_client.send_command
+    monkeypatch.setattr(gateway._gateway_client, "send_command", lambda text: calls.append(text) or send(text))
+    needed = []
+    for each in (boosting.Tree({1: totals[1]}), tree):
+        calls.clear()
+        model = boosting._as_model(learner, [each] * 4, boosting.Bins([2], [np.array([0.5])]), gateway)
+        needed.append(sum(not call.startswith(MEMORY_COMMAND_NAME) for call in calls))
+    assert (needed[1] - needed[0]) / (4 * (len(totals) - 1)) < 4
+    assert [own.predict(Vectors.dense(1)) for own in model.trees] == [31.5, 63, 63, 63]
