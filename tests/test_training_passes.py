@@ -1,5 +1,7 @@
 """How often training passes over its rows, and what a pass adds up."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,3 +84,19 @@ def test_unrelated_inputs_are_counted_in_pairs_and_summed_as_if_apart(depth):
             wanted = [[np.bincount(own, term * rows, size) for own, size in zip(codes, sizes)] for term in terms]
             assert np.array_equal(node, list(map(np.concatenate, wanted)))
     assert held.tolist() == ([0, 0] if depth else [weights @ held_back, (weights * left[1] ** 2) @ held_back])
+
+
+@pytest.mark.slow
+def test_a_pass_leaves_its_worker_few_objects_to_scan_for_garbage(spark, monkeypatch):
+    add_up, frozen = histograms.add_up, gc.get_freeze_count()
+    tasks, crowded = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting(blocks, **settings):
+        tasks.add(1)
+        crowded.add(int(len(gc.get_objects()) > 25_000))
+        return add_up(blocks, **settings)
+
+    monkeypatch.setattr(histograms, "add_up", counting)
+    assert fit(spark, trees=2, trial=False).getNumTrees == 2
+    assert tasks.value > 0 and crowded.value == 0
+    assert gc.get_freeze_count() == frozen
