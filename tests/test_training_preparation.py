@@ -32,3 +32,11 @@ def test_a_model_without_mean_targets_totals_its_rows_by_their_labels_alone(spar
     totals = inputs.training_totals(rows, inputs.ModelSpec("cities", ("city",)), F.lit(1.0))
     found = totals.select("city", "rows", F.unix_date("first_date"), F.unix_date("last_date"))
     assert sorted(found.collect()) == [("north", 150, 0, 149), ("south", 50, 150, 199)]
+
+
+def test_each_distinct_weight_becomes_a_decimal_once_and_the_total_stays_exact(examples):
+    examples = examples.withColumn("_weight", F.expr("if(x = 3, _weight * 1e15, _weight)"))
+    sides = boosting._sides(examples)
+    wanted = examples.groupBy("_stopping").agg(F.count("*"), F.sum(F.col("_weight").cast("decimal(38,12)")))
+    assert "decimal" not in plan_of(sides).rpartition("Exchange")[2]
+    assert sorted(row[:3] for row in sides.collect()) == sorted(wanted.collect())
