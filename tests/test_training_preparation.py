@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shelfcast.models import boosting, inputs
@@ -72,3 +73,14 @@ def test_protection_targets_are_found_before_the_attributes_widen_the_rows(spark
     plan = plan_of(protection_rows(RetailTables(spark, tidy), OutputFolder(spark, output), 7))
     steps_from_last = re.findall(r"Join \[|Window \[", plan)
     assert steps_from_last[:3] == ["Join [", "Join [", "Window ["]
+
+
+@pytest.mark.slow
+def test_the_numbers_of_a_row_reach_the_binning_tasks_as_one_list(examples, monkeypatch):
+    frame, sent = type(examples), []
+    send = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *task: sent.extend(rows.dtypes) or send(rows, *task))
+    rows = examples.withColumns({"y": F.col("_label"), "_label": (F.col("x") > 20).cast("double")})
+    model = boosting.fit_trees(Boosting(trees=1).learner(), rows, lambda own: own, {"y": None, "x": None}, False)
+    assert [kind for _, kind in sent] == ["array<double>", "boolean"]
+    assert [model.predict(Vectors.dense(3, x)) for x in (20, 21)] == pytest.approx([0, 1])
